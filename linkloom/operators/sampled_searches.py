@@ -1,0 +1,132 @@
+"""Whole-graph measures estimated by breadth-first searches from a sample of vertices.
+
+The number of searches is fixed, so the cost is linear in the edges.
+"""
+
+import math
+from functools import reduce
+from operator import add
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.functions.numbers import scrambled, uniform
+from linkloom.operators.edges import (
+    both_directions,
+    edge_endpoints,
+    reversed_edges,
+    simple_edges,
+    with_stay_edges,
+)
+from linkloom.operators.rank_variants import weighted_ranks
+from linkloom.plans.layout import laid_out
+from linkloom.plans.ordering import top_per_group
+from linkloom.plans.scratch import checkpoint, stage, stage_counted
+
+SEARCHES_PER_MASK = 64
+PILOT_ITERATIONS = 5
+STRATUM_RATIO = 4.0
+
+
+class _Stratum(NamedTuple):
+    """Vertices of like influence: how many a search stands for, and the masks that hold them."""
+
+    scale: float
+    masks: list[str]
+
+
+def estimate_reach_by_hops(
+    edges: DataFrame, max_hops: int = 10, searches: int = 1_536, seed: int = 0
+) -> DataFrame:
+    """``(hops, n_pairs)``: the ordered pairs joined by a path of at most so many edges.
+
+    Each search is one bit in the vertices' masks, so a bitwise OR per edge advances all of them.
+    """
+    edges = stage(simple_edges(edges))
+    reached, strata = _sample_origins(edges, searches, seed)
+    masks = [F.bit_or(mask).alias(mask) for mask in reached.drop("id").columns]
+    scaled_counts = [
+        stratum.scale * F.sum(reduce(add, map(F.bit_count, stratum.masks))) for stratum in strata
+    ]
+    n_pairs = F.round(sum(scaled_counts, F.count("*") * 0.0)).cast("long").alias("n_pairs")
+    estimates = []
+    with laid_out(with_stay_edges(edges, edge_endpoints(edges))) as layout:
+        for hops in range(1, max_hops + 1):
+            reached = checkpoint(layout.send(reached).groupBy(F.col("dst").alias("id")).agg(*masks))
+            estimates.append(reached.agg(F.lit(hops).alias("hops"), n_pairs))
+    return reduce(DataFrame.union, estimates)
+
+
+def _sample_origins(edges: DataFrame, searches: int, seed: int) -> tuple[DataFrame, list[_Stratum]]:
+    """Start masks for a stratified sample of vertices.
+
+    A few vertices reach far more than the rest, and a plain sample would miss or overweight them.
+    Ranks on the reversed graph foretell reach, so searches are shared out by rank.
+    """
+    backwards = reversed_edges(edges).withColumn("weight", F.lit(1))
+    ranks = weighted_ranks(backwards, PILOT_ITERATIONS)
+    vertices = ranks.withColumn("stratum", F.floor(F.log(STRATUM_RATIO, "rank")))
+    # There is one row per power of STRATUM_RATIO.
+    sizes = vertices.groupBy("stratum").agg(F.count("*"), F.sum("rank")).collect()
+    total_rank = sum(rank for _, _, rank in sizes)
+    quota, first_bit, rate, n_masks, plan = F.lit(0), F.lit(0), F.lit(0.0), 0, {}
+    for stratum, size, rank in sorted(sizes):
+        width = math.ceil(min(size, searches * rank / total_rank) / SEARCHES_PER_MASK)
+        here = F.col("stratum") == stratum
+        quota = F.when(here, width * SEARCHES_PER_MASK).otherwise(quota)
+        rate = F.when(here, 2 * width * SEARCHES_PER_MASK / size).otherwise(rate)
+        first_bit = F.when(here, n_masks * SEARCHES_PER_MASK).otherwise(first_bit)
+        plan[stratum] = size, [f"mask_{index}" for index in range(n_masks, n_masks + width)]
+        n_masks += width
+    draw = uniform(seed, "id")
+    drawn = top_per_group(vertices.filter(draw < rate), "stratum", [draw], searches + SEARCHES_PER_MASK)
+    bit = (first_bit + F.col("position") - 1).alias("bit")
+    origins = stage(drawn.filter(F.col("position") <= quota).select("id", "stratum", bit))
+    n_drawn = dict(origins.groupBy("stratum").count().collect())
+    start_masks = [
+        f"IF(bit div 64 = {index}, shiftleft(1L, bit % 64), 0L) AS mask_{index}"
+        for index in range(max(n_masks, 1))
+    ]
+    strata = [_Stratum(size / n_drawn[stratum], masks) for stratum, (size, masks) in plan.items()]
+    return origins.selectExpr("id", *start_masks), strata
+
+
+def estimate_betweenness(edges: DataFrame, pivots: int = 16, seed: int = 0) -> DataFrame:
+    """``(id, betweenness)``: the estimated number of shortest directed paths through each vertex.
+
+    A pair joined by several shortest paths counts fractionally. Searches run forwards and
+    backwards from each pivot, and credit a vertex in proportion to its distance along the path
+    (Brandes, 2001; Geisberger et al., 2008), which keeps a pivot's neighbours from looking
+    central. The estimate is unbiased, and exact if every vertex is a pivot.
+    """
+    edges = stage(simple_edges(edges))
+    vertices, n_vertices = stage_counted(edge_endpoints(edges))
+    chosen = vertices.orderBy(scrambled(seed, "id")).limit(pivots)
+    outward = F.explode(F.lit([True, False])).alias("outward")
+    visit, receiver = ["pivot", "outward", "id"], ["pivot", "outward", F.col("dst").alias("id")]
+    credits = [vertices.withColumn("credit", F.lit(0.0))]
+    with laid_out(both_directions(edges, "forward")) as layout:
+        start = chosen.select(F.col("id").alias("pivot"), outward, "id", F.lit(1.0).alias("paths"))
+        levels = [stage(start)]
+        while True:
+            ahead = layout.send(levels[-1]).filter("forward = outward")
+            arrivals = ahead.groupBy(*receiver).agg(F.sum("paths").alias("paths"))
+            visited = reduce(DataFrame.union, levels).hint("shuffle_hash")
+            level, size = stage_counted(arrivals.join(visited, visit, "left_anti"))
+            if not size:
+                break
+            levels.append(level)
+
+        # "owed" is a vertex's dependency divided by its distance and by its number of paths.
+        beyond = levels[-1].withColumn("owed", F.lit(0.0))
+        for distance in range(len(levels) - 2, 0, -1):
+            passed = F.col("owed") + 1 / ((distance + 1) * F.col("paths"))
+            behind = layout.send(beyond.withColumn("owed", passed)).filter("forward != outward")
+            owed = behind.groupBy(*receiver).agg(F.sum("owed").alias("owed"))
+            joined = levels[distance].join(owed.hint("shuffle_hash"), visit, "left")
+            beyond = checkpoint(joined.fillna(0.0, "owed"))
+            credits.append(beyond.select("id", distance * F.col("paths") * F.col("owed")))
+    scale = max(1.0, n_vertices / pivots)
+    by_vertex = reduce(DataFrame.union, credits).groupBy("id")
+    return by_vertex.agg((scale * F.sum("credit")).alias("betweenness"))
