@@ -4,29 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In Java patterns \s is ASCII white space only, so a no-break space separates nothing.
-FIELD_SEPARATOR = r"\s+"
-TWO_INTEGERS = r"^[+-]?[0-9]+\s+[+-]?[0-9]+(?:\s|\z)"
+FIRST_FIELD = r"^(\S*+)\s++\S"
+SECOND_FIELD = r"^\S*+\s++(\S++)"
+TWO_INTEGERS = r"^([+-]?[0-9]++)\s++([+-]?[0-9]++)(?!\S)"
 COMMENT_MARK = "#"
 
 
+def _captured(line: Column, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(line, pattern, group), F.lit(""))
+
+
 def link_ends(line: Column) -> Column:
-    """The first two fields as ``struct<src, dst>``, or null if the line has fewer.
+    """The first two fields as ``struct<src, dst>``; ``dst`` is null if the line has fewer.
 
     Leading white space makes ``src`` empty, and ``#`` is an ordinary character.
     """
-    fields = F.split(line, FIELD_SEPARATOR, 3)
-    src, dst = F.get(fields, 0), F.get(fields, 1)
-    return F.when(dst != "", F.struct(src.alias("src"), dst.alias("dst")))
+    src, dst = F.regexp_extract(line, FIRST_FIELD, 1), _captured(line, SECOND_FIELD, 1)
+    return F.struct(src.alias("src"), dst.alias("dst"))
 
 
 def edge_ends(line: Column) -> Column:
-    """The two leading integers as ``struct<src, dst>``, or null if the line starts otherwise.
+    """The two leading integers as ``struct<src, dst>``.
 
-    A number that does not fit 64 bits becomes a null field.
+    Both are null if the line starts otherwise, and either is null if it does not fit 64 bits.
     """
-    fields = F.split(F.when(line.rlike(TWO_INTEGERS), line), FIELD_SEPARATOR, 3)
-    src, dst = F.get(fields, 0).try_cast("long"), F.get(fields, 1).try_cast("long")
-    return F.when(fields.isNotNull(), F.struct(src.alias("src"), dst.alias("dst")))
+    src, dst = (_captured(line, TWO_INTEGERS, group).try_cast("long") for group in (1, 2))
+    return F.struct(src.alias("src"), dst.alias("dst"))
 
 
 def is_blank_or_comment(line: Column) -> Column:

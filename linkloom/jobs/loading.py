@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from linkloom.functions.words import word_count
 from linkloom.operators.edges import distinct_edges, edge_endpoints, id_dictionary
 from linkloom.operators.graph import ENDS, Graph, property_graph, triplets
+from linkloom.operators.profiles import edge_list_audit
 from linkloom.operators.words import repeated_ids, select_documents
 from linkloom.plans.scratch import stage
 from linkloom.plans.skew import lookup
 from linkloom.sources.folders import child
 from linkloom.sources.intake import Intake
-from linkloom.sources.lines import read_edge_list, read_link_pairs
+from linkloom.sources.lines import parse_edges, read_edge_list, read_lines, read_link_pairs
 from linkloom.sources.named_files import write_named_files
 from linkloom.sources.parquet import save_graph, save_table
 from linkloom.sources.reports import write_edge_list
@@ -35,6 +36,12 @@ def load_edge_list(spark: SparkSession, source: str, output: str, strict: bool =
     return save_graph(Graph(edge_endpoints(edges).withColumns(one), edges.withColumns(one)), output)
 
 
+def audit_edge_list(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store, as the table ``audit``, what each edge-list file holds and where it first breaks."""
+    audit = edge_list_audit(read_lines(spark, source, parse_edges))
+    return save_table(audit, child(output, "audit"))
+
+
 def load_word_files(
     spark: SparkSession, source: str, output: str, strict: bool = False
 ) -> DataFrame:

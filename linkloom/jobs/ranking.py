@@ -20,7 +20,9 @@ from linkloom.operators.pagerank import (
 )
 from linkloom.plans.layout import STEPS_PER_CHECKPOINT
 from linkloom.plans.scratch import stage
+from linkloom.sources import schemas
 from linkloom.sources.folders import child
+from linkloom.sources.intake import QUARANTINE
 from linkloom.sources.lines import read_edge_list, read_link_pairs
 from linkloom.sources.reports import rank_report
 from linkloom.sources.versioned import VersionedTable
@@ -102,6 +104,21 @@ class ResumableRanking:
         return self.result.read()
 
 
+def rank_edge_list_resumably(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    iterations: int = DEFAULT_ITERATIONS,
+    reset_prob: float = DEFAULT_RESET_PROB,
+    strict: bool = False,
+) -> DataFrame:
+    """Rank integer edge-list files into the table ``ranks``; after a stop, run it again."""
+    intake = read_edge_list(spark, source)
+    edges = intake.strict() if strict else intake.accepted
+    VersionedTable(spark, child(output, QUARANTINE), schemas.LINES).publish(intake.rejected)
+    return ResumableRanking(edges, output, reset_prob).finish(iterations)
+
+
 def rerank_after_changes(edges: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Rank the distinct edges before and after a feed, and update the stored table ``ranks``.
 

@@ -7,6 +7,7 @@ simply be applied again.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from linkloom.operators.words import (
     word_graph,
     word_pairs,
 )
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.ordering import latest_per_key
 from linkloom.plans.scratch import stage
 from linkloom.plans.skew import lookup
@@ -57,12 +59,12 @@ class StoredCorpus:
             spark, child(folder, QUARANTINE), "path string, text string", ["path"]
         )
 
-    def _parse(self, changes: DataFrame, version: int) -> DataFrame:
-        files = parse_word_files(changes)
-        self.quarantine.merge(files.filter("id IS NULL"), version)
+    def _store(self, changes: DataFrame, version: int) -> None:
         words = F.when(F.col("text").isNotNull(), F.col("words"))
-        named = files.filter("id IS NOT NULL")
-        return named.withColumns({"words": words, "version": F.lit(version)}).drop("text")
+        files = parse_word_files(changes).withColumns({"words": words, "version": F.lit(version)})
+        misnamed = files.filter("id IS NULL")
+        with meanwhile(changes.sparkSession, lambda: self.quarantine.merge(misnamed, version)):
+            self.files.merge(files.filter("id IS NOT NULL"), version)
 
     def live(self, before: int | None = None) -> DataFrame:
         """``(id, words)`` of the files that exist now, or did before a version."""
@@ -70,14 +72,13 @@ class StoredCorpus:
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store ``files(path, text)`` as version 0, which any change overrides."""
-        undated = files.withColumns(dict.fromkeys(CLOCK, F.lit(None)))
-        self.files.publish(self._parse(undated, 0), 0)
+        self._store(files.withColumns(dict.fromkeys(CLOCK, F.lit(None))), 0)
         return self.live(before=1)
 
     def apply(self, changes: DataFrame, version: int) -> CorpusChange:
         """Merge in each path's latest change, if it is later than the stored one."""
-        latest = self._parse(latest_per_key(changes, "path", CLOCK), version)
-        self.files.merge(self.files.newer(latest, CLOCK, before=version), version)
+        latest = latest_per_key(changes, "path", CLOCK)
+        self._store(self.files.newer(latest, CLOCK, before=version), version)
         return self.change_of(version)
 
     def change_of(self, version: int) -> CorpusChange:
@@ -112,14 +113,14 @@ class StoredWordGraph:
     def load(self, files: DataFrame) -> None:
         """Build the first version from ``files(path, text)``, unless there is one."""
         graph = word_graph(self.corpus.load(files))
-        self.vertices.publish(graph.vertices, 0)
-        self.edges.publish(graph.edges, 0)
+        with meanwhile(files.sparkSession, lambda: self.vertices.publish(graph.vertices, 0)):
+            self.edges.publish(graph.edges, 0)
 
     def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch and return the changed pairs ``(src < dst, old_words, new_words)``."""
         if version is None:
             version = self.corpus.files.next_version()
-            if version > self.edges.next_version():
+            if version > min(self.vertices.next_version(), self.edges.next_version()):
                 # The last run stored its files but stopped before the graph had followed.
                 self._follow(self.corpus.change_of(version - 1), version - 1)
         return self._follow(self.corpus.apply(changes, version), version)
@@ -127,8 +128,11 @@ class StoredWordGraph:
     def _follow(self, change: CorpusChange, version: int) -> DataFrame:
         rewritten = stage(_among(change.after, change.touched))
         gone = change.touched.join(rewritten, "id", "left_anti")
-        self.vertices.merge(document_sizes(rewritten), version, deletes=gone)
+        resize = partial(self.vertices.merge, document_sizes(rewritten), version, deletes=gone)
+        with meanwhile(rewritten.sparkSession, resize):
+            return self._relink(change, rewritten, version)
 
+    def _relink(self, change: CorpusChange, rewritten: DataFrame, version: int) -> DataFrame:
         in_order = {"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}
         partners = stage(_holders(file_postings(change.after), rewritten))
         pairs = word_pairs(file_postings(rewritten), partners).withColumns(in_order)
@@ -152,9 +156,8 @@ class StoredNeighborAverages:
 
     def load(self, files: DataFrame) -> None:
         """Build the first version from ``files(path, text)``, unless there is one."""
-        if self.averages.latest_version() is None:
-            graph = FoldedGraph.from_files(self.corpus.load(files))
-            self.averages.publish(average_neighbor_words(graph), 0)
+        graph = FoldedGraph.from_files(self.corpus.load(files))
+        self.averages.publish(average_neighbor_words(graph), 0)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Recompute the touched documents and all their neighbours, old and new."""

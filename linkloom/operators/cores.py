@@ -1,42 +1,85 @@
-"""Core decomposition. Direction and repeats are ignored."""
+"""Core decomposition. Direction and repeats are ignored.
+
+Every vertex holds an upper bound on its core number, which two kinds of step lower. Taking the
+h-index of the neighbours' bounds (Montresor et al., 2013) comes close within a few steps, but
+sends a message along every tie. What remains are long, thin cascades. Those are followed with
+counters, so that only the few vertices that drop send anything.
+"""
+
+import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, tie_degrees, undirected_ties, with_stay_edges
 from linkloom.operators.graph import Graph, triplets
-from linkloom.plans.layout import laid_out, until_stable
-from linkloom.plans.scratch import stage
+from linkloom.plans.layout import laid_out, repeat, until_stable
+from linkloom.plans.scratch import discard, stage, stage_counted, stage_measured
+
+H_INDEX_STEPS = 5
+COUNTED_LEVELS = 6
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(id, degree, core)``: the largest k for which each vertex is in the k-core.
+    """``(id, degree, core)``: the largest k for which each vertex is in the k-core."""
+    ties, n_ties = stage_counted(undirected_ties(edges))
+    degrees = tie_degrees(ties)
+    # A k-core has more than k * k / 2 ties. This also bounds a hub's histogram of bounds.
+    bound = F.least("degree", F.lit(math.isqrt(2 * n_ties))).cast("int")
+    bounds, exact = degrees.select("id", bound.alias("core")), False
+    while not exact:
+        bounds, exact = _follow_cascades(ties, _take_h_indexes(ties, bounds))
+    return degrees.join(bounds, "id")
+
+
+def _take_h_indexes(ties: DataFrame, bounds: DataFrame) -> DataFrame:
+    descending = Window.partitionBy("id").orderBy(F.desc("core"))
+    at_least = F.sum("count").over(descending.rowsBetween(Window.unboundedPreceding, 0))
+    h_index = F.max(F.least("core", "at_least")).cast("int").alias("core")
+    with laid_out(both_directions(ties)) as layout:
+
+        def step(state: DataFrame) -> DataFrame:
+            histogram = layout.send(state).groupBy(F.col("dst").alias("id"), "core").count()
+            return histogram.withColumn("at_least", at_least).groupBy("id").agg(h_index)
+
+        return stage(repeat(step, bounds, H_INDEX_STEPS))
+
 
-    Starting from its degree, a vertex repeatedly takes the h-index of its neighbours' values,
-    which falls to the core number (Montresor et al., 2013). It is computed from a histogram of
-    the values, whose size is about the square root of the edge count at worst.
+def _follow_cascades(ties: DataFrame, bounds: DataFrame) -> tuple[DataFrame, bool]:
+    """Lower each bound by up to ``COUNTED_LEVELS``; the result is exact if none falls that far.
+
+    ``slack_j`` is how many neighbours a vertex can still lose at the level j below its bound. It
+    leaves that level when the slack turns negative.
     """
-    ties = stage(undirected_ties(edges))
-    degrees = stage(tie_degrees(ties))
-    arcs = triplets(Graph(degrees, with_stay_edges(both_directions(ties), degrees)), ["dst"])
-    at_least = F.sum("n").over(
-        Window.partitionBy("id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    ends = stage(triplets(Graph(bounds, ties)))
+    arcs = both_directions(ends, "original").select(
+        "src",
+        "dst",
+        F.expr("IF(original, src_core - dst_core, dst_core - src_core) AS gap"),
+        F.expr("IF(original, dst_core, src_core) AS core"),
     )
-    h_index = F.max(F.least("value", "at_least"))
-    with laid_out(arcs) as layout:
+    stay, gap, told = F.col("stay"), F.col("gap"), F.col("told")
+    slacks = {f"slack_{depth}": depth for depth in range(COUNTED_LEVELS)}
+    drops = reduce(add, [(F.col(slack) < 0).cast("int") for slack in slacks])
+    initial, merges = [F.lit(0).alias("told")], [F.max(F.when(stay, F.col("drops"))).alias("told")]
+    for slack, depth in slacks.items():
+        initial.append((F.count_if(gap >= -depth) - F.max("core") + depth).alias(slack))
+        just_left = (told <= gap + depth) & (gap + depth < F.col("drops"))
+        merges.append(F.sum(F.when(stay, F.col(slack)).when(just_left, -1)).alias(slack))
+    receiver, derived = F.col("dst").alias("id"), {"drops": drops, "changed": drops > told}
+    near = arcs.filter(F.abs(gap) < COUNTED_LEVELS).drop("core")
+    with laid_out(with_stay_edges(near, bounds)) as layout:
 
         def step(state: DataFrame) -> DataFrame:
-            return (
-                layout.send(state)
-                .groupBy(F.col("dst").alias("id"), F.least("core", "dst_degree").alias("value"))
-                .agg(F.count_if(~F.col("stay")).alias("n"), F.max("stay").alias("own"))
-                .withColumn("at_least", at_least)
-                .groupBy("id")
-                .agg(
-                    h_index.alias("core"),
-                    (h_index != F.max(F.when(F.col("own"), F.col("value")))).alias("changed"),
-                )
-            )
-
-        cores = until_stable(step, degrees.toDF("id", "core"))
-    return degrees.join(cores, "id").withColumn("core", F.col("core").cast("int"))
+            news = layout.send(state).filter("stay OR changed")
+            return news.groupBy(receiver).agg(*merges).withColumns(derived)
+
+        stable = until_stable(step, arcs.groupBy(receiver).agg(*initial).withColumns(derived), 10)
+    lowered, measured = stage_measured(
+        bounds.join(stable, "id").select("id", F.expr("core - drops AS core"), "drops"),
+        n_open=F.count_if(F.col("drops") == COUNTED_LEVELS),
+    )
+    discard(ends, bounds)
+    return lowered.drop("drops"), not measured["n_open"]

@@ -1,6 +1,7 @@
 """Tunable thresholds, size estimates and partition counts."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ FEWEST_ROWS_PER_TASK = 40_000
 MOST_ROWS_PER_TASK = 5_000_000
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
+_settings_lock = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -56,15 +59,19 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply session settings inside a block and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Apply session settings inside a block and restore the earlier ones after it.
+
+    Settings belong to the whole session, so blocks in different threads take turns.
+    """
+    with _settings_lock:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -74,8 +74,7 @@ STREAM_POPULAR_VERTICES_SQL = statement(
 def stream_average_neighbor_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's neighbour average, kept current as files are written and deleted."""
     tables = Tables(spark, data_dir)
-    job = NeighborAverageStream(spark, scratch_path(spark, "stream"))
-    job.store.load(tables.read("word_files"))
+    job = NeighborAverageStream(spark, scratch_path(spark, "stream"), tables.path("word_files"))
     return replay(job, tables.read("word_file_changes"), F.col("change_id"))
 
 

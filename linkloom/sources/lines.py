@@ -69,14 +69,19 @@ def number_lines(staged: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame]) -> Intake:
+def read_lines(
+    spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every line of a source, numbered and parsed once; only malformed ones keep their text."""
     if is_table(source):
         lines = spark.read.schema(schemas.LINES).parquet(source)
     else:
         lines = with_scan_order(text_splits(spark.read.text(source)))
     parsed = stage(parse(lines).withColumn("line", F.when(F.col("malformed"), F.col("line"))))
-    if not is_table(source):
-        parsed = number_lines(parsed)
+    return parsed if is_table(source) else number_lines(parsed)
+
+
+def _intake(parsed: DataFrame) -> Intake:
     return Intake(
         accepted=parsed.filter(_has_ends()).select("file_name", "line_no", "src", "dst"),
         rejected=parsed.filter("malformed").select("file_name", "line_no", "line"),
@@ -85,7 +90,7 @@ def _read(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFra
 
 def read_link_pairs(spark: SparkSession, source: str) -> Intake:
     """Links ``(file_name, line_no, src, dst)`` with string ids; short lines are rejected."""
-    return _read(spark, source, parse_links)
+    return _intake(read_lines(spark, source, parse_links))
 
 
 def read_edge_list(spark: SparkSession, source: str) -> Intake:
@@ -93,4 +98,4 @@ def read_edge_list(spark: SparkSession, source: str) -> Intake:
 
     Empty lines and comments are skipped, and any other line that is no edge is rejected.
     """
-    return _read(spark, source, parse_edges)
+    return _intake(read_lines(spark, source, parse_edges))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.utc import MICROS_PER_SECOND, micros_between, utc_hour
 from linkloom.operators.changes import ADD, REMOVE, edge_states, is_valid_change, latest_edge_states
 from linkloom.operators.graph import ENDS
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage
 from linkloom.plans.skew import tiled_join
 from linkloom.sources import schemas
@@ -55,10 +56,11 @@ class EdgeStateStream(ChangeStream):
         self.quarantine = VersionedTable(spark, child(folder, QUARANTINE), self.schema)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.quarantine.append(batch.filter(~is_valid_change()), version)
+        invalid = batch.filter(~is_valid_change())
         arrived = latest_edge_states(edge_states(batch))
         known = self.edges.matching(arrived, before=version)
-        self.edges.merge(latest_edge_states(known.unionByName(arrived)), version)
+        with meanwhile(self.spark, lambda: self.quarantine.append(invalid, version)):
+            self.edges.merge(latest_edge_states(known.unionByName(arrived)), version)
 
     def result(self) -> DataFrame:
         return self.edges.read()
@@ -90,7 +92,7 @@ class FollowWindowStream(ChangeStream):
         too_late = micros_between(F.col("changed_at"), F.col("received_at")) > self.max_delay
         reason = F.when(~is_valid_change(), "invalid").when(too_late, "too late")
         judged = batch.withColumn("reason", reason)
-        self.set_aside.append(judged.filter("reason IS NOT NULL"), version)
+        refused = judged.filter("reason IS NOT NULL")
         counts = (
             judged.filter("reason IS NULL")
             .groupBy(utc_hour(F.col("changed_at")).alias("hour_start"), "dst")
@@ -99,7 +101,8 @@ class FollowWindowStream(ChangeStream):
                 F.count_if(F.col("change_kind") == REMOVE).alias("n_removes"),
             )
         )
-        self.hours.add_counts(counts, version)
+        with meanwhile(self.spark, lambda: self.set_aside.append(refused, version)):
+            self.hours.add_counts(counts, version)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -133,13 +136,13 @@ class FollowBackStream(ChangeStream):
     def apply(self, batch: DataFrame, version: int) -> None:
         follows = is_valid_change() & (F.col("change_kind") == ADD) & (F.col("src") != F.col("dst"))
         new = batch.filter(follows).select(self.adds.schema.names)
-        self.adds.append(new, version)
         opposite = new.select("dst", "src").toDF(*ENDS).distinct()
         earlier = self.adds.read(before=version).join(opposite, list(ENDS), "left_semi")
         flagged = new.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
-        self.matches.append(self._match(stage(flagged)), version)
+        with meanwhile(self.spark, lambda: self.adds.append(new, version)):
+            self.matches.append(self._match(stage(flagged)), version)
 
     def _match(self, adds: DataFrame) -> DataFrame:
         """Join on the pair and a time slot, so a busy pair's whole history is never crossed."""

@@ -1,6 +1,7 @@
 """Streams of edge-list and crawl lines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import distinct_edges, end_degrees
 from linkloom.operators.graph import ENDS
 from linkloom.operators.pagerank import DEFAULT_ITERATIONS, pagerank_links
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
@@ -41,13 +43,15 @@ class LineStream(StreamJob):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         super()._run_batch(with_scan_order(batch) if self.text else batch, batch_id)
 
-    def _accept(
+    @contextmanager
+    def _accepted(
         self, batch: DataFrame, parse: Callable[[DataFrame], DataFrame], version: int
-    ) -> DataFrame:
-        """The ``(src, dst)`` of a batch, after quarantining its malformed lines."""
+    ) -> Iterator[DataFrame]:
+        """The ``(src, dst)`` of a batch, whose malformed lines are quarantined meanwhile."""
         lines = parse(number_lines(batch) if self.text else batch)
-        self.quarantine.append(lines.filter("malformed"), version)
-        return lines.select(*ENDS).dropna()
+        malformed = lines.filter("malformed")
+        with meanwhile(self.spark, lambda: self.quarantine.append(malformed, version)):
+            yield lines.select(*ENDS).dropna()
 
 
 class DegreeStream(LineStream):
@@ -60,8 +64,8 @@ class DegreeStream(LineStream):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        edges = self._accept(batch, parse_edges, version)
-        self.degrees.add_counts(stage(end_degrees(edges)), version)
+        with self._accepted(batch, parse_edges, version) as edges:
+            self.degrees.add_counts(stage(end_degrees(edges)), version)
 
     def result(self) -> DataFrame:
         return self.degrees.read()
@@ -91,9 +95,9 @@ class PageRankStream(LineStream):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        links = distinct_edges(self._accept(batch, parse_links, version))
-        unseen = links.join(self.links.read(before=version), list(ENDS), "left_anti")
-        self.links.append(unseen, version)
+        with self._accepted(batch, parse_links, version) as links:
+            known = self.links.read(before=version)
+            self.links.append(distinct_edges(links).join(known, list(ENDS), "left_anti"), version)
         if version - (self.ranks.latest_version() or 0) >= self.refresh_every:
             self.refresh()
 

@@ -10,7 +10,7 @@ from linkloom.plans.skew import lookup
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
 from linkloom.sources.versioned import VersionedTable
-from linkloom.sources.word_files import parse_word_files
+from linkloom.sources.word_files import parse_word_files, scan_word_files
 from linkloom.streaming.base import StreamJob
 
 
@@ -65,14 +65,16 @@ class PopularVertexStream(StreamJob):
 class NeighborAverageStream(StreamJob):
     """Keeps each document's neighbour average current as files are written and deleted.
 
-    Call ``store.load`` first if the folder does not start out empty.
+    ``initial`` names the folder or table of word files that the changes start from.
     """
 
     schema = schemas.WORD_FILE_CHANGES
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, initial: str | None = None):
         super().__init__(spark, folder)
         self.store = StoredNeighborAverages(spark, folder)
+        if initial is not None and self.store.averages.latest_version() is None:
+            self.store.load(scan_word_files(spark, initial))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.store.apply(batch, version)
