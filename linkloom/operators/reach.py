@@ -1,4 +1,4 @@
-"""Whole-graph measures estimated by breadth-first searches from a sample of vertices.
+"""The degrees of separation, estimated by breadth-first searches from a sample of vertices.
 
 The number of searches is fixed, so the cost is linear in the edges.
 """
@@ -11,18 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import scrambled, uniform
-from linkloom.operators.edges import (
-    both_directions,
-    edge_endpoints,
-    reversed_edges,
-    simple_edges,
-    with_stay_edges,
-)
+from linkloom.functions.numbers import uniform
+from linkloom.operators.edges import edge_endpoints, reversed_edges, simple_edges, with_stay_edges
 from linkloom.operators.rank_variants import weighted_ranks
 from linkloom.plans.layout import laid_out
 from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import checkpoint, stage, stage_counted
+from linkloom.plans.scratch import checkpoint, stage
 
 SEARCHES_PER_MASK = 64
 PILOT_ITERATIONS = 5
@@ -90,43 +84,3 @@ def _sample_origins(edges: DataFrame, searches: int, seed: int) -> tuple[DataFra
     ]
     strata = [_Stratum(size / n_drawn[stratum], masks) for stratum, (size, masks) in plan.items()]
     return origins.selectExpr("id", *start_masks), strata
-
-
-def estimate_betweenness(edges: DataFrame, pivots: int = 16, seed: int = 0) -> DataFrame:
-    """``(id, betweenness)``: the estimated number of shortest directed paths through each vertex.
-
-    A pair joined by several shortest paths counts fractionally. Searches run forwards and
-    backwards from each pivot, and credit a vertex in proportion to its distance along the path
-    (Brandes, 2001; Geisberger et al., 2008), which keeps a pivot's neighbours from looking
-    central. The estimate is unbiased, and exact if every vertex is a pivot.
-    """
-    edges = stage(simple_edges(edges))
-    vertices, n_vertices = stage_counted(edge_endpoints(edges))
-    chosen = vertices.orderBy(scrambled(seed, "id")).limit(pivots)
-    outward = F.explode(F.lit([True, False])).alias("outward")
-    visit, receiver = ["pivot", "outward", "id"], ["pivot", "outward", F.col("dst").alias("id")]
-    credits = [vertices.withColumn("credit", F.lit(0.0))]
-    with laid_out(both_directions(edges, "forward")) as layout:
-        start = chosen.select(F.col("id").alias("pivot"), outward, "id", F.lit(1.0).alias("paths"))
-        levels = [stage(start)]
-        while True:
-            ahead = layout.send(levels[-1]).filter("forward = outward")
-            arrivals = ahead.groupBy(*receiver).agg(F.sum("paths").alias("paths"))
-            visited = reduce(DataFrame.union, levels).hint("shuffle_hash")
-            level, size = stage_counted(arrivals.join(visited, visit, "left_anti"))
-            if not size:
-                break
-            levels.append(level)
-
-        # "owed" is a vertex's dependency divided by its distance and by its number of paths.
-        beyond = levels[-1].withColumn("owed", F.lit(0.0))
-        for distance in range(len(levels) - 2, 0, -1):
-            passed = F.col("owed") + 1 / ((distance + 1) * F.col("paths"))
-            behind = layout.send(beyond.withColumn("owed", passed)).filter("forward != outward")
-            owed = behind.groupBy(*receiver).agg(F.sum("owed").alias("owed"))
-            joined = levels[distance].join(owed.hint("shuffle_hash"), visit, "left")
-            beyond = checkpoint(joined.fillna(0.0, "owed"))
-            credits.append(beyond.select("id", distance * F.col("paths") * F.col("owed")))
-    scale = max(1.0, n_vertices / pivots)
-    by_vertex = reduce(DataFrame.union, credits).groupBy("id")
-    return by_vertex.agg((scale * F.sum("credit")).alias("betweenness"))

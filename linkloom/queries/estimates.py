@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.learning import embeddings, links, spam, topics
-from linkloom.operators import pagerank, paths, prose, sampled_searches, sketches, triangles
+from linkloom.operators import betweenness, pagerank, paths, prose, reach, sketches, triangles
 from linkloom.sources.lines import parse_links
 from linkloom.sources.tables import Tables
 from linkloom.sources.word_files import read_word_files
@@ -35,7 +35,7 @@ def approx_two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach_by_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degrees of separation: how many pairs of accounts lie within one to ten hops."""
-    return sampled_searches.estimate_reach_by_hops(Tables(spark, data_dir).follows())
+    return reach.estimate_reach_by_hops(Tables(spark, data_dir).follows())
 
 
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_prose_larger_source_edges(spark: SparkSession, data_dir: str) -> Data
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shortest paths run through each account; the highest are the brokers."""
-    return sampled_searches.estimate_betweenness(Tables(spark, data_dir).follows())
+    return betweenness.estimate_betweenness(Tables(spark, data_dir).follows())
 
 
 def random_walks(spark: SparkSession, data_dir: str) -> DataFrame:

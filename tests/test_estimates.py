@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from linkloom.operators import sampled_searches, sketches, triangles
+from linkloom.operators import betweenness, sketches, triangles
 from linkloom.queries import estimates
 from linkloom.sources.lines import read_link_pairs
 from linkloom.sources.tables import Tables
@@ -99,9 +99,9 @@ def test_no_wedges_give_no_transitivity(make_edges):
     assert_same_rows(triangles.estimate_triangle_total(make_edges([(1, 2)])), [(0, 0, None)])
 
 
-def test_betweenness_is_exact_when_every_vertex_is_a_pivot(make_edges, crowded):
+def test_betweenness_is_exact_when_every_pair_is_searched(make_edges, crowded):
     edges = brute.random_edges(7, 30, 110)
-    found = sampled_searches.estimate_betweenness(make_edges(edges), pivots=30)
+    found = betweenness.estimate_betweenness(make_edges(edges), pairs=30 * 29)
     assert_same_rows(found, brute.betweenness(edges).items())
 
 
