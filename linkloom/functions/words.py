@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_FILE_NAME = r"words_(-?[0-9]+)\.txt\z"
+ONLY_LINE_FEEDS = r"^\n++\z"
 PROSE_SEPARATOR = r"[ \t\r\n]+"
 
 
@@ -17,8 +18,8 @@ def split_words(text: Column) -> Column:
 
     Empty text is one empty word. Null text, or line feeds alone, has no words.
     """
-    body = F.rtrim(text, F.lit("\n"))
-    return F.when((text == "") | (body != ""), F.split(body, "\n")).otherwise(F.array())
+    lines = F.split(F.rtrim(text, F.lit("\n")), "\n")
+    return F.when(~text.rlike(ONLY_LINE_FEEDS), lines).otherwise(F.array())
 
 
 def prose_words(text: Column) -> Column:

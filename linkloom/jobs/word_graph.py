@@ -10,6 +10,7 @@ from linkloom.operators.word_analytics import (
     popular_vertices,
 )
 from linkloom.operators.words import document_sizes, repeated_ids, word_graph
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage
 from linkloom.sources.folders import child
 from linkloom.sources.parquet import save_graph, save_table
@@ -26,8 +27,8 @@ def _report(result: DataFrame, kind: str, output: str) -> DataFrame:
 def build_word_graph(spark: SparkSession, source: str, output: str, strict: bool = False) -> Graph:
     """Store the shared-word graph as ``vertices`` and ``edges``, and list ``repeated_ids``."""
     files = read_word_files(spark, source).admit(output, strict)
-    save_table(repeated_ids(files), child(output, "repeated_ids"))
-    return save_graph(word_graph(files), output)
+    with meanwhile(spark, lambda: save_table(repeated_ids(files), child(output, "repeated_ids"))):
+        return save_graph(word_graph(files), output)
 
 
 def report_larger_source_edges(

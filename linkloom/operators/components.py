@@ -46,7 +46,7 @@ def connected_components(graph: Graph) -> DataFrame:
     singletons = graph.vertices.select(
         "id", F.col("id").alias("component"), F.lit(1).cast("long").alias("component_size")
     )
-    return _merge_connected(singletons, undirected_ties(graph.edges), level=0)
+    return _merge_connected(singletons, stage(undirected_ties(graph.edges)), level=0)
 
 
 def _merge_connected(parts: DataFrame, ties: DataFrame, level: int) -> DataFrame:
@@ -57,18 +57,16 @@ def _merge_connected(parts: DataFrame, ties: DataFrame, level: int) -> DataFrame
         def spread(labels: DataFrame) -> DataFrame:
             return layout.send(labels).groupBy("dst").agg(lowest).withColumnRenamed("dst", "id")
 
-        labels = repeat(spread, layout.senders().withColumn("label", own_label), CONTRACTION_RADIUS)
-        parts = stage(
-            parts.join(labels, "id", "left").withColumn("label", F.coalesce("label", own_label))
-        )
-        one_way = layout.stored.filter(F.col("src") < F.col("dst"))
-        ties, n_ties = stage_counted(undirected_ties(relabel_edges(one_way, parts, "label")))
+        start = layout.senders().withColumn("label", own_label)
+        labels = stage(repeat(spread, start, CONTRACTION_RADIUS))
+    parts = stage(parts.join(labels, "id", "left").withColumn("label", F.nvl("label", own_label)))
+    contracted, n_left = stage_counted(undirected_ties(relabel_edges(ties, labels, "label")))
+    discard(ties, labels)
     merged = parts.groupBy(F.col("label").alias("id")).agg(
         F.min("component").alias("component"), F.sum("component_size").alias("component_size")
     )
-    if n_ties:
-        merged = _merge_connected(merged, ties, level + 1)
-    discard(ties)
+    if n_left:
+        merged = _merge_connected(merged, contracted, level + 1)
     by_label = merged.withColumnRenamed("id", "label")
     return lookup(parts.select("id", "label"), by_label, "label").drop("label")
 
@@ -87,8 +85,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         two_way = both_directions(unsettled, "forward")
         with laid_out(with_stay_edges(two_way, edge_endpoints(unsettled))) as layout:
             labels = stage(_cycle_labels(layout, attempt))
-        found.append(labels.filter(settled).select("id", F.lit(attempt).alias("attempt"), "upstream"))
-        colors = labels.filter(~settled).select("id", F.struct("upstream", "downstream").alias("color"))
+        found.append(labels.filter(settled).withColumn("attempt", F.lit(attempt)))
+        colors = labels.filter(~settled).selectExpr("id", "(upstream, downstream) AS color")
         ends = triplets(Graph(colors, unsettled), how="inner")
         kept, n_kept = stage_counted(ends.filter("src_color = dst_color").select("src", "dst"))
         discard(unsettled)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import ENDS, Graph, triplets
 from linkloom.operators.words import document_sizes, file_postings
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage, stage_counted
 from linkloom.plans.sizing import PAIR_TILE_ROWS
-from linkloom.plans.skew import SAMPLED_ROWS_PER_SHARD, lookup, tiled_join
+from linkloom.plans.skew import lookup, sample_fraction, tiled_join
 
 
 @dataclass(frozen=True)
@@ -30,12 +31,12 @@ class Families:
     @classmethod
     def of(cls, common_postings: DataFrame) -> "Families":
         """Group documents by the set of common words that they hold."""
-        word_sets = common_postings.groupBy("id").agg(F.sort_array(F.collect_set("word")).alias("words"))
-        members = stage(word_sets.withColumn("family", F.unhex(F.sha2(F.to_json("words"), 256))))
+        word_set = F.sort_array(F.collect_set("word"))
+        family = F.unhex(F.sha2(F.to_json(word_set), 256)).alias("family")
+        members = stage(common_postings.groupBy("id").agg(word_set.alias("words"), family))
         words = members.select(F.explode("words").alias("word"), "family").distinct()
-        pairs = tiled_join(
-            words.toDF("word", "src_family"), words.toDF("word", "dst_family"), "word", same_keys=True
-        )
+        sides = (words.toDF("word", f"{end}_family") for end in ENDS)
+        pairs = tiled_join(*sides, "word", same_keys=True)
         links = pairs.groupBy("src_family", "dst_family").agg(F.count("*").alias("n_common"))
         return cls(members.drop("words"), stage(links))
 
@@ -76,20 +77,9 @@ class FoldedGraph:
     @classmethod
     def from_postings(cls, documents: DataFrame, postings: DataFrame) -> "FoldedGraph":
         """Fold the graph that ``postings(id, word)``, which may repeat, span on ``documents``."""
-        documents = stage(documents)
-        common, n_common = stage_counted(_common_words(postings))
-        if not n_common:
-            pairs = stage(_pair_holders(postings)).withColumn("n_common", F.lit(0))
-            return cls(documents, both_directions(pairs))
-        families = Families.of(lookup(postings, common, "word", "left_semi"))
-        pairs = stage(_pair_holders(lookup(postings, common, "word", "left_anti")))
-        placed = triplets(Graph(families.members, pairs))
-        pairs = (
-            lookup(placed, families.links, ["src_family", "dst_family"], "left")
-            .fillna(0, "n_common")
-            .select("src", "dst", (F.col("n_shared") + F.col("n_common")).alias("n_shared"), "n_common")
-        )
-        return cls(documents, both_directions(stage(pairs)), families)
+        with meanwhile(documents.sparkSession, lambda: stage(documents)) as stored:
+            pairs, families = _fold(postings)
+        return cls(stored.result(), both_directions(pairs), families)
 
     @classmethod
     def from_graph(cls, graph: Graph) -> "FoldedGraph":
@@ -118,10 +108,26 @@ class FoldedGraph:
         return parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in columns])
 
 
+def _fold(postings: DataFrame) -> tuple[DataFrame, Families | None]:
+    """The listed pairs in one direction, and the families if any word is common."""
+    common, n_common = stage_counted(_common_words(postings))
+    if not n_common:
+        return stage(_pair_holders(postings)).withColumn("n_common", F.lit(0)), None
+    families = Families.of(lookup(postings, common, "word", "left_semi"))
+    pairs = stage(_pair_holders(lookup(postings, common, "word", "left_anti")))
+    placed = triplets(Graph(families.members, pairs))
+    counted = (
+        lookup(placed, families.links, ["src_family", "dst_family"], "left")
+        .fillna(0, "n_common")
+        .selectExpr(*ENDS, "n_shared + n_common AS n_shared", "n_common")
+    )
+    return stage(counted), families
+
+
 def _common_words(postings: DataFrame) -> DataFrame:
     """Words that a sample shows to overflow one tile. Any choice of words gives the same graph."""
     limit = PAIR_TILE_ROWS.of(postings.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / limit)
+    fraction = sample_fraction(limit)
     counts = postings.select("word").sample(fraction, seed=1).groupBy("word").count()
     return counts.filter(F.col("count") > limit * fraction).select("word")
 

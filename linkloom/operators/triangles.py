@@ -53,7 +53,9 @@ class OrientedTies:
 
     def triangles(self) -> DataFrame:
         """One row ``(low, high, apex)`` per triangle."""
-        return self.closed().select("low", "high", F.explode("apexes").alias("apex"))
+        # For a plain explode Spark would infer a filter that intersects each pair of lists again.
+        corners = self.closed().select("low", "high", F.explode_outer("apexes").alias("apex"))
+        return corners.filter("apex IS NOT NULL")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

@@ -8,11 +8,16 @@ from linkloom.operators.communities import modularity_communities
 from linkloom.operators.components import connected_components, name_groups
 from linkloom.operators.folded import FoldedGraph
 from linkloom.operators.graph import Graph
-from linkloom.operators.pagerank import DEFAULT_ITERATIONS, Recurrence, graph_recurrence, iterate_ranks
+from linkloom.operators.pagerank import (
+    DEFAULT_ITERATIONS,
+    Recurrence,
+    graph_recurrence,
+    iterate_ranks,
+)
 from linkloom.operators.word_analytics import document_degrees
 from linkloom.operators.words import file_postings, word_frequencies, word_postings
 from linkloom.plans.layout import laid_out
-from linkloom.plans.scratch import discard, stage
+from linkloom.plans.scratch import discard, stage, stage_counted
 from linkloom.plans.skew import lookup
 
 
@@ -22,7 +27,8 @@ def document_ranks(
     """``(id, rank)`` for every document, under the multigraph PageRank rule."""
     rule = graph_recurrence(reset_prob)
     if graph.families is None:
-        ranks = iterate_ranks(graph.links.withColumn("weight", F.lit(1)), {"rank": rule}, iterations)
+        edges = graph.links.withColumn("weight", F.lit(1))
+        ranks = iterate_ranks(edges, {"rank": rule}, iterations)
     else:
         ranks = _folded_ranks(graph, rule, iterations)
     rank = F.coalesce("rank", rule.start(F.col("id"))).alias("rank")
@@ -31,10 +37,10 @@ def document_ranks(
 
 def _folded_ranks(graph: FoldedGraph, rule: Recurrence, iterations: int) -> DataFrame:
     """Rank travels along the listed links and, pooled, along the links between families."""
-    degrees = stage(document_degrees(graph))
+    degrees, n_linked = stage_counted(document_degrees(graph))
     ranks = degrees.withColumn("rank", rule.start(F.col("id")))
     new_rank = rule.update(F.col("id"), F.sum("portion")).alias("rank")
-    with laid_out(graph.links) as layout:
+    with laid_out(graph.links, other_rows=n_linked + graph.families.links.count()) as layout:
         for _ in range(iterations):
             portions = ranks.select("id", (F.col("rank") / F.col("out_degree")).alias("portion"))
             direct = layout.send(portions).select(F.col("dst").alias("id"), "portion")

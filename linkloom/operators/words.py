@@ -31,7 +31,8 @@ def repeated_ids(files: DataFrame) -> DataFrame:
 
 def explode_words(files: DataFrame) -> DataFrame:
     """One row ``(id, word)`` per occurrence."""
-    return files.select("id", F.explode("words").alias("word"))
+    # For a plain explode Spark would infer a non-empty filter that splits each text twice more.
+    return files.select("id", F.explode_outer("words").alias("word")).filter("word IS NOT NULL")
 
 
 def file_postings(files: DataFrame) -> DataFrame:

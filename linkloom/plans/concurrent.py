@@ -1,7 +1,7 @@
 """Independent Spark actions side by side, so that a small write does not idle the cluster."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
     """Run ``action`` while the block runs, and leave the block only once it has succeeded."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         outcome = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-        yield
+        yield outcome
         outcome.result()

@@ -36,9 +36,8 @@ Step = Callable[[DataFrame], DataFrame]
 class EdgeLayout:
     """Cached edges ``(src, dst, ...)``, partitioned by source. Made by :func:`laid_out`."""
 
-    def __init__(self, stored: DataFrame, n_edges: int, shares: Sequence[str] = ()):
+    def __init__(self, stored: DataFrame, shares: Sequence[str] = ()):
         self.stored = stored
-        self.n_edges = n_edges
         self._hubs = HotKeys.find(stored, "src")
         self._keys = ["src", SHARD] if self._hubs else ["src"]
         self._reversed: EdgeLayout | None = None
@@ -74,7 +73,7 @@ class EdgeLayout:
         """The same edges pointing the other way, cached for as long as this layout is."""
         if self._reversed is None:
             swapped = self.stored.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-            self._reversed = EdgeLayout(swapped, self.n_edges)
+            self._reversed = EdgeLayout(swapped)
         return self._reversed
 
     def release(self) -> None:
@@ -85,17 +84,20 @@ class EdgeLayout:
 
 
 @contextmanager
-def laid_out(edges: DataFrame, shares: Sequence[str] = ()) -> Iterator[EdgeLayout]:
+def laid_out(
+    edges: DataFrame, shares: Sequence[str] = (), other_rows: int = 0
+) -> Iterator[EdgeLayout]:
     """Lay out edges that have few rows per ``(src, dst)``, for the length of a block.
 
-    Columns named in ``shares`` are divided by their sum over each source. Results that are used
-    after the block must be checkpointed or staged inside it.
+    Columns named in ``shares`` are divided by their sum over each source. Partitions are sized
+    for the edges plus any ``other_rows`` that the block shuffles. Results that are used after the
+    block must be checkpointed or staged inside it.
     """
     spark = edges.sparkSession
     stored, n_edges = stage_counted(edges)
-    settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_edges)}
-    with overridden(spark, settings):
-        layout = EdgeLayout(stored, n_edges, shares)
+    partitions = partitions_for(spark, n_edges + other_rows)
+    with overridden(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+        layout = EdgeLayout(stored, shares)
         try:
             yield layout
         finally:
@@ -103,7 +105,9 @@ def laid_out(edges: DataFrame, shares: Sequence[str] = ()) -> Iterator[EdgeLayou
             discard(stored)
 
 
-def repeat(step: Step, state: DataFrame, times: int, every: int = STEPS_PER_CHECKPOINT) -> DataFrame:
+def repeat(
+    step: Step, state: DataFrame, times: int, every: int = STEPS_PER_CHECKPOINT
+) -> DataFrame:
     """Apply ``step`` so many times, cutting lineage in between. The last steps stay lazy."""
     for done in range(times):
         if done and done % every == 0:

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 FEWEST_ROWS_PER_TASK = 40_000
-MOST_ROWS_PER_TASK = 5_000_000
-SMALL_SCAN_BYTES_PER_CORE = 32 << 20
+TRIVIAL_SCAN_BYTES = 512 << 10
 
 _settings_lock = threading.RLock()
 
@@ -27,7 +26,8 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-HOT_KEY_ROWS = Threshold("spark.linkloom.hotKeyRows", 250_000)
+HOT_KEY_ROWS = Threshold("spark.linkloom.hotKeyRows", 100_000)
+EDGES_PER_TASK = Threshold("spark.linkloom.edgesPerTask", 5_000_000)
 PAIR_TILE_ROWS = Threshold("spark.linkloom.pairTileRows", 512)
 PROSE_BLOCK_DOCUMENTS = Threshold("spark.linkloom.proseBlockDocuments", 12_000)
 
@@ -45,14 +45,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough partitions to bound each task's memory, and one per core once the rows merit it."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
-    return max(2, busy_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
+    return max(2, busy_cores, math.ceil(n_rows / EDGES_PER_TASK.of(spark)))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, key: str, below_mb_per_core: int = 32) -> DataFrame:
     """Spread a scan that is too small to occupy every core, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * SMALL_SCAN_BYTES_PER_CORE:
+    if TRIVIAL_SCAN_BYTES < estimated_bytes(rows) < cores * below_mb_per_core << 20:
         return rows.repartition(cores, key)
     return rows
 

@@ -11,6 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DateType,
+    IntegralType,
+    StringType,
+    TimestampType,
+)
 
 from linkloom.plans.sizing import (
     HOT_KEY_ROWS,
@@ -23,9 +31,12 @@ from linkloom.plans.sizing import (
 # Beyond this many hot keys, each further key holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1_000
 MOST_SHARDS = 16_384
-SAMPLED_ROWS_PER_SHARD = 64
-TYPICAL_ROW_BYTES = 16
+# Many small shards even out over the partitions; a few large ones could land together.
+SHARDS_PER_OVERFLOW = 8
+SAMPLED_ROWS_AT_LIMIT = 64
+TYPICAL_ROW_BYTES = 32
 SHARD = "_shard"
+REPEATABLE_TYPES = (IntegralType, StringType, BinaryType, BooleanType, DateType, TimestampType)
 
 Keys = str | Sequence[str]
 
@@ -35,6 +46,11 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def sample_fraction(limit: int) -> float:
+    """The share of rows to sample so that keys with more than ``limit`` rows stand out."""
+    return min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent values of a key, by fingerprint, and how many shards each needs."""
@@ -43,24 +59,29 @@ class HotKeys:
     shards: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Keys, rows_per_shard: int | None = None) -> "HotKeys":
-        """Sample ``rows`` for keys that overflow one shard. Tiny inputs are not read at all."""
-        rows_per_shard = rows_per_shard or HOT_KEY_ROWS.of(rows.sparkSession)
+    def find(cls, rows: DataFrame, keys: Keys, tile_rows: int | None = None) -> "HotKeys":
+        """Sample ``rows`` for keys above the hot-key limit, or above ``tile_rows`` if given.
+
+        An input too small for any key to matter is not read at all.
+        """
+        limit = tile_rows or HOT_KEY_ROWS.of(rows.sparkSession)
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys)]
         fingerprint = F.xxhash64(*typed_keys)
-        if estimated_bytes(rows) < rows_per_shard * TYPICAL_ROW_BYTES:
+        if estimated_bytes(rows) < limit * TYPICAL_ROW_BYTES:
             return cls(fingerprint, {})
-        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / rows_per_shard)
+        fraction = sample_fraction(limit)
         hottest = (
             rows.select(fingerprint.alias("fingerprint"))
             .sample(fraction, seed=1)
             .groupBy("fingerprint")
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias("shards"))
-            .filter(F.col("shards") > 1)
-            .orderBy(F.desc("shards"))
+            .agg(F.ceil(F.count("*") / (fraction * limit)).alias("overflow"))
+            .filter(F.col("overflow") > 1)
+            .orderBy(F.desc("overflow"))
             .limit(MOST_HOT_KEYS)
+            .collect()
         )
-        return cls(fingerprint, {key: min(n, MOST_SHARDS) for key, n in hottest.collect()})
+        fineness = 1 if tile_rows else SHARDS_PER_OVERFLOW
+        return cls(fingerprint, {key: min(n * fineness, MOST_SHARDS) for key, n in hottest})
 
     def __bool__(self) -> bool:
         return bool(self.shards)
@@ -79,10 +100,12 @@ class HotKeys:
         """Put each row into one shard of its key.
 
         By default the shard follows from the row's content and its input partition, which
-        scatters exact copies too and does not depend on row order.
+        scatters exact copies too. Floats and lists are left out: a task that runs again may sum
+        or collect in another order, and must still send each row to the same place.
         """
         if by is None:
-            by = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            stable = [f.name for f in rows.schema if isinstance(f.dataType, REPEATABLE_TYPES)]
+            by = F.xxhash64(F.spark_partition_id(), *stable)
         return rows.withColumn(shard, F.pmod(by, self._shard_count()).cast("int"))
 
     def replicate(self, rows: DataFrame, shard: str = SHARD) -> DataFrame:

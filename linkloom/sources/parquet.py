@@ -1,8 +1,11 @@
 """Tables and graphs as Parquet. Writing to a path that exists is an error."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.graph import Graph
+from linkloom.plans.concurrent import meanwhile
 from linkloom.sources.folders import child
 
 
@@ -14,8 +17,10 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def save_graph(graph: Graph, folder: str) -> Graph:
     """Write the tables ``vertices`` and ``edges`` and return the stored graph."""
-    vertices = save_table(graph.vertices, child(folder, "vertices"))
-    return Graph(vertices, save_table(graph.edges, child(folder, "edges")))
+    save_vertices = partial(save_table, graph.vertices, child(folder, "vertices"))
+    with meanwhile(graph.edges.sparkSession, save_vertices) as vertices:
+        edges = save_table(graph.edges, child(folder, "edges"))
+    return Graph(vertices.result(), edges)
 
 
 def load_graph(spark: SparkSession, folder: str) -> Graph:

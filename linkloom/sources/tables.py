@@ -10,7 +10,7 @@ from linkloom.plans.sizing import use_all_cores
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
 from linkloom.sources.lines import parse_edges, parse_links
-from linkloom.sources.word_files import parse_word_files
+from linkloom.sources.word_files import read_word_files
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,9 @@ class Tables:
 
     def word_files(self) -> DataFrame:
         """``(id, words)`` for every word file whose name gives an id."""
-        files = parse_word_files(self.read("word_files"))
-        return files.filter(F.col("id").isNotNull()).select("id", "words")
+        return read_word_files(self.spark, self.path("word_files")).accepted.select("id", "words")
 
     def prose(self) -> DataFrame:
         """``(id, words)`` for every document of running text."""
         documents = use_all_cores(self.read("documents"), "doc_id")
-        return documents.select(F.col("doc_id").alias("id"), prose_words(F.col("text")).alias("words"))
+        return documents.select("doc_id", prose_words(F.col("text"))).toDF("id", "words")

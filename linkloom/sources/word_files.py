@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.words import document_id, split_words
 from linkloom.plans.scratch import stage
+from linkloom.plans.sizing import use_all_cores
 from linkloom.sources.intake import Intake, is_table
 
 
 def parse_word_files(files: DataFrame) -> DataFrame:
     """Add ``id``, null if the name gives none, and ``words`` to rows of ``(path, text)``."""
-    return files.withColumns({"id": document_id(F.col("path")), "words": split_words(F.col("text"))})
+    numbered = use_all_cores(files.withColumn("id", document_id(F.col("path"))), "id")
+    return numbered.withColumn("words", split_words(F.col("text")))
 
 
 def scan_word_files(spark: SparkSession, source: str) -> DataFrame:
@@ -36,6 +38,6 @@ def scan_word_files(spark: SparkSession, source: str) -> DataFrame:
 
 def read_word_files(spark: SparkSession, source: str) -> Intake:
     """Files ``(path, text, id, words)``; those whose name gives no id are rejected."""
-    files = parse_word_files(scan_word_files(spark, source))
-    rejected = files.filter(F.col("id").isNull()).select("path", "text")
-    return Intake(files.filter(F.col("id").isNotNull()), rejected)
+    files = scan_word_files(spark, source)
+    misnamed = document_id(F.col("path")).isNull()
+    return Intake(parse_word_files(files.filter(~misnamed)), files.filter(misnamed))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.utc import utc_day
 from linkloom.functions.words import word_count
 from linkloom.jobs.stored_words import StoredNeighborAverages, StoredWordGraph
+from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.skew import lookup
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
+from linkloom.sources.intake import QUARANTINE
 from linkloom.sources.versioned import VersionedTable
 from linkloom.sources.word_files import parse_word_files, scan_word_files
 from linkloom.streaming.base import StreamJob
@@ -43,15 +45,18 @@ class PopularVertexStream(StreamJob):
         schema, keys = "file_day date, id long, n_words long", ["file_day", "id"]
         self.totals = VersionedTable(spark, child(folder, "totals"), schema, keys)
         self.leaders = VersionedTable(spark, child(folder, "leaders"), schema, keys)
+        self.quarantine = VersionedTable(spark, child(folder, QUARANTINE), self.schema)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        files = parse_word_files(batch)
+        misnamed = files.filter("id IS NULL")
         gained = (
-            parse_word_files(batch)
-            .filter("id IS NOT NULL")
+            files.filter("id IS NOT NULL")
             .groupBy(utc_day(F.col("modified_at")).alias("file_day"), "id")
             .agg(F.sum(word_count(F.col("words"))).alias("n_words"))
         )
-        self.totals.add_counts(gained, version)
+        with meanwhile(self.spark, lambda: self.quarantine.append(misnamed, version)):
+            self.totals.add_counts(gained, version)
         # Totals only grow, so a leader is an old leader or a document that has just gained.
         contenders = self.leaders.read(before=version).union(self.totals.written_by(version))
         records = contenders.groupBy("file_day").agg(F.max("n_words").alias("n_words"))

@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # A half-hour offset with daylight saving exposes any dependence on the time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("linkloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
