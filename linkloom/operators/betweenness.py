@@ -12,7 +12,7 @@ have just arrived from the other end.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import scrambled
@@ -20,7 +20,7 @@ from linkloom.operators.edges import end_degrees, simple_edges
 from linkloom.operators.graph import Graph, triplets
 from linkloom.plans.layout import STEPS_PER_CHECKPOINT, EdgeLayout, laid_out
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.scratch import checkpoint, stage
+from linkloom.plans.scratch import checkpoint, discard, stage, stage_counted
 
 # One row per pair is broadcast at every level.
 MOST_PAIRS = 1_000_000
@@ -51,6 +51,7 @@ def estimate_betweenness(edges: DataFrame, pairs: int = 8_192, seed: int = 0) ->
         while (state := _advance(layout, states[-1])) is not None:
             states.append(state)
         shares = checkpoint(_trace_back(layout, states)).toDF("number", "share")
+    discard(*states)
     betweenness = F.coalesce("share", F.lit(0.0)) * (all_pairs / pairs)
     return vertices.join(shares, "number", "left").select("id", betweenness.alias("betweenness"))
 
@@ -92,21 +93,16 @@ def _advance(layout: EdgeLayout, state: DataFrame) -> DataFrame | None:
             F.count("met").alias("meetings"),
         )
         .filter("ahead > 0 AND behind > 0 AND meetings = 0")
-        .selectExpr("pair AS open_pair", "ahead <= behind AS turn")
+        .selectExpr("pair", "ahead <= behind AS turn")
     )
-
-    def end_where(condition: str) -> DataFrame:
-        return state.join(F.broadcast(turns), F.expr(f"pair = open_pair AND {condition}"), "semi")
-
-    moving, waiting = end_where("outward = turn"), end_where("(NOT outward) = turn")
-    visit = ["pair", "id", "outward", "level", "paths", "now"]
-    arriving = _expand(layout, moving.filter("cost > 0")).withColumns(
-        {"id": F.col("dst"), "level": F.col("now") + 1}
+    moved = F.expr("outward = turn AND cost > 0")
+    visited = state.join(F.broadcast(turns), "pair").withColumn("moved", moved)
+    arriving = _expand(layout, visited.filter("moved")).selectExpr(
+        "pair", "dst AS id", "outward", "now + 1 AS level", "paths", "onward AS cost", "now"
     )
-    merged = (
-        waiting.selectExpr(*visit, "cost", "false AS moved")
-        .union(moving.selectExpr(*visit, "0L", "cost > 0"))
-        .union(arriving.selectExpr(*visit, "onward", "false"))
+    merged, n_rows = stage_counted(
+        visited.withColumn("cost", F.expr("IF(moved, 0, cost)"))
+        .unionByName(arriving, allowMissingColumns=True)
         .groupBy("pair", "id")
         .agg(
             F.min_by("outward", "level").alias("outward"),
@@ -118,9 +114,7 @@ def _advance(layout: EdgeLayout, state: DataFrame) -> DataFrame | None:
             (F.max("now") + 1).alias("now"),
         )
     )
-    tally = Observation()
-    merged = checkpoint(merged.observe(tally, F.count(F.lit(1)).alias("n_rows")))
-    return merged if tally.get["n_rows"] else None
+    return merged if n_rows else None
 
 
 def _trace_back(layout: EdgeLayout, states: list[DataFrame]) -> DataFrame:

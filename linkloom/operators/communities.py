@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform
 from linkloom.operators.components import name_groups
-from linkloom.operators.edges import both_directions, distinct_edges, undirected_ties, with_stay_edges
+from linkloom.operators.edges import (
+    both_directions,
+    distinct_edges,
+    undirected_ties,
+    with_stay_edges,
+)
 from linkloom.operators.graph import Graph, relabel_edges, triplets
 from linkloom.plans.layout import laid_out, repeat
 from linkloom.plans.scratch import discard, stage, stage_measured
@@ -62,13 +67,14 @@ class _Level:
     def of(cls, arcs: DataFrame) -> "_Level":
         arcs = stage(arcs)
         inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
+        exact_volume = F.col("volume").cast("decimal(18)")
         volumes, sums = stage_measured(
             arcs.groupBy(F.col("src").alias("id")).agg(
                 F.sum("weight").alias("volume"), inner.alias("inner")
             ),
             total=F.sum("volume"),
             inner=F.sum("inner"),
-            squares=F.sum(F.col("volume").cast("decimal(18)") * F.col("volume").cast("decimal(18)")),
+            squares=F.sum(exact_volume * exact_volume),
         )
         total, score = sums["total"] or 0, Fraction(0)
         if total:
@@ -100,7 +106,8 @@ def modularity_communities(
             break
     members = moves.pop() if moves else vertices.withColumn("community", F.col("id"))
     for moved in reversed(moves):
-        members = lookup(moved.toDF("id", "via"), members.toDF("via", "community"), "via").drop("via")
+        above = members.toDF("via", "community")
+        members = lookup(moved.toDF("id", "via"), above, "via").drop("via")
     log.info("reached modularity %.4f", level.modularity)
     named = name_groups(stage(members), "community", "community")
     return Communities(named.select("id", "community"), float(level.modularity))
@@ -112,7 +119,7 @@ def _move_vertices(level: _Level, max_sweeps: int, seed: int) -> DataFrame:
     volume, at_home = F.col("volume"), F.col("at_home")
     others = F.col("community_volume") - F.when(at_home, volume).otherwise(0)
     gain = F.coalesce("ties", F.lit(0)) - volume / level.total_volume * others
-    best = F.max(F.struct(gain, at_home, "community", volume)).alias("best")
+    best = F.max(F.struct(gain.alias("gain"), at_home, "community", volume)).alias("best")
     state = level.volumes.withColumn("community", F.col("id"))
     with laid_out(triplets(Graph(level.volumes, arcs), ["dst"])) as layout:
         for sweep in range(max_sweeps):
@@ -129,11 +136,8 @@ def _move_vertices(level: _Level, max_sweeps: int, seed: int) -> DataFrame:
                     F.max("community_volume").alias("community_volume"),
                 )
             )
-            earlier = state
-            state, measured = stage_measured(
-                options.groupBy("id").agg(best).select("id", "best.community", "best.volume", "best.at_home"),
-                moved=F.count_if(~at_home) / F.count(F.lit(1)),
-            )
+            earlier, chosen = state, options.groupBy("id").agg(best).select("id", "best.*")
+            state, measured = stage_measured(chosen, moved=F.avg((~at_home).cast("int")))
             discard(earlier)
             if sweep and measured["moved"] <= SETTLED_SHARE:
                 break

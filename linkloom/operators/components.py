@@ -18,6 +18,7 @@ from linkloom.operators.edges import (
     undirected_ties,
     with_stay_edges,
 )
+from linkloom.operators.encoding import number_ends
 from linkloom.operators.graph import Graph, relabel_edges, triplets
 from linkloom.plans.layout import EdgeLayout, laid_out, repeat, until_stable
 from linkloom.plans.scratch import discard, stage, stage_counted
@@ -78,7 +79,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     upstream and downstream of them. Where the two agree, the vertex belongs to that label's
     component. An edge whose ends disagree lies in no component and is cut for the next pass.
     """
-    edges = stage(distinct_edges(edges))
+    return _strong_components(stage(distinct_edges(edges)))
+
+
+def _strong_components(edges: DataFrame) -> DataFrame:
     unsettled, found = edges.filter(F.col("src") != F.col("dst")), []
     settled = F.col("upstream") == F.col("downstream")
     for attempt in count():
@@ -152,10 +156,9 @@ def rank_traps(links: DataFrame) -> DataFrame:
 
     One row ``(trap_id, n_pages, inner_links, entering_links)`` each, named by the least id.
     """
-    links = stage(distinct_edges(links))
-    pages = stage(edge_endpoints(links).withColumn("number", F.monotonically_increasing_id()))
-    edges = stage(relabel_edges(links, pages, "number"))
-    components = stage(strong_components(edges))
+    pages, edges = number_ends(distinct_edges(links))
+    edges = stage(edges)
+    components = stage(_strong_components(edges))
     inside, leaving = F.col("src") == F.col("dst"), F.col("leaving")
     traps = (
         both_directions(relabel_edges(edges, components, "component"), "leaving")

@@ -15,7 +15,7 @@ ENDS = ("src", "dst")
 
 @dataclass(frozen=True)
 class Graph:
-    """A directed multigraph: ``vertices(id, ...)``, one row per id, and ``edges(src, dst, ...)``."""
+    """A directed multigraph: ``vertices(id, ...)``, ids unique, and ``edges(src, dst, ...)``."""
 
     vertices: DataFrame
     edges: DataFrame

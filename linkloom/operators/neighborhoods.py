@@ -24,12 +24,14 @@ def follow_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     long_lists = degrees.toDF("via", "length").filter(
         F.col("length") > PAIR_TILE_ROWS.of(edges.sparkSession)
     )
-    longest = top_per_group(lookup(first_hops, long_lists, "via"), "id", [F.desc("length"), "via"], 1)
+    into_long_lists = lookup(first_hops, long_lists, "via")
+    longest = top_per_group(into_long_lists, "id", [F.desc("length"), "via"], 1)
     probed, n_probed = stage_counted(longest.drop("position"))
     walked = first_hops.join(probed, ["id", "via"], "left_anti") if n_probed else first_hops
     paths = tiled_join(walked, second_hops, "via").select("id", "candidate_id")
     if n_probed:
-        paths = paths.union(_paths_through_probed(probed.join(degrees, "id"), walked, second_hops, k))
+        probed = probed.join(degrees, "id")
+        paths = paths.union(_paths_through_probed(probed, walked, second_hops, k))
     candidates = (
         paths.filter(F.col("id") != F.col("candidate_id"))
         .withColumn("followed", F.lit(False))
@@ -58,7 +60,7 @@ def _paths_through_probed(
     )
     other_hops = lookup(walked, probed.select("id", F.col("via").alias("probed_via")), "id")
     reached = tiled_join(stage(other_hops), second_hops, "via")
-    reached = stage(reached.select("id", F.col("probed_via").alias("via"), "candidate_id").distinct())
+    reached = stage(reached.selectExpr("id", "probed_via AS via", "candidate_id").distinct())
     also_listed = lookup(reached, entries, ["via", "candidate_id"], "left_semi")
     columns = ["id", "candidate_id"]
     return smallest.select(columns).union(also_listed.select(columns)).distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import DEFAULT_RESET_PROB, damped_rank
 from linkloom.operators.edges import distinct_edges, edge_endpoints
+from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.graph import Graph, out_degrees, transition_weights, triplets
 from linkloom.plans.layout import EdgeLayout, laid_out, repeat
 from linkloom.plans.scratch import checkpoint
@@ -76,10 +77,10 @@ class RankLoop:
     def __init__(self, layout: EdgeLayout, recurrences: Mapping[str, Recurrence]):
         self.layout = layout
         self.recurrences = recurrences
-        self._next_ranks = [
-            rule.update(F.col("dst"), F.sum(self._rank(name, "src") * F.col(rule.weight))).alias(name)
-            for name, rule in recurrences.items()
-        ]
+        self._next_ranks = []
+        for name, rule in recurrences.items():
+            received = F.sum(self._rank(name, "src") * F.col(rule.weight))
+            self._next_ranks.append(rule.update(F.col("dst"), received).alias(name))
 
     def _rank(self, name: str, vertex: str) -> Column:
         nothing = F.lit(None).cast("double")
@@ -137,8 +138,12 @@ def unit_edges(edges: DataFrame) -> DataFrame:
 
 def pagerank_links(links: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``(id, rank)`` for the ids still ranked at the end; without cycles there may be none."""
-    with rank_loop(unit_edges(links), {"rank": link_recurrence()}) as loop:
-        return checkpoint(loop.advance(iterations).filter(F.col("rank").isNotNull()))
+
+    def rank(edges: DataFrame) -> DataFrame:
+        with rank_loop(edges, {"rank": link_recurrence()}) as loop:
+            return checkpoint(loop.advance(iterations).filter(F.col("rank").isNotNull()))
+
+    return on_compact_ids(unit_edges(links), rank)
 
 
 def pagerank_edges(
@@ -159,7 +164,7 @@ def pagerank_graph(
 
 
 def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(src, dst, contribution)``: what each of the distinct ``links`` carries from a ranked id."""
+    """``(src, dst, contribution)``: what the distinct ``links`` carry from ranked ids."""
     portions = ranks.join(out_degrees(Graph.from_edges(links)), "id").select(
         "id", (F.col("rank") / F.col("out_degree")).alias("portion")
     )
@@ -176,4 +181,5 @@ def sum_contributions(contributions: DataFrame) -> DataFrame:
 def contribution_shares(contributions: DataFrame) -> DataFrame:
     """Add each contribution's ``share`` of all that its destination receives."""
     received = triplets(Graph(sum_contributions(contributions), contributions), ["dst"], "inner")
-    return received.withColumn("share", F.col("contribution") / F.col("dst_total")).drop("dst_total")
+    share = F.col("contribution") / F.col("dst_total")
+    return received.withColumn("share", share).drop("dst_total")

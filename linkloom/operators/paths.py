@@ -77,15 +77,15 @@ def random_walks(
         F.col("id").alias("src"),
         "out_degree",
     )
-    extended = F.when(F.col("dst").isNull(), F.col("walk")).otherwise(F.concat("walk", F.array("dst")))
     for step in range(steps):
         draw = F.pmod(scrambled(seed, "start_id", "walk_no", F.lit(step)), "out_degree")
-        moved = lookup(walkers.withColumn("choice", draw), choices, ["src", "choice"], "left").select(
+        taken = lookup(walkers.withColumn("choice", draw), choices, ["src", "choice"], "left")
+        moved = taken.selectExpr(
             "start_id",
             "walk_no",
-            extended.alias("walk"),
-            F.col("dst").alias("src"),
-            F.col("dst_out_degree").alias("out_degree"),
+            "IF(dst IS NULL, walk, array_append(walk, dst)) AS walk",
+            "dst AS src",
+            "dst_out_degree AS out_degree",
         )
         if not fits_broadcast(choices):
             # Walkers pile up on hubs; storing each step lets the next one find and salt them.

@@ -61,8 +61,8 @@ class _Packed:
         )
 
     def n_blocks(self, at_least: int = 1) -> int:
-        block_rows = PROSE_BLOCK_DOCUMENTS.of(self.rows.sparkSession)
-        return max(at_least, math.ceil(self.n_rows / block_rows), math.ceil(self.n_bytes / BLOCK_BYTES))
+        by_rows = self.n_rows / PROSE_BLOCK_DOCUMENTS.of(self.rows.sparkSession)
+        return math.ceil(max(at_least, by_rows, self.n_bytes / BLOCK_BYTES))
 
     def facing(self, own_blocks: int, other_blocks: int) -> DataFrame:
         """Each document that has words, in its ``block``, once for every ``other`` block."""
@@ -151,7 +151,9 @@ def _estimated_sums(corpus: _Packed, panel_size: int, fewest_seen: int, seed: in
     return corpus.rows.select("id", "n_words").join(estimates, "id", "left").fillna(0)
 
 
-def _sample_own_neighbors(corpus: _Packed, done: DataFrame, fewest_seen: int, seed: int) -> DataFrame:
+def _sample_own_neighbors(
+    corpus: _Packed, done: DataFrame, fewest_seen: int, seed: int
+) -> DataFrame:
     """Estimates for the documents not ``done``, exact for those with few neighbours.
 
     A document's commonest word bounds its degree from below, and so sets a sampling rate that
@@ -163,8 +165,8 @@ def _sample_own_neighbors(corpus: _Packed, done: DataFrame, fewest_seen: int, se
     postings = worded.select("id", "n_words", word)
     held = stage(lookup(postings, asked.select("word").distinct(), "word", "left_semi"))
     thinning = F.pow(2, F.floor(F.log2(F.greatest(F.max("frequency") / fewest_seen, F.lit(1)))))
-    rates = lookup(asked, word_frequencies(held), "word").groupBy("id").agg(thinning.alias("one_in"))
-    asked = stage(asked.join(rates, "id"))
+    by_document = lookup(asked, word_frequencies(held), "word").groupBy("id")
+    asked = stage(asked.join(by_document.agg(thinning.alias("one_in")), "id"))
     weight = F.greatest(F.col("one_in") / (1 + corpus.relative_length()), F.lit(1.0))
     sampled = stage(
         lookup(held, asked.select("word", "one_in").distinct(), "word")

@@ -6,13 +6,14 @@ Related rankings share each pass over the edges by running as columns of one ver
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import DEFAULT_RESET_PROB, damped_rank
 from linkloom.operators.edges import distinct_edges, edge_endpoints
+from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
     Recurrence,
@@ -220,8 +221,12 @@ def hubs_and_authorities(links: DataFrame, iterations: int = DEFAULT_ITERATIONS)
     """
     if iterations < 1:
         raise ValueError("hub and authority scores need at least one iteration")
+    return on_compact_ids(distinct_edges(links), partial(_reinforce, iterations=iterations))
+
+
+def _reinforce(edges: DataFrame, iterations: int) -> DataFrame:
     receiver, total = F.col("dst").alias("id"), F.sum("score").alias("score")
-    with laid_out(distinct_edges(links)) as layout:
+    with laid_out(edges) as layout:
 
         def to_authorities(hubs: DataFrame) -> DataFrame:
             return layout.send(hubs).groupBy(receiver).agg(total)

@@ -1,86 +1,98 @@
 """The degrees of separation, estimated by breadth-first searches from a sample of vertices.
 
-The number of searches is fixed, so the cost is linear in the edges.
+Each search is one bit in the vertices' masks, so a bitwise OR per edge advances all of them. The
+number of searches is fixed, and the cost is linear in the edges.
 """
 
 import math
 from functools import reduce
-from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform
 from linkloom.operators.edges import edge_endpoints, reversed_edges, simple_edges, with_stay_edges
 from linkloom.operators.rank_variants import weighted_ranks
 from linkloom.plans.layout import laid_out
-from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import checkpoint, stage
+from linkloom.plans.scratch import stage
 
-SEARCHES_PER_MASK = 64
+MASK_BITS = 64
 PILOT_ITERATIONS = 5
 STRATUM_RATIO = 4.0
+# So many more vertices than needed enter the draw that it all but never comes up short.
+OVERDRAW = 4
 
 
 class _Stratum(NamedTuple):
-    """Vertices of like influence: how many a search stands for, and the masks that hold them."""
+    """Vertices of like influence, and the masks that hold the searches from them."""
 
-    scale: float
-    masks: list[str]
+    size: int
+    masks: range
+
+    @property
+    def n_searches(self) -> int:
+        return min(self.size, MASK_BITS * len(self.masks))
+
+    def n_pairs(self) -> Column:
+        reached = " + ".join(f"bit_count(mask_{index})" for index in self.masks)
+        return F.expr(f"sum({reached})") * (self.size / self.n_searches)
 
 
 def estimate_reach_by_hops(
     edges: DataFrame, max_hops: int = 10, searches: int = 1_536, seed: int = 0
 ) -> DataFrame:
-    """``(hops, n_pairs)``: the ordered pairs joined by a path of at most so many edges.
-
-    Each search is one bit in the vertices' masks, so a bitwise OR per edge advances all of them.
-    """
+    """``(hops, n_pairs)``: the ordered pairs joined by a path of at most so many edges."""
     edges = stage(simple_edges(edges))
-    reached, strata = _sample_origins(edges, searches, seed)
+    vertices, strata = _stratify(edges, searches)
+    reached = _start_masks(vertices, strata, seed)
     masks = [F.bit_or(mask).alias(mask) for mask in reached.drop("id").columns]
-    scaled_counts = [
-        stratum.scale * F.sum(reduce(add, map(F.bit_count, stratum.masks))) for stratum in strata
-    ]
-    n_pairs = F.round(sum(scaled_counts, F.count("*") * 0.0)).cast("long").alias("n_pairs")
+    n_pairs = sum((stratum.n_pairs() for stratum in strata.values()), F.lit(0.0))
     estimates = []
     with laid_out(with_stay_edges(edges, edge_endpoints(edges))) as layout:
         for hops in range(1, max_hops + 1):
-            reached = checkpoint(layout.send(reached).groupBy(F.col("dst").alias("id")).agg(*masks))
-            estimates.append(reached.agg(F.lit(hops).alias("hops"), n_pairs))
-    return reduce(DataFrame.union, estimates)
+            reached = stage(layout.send(reached).groupBy(F.col("dst").alias("id")).agg(*masks))
+            estimates.append(reached.agg(F.lit(hops), F.round(n_pairs).cast("long")))
+    return reduce(DataFrame.union, estimates).toDF("hops", "n_pairs")
 
 
-def _sample_origins(edges: DataFrame, searches: int, seed: int) -> tuple[DataFrame, list[_Stratum]]:
-    """Start masks for a stratified sample of vertices.
+def _stratify(edges: DataFrame, searches: int) -> tuple[DataFrame, dict[int, _Stratum]]:
+    """Each vertex's ``stratum``, and the searches that each stratum gets.
 
     A few vertices reach far more than the rest, and a plain sample would miss or overweight them.
     Ranks on the reversed graph foretell reach, so searches are shared out by rank.
     """
-    backwards = reversed_edges(edges).withColumn("weight", F.lit(1))
-    ranks = weighted_ranks(backwards, PILOT_ITERATIONS)
+    ranks = weighted_ranks(reversed_edges(edges).withColumn("weight", F.lit(1)), PILOT_ITERATIONS)
     vertices = ranks.withColumn("stratum", F.floor(F.log(STRATUM_RATIO, "rank")))
     # There is one row per power of STRATUM_RATIO.
-    sizes = vertices.groupBy("stratum").agg(F.count("*"), F.sum("rank")).collect()
+    sizes = sorted(vertices.groupBy("stratum").agg(F.count("*"), F.sum("rank")).collect())
     total_rank = sum(rank for _, _, rank in sizes)
-    quota, first_bit, rate, n_masks, plan = F.lit(0), F.lit(0), F.lit(0.0), 0, {}
-    for stratum, size, rank in sorted(sizes):
-        width = math.ceil(min(size, searches * rank / total_rank) / SEARCHES_PER_MASK)
-        here = F.col("stratum") == stratum
-        quota = F.when(here, width * SEARCHES_PER_MASK).otherwise(quota)
-        rate = F.when(here, 2 * width * SEARCHES_PER_MASK / size).otherwise(rate)
-        first_bit = F.when(here, n_masks * SEARCHES_PER_MASK).otherwise(first_bit)
-        plan[stratum] = size, [f"mask_{index}" for index in range(n_masks, n_masks + width)]
+    strata, n_masks = {}, 0
+    for stratum, size, rank in sizes:
+        width = math.ceil(min(size, searches * rank / total_rank) / MASK_BITS)
+        strata[stratum] = _Stratum(size, range(n_masks, n_masks + width))
         n_masks += width
-    draw = uniform(seed, "id")
-    drawn = top_per_group(vertices.filter(draw < rate), "stratum", [draw], searches + SEARCHES_PER_MASK)
-    bit = (first_bit + F.col("position") - 1).alias("bit")
-    origins = stage(drawn.filter(F.col("position") <= quota).select("id", "stratum", bit))
-    n_drawn = dict(origins.groupBy("stratum").count().collect())
-    start_masks = [
-        f"IF(bit div 64 = {index}, shiftleft(1L, bit % 64), 0L) AS mask_{index}"
-        for index in range(max(n_masks, 1))
+    return vertices, strata
+
+
+def _start_masks(vertices: DataFrame, strata: dict[int, _Stratum], seed: int) -> DataFrame:
+    """``(id, mask_0, ...)`` for a sample of each stratum, every vertex with a bit of its own."""
+    draw, place = uniform(seed, "id"), F.col("place")
+    enters, bit, n_masks = F.lit(False), F.lit(None), 1
+    for label, stratum in strata.items():
+        here = F.col("stratum") == label
+        enters |= here & (draw < OVERDRAW * stratum.n_searches / stratum.size)
+        first_bit = stratum.masks.start * MASK_BITS
+        bit = F.when(here & (place < stratum.n_searches), first_bit + place).otherwise(bit)
+        n_masks = stratum.masks.stop
+    masks = [
+        f"IF(bit div {MASK_BITS} = {index}, shiftleft(1L, bit % {MASK_BITS}), 0L) AS mask_{index}"
+        for index in range(n_masks)
     ]
-    strata = [_Stratum(size / n_drawn[stratum], masks) for stratum, (size, masks) in plan.items()]
-    return origins.selectExpr("id", *start_masks), strata
+    return (
+        vertices.filter(enters)
+        .withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy(draw)) - 1)
+        .withColumn("bit", bit.cast("int"))
+        .filter("bit IS NOT NULL")
+        .selectExpr("id", *masks)
+    )

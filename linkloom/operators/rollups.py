@@ -64,6 +64,7 @@ def top_ranks_by_region(ranks: DataFrame, accounts: DataFrame, k: int = 10) -> D
 
     Ranks are compared to six decimals, so that summation noise cannot reorder equal ones.
     """
-    placed = ranks.join(accounts, "id", "left").withColumn("region", region_name(F.col("home_region")))
+    region = region_name(F.col("home_region"))
+    placed = ranks.join(accounts, "id", "left").withColumn("region", region)
     best = top_per_group(placed, "region", [F.round("rank", RANK_DECIMALS).desc(), "id"], k)
     return best.select("region", "position", "id", "handle", "rank")

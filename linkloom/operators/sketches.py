@@ -68,7 +68,8 @@ def estimate_heavy_targets(
 
 def estimate_rank_quantiles(ranks: DataFrame, per_mille: Sequence[int]) -> DataFrame:
     """``(per_mille, rank)``, each off by at most 1 in 20,000 positions. No ranks give no rows."""
-    quantiles = F.percentile_approx("rank", [level / 1000 for level in per_mille], QUANTILE_ACCURACY)
+    fractions = [level / 1000 for level in per_mille]
+    quantiles = F.percentile_approx("rank", fractions, QUANTILE_ACCURACY)
     levels = ranks.agg(F.lit(list(per_mille)).alias("per_mille"), quantiles.alias("rank"))
     return levels.select(F.inline(F.arrays_zip("per_mille", "rank")))
 

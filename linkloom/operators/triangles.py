@@ -38,7 +38,7 @@ class OrientedTies:
         return cls(*stage_counted(triplets(Graph(degrees, ties))), degrees)
 
     def closed(self, keep: Column | None = None) -> DataFrame:
-        """``(low, high, apexes)`` for the ties, or those that pass ``keep``, that start a triangle."""
+        """``(low, high, apexes)``: the triangles that start from each tie that passes ``keep``."""
         ascending = F.col("src_degree") <= F.col("dst_degree")
         arcs = self.ties.select(
             F.when(ascending, F.col("src")).otherwise(F.col("dst")).alias("low"),
@@ -49,7 +49,7 @@ class OrientedTies:
         if keep is not None:
             bases = bases.filter(keep)
         both = lookup(bases, lists.toDF("high", "above_high"), "high", like=arcs)
-        return both.select("low", "high", F.array_intersect("above_low", "above_high").alias("apexes"))
+        return both.selectExpr("low", "high", "array_intersect(above_low, above_high) AS apexes")
 
     def triangles(self) -> DataFrame:
         """One row ``(low, high, apex)`` per triangle."""
@@ -83,7 +83,9 @@ def edge_neighbor_overlap(edges: DataFrame) -> DataFrame:
     )
 
 
-def estimate_triangle_total(edges: DataFrame, standard_error: float = 0.01, seed: int = 0) -> DataFrame:
+def estimate_triangle_total(
+    edges: DataFrame, standard_error: float = 0.01, seed: int = 0
+) -> DataFrame:
     """One row ``(n_wedges, n_triangles, transitivity)``; only the triangles are estimated.
 
     Lists are intersected for a sample of the ties. The sample grows, up to all of them, until its

@@ -16,7 +16,7 @@ EXACT_INTEGER = "decimal(19)"
 
 def neighbor_word_totals(graph: FoldedGraph) -> DataFrame:
     """``(id, n_neighbors, total_words)`` for every document that has a neighbour."""
-    values = graph.documents.select("id", F.lit(1), "n_words").toDF("id", "n_neighbors", "total_words")
+    values = graph.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
     return graph.neighbor_sums(values).filter(F.col("n_neighbors") > 0)
 
 
@@ -133,12 +133,14 @@ def related_documents(files: DataFrame, k: int = 5) -> DataFrame:
         through_families = _closest_through_families(graph.families, sizes, k)
         by_pair = candidates.unionByName(through_families).groupBy("src", "dst")
         candidates = stage(by_pair.agg(F.max("n_shared").alias("n_shared")))
-    n_either = F.col("src_size") + F.col("dst_size") - F.col("n_shared")
-    scored = triplets(Graph(sizes, candidates)).withColumn("similarity", F.col("n_shared") / n_either)
-    best = top_per_group(scored, "src", [F.desc("similarity"), "dst"], k)
-    return best.select(
-        F.col("src").alias("id"), "position", F.col("dst").alias("related_id"), "n_shared", "similarity"
+    scored = triplets(Graph(sizes, candidates)).selectExpr(
+        "src AS id",
+        "dst AS related_id",
+        "n_shared",
+        "n_shared / (src_size + dst_size - n_shared) AS similarity",
     )
+    best = top_per_group(scored, "id", [F.desc("similarity"), "related_id"], k)
+    return best.select("id", "position", "related_id", "n_shared", "similarity")
 
 
 def _closest_through_families(families: Families, sizes: DataFrame, k: int) -> DataFrame:
@@ -150,8 +152,9 @@ def _closest_through_families(families: Families, sizes: DataFrame, k: int) -> D
     """
     order = ["size", "id"]
     shortest = top_per_group(families.members.join(sizes, "id"), "family", order, k + 1)
-    offered = lookup(families.links, shortest.withColumnRenamed("family", "dst_family"), "dst_family")
-    best = top_per_group(offered.drop("position"), ["src_family", "n_common"], order, k + 1)
+    offers = shortest.select(F.col("family").alias("dst_family"), *order)
+    offered = lookup(families.links, offers, "dst_family")
+    best = top_per_group(offered, ["src_family", "n_common"], order, k + 1)
     best = best.select("src_family", "id", "n_common").toDF("family", "dst", "n_shared")
     pairs = lookup(families.members.withColumnRenamed("id", "src"), best, "family")
     return pairs.filter(F.col("src") != F.col("dst")).drop("family")

@@ -28,6 +28,7 @@ class Threshold:
 
 HOT_KEY_ROWS = Threshold("spark.linkloom.hotKeyRows", 100_000)
 EDGES_PER_TASK = Threshold("spark.linkloom.edgesPerTask", 5_000_000)
+ENCODE_IDS_BYTES = Threshold("spark.linkloom.encodeIdsAboveBytes", 16 << 20)
 PAIR_TILE_ROWS = Threshold("spark.linkloom.pairTileRows", 512)
 PROSE_BLOCK_DOCUMENTS = Threshold("spark.linkloom.proseBlockDocuments", 12_000)
 

@@ -6,12 +6,20 @@ import pytest
 
 from linkloom.operators import rank_variants
 from linkloom.operators.graph import property_graph
-from linkloom.operators.pagerank import pagerank_edges, pagerank_graph, pagerank_links
+from linkloom.operators.pagerank import (
+    counted_edges,
+    graph_recurrence,
+    pagerank_edges,
+    pagerank_graph,
+    pagerank_links,
+    rank_loop,
+)
 from linkloom.plans import lanes
+from linkloom.plans.sizing import ENCODE_IDS_BYTES, overridden
 from linkloom.queries import ranking
 from linkloom.sources.tables import Tables
 from tests import brute
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 # A repeated edge, a pure source, a sink and a self-loop.
 MIXED = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 5), (4, 3), (6, 6)]
@@ -68,6 +76,25 @@ def test_a_sharded_hub_changes_no_rank(make_edges, crowded):
     assert_same_rows(pagerank_edges(make_edges(edges), 12), brute.graph_ranks(edges, 12).items())
 
 
+def test_swapping_urls_for_numbers_changes_no_score(spark, tiny_dir):
+    with overridden(spark, {ENCODE_IDS_BYTES.key: 0}):
+        ranks = ranking.pagerank_links(spark, tiny_dir)
+        scores = ranking.hub_authority_scores(spark, tiny_dir)
+    assert_matches_sql(ranks, ranking.PAGERANK_LINKS_SQL, tiny_dir)
+    assert_matches_sql(scores, ranking.HUB_AUTHORITY_SCORES_SQL, tiny_dir)
+
+
+def test_a_run_survives_losing_its_cache_and_its_input(spark, make_edges, tmp_path):
+    make_edges(MIXED).write.parquet(str(tmp_path / "edges"))
+    edges = counted_edges(spark.read.parquet(str(tmp_path / "edges")))
+    with rank_loop(edges, {"rank": graph_recurrence()}) as loop:
+        halfway = loop.advance(11)
+        spark.catalog.clearCache()
+        (tmp_path / "edges").rename(tmp_path / "elsewhere")
+        ranks = loop.finish(loop.advance(2, halfway)).collect()
+    assert_same_rows(ranks, brute.graph_ranks(MIXED, 13).items())
+
+
 def test_a_bad_reset_probability_is_refused(make_edges):
     with pytest.raises(ValueError, match="reset probability"):
         pagerank_edges(make_edges(CHAIN), reset_prob=1.5)

@@ -41,7 +41,8 @@ def test_the_kernel_equals_comparing_all_pairs(documents, copies, two_sided):
 
 
 def test_exact_totals_over_many_blocks(make_files, crowded):
-    documents = [(n, [w for w in words if w]) for n, words in dict(brute.random_files(2, 160)).items()]
+    one_per_id = dict(brute.random_files(2, 160))
+    documents = [(n, [word for word in words if word]) for n, words in one_per_id.items()]
     truth = brute.WordGraph(documents)
     sizes, averages = truth.sizes, dict(truth.averages())
     expected = [

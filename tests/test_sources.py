@@ -1,6 +1,7 @@
 """Readers and stored tables. The broken lines and files here are made up for the tests."""
 
 import gzip
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from linkloom.sources import versioned
 from linkloom.sources.intake import MalformedInputError
 from linkloom.sources.lines import read_edge_list, read_link_pairs
 from linkloom.sources.parquet import load_graph, save_graph
+from linkloom.sources.tables import Tables
 from linkloom.sources.versioned import VersionedTable
 from linkloom.sources.word_files import read_word_files
 from tests.compare import assert_same_rows
@@ -49,6 +51,29 @@ def test_a_folder_of_word_files_includes_zero_byte_ones(spark, tmp_path):
     assert_same_rows(intake.rejected, [(f"file:{folder}/notes.txt", "")])
 
 
+@pytest.mark.parametrize(
+    "name, reader", [("edge_lines", read_edge_list), ("link_lines", read_link_pairs)]
+)
+def test_text_files_read_like_the_table_of_their_lines(spark, small_dir, tmp_path, name, reader):
+    tables = Tables(spark, small_dir)
+    for file_name, lines in groupby(sorted(tables.read(name).collect()), lambda row: row.file_name):
+        (tmp_path / file_name).write_bytes("".join(f"{row.line}\n" for row in lines).encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        from_text = reader(spark, str(tmp_path))
+    from_table = reader(spark, tables.path(name))
+    assert_same_rows(from_text.accepted, from_table.accepted)
+    assert_same_rows(from_text.rejected, from_table.rejected)
+
+
+def test_a_folder_reads_like_the_table_of_its_word_files(spark, small_dir, tmp_path):
+    tables = Tables(spark, small_dir)
+    for row in tables.read("word_files").collect():
+        (tmp_path / row.path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / row.path).write_bytes(row.text.encode())
+    from_folder = read_word_files(spark, str(tmp_path)).accepted.select("id", "words")
+    assert_same_rows(from_folder, tables.word_files())
+
+
 def test_a_saved_graph_loads_and_is_never_overwritten(spark, make_edges, tmp_path):
     graph = Graph.from_edges(make_edges([(1, 2)]))
     save_graph(graph, str(tmp_path))

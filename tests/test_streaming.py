@@ -71,7 +71,8 @@ def test_plain_text_files_are_picked_up_as_they_land(spark, tmp_path):
 
 def test_a_follow_back_counts_up_to_exactly_a_day_in_any_arrival_order(spark, tmp_path):
     adds = [(2, 1, NOON + DAY), (2, 1, NOON + DAY + TICK), (2, 1, NOON), (2, 1, NOON + TICK)]
-    rows = [(n, src, dst, "add", at, NOON) for n, (src, dst, at) in enumerate([*adds, (1, 2, NOON)])]
+    adds.append((1, 2, NOON))
+    rows = [(n, src, dst, "add", at, NOON) for n, (src, dst, at) in enumerate(adds)]
     changes = spark.createDataFrame(rows * 2, schemas.EDGE_CHANGES)
     matches = replay(FollowBackStream(spark, str(tmp_path)), changes, F.col("change_id"), 2)
     assert_same_rows(matches, [(4, 0, 1, 2, 86_400), (4, 3, 1, 2, 0)])
