@@ -60,7 +60,10 @@ def predict_links(offers: DataFrame, edges: DataFrame) -> Predictions:
     features = {
         **{name: F.log1p(name) for name in COUNTS},
         "closeness": F.sqrt("resource_allocation"),
+        "log_closeness": F.log("resource_allocation"),
         "has_common": F.col("n_common").isNotNull(),
+        "has_path": F.col("n_paths") > 0,
+        "fame_squared": F.log1p("dst_n_in") ** 2,
         "already_follows": F.col("follows"),
         "is_followed": F.col("followed"),
     }

@@ -83,7 +83,7 @@ class _Level:
 
 
 def modularity_communities(
-    edges: DataFrame, min_gain: float = 0.01, max_sweeps: int = 6, seed: int = 0
+    edges: DataFrame, min_gain: float = 0.02, max_sweeps: int = 6, seed: int = 0
 ) -> Communities:
     """Divide a graph by a parallel form of the Louvain method.
 

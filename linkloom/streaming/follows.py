@@ -39,8 +39,10 @@ class ChangeStream(StreamJob):
         changes = super().read(inbox, options)
         if self.horizon is None:
             return changes.dropDuplicates(["change_id"])
-        watermarked = changes.withWatermark("received_at", self.horizon)
-        return watermarked.dropDuplicates(["change_id", "received_at"])
+        # A watermark starts at the epoch, and would discard rows stamped with that or earlier.
+        arrival = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
+        watermarked = changes.withColumn("arrival", arrival).withWatermark("arrival", self.horizon)
+        return watermarked.dropDuplicates(["change_id", "arrival"]).drop("arrival")
 
 
 class EdgeStateStream(ChangeStream):

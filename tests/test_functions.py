@@ -26,13 +26,13 @@ def test_link_lines(spark):
         " 1 2": ("", "1"),
         " 1": ("", "1"),
         "a\x0bb\r": ("a", "b"),
-        **dict.fromkeys(["", "  ", "1", "1 ", "a b"], "malformed"),
+        **dict.fromkeys(["", "  ", "1", "1 ", "a\u00a0b"], "malformed"),
     }
     assert parsed(spark, parse_links, cases) == cases
 
 
 def test_edge_lines(spark):
-    malformed = [" 1 2", "1", "1 ", " ", "a b", "1 2.0", "1,2", "1 2", "1 2 ", "1 ٢"]
+    malformed = [" 1 2", "1", "1 ", " ", "a b", "1 2.0", "1,2", "1\u00a02", "1 2\u2028", "1 \u0662"]
     cases = {
         "1\t2": (1, 2),
         "01  +2 extra": (1, 2),
@@ -63,7 +63,7 @@ def test_split_words(spark):
 
 
 def test_prose_words(spark):
-    cases = {" a\tb,\r\na ": ["a", "b,", "a"], "a b\fc": ["a b\fc"], " ": [], None: []}
+    cases = {" a\tb,\r\na ": ["a", "b,", "a"], "a\u00a0b\fc": ["a\u00a0b\fc"], " ": [], None: []}
     assert_maps(spark, words.prose_words, cases)
 
 
