@@ -47,13 +47,14 @@ def connected_components(graph: Graph) -> DataFrame:
     singletons = graph.vertices.select(
         "id", F.col("id").alias("component"), F.lit(1).cast("long").alias("component_size")
     )
-    return _merge_connected(singletons, stage(undirected_ties(graph.edges)), level=0)
+    return _merge_connected(singletons, *stage_counted(undirected_ties(graph.edges)), level=0)
 
 
-def _merge_connected(parts: DataFrame, ties: DataFrame, level: int) -> DataFrame:
+def _merge_connected(parts: DataFrame, ties: DataFrame, n_ties: int, level: int) -> DataFrame:
+    """Give connected ``parts`` the least ``component`` and the summed size among them."""
     own_label = scrambled(level, "id")
     lowest = F.least(F.min("label"), scrambled(level, "dst")).alias("label")
-    with laid_out(both_directions(ties)) as layout:
+    with laid_out(both_directions(ties), n_rows=2 * n_ties) as layout:
 
         def spread(labels: DataFrame) -> DataFrame:
             return layout.send(labels).groupBy("dst").agg(lowest).withColumnRenamed("dst", "id")
@@ -67,7 +68,7 @@ def _merge_connected(parts: DataFrame, ties: DataFrame, level: int) -> DataFrame
         F.min("component").alias("component"), F.sum("component_size").alias("component_size")
     )
     if n_left:
-        merged = _merge_connected(merged, contracted, level + 1)
+        merged = _merge_connected(merged, contracted, n_left, level + 1)
     by_label = merged.withColumnRenamed("id", "label")
     return lookup(parts.select("id", "label"), by_label, "label").drop("label")
 

@@ -7,8 +7,6 @@ counters, so that only the few vertices that drop send anything.
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +16,8 @@ from linkloom.operators.graph import Graph, triplets
 from linkloom.plans.layout import laid_out, repeat, until_stable
 from linkloom.plans.scratch import discard, stage, stage_counted, stage_measured
 
-H_INDEX_STEPS = 5
-COUNTED_LEVELS = 6
+H_INDEX_STEPS = 6
+COUNTED_LEVELS = 5
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -30,15 +28,15 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     bound = F.least("degree", F.lit(math.isqrt(2 * n_ties))).cast("int")
     bounds, exact = degrees.select("id", bound.alias("core")), False
     while not exact:
-        bounds, exact = _follow_cascades(ties, _take_h_indexes(ties, bounds))
+        bounds, exact = _follow_cascades(ties, _take_h_indexes(ties, n_ties, bounds))
     return degrees.join(bounds, "id")
 
 
-def _take_h_indexes(ties: DataFrame, bounds: DataFrame) -> DataFrame:
+def _take_h_indexes(ties: DataFrame, n_ties: int, bounds: DataFrame) -> DataFrame:
     descending = Window.partitionBy("id").orderBy(F.desc("core"))
     at_least = F.sum("count").over(descending.rowsBetween(Window.unboundedPreceding, 0))
     h_index = F.max(F.least("core", "at_least")).cast("int").alias("core")
-    with laid_out(both_directions(ties)) as layout:
+    with laid_out(both_directions(ties), n_rows=2 * n_ties) as layout:
 
         def step(state: DataFrame) -> DataFrame:
             histogram = layout.send(state).groupBy(F.col("dst").alias("id"), "core").count()
@@ -51,34 +49,36 @@ def _follow_cascades(ties: DataFrame, bounds: DataFrame) -> tuple[DataFrame, boo
     """Lower each bound by up to ``COUNTED_LEVELS``; the result is exact if none falls that far.
 
     ``slack_j`` is how many neighbours a vertex can still lose at the level j below its bound. It
-    leaves that level when the slack turns negative.
+    leaves that level when the slack turns negative. ``drops`` counts the levels it has left and
+    ``told`` those its neighbours know of. An arc's ``gap`` is its source's bound less its
+    destination's.
     """
     ends = stage(triplets(Graph(bounds, ties)))
-    arcs = both_directions(ends, "original").select(
+    arcs = both_directions(ends, "original").selectExpr(
         "src",
         "dst",
-        F.expr("IF(original, src_core - dst_core, dst_core - src_core) AS gap"),
-        F.expr("IF(original, dst_core, src_core) AS core"),
+        "IF(original, src_core - dst_core, dst_core - src_core) AS gap",
+        "IF(original, dst_core, src_core) AS core",
     )
-    stay, gap, told = F.col("stay"), F.col("gap"), F.col("told")
-    slacks = {f"slack_{depth}": depth for depth in range(COUNTED_LEVELS)}
-    drops = reduce(add, [(F.col(slack) < 0).cast("int") for slack in slacks])
-    initial, merges = [F.lit(0).alias("told")], [F.max(F.when(stay, F.col("drops"))).alias("told")]
-    for slack, depth in slacks.items():
-        initial.append((F.count_if(gap >= -depth) - F.max("core") + depth).alias(slack))
-        just_left = (told <= gap + depth) & (gap + depth < F.col("drops"))
-        merges.append(F.sum(F.when(stay, F.col(slack)).when(just_left, -1)).alias(slack))
-    receiver, derived = F.col("dst").alias("id"), {"drops": drops, "changed": drops > told}
-    near = arcs.filter(F.abs(gap) < COUNTED_LEVELS).drop("core")
+    levels = range(COUNTED_LEVELS)
+    initial = [F.expr(f"count_if(gap >= -{j}) - max(core) + {j} AS slack_{j}") for j in levels]
+    merges = [F.expr(f"sum(IF(stay, slack_{j}, -getbit(lost, {j}))) AS slack_{j}") for j in levels]
+    # One bit for each of the destination's levels at which it has just lost the source.
+    lost = F.expr(f"((1 << drops) - (1 << told)) << {COUNTED_LEVELS} >> ({COUNTED_LEVELS} + gap)")
+    drops = F.expr(" + ".join(f"int(slack_{j} < 0)" for j in levels))
+    receiver, told = F.expr("dst AS id"), F.expr("max(IF(stay, drops, 0)) AS told")
+    derived = {"drops": drops, "changed": drops > F.col("told")}
+    near = arcs.filter(F.abs("gap") < COUNTED_LEVELS).drop("core")
     with laid_out(with_stay_edges(near, bounds)) as layout:
 
         def step(state: DataFrame) -> DataFrame:
-            news = layout.send(state).filter("stay OR changed")
-            return news.groupBy(receiver).agg(*merges).withColumns(derived)
+            news = layout.send(state).filter("stay OR drops > told").withColumn("lost", lost)
+            return news.groupBy(receiver).agg(told, *merges).withColumns(derived)
 
-        stable = until_stable(step, arcs.groupBy(receiver).agg(*initial).withColumns(derived), 10)
+        start = arcs.groupBy(receiver).agg(F.lit(0).alias("told"), *initial).withColumns(derived)
+        stable = until_stable(step, start, every=10)
     lowered, measured = stage_measured(
-        bounds.join(stable, "id").select("id", F.expr("core - drops AS core"), "drops"),
+        bounds.join(stable, "id").selectExpr("id", "core - drops AS core", "drops"),
         n_open=F.count_if(F.col("drops") == COUNTED_LEVELS),
     )
     discard(ends, bounds)

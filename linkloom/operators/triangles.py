@@ -15,6 +15,7 @@ from linkloom.functions.numbers import uniform
 from linkloom.operators.edges import tie_degrees, undirected_ties
 from linkloom.operators.graph import Graph, triplets
 from linkloom.plans.scratch import stage, stage_counted
+from linkloom.plans.sizing import use_all_cores
 from linkloom.plans.skew import lookup
 
 FIRST_SAMPLE_TIES = 100_000
@@ -24,31 +25,38 @@ SAMPLE_GROWTH = 4
 
 @dataclass(frozen=True)
 class OrientedTies:
-    """Stored ties ``(src, dst, is_mutual, src_degree, dst_degree)`` with ``src < dst``."""
+    """An undirected graph, prepared for finding triangles.
+
+    ``ties(src, dst, is_mutual, src_degree, dst_degree)`` has ``src < dst``. ``lists(low,
+    above_low)`` holds each vertex's neighbours of higher degree.
+    """
 
     ties: DataFrame
     n_ties: int
     degrees: DataFrame
+    lists: DataFrame
 
     @classmethod
     def of(cls, edges: DataFrame) -> "OrientedTies":
-        """Collapse directed edges into ties and attach the degrees of their ends."""
-        ties = stage(undirected_ties(edges, is_mutual=F.min("forward") != F.max("forward")))
-        degrees = tie_degrees(ties)
-        return cls(*stage_counted(triplets(Graph(degrees, ties))), degrees)
+        """Collapse directed edges into ties and orient them."""
+        is_mutual = F.min("forward") != F.max("forward")
+        ties, n_ties = stage_counted(undirected_ties(edges, is_mutual=is_mutual))
+        degrees = stage(tie_degrees(ties))
+        ties = triplets(Graph(degrees, ties))
+        arcs = ties.selectExpr(
+            "IF(src_degree <= dst_degree, src, dst) AS low",
+            "IF(src_degree <= dst_degree, dst, src) AS high",
+        )
+        lists = stage(arcs.groupBy("low").agg(F.collect_list("high").alias("above_low")))
+        return cls(ties, n_ties, degrees, lists)
 
     def closed(self, keep: Column | None = None) -> DataFrame:
         """``(low, high, apexes)``: the triangles that start from each tie that passes ``keep``."""
-        ascending = F.col("src_degree") <= F.col("dst_degree")
-        arcs = self.ties.select(
-            F.when(ascending, F.col("src")).otherwise(F.col("dst")).alias("low"),
-            F.when(ascending, F.col("dst")).otherwise(F.col("src")).alias("high"),
-        )
-        lists = arcs.groupBy("low").agg(F.collect_list("high").alias("above_low"))
-        bases = lists.filter(F.size("above_low") > 1).withColumn("high", F.explode("above_low"))
+        forks = use_all_cores(self.lists.filter(F.size("above_low") > 1), "low")
+        bases = forks.withColumn("high", F.explode("above_low"))
         if keep is not None:
             bases = bases.filter(keep)
-        both = lookup(bases, lists.toDF("high", "above_high"), "high", like=arcs)
+        both = lookup(bases, self.lists.toDF("high", "above_high"), "high", "left")
         return both.selectExpr("low", "high", "array_intersect(above_low, above_high) AS apexes")
 
     def triangles(self) -> DataFrame:
@@ -93,7 +101,7 @@ def estimate_triangle_total(
     """
     graph = OrientedTies.of(edges)
     rate = min(1.0, FIRST_SAMPLE_TIES / max(graph.n_ties, 1))
-    found = F.size("apexes").cast("double")
+    found = F.array_size("apexes").cast("double")
     while True:
         sample = graph.closed(uniform(seed, "low", "high") < rate).select(found.alias("found"))
         total, squares = sample.agg(F.sum("found"), F.sum(F.pow("found", 2))).fillna(0.0).first()

@@ -40,7 +40,8 @@ def _folded_ranks(graph: FoldedGraph, rule: Recurrence, iterations: int) -> Data
     degrees, n_linked = stage_counted(document_degrees(graph))
     ranks = degrees.withColumn("rank", rule.start(F.col("id")))
     new_rank = rule.update(F.col("id"), F.sum("portion")).alias("rank")
-    with laid_out(graph.links, other_rows=n_linked + graph.families.links.count()) as layout:
+    n_rows = n_linked + graph.links.count() + graph.families.links.count()
+    with laid_out(graph.links, n_rows=n_rows) as layout:
         for _ in range(iterations):
             portions = ranks.select("id", (F.col("rank") / F.col("out_degree")).alias("portion"))
             direct = layout.send(portions).select(F.col("dst").alias("id"), "portion")

@@ -8,14 +8,14 @@ a hot source has its edges split into shards, each of which receives a copy of i
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import checkpoint, discard, stage_counted
-from linkloom.plans.sizing import overridden, partitions_for
+from linkloom.plans.sizing import overridden, partitions_for, settings_lock
 from linkloom.plans.skew import SHARD, HotKeys
 
 STEPS_PER_CHECKPOINT = 10
@@ -85,24 +85,25 @@ class EdgeLayout:
 
 @contextmanager
 def laid_out(
-    edges: DataFrame, shares: Sequence[str] = (), other_rows: int = 0
+    edges: DataFrame, shares: Sequence[str] = (), n_rows: int | None = None
 ) -> Iterator[EdgeLayout]:
     """Lay out edges that have few rows per ``(src, dst)``, for the length of a block.
 
-    Columns named in ``shares`` are divided by their sum over each source. Partitions are sized
-    for the edges plus any ``other_rows`` that the block shuffles. Results that are used after the
-    block must be checkpointed or staged inside it.
+    The edges are staged and counted first, unless they are read from stored tables already and
+    ``n_rows`` says how many rows a step handles. Columns named in ``shares`` are divided by their
+    sum over each source. Results that are used after the block must be checkpointed or staged
+    inside it.
     """
     spark = edges.sparkSession
-    stored, n_edges = stage_counted(edges)
-    partitions = partitions_for(spark, n_edges + other_rows)
-    with overridden(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        layout = EdgeLayout(stored, shares)
-        try:
+    with ExitStack() as cleanup:
+        if n_rows is None:
+            edges, n_rows = stage_counted(edges)
+            cleanup.callback(discard, edges)
+        settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}
+        with settings_lock, overridden(spark, settings):
+            layout = EdgeLayout(edges, shares)
+            cleanup.callback(layout.release)
             yield layout
-        finally:
-            layout.release()
-            discard(stored)
 
 
 def repeat(

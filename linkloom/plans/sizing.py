@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEWEST_ROWS_PER_TASK = 40_000
 TRIVIAL_SCAN_BYTES = 512 << 10
+SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
-_settings_lock = threading.RLock()
+# Settings belong to the whole session, so threads that override them take turns.
+settings_lock = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -51,29 +53,25 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(2, busy_cores, math.ceil(n_rows / EDGES_PER_TASK.of(spark)))
 
 
-def use_all_cores(rows: DataFrame, key: str, below_mb_per_core: int = 32) -> DataFrame:
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan that is too small to occupy every core, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if TRIVIAL_SCAN_BYTES < estimated_bytes(rows) < cores * below_mb_per_core << 20:
+    if TRIVIAL_SCAN_BYTES < estimated_bytes(rows) < cores * SMALL_SCAN_BYTES_PER_CORE:
         return rows.repartition(cores, key)
     return rows
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply session settings inside a block and restore the earlier ones after it.
-
-    Settings belong to the whole session, so blocks in different threads take turns.
-    """
-    with _settings_lock:
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """Apply session settings inside a block and restore the earlier ones after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -123,11 +123,17 @@ HOST_LINK_GRAPH_SQL = statement(
     FROM links WHERE src_host IS NOT NULL AND dst_host IS NOT NULL GROUP BY ALL""",
 )
 
+# Walking from the end with fewer neighbours keeps DuckDB from listing all pairs around a hub.
 _COMMON_NEIGHBORS = """
+wedges AS MATERIALIZED (
+    SELECT a.src, a.dst, b.dst AS third
+    FROM (SELECT DISTINCT src, dst
+          FROM arcs JOIN degrees s ON s.id = src JOIN degrees d ON d.id = dst
+          WHERE (s.degree, src) < (d.degree, dst)) a
+    JOIN arcs b USING (src)),
 common AS (
-    SELECT a.src, a.dst, count(*) AS n_common
-    FROM arcs a JOIN arcs b ON b.src = a.src JOIN arcs c ON c.src = a.dst AND c.dst = b.dst
-    GROUP BY a.src, a.dst)"""
+    SELECT unnest([w.src, w.dst]) AS src, unnest([w.dst, w.src]) AS dst, count(*) AS n_common
+    FROM wedges w JOIN arcs c ON c.src = w.dst AND c.dst = third GROUP BY w.src, w.dst)"""
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans.scratch import scratch_path, scratch_scope, stage_counted
-from linkloom.plans.sizing import overridden, partitions_for
+from linkloom.plans.sizing import overridden, partitions_for, settings_lock
 from linkloom.sources.folders import OwnFolder, child, names_in
 
 
@@ -57,7 +57,7 @@ class StreamJob(ABC):
             options["maxFilesPerTrigger"] = files_per_batch
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.read(inbox, options).writeStream.trigger(**trigger)
-        with overridden(self.spark, settings):
+        with settings_lock, overridden(self.spark, settings):
             progress = child(self.folder, "checkpoint")
             return writer.foreachBatch(self._run_batch).start(checkpointLocation=progress)
 

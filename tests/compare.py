@@ -11,7 +11,7 @@ from linkloom.sources import schemas
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which every table of a data folder is a view."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
     connection.execute("SET TimeZone = 'UTC'")
     for name in schemas.BY_TABLE:
         path = Path(data_dir, f"{name}.parquet")
