@@ -24,7 +24,8 @@ from linkloom.plans.layout import EdgeLayout, laid_out, repeat, until_stable
 from linkloom.plans.scratch import discard, stage, stage_counted
 from linkloom.plans.skew import Keys, key_list, lookup
 
-CONTRACTION_RADIUS = 6
+# Hops per level: a few collapse a small world, and more are cheap on the little that is left.
+FIRST_RADIUS, LATER_RADIUS = 3, 8
 LOWEST_LABEL = -(1 << 63)
 
 
@@ -60,7 +61,7 @@ def _merge_connected(parts: DataFrame, ties: DataFrame, n_ties: int, level: int)
             return layout.send(labels).groupBy("dst").agg(lowest).withColumnRenamed("dst", "id")
 
         start = layout.senders().withColumn("label", own_label)
-        labels = stage(repeat(spread, start, CONTRACTION_RADIUS))
+        labels = stage(repeat(spread, start, LATER_RADIUS if level else FIRST_RADIUS))
     parts = stage(parts.join(labels, "id", "left").withColumn("label", F.nvl("label", own_label)))
     contracted, n_left = stage_counted(undirected_ties(relabel_edges(ties, labels, "label")))
     discard(ties, labels)

@@ -40,11 +40,8 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 
 def both_directions(edges: DataFrame, flag: str | None = None) -> DataFrame:
     """Every edge and its mirror, from one scan. A ``flag`` column is true for the original."""
-    original = F.struct("src", "dst", F.lit(True).alias("_original"))
-    mirror = F.struct(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("_original")
-    )
-    rows = edges.select(F.inline(F.array(original, mirror)), *edges.drop("src", "dst").columns)
+    mirrored = "stack(2, src, dst, true, dst, src, false) AS (src, dst, _original)"
+    rows = edges.selectExpr(mirrored, "* EXCEPT (src, dst)")
     return rows.withColumnRenamed("_original", flag) if flag else rows.drop("_original")
 
 

@@ -9,7 +9,7 @@ uncommon words are paired document by document, and each gives a bounded number
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, distinct_edges
@@ -133,7 +133,8 @@ def _common_words(postings: DataFrame) -> DataFrame:
 
 
 def _pair_holders(uncommon_postings: DataFrame) -> DataFrame:
-    holders = uncommon_postings.groupBy("word").agg(F.collect_set("id").alias("ids"))
-    shared = holders.filter(F.size("ids") > 1)
-    pairs = shared.withColumn("src", F.explode("ids")).withColumn("dst", F.explode("ids"))
+    """``(src, dst, n_shared)`` with ``src < dst``. Most words occur once, and get no list."""
+    counted = uncommon_postings.withColumn("n", F.count("*").over(Window.partitionBy("word")))
+    holders = counted.filter("n > 1").groupBy("word").agg(F.collect_set("id").alias("ids"))
+    pairs = holders.withColumn("src", F.explode("ids")).withColumn("dst", F.explode("ids"))
     return distinct_edges(pairs.filter(F.col("src") < F.col("dst")), n_shared=F.count("*"))

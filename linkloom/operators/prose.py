@@ -25,6 +25,8 @@ BLOCK_BYTES = 48 << 20
 MOST_TASKS = 100_000
 PANEL_DOCUMENTS = 3_000
 FEWEST_SEEN = 500
+# Up to this many times the panel, the exact comparison is cheaper than the two-stage estimate.
+EXACT_UP_TO_PANELS = 5
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,7 @@ def _estimated_sums(corpus: _Packed, panel_size: int, fewest_seen: int, seed: in
     likelier because they dominate word totals. Those that meet too little of the panel get a
     denser sample of their own.
     """
-    if corpus.n_rows <= panel_size:
+    if corpus.n_rows <= EXACT_UP_TO_PANELS * panel_size:
         return _exact_sums(corpus)
     one_in = F.floor(2 * corpus.n_rows / panel_size / (1 + corpus.relative_length()))
     weighted = corpus.rows.withColumn("weight", F.greatest(one_in, F.lit(1)))

@@ -40,7 +40,7 @@ class _Stratum(NamedTuple):
 
 
 def estimate_reach_by_hops(
-    edges: DataFrame, max_hops: int = 10, searches: int = 1_536, seed: int = 0
+    edges: DataFrame, max_hops: int = 10, searches: int = 1_024, seed: int = 0
 ) -> DataFrame:
     """``(hops, n_pairs)``: the ordered pairs joined by a path of at most so many edges."""
     edges = stage(simple_edges(edges))

@@ -42,7 +42,9 @@ class EdgeLayout:
         self._keys = ["src", SHARD] if self._hubs else ["src"]
         self._reversed: EdgeLayout | None = None
         placed = self._hubs.split(stored, by=F.xxhash64("dst")) if self._hubs else stored
-        self.edges = self._as_shares(placed.repartition(*self._keys), shares).persist()
+        # Sorted sources compress well and look up the same state row many times in a row.
+        placed = placed.repartition(*self._keys).sortWithinPartitions("src")
+        self.edges = self._as_shares(placed, shares).persist()
 
     def _as_shares(self, placed: DataFrame, columns: Sequence[str]) -> DataFrame:
         if not columns:

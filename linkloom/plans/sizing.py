@@ -47,10 +47,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Enough partitions to bound each task's memory, and one per core once the rows merit it."""
+    """Enough partitions to bound each task's memory, in full waves once all cores have work."""
     cores = spark.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
-    return max(2, busy_cores, math.ceil(n_rows / EDGES_PER_TASK.of(spark)))
+    if n_rows < cores * FEWEST_ROWS_PER_TASK:
+        return max(2, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
+    return cores * math.ceil(n_rows / (cores * EDGES_PER_TASK.of(spark)))
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:

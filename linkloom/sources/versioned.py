@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from linkloom.plans.ordering import latest_per_key
 from linkloom.sources.folders import child, exists, names_in
@@ -36,13 +36,17 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table with one writer. A write takes the next version unless the caller names one."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schema
         self.keys = list(keys)
+        self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return list(self._types)
 
     def _commits(self, before: int | None = None) -> list[Commit]:
         """The last finished snapshot below ``before`` and the commits after it, oldest first."""
@@ -83,12 +87,12 @@ class VersionedTable:
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = self.spark.range(1).selectExpr(*[f"NULL AS {name}" for name in self.columns])
+            return self._conform(nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
 
     def _net_changes(self, commits: list[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
+        schema = f"{self.schema}, {DELETED} boolean"
         parts = [self.spark.read.schema(schema).parquet(commit.path) for commit in commits]
         if len(parts) == 1:
             return parts[0]
@@ -96,11 +100,11 @@ class VersionedTable:
         return latest_per_key(reduce(DataFrame.union, dated), self.keys, ["_version"])
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        return self._conform(kept).union(self._conform(changes.filter(F.col(DELETED).isNull())))
+        kept = rows.join(changes, self.keys, "left_anti")
+        return self._conform(kept).union(self._conform(changes.filter(f"{DELETED} IS NULL")))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in self._types.items()])
 
     def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
         commits = self._commits()
@@ -112,7 +116,7 @@ class VersionedTable:
             rows = self._apply(self.read(), rows) if kind == MERGE else self.read().union(rows)
             kind = SNAPSHOT
         if kind == MERGE and not commits:
-            kind, rows = SNAPSHOT, rows.filter(F.col(DELETED).isNull()).drop(DELETED)
+            kind, rows = SNAPSHOT, rows.filter(f"{DELETED} IS NULL").drop(DELETED)
         folder = child(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
         rows.write.option(WRITE_MARKER, "true").parquet(folder)
 
@@ -136,11 +140,11 @@ class VersionedTable:
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self.read(before).join(rows.select(self.keys), self.keys, "left_semi")
+        return self.read(before).join(rows, self.keys, "left_semi")
 
     def add_counts(self, counts: DataFrame, version: int) -> None:
         """Add to the stored totals; every column that is not a key is summed."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
         both = self.matching(counts, before=version).unionByName(counts)
         self.merge(both.groupBy(self.keys).agg(*sums), version)
 

@@ -137,7 +137,7 @@ class FollowBackStream(ChangeStream):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         follows = is_valid_change() & (F.col("change_kind") == ADD) & (F.col("src") != F.col("dst"))
-        new = batch.filter(follows).select(self.adds.schema.names)
+        new = batch.filter(follows).select(self.adds.columns)
         opposite = new.select("dst", "src").toDF(*ENDS).distinct()
         earlier = self.adds.read(before=version).join(opposite, list(ENDS), "left_semi")
         flagged = new.withColumn("is_new", F.lit(True)).unionByName(

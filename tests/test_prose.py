@@ -12,6 +12,7 @@ from linkloom.sources.tables import Tables
 from tests import brute
 from tests.compare import assert_same_rows
 
+COPIES = 16
 WORD_SETS = st.sets(st.sampled_from("abcdefghé"), min_size=1, max_size=3)
 DOCUMENTS = st.tuples(WORD_SETS, st.integers(1, 4), st.integers(1, 1000), st.booleans())
 
@@ -54,21 +55,23 @@ def test_exact_totals_over_many_blocks(make_files, crowded):
 
 @pytest.fixture(scope="module")
 def corpus(spark, small_dir):
-    """Each document six times over, which is more than the default panel holds."""
+    """Enough copies of each document for the default settings to sample."""
     documents = Tables(spark, small_dir).prose()
-    copies = documents.selectExpr("explode(sequence(6 * id, 6 * id + 5)) AS id", "words")
+    copies = documents.selectExpr(f"explode(sequence(1, {COPIES})) AS copy", "id", "words")
+    assert copies.count() > 1.05 * prose.EXACT_UP_TO_PANELS * prose.PANEL_DOCUMENTS
+    copies = copies.selectExpr(f"{COPIES} * id + copy - 1 AS id", "words")
     return copies, brute.WordGraph(documents.collect())
 
 
 def test_estimated_neighbors_are_within_a_tenth(corpus):
     documents, truth = corpus
     rows = prose.estimate_prose_neighbors(documents).collect()
-    assert len(rows) == 6 * sum(size > 0 for size in truth.sizes.values())
+    assert len(rows) == COPIES * sum(size > 0 for size in truth.sizes.values())
     close = 0
     for row in rows:
-        original = row.id // 6
-        degree = 6 * len(truth.neighbors[original]) + 5
-        mean = (6 * truth.total(original) + 5 * truth.sizes[original]) / degree
+        original = row.id // COPIES
+        degree = COPIES * len(truth.neighbors[original]) + COPIES - 1
+        mean = (COPIES * truth.total(original) + (COPIES - 1) * truth.sizes[original]) / degree
         assert row.n_words == truth.sizes[original]
         close += (row.n_neighbors, row.mean_words) == pytest.approx((degree, mean), rel=0.1)
     assert close >= 0.95 * len(rows)
@@ -77,8 +80,8 @@ def test_estimated_neighbors_are_within_a_tenth(corpus):
 def test_estimated_edge_counts_are_within_three_percent(corpus):
     documents, truth = corpus
     n_documents, n_edges, n_larger = prose.estimate_prose_edge_counts(documents).first()
-    among_copies = 30 * sum(size > 0 for size in truth.sizes.values())
-    assert n_documents == 6 * len(truth.sizes)
-    assert n_edges == pytest.approx(36 * len(truth.edges) + among_copies, rel=0.03)
-    assert n_larger == pytest.approx(36 * truth.n_larger_source(), rel=0.03)
+    among_copies = COPIES * (COPIES - 1) * sum(size > 0 for size in truth.sizes.values())
+    assert n_documents == COPIES * len(truth.sizes)
+    assert n_edges == pytest.approx(COPIES**2 * len(truth.edges) + among_copies, rel=0.03)
+    assert n_larger == pytest.approx(COPIES**2 * truth.n_larger_source(), rel=0.03)
     assert 2 * n_larger <= n_edges
