@@ -4,41 +4,73 @@ Documents that hold the same set of common words form a *family*. If two familie
 all their members are neighbours, so one link between the families stands for all those edges. A
 word in a third of all documents, or a file copied a billion times, thus costs a few rows. Only
 uncommon words are paired document by document, and each gives a bounded number of pairs.
+
+In natural language nearly every document is a family of its own. Neighbour counts then come from
+bitsets instead, whichever of the two is estimated to be cheaper.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.blocks import PackedCorpus
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import ENDS, Graph, triplets
-from linkloom.operators.words import document_sizes, file_postings
+from linkloom.operators.words import document_sizes, file_postings, word_frequencies
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage, stage_counted
-from linkloom.plans.sizing import PAIR_TILE_ROWS
+from linkloom.plans.sizing import PAIR_COST, PAIR_TILE_ROWS
 from linkloom.plans.skew import lookup, sample_fraction, tiled_join
 
 
 @dataclass(frozen=True)
 class Families:
-    """``members(id, family)``, and ``links(src_family, dst_family, n_common)`` with self-links."""
+    """The ``common(word)`` words, and the ``holders(id, family, words)`` of any of them."""
 
-    members: DataFrame
-    links: DataFrame
+    common: DataFrame
+    holders: DataFrame
 
     @classmethod
-    def of(cls, common_postings: DataFrame) -> "Families":
-        """Group documents by the set of common words that they hold."""
+    def of(cls, postings: DataFrame) -> "Families | None":
+        """Group documents by their common words; None if no word is common.
+
+        A word is common if a sample shows it to overflow one tile. Any choice of words gives the
+        same graph.
+        """
+        limit = PAIR_TILE_ROWS.of(postings.sparkSession)
+        fraction = sample_fraction(limit)
+        sampled = word_frequencies(postings.select("word").sample(fraction, seed=1))
+        frequent = sampled.filter(F.col("frequency") > limit * fraction)
+        common, n_common = stage_counted(frequent.select("word"))
+        if not n_common:
+            return None
         word_set = F.sort_array(F.collect_set("word"))
-        family = F.unhex(F.sha2(F.to_json(word_set), 256)).alias("family")
-        members = stage(common_postings.groupBy("id").agg(word_set.alias("words"), family))
-        words = members.select(F.explode("words").alias("word"), "family").distinct()
-        sides = (words.toDF("word", f"{end}_family") for end in ENDS)
+        family = F.unhex(F.sha2(F.to_json(word_set), 256))
+        by_document = lookup(postings, common, "word", "left_semi").groupBy("id")
+        return cls(common, stage(by_document.agg(family.alias("family"), word_set.alias("words"))))
+
+    @property
+    def members(self) -> DataFrame:
+        """``(id, family)``."""
+        return self.holders.drop("words")
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        return stage(self.holders.select(F.explode("words").alias("word"), "family").distinct())
+
+    def n_pairings(self) -> float:
+        """The rows that it takes to work out :attr:`links`."""
+        return word_frequencies(self._postings).agg(F.sum(F.pow("frequency", 2))).first()[0]
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """``(src_family, dst_family, n_common)``, each family linked to itself too."""
+        sides = (self._postings.toDF("word", f"{end}_family") for end in ENDS)
         pairs = tiled_join(*sides, "word", same_keys=True)
-        links = pairs.groupBy("src_family", "dst_family").agg(F.count("*").alias("n_common"))
-        return cls(members.drop("words"), stage(links))
+        return stage(pairs.groupBy("src_family", "dst_family").agg(F.count("*").alias("n_common")))
 
     def neighbor_sums(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
         """Per member, the sums of ``values`` over all others in the families linked to its own."""
@@ -58,39 +90,55 @@ class Families:
 
 @dataclass(frozen=True)
 class FoldedGraph:
-    """A shared-word graph: its ``documents(id, n_words)``, listed ``pairs`` and ``families``.
+    """The graph that ``postings(id, word)``, which may repeat, span on ``documents(id, n_words)``.
 
-    ``pairs(src, dst, n_shared, n_common)`` has both directions of every pair that shares an
-    uncommon word. ``n_shared`` counts all its shared words and ``n_common`` the common ones.
-    ``families`` is None if no word is common.
+    Its parts are worked out and stored when a question first needs them.
     """
 
     documents: DataFrame
-    pairs: DataFrame
-    families: Families | None = None
+    postings: DataFrame
+    families: Families | None
+
+    @classmethod
+    def from_postings(cls, documents: DataFrame, postings: DataFrame) -> "FoldedGraph":
+        """Store the documents and find the families."""
+        with meanwhile(documents.sparkSession, lambda: stage(documents)) as stored:
+            families = Families.of(postings)
+        return cls(stored.result(), postings, families)
 
     @classmethod
     def from_files(cls, files: DataFrame) -> "FoldedGraph":
         """Fold the graph of ``files(id, words)``."""
         return cls.from_postings(document_sizes(files), file_postings(files))
 
-    @classmethod
-    def from_postings(cls, documents: DataFrame, postings: DataFrame) -> "FoldedGraph":
-        """Fold the graph that ``postings(id, word)``, which may repeat, span on ``documents``."""
-        with meanwhile(documents.sparkSession, lambda: stage(documents)) as stored:
-            pairs, families = _fold(postings)
-        return cls(stored.result(), both_directions(pairs), families)
-
     @classmethod
     def from_graph(cls, graph: Graph) -> "FoldedGraph":
-        """View a word graph whose edges are already listed, such as a stored one."""
-        n_shared = F.size("shared_words").cast("long").alias("n_shared")
-        return cls(graph.vertices, graph.edges.select(*ENDS, n_shared, F.lit(0).alias("n_common")))
+        """Fold a word graph whose edges are listed, such as a stored one."""
+        postings = graph.edges.selectExpr("src AS id", "explode(shared_words) AS word")
+        return cls.from_postings(graph.vertices, stage(postings.distinct()))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """``(src, dst, n_shared, n_common)``, both ways, for pairs that share an uncommon word.
+
+        ``n_shared`` counts all the pair's shared words and ``n_common`` the common ones.
+        """
+        if self.families is None:
+            pairs = stage(_pair_holders(self.postings))
+            return both_directions(pairs.withColumn("n_common", F.lit(0)))
+        uncommon = lookup(self.postings, self.families.common, "word", "left_anti")
+        placed = triplets(Graph(self.families.members, stage(_pair_holders(uncommon))))
+        counted = (
+            lookup(placed, self.families.links, ["src_family", "dst_family"], "left")
+            .fillna(0, "n_common")
+            .selectExpr(*ENDS, "n_shared + n_common AS n_shared", "n_common")
+        )
+        return both_directions(stage(counted))
 
     @property
     def links(self) -> DataFrame:
         """The edges ``(src, dst)`` that no link between families stands for."""
-        return self.pairs.filter(F.col("n_common") == 0).select(*ENDS)
+        return self.pairs.filter("n_common = 0").select(*ENDS)
 
     def neighbor_sums(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
         """Per document, the sum of each column of ``values(id, ...)`` over its neighbours.
@@ -107,29 +155,31 @@ class FoldedGraph:
             parts = parts.unionByName(self.families.neighbor_sums(values, alike))
         return parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in columns])
 
+    @cached_property
+    def is_dense(self) -> bool:
+        """Whether linking the families would cost more than comparing all documents in blocks."""
+        if self.families is None:
+            return False
+        n_documents, n_words = self.documents.agg(F.count("*"), F.sum("n_words")).first()
+        pair_cost = PAIR_COST.of(self.documents.sparkSession)
+        return self.families.n_pairings() * pair_cost > n_documents * n_words
 
-def _fold(postings: DataFrame) -> tuple[DataFrame, Families | None]:
-    """The listed pairs in one direction, and the families if any word is common."""
-    common, n_common = stage_counted(_common_words(postings))
-    if not n_common:
-        return stage(_pair_holders(postings)).withColumn("n_common", F.lit(0)), None
-    families = Families.of(lookup(postings, common, "word", "left_semi"))
-    pairs = stage(_pair_holders(lookup(postings, common, "word", "left_anti")))
-    placed = triplets(Graph(families.members, pairs))
-    counted = (
-        lookup(placed, families.links, ["src_family", "dst_family"], "left")
-        .fillna(0, "n_common")
-        .selectExpr(*ENDS, "n_shared + n_common AS n_shared", "n_common")
-    )
-    return stage(counted), families
+    @cached_property
+    def neighbor_counts(self) -> DataFrame:
+        """``(id, n_neighbors, total_words, n_equal)`` for every document that has a neighbour.
 
-
-def _common_words(postings: DataFrame) -> DataFrame:
-    """Words that a sample shows to overflow one tile. Any choice of words gives the same graph."""
-    limit = PAIR_TILE_ROWS.of(postings.sparkSession)
-    fraction = sample_fraction(limit)
-    counts = postings.select("word").sample(fraction, seed=1).groupBy("word").count()
-    return counts.filter(F.col("count") > limit * fraction).select("word")
+        ``n_equal`` counts the neighbours with as many words as the document itself.
+        """
+        if self.is_dense:
+            word_sets = self.postings.groupBy("id").agg(F.collect_set("word").alias("words"))
+            counts = stage(PackedCorpus.of(self.documents.join(word_sets, "id")).sums_within())
+        else:
+            lengths = self.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
+            ones = self.documents.selectExpr("id", "n_words", "1 AS n_equal")
+            equal = self.neighbor_sums(ones, alike=["n_words"])
+            counts = self.neighbor_sums(lengths).join(equal, "id", "left").fillna(0, "n_equal")
+        linked = counts.filter("n_neighbors > 0")
+        return linked.select("id", "n_neighbors", "total_words", "n_equal")
 
 
 def _pair_holders(uncommon_postings: DataFrame) -> DataFrame:
@@ -137,4 +187,4 @@ def _pair_holders(uncommon_postings: DataFrame) -> DataFrame:
     counted = uncommon_postings.withColumn("n", F.count("*").over(Window.partitionBy("word")))
     holders = counted.filter("n > 1").groupBy("word").agg(F.collect_set("id").alias("ids"))
     pairs = holders.withColumn("src", F.explode("ids")).withColumn("dst", F.explode("ids"))
-    return distinct_edges(pairs.filter(F.col("src") < F.col("dst")), n_shared=F.count("*"))
+    return distinct_edges(pairs.filter("src < dst"), n_shared=F.count("*"))

@@ -1,178 +1,122 @@
 """Shared-word statistics for running text, where common words link most documents to each other.
 
-Nearly every document has its own set of common words here, so folding gains nothing. Instead,
-Spark cuts the corpus into blocks and each task compares two blocks with bitsets, 64 documents to
-an instruction. A task returns one row of sums per document; no pair is ever emitted.
-
-The input is ``documents(id, words)`` with unique ids and words that contain no space.
+The input is ``documents(id, words)`` with unique ids.
 """
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import scrambled, truncated_mean, uniform
+from linkloom.functions.numbers import truncated_mean, uniform
 from linkloom.functions.words import word_count
-from linkloom.operators.kernels import TILE_SUMS, tile_sums
+from linkloom.operators.blocks import PackedCorpus
 from linkloom.operators.words import word_frequencies
-from linkloom.plans.scratch import stage, stage_measured
-from linkloom.plans.sizing import PROSE_BLOCK_DOCUMENTS
+from linkloom.plans.scratch import stage
 from linkloom.plans.skew import lookup, tiled_join
 
-BLOCK_BYTES = 48 << 20
-MOST_TASKS = 100_000
 PANEL_DOCUMENTS = 3_000
 FEWEST_SEEN = 500
 # Up to this many times the panel, the exact comparison is cheaper than the two-stage estimate.
 EXACT_UP_TO_PANELS = 5
 
 
-@dataclass(frozen=True)
-class _Packed:
-    """Stored rows ``(id, n_words, words, weight)``, the distinct words as one string."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-    weighted_rows: int
-    weighted_words: int
-
-    @classmethod
-    def store(cls, rows: DataFrame) -> "_Packed":
-        worded, weight = F.col("n_words") > 0, F.col("weight")
-        table, sizes = stage_measured(
-            rows,
-            n_rows=F.count_if(worded),
-            n_bytes=F.sum(F.octet_length("words")),
-            weighted_rows=F.sum(F.when(worded, weight)),
-            weighted_words=F.sum(weight * F.col("n_words")),
-        )
-        return cls(table, **{name: size or 0 for name, size in sizes.items()})
-
-    @classmethod
-    def of(cls, documents: DataFrame) -> "_Packed":
-        return cls.store(
-            documents.select(
-                "id",
-                word_count(F.col("words")).alias("n_words"),
-                F.array_join(F.array_distinct("words"), " ").alias("words"),
-                F.lit(1).cast("long").alias("weight"),
-            )
-        )
-
-    def n_blocks(self, at_least: int = 1) -> int:
-        by_rows = self.n_rows / PROSE_BLOCK_DOCUMENTS.of(self.rows.sparkSession)
-        return math.ceil(max(at_least, by_rows, self.n_bytes / BLOCK_BYTES))
+def prose_neighbor_totals(documents: DataFrame) -> DataFrame:
+    """Exact ``(id, n_words, n_neighbors, n_smaller, avg_words)`` for every document.
 
-    def facing(self, own_blocks: int, other_blocks: int) -> DataFrame:
-        """Each document that has words, in its ``block``, once for every ``other`` block."""
-        return self.rows.filter(F.col("n_words") > 0).select(
-            "*",
-            F.pmod(scrambled(0, "id"), own_blocks).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias("other"),
-        )
+    The work grows with the square of the corpus; that of :func:`estimate_prose_neighbors` is
+    linear.
+    """
+    corpus = _pack(documents)
+    average = truncated_mean(F.col("total_words"), F.col("n_neighbors")).alias("avg_words")
+    sums = corpus.with_sums(corpus.sums_within())
+    return sums.select("id", "n_words", "n_neighbors", "n_smaller", average)
 
-    def relative_length(self) -> Column:
-        return F.col("n_words") * self.n_rows / max(self.weighted_words, 1)
 
+def estimate_prose_neighbors(
+    documents: DataFrame,
+    panel_size: int = PANEL_DOCUMENTS,
+    fewest_seen: int = FEWEST_SEEN,
+    seed: int = 0,
+) -> DataFrame:
+    """``(id, n_words, n_neighbors, mean_words)`` for every document that has a neighbour.
 
-def _sum_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
-    n_tasks = min(n_tiles, MOST_TASKS)
-    schema = ", ".join(f"{name} long" for name in ("id", *TILE_SUMS))
-    return (
-        rows.drop("block", "other")
-        .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(tile_sums, schema)
-        .groupBy("id")
-        .agg(*[F.sum(name).alias(name) for name in TILE_SUMS])
+    Each estimate rests on about ``fewest_seen`` neighbours or more, or on all of them.
+    """
+    sums = _estimated_sums(_pack(documents), panel_size, fewest_seen, seed)
+    return sums.filter(F.col("n_neighbors") > 0).select(
+        "id",
+        "n_words",
+        F.round("n_neighbors").cast("long").alias("n_neighbors"),
+        (F.col("total_words") / F.col("n_neighbors")).alias("mean_words"),
     )
 
 
-def _exact_sums(corpus: _Packed) -> DataFrame:
-    """Compare every block with itself and, once, with every other."""
-    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = corpus.n_blocks(at_least=math.isqrt(2 * cores))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    placement = {
-        "tile": F.shiftright(high * (high + 1), 1) + low,
-        "is_right": F.col("block") > F.col("other"),
-        "asks": F.lit(True),
-    }
-    rows = corpus.facing(n_blocks, n_blocks).withColumns(placement)
-    sums = _sum_tiles(rows, n_blocks * (n_blocks + 1) // 2)
-    return corpus.rows.select("id", "n_words").join(sums, "id", "left").fillna(0)
+def estimate_prose_edge_counts(
+    documents: DataFrame,
+    panel_size: int = PANEL_DOCUMENTS,
+    fewest_seen: int = FEWEST_SEEN,
+    seed: int = 0,
+) -> DataFrame:
+    """One row ``(n_documents, n_edges, n_larger_source)``; the two edge counts are estimates."""
+    sums = _estimated_sums(_pack(documents), panel_size, fewest_seen, seed)
+    unequal = F.sum(F.col("n_neighbors") - F.col("n_equal"))
+    return sums.agg(
+        F.count("*").alias("n_documents"),
+        F.round(F.sum("n_neighbors")).cast("long").alias("n_edges"),
+        F.floor(unequal / 2).alias("n_larger_source"),
+    ).fillna(0)
 
 
-def prose_neighbor_totals(documents: DataFrame) -> DataFrame:
-    """Exact ``(id, n_words, n_neighbors, n_smaller, avg_words)`` for every document.
+def _pack(documents: DataFrame) -> PackedCorpus:
+    return PackedCorpus.of(documents.withColumn("n_words", word_count(F.col("words"))))
 
-    The work grows with the square of the corpus, as it must for an exact answer on a dense graph.
-    :func:`estimate_prose_neighbors` is linear.
-    """
-    average = truncated_mean(F.col("total_words"), F.col("n_neighbors")).alias("avg_words")
-    sums = _exact_sums(_Packed.of(documents))
-    return sums.select("id", "n_words", "n_neighbors", "n_smaller", average)
 
+def _importance(corpus: PackedCorpus) -> Column:
+    """How much likelier a document is to be sampled. Long ones dominate the word totals."""
+    return 1 + F.col("n_words") * (corpus.n_rows / corpus.weighted_words)
 
-def _estimated_sums(corpus: _Packed, panel_size: int, fewest_seen: int, seed: int) -> DataFrame:
-    """Horvitz-Thompson estimates of the tile sums, for every document.
 
-    All documents are compared with one panel of bounded size, in which long documents are
-    likelier because they dominate word totals. Those that meet too little of the panel get a
-    denser sample of their own.
+def _estimated_sums(
+    corpus: PackedCorpus, panel_size: int, fewest_seen: int, seed: int
+) -> DataFrame:
+    """Horvitz-Thompson estimates of the neighbour sums, for every document.
+
+    All documents are compared with one panel of bounded size. Those that meet too little of it
+    get a denser sample of their own.
     """
     if corpus.n_rows <= EXACT_UP_TO_PANELS * panel_size:
-        return _exact_sums(corpus)
-    one_in = F.floor(2 * corpus.n_rows / panel_size / (1 + corpus.relative_length()))
+        return corpus.with_sums(corpus.sums_within())
+    one_in = F.floor(2 * corpus.n_rows / panel_size / _importance(corpus))
     weighted = corpus.rows.withColumn("weight", F.greatest(one_in, F.lit(1)))
-    panel = _Packed.store(weighted.filter(uniform(seed + 1, "id") * F.col("weight") < 1))
-    across = panel.n_blocks()
-    down = corpus.n_blocks(at_least=corpus.rows.sparkSession.sparkContext.defaultParallelism)
-    askers = corpus.facing(down, across).withColumns(
-        {"tile": F.col("block") * across + F.col("other"), "is_right": F.lit(False)}
-    )
-    members = panel.facing(across, down).withColumns(
-        {"tile": F.col("other") * across + F.col("block"), "is_right": F.lit(True)}
-    )
-    sums = _sum_tiles(askers.union(members).withColumn("asks", ~F.col("is_right")), down * across)
+    panel = PackedCorpus.store(weighted.filter(uniform(seed + 1, "id") * F.col("weight") < 1))
     # The corpus totals are known, so the panel's chance error in them is divided out.
     per_row = corpus.weighted_rows / max(panel.weighted_rows, 1)
     per_word = corpus.weighted_words / max(panel.weighted_words, 1)
     scales = {"n_neighbors": per_row, "total_words": per_word, "n_equal": per_row}
     well_seen = stage(
-        sums.filter(F.col("n_seen") >= fewest_seen).select(
-            "id", *[(F.col(name) * scale).alias(name) for name, scale in scales.items()]
-        )
+        corpus.sums_over(panel)
+        .filter(F.col("n_seen") >= fewest_seen)
+        .select("id", *[(F.col(name) * scale).alias(name) for name, scale in scales.items()])
     )
     rest = _sample_own_neighbors(corpus, well_seen.select("id"), fewest_seen, seed + 2)
-    estimates = well_seen.unionByName(rest)
-    return corpus.rows.select("id", "n_words").join(estimates, "id", "left").fillna(0)
+    return corpus.with_sums(well_seen.unionByName(rest))
 
 
 def _sample_own_neighbors(
-    corpus: _Packed, done: DataFrame, fewest_seen: int, seed: int
+    corpus: PackedCorpus, done: DataFrame, fewest_seen: int, seed: int
 ) -> DataFrame:
     """Estimates for the documents not ``done``, exact for those with few neighbours.
 
     A document's commonest word bounds its degree from below, and so sets a sampling rate that
     leaves enough neighbours in all and a bounded number per word.
     """
-    word = F.explode(F.split("words", " ")).alias("word")
-    worded = corpus.rows.filter(F.col("n_words") > 0)
-    asked = stage(worded.join(done, "id", "left_anti").select("id", "n_words", word))
-    postings = worded.select("id", "n_words", word)
-    held = stage(lookup(postings, asked.select("word").distinct(), "word", "left_semi"))
+    asked = stage(corpus.postings().join(done, "id", "left_anti"))
+    held = stage(lookup(corpus.postings(), asked.select("word").distinct(), "word", "left_semi"))
     thinning = F.pow(2, F.floor(F.log2(F.greatest(F.max("frequency") / fewest_seen, F.lit(1)))))
     by_document = lookup(asked, word_frequencies(held), "word").groupBy("id")
     asked = stage(asked.join(by_document.agg(thinning.alias("one_in")), "id"))
-    weight = F.greatest(F.col("one_in") / (1 + corpus.relative_length()), F.lit(1.0))
     sampled = stage(
         lookup(held, asked.select("word", "one_in").distinct(), "word")
-        .withColumn("weight", weight)
+        .withColumn("weight", F.greatest(F.col("one_in") / _importance(corpus), F.lit(1.0)))
         .filter(uniform(seed, "id") * F.col("weight") < 1)
         .withColumnsRenamed({"id": "other", "n_words": "other_words"})
     )
@@ -189,38 +133,3 @@ def _sample_own_neighbors(
             F.sum(equal).alias("n_equal"),
         )
     )
-
-
-def estimate_prose_neighbors(
-    documents: DataFrame,
-    panel_size: int = PANEL_DOCUMENTS,
-    fewest_seen: int = FEWEST_SEEN,
-    seed: int = 0,
-) -> DataFrame:
-    """``(id, n_words, n_neighbors, mean_words)`` for every document that has a neighbour.
-
-    Each estimate rests on about ``fewest_seen`` neighbours or more, or on all of them.
-    """
-    sums = _estimated_sums(_Packed.of(documents), panel_size, fewest_seen, seed)
-    return sums.filter(F.col("n_neighbors") > 0).select(
-        "id",
-        "n_words",
-        F.round("n_neighbors").cast("long").alias("n_neighbors"),
-        (F.col("total_words") / F.col("n_neighbors")).alias("mean_words"),
-    )
-
-
-def estimate_prose_edge_counts(
-    documents: DataFrame,
-    panel_size: int = PANEL_DOCUMENTS,
-    fewest_seen: int = FEWEST_SEEN,
-    seed: int = 0,
-) -> DataFrame:
-    """One row ``(n_documents, n_edges, n_larger_source)``; the two edge counts are estimates."""
-    sums = _estimated_sums(_Packed.of(documents), panel_size, fewest_seen, seed)
-    unequal = F.sum(F.col("n_neighbors") - F.col("n_equal"))
-    return sums.agg(
-        F.count("*").alias("n_documents"),
-        F.round(F.sum("n_neighbors")).cast("long").alias("n_edges"),
-        F.floor(unequal / 2).alias("n_larger_source"),
-    ).fillna(0)

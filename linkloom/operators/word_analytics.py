@@ -16,8 +16,7 @@ EXACT_INTEGER = "decimal(19)"
 
 def neighbor_word_totals(graph: FoldedGraph) -> DataFrame:
     """``(id, n_neighbors, total_words)`` for every document that has a neighbour."""
-    values = graph.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
-    return graph.neighbor_sums(values).filter(F.col("n_neighbors") > 0)
+    return graph.neighbor_counts.drop("n_equal")
 
 
 def average_neighbor_words(graph: FoldedGraph) -> DataFrame:
@@ -28,13 +27,7 @@ def average_neighbor_words(graph: FoldedGraph) -> DataFrame:
 
 def document_degrees(graph: FoldedGraph) -> DataFrame:
     """``(id, out_degree)`` for every document that has a neighbour."""
-    ones = graph.documents.select("id", F.lit(1).alias("out_degree"))
-    return graph.neighbor_sums(ones).filter(F.col("out_degree") > 0)
-
-
-def _equal_length_degrees(graph: FoldedGraph) -> DataFrame:
-    ones = graph.documents.select("id", "n_words", F.lit(1).alias("n_equal"))
-    return graph.neighbor_sums(ones, alike=["n_words"])
+    return graph.neighbor_counts.selectExpr("id", "n_neighbors AS out_degree")
 
 
 def count_larger_source_edges(graph: FoldedGraph) -> DataFrame:
@@ -42,9 +35,7 @@ def count_larger_source_edges(graph: FoldedGraph) -> DataFrame:
 
     The graph is symmetric, so these are half of the edges whose ends differ in length.
     """
-    equal = _equal_length_degrees(graph).select(-F.col("n_equal"))
-    unequal = document_degrees(graph).select("out_degree").union(equal)
-    return unequal.agg(F.shiftright(F.sum("out_degree"), 1).alias("n_edges")).fillna(0)
+    return graph.neighbor_counts.selectExpr("sum(n_neighbors - n_equal) div 2 AS n_edges").fillna(0)
 
 
 def popular_vertices(documents: DataFrame) -> DataFrame:
@@ -67,14 +58,10 @@ def max_degree_vertex(degrees: DataFrame) -> DataFrame:
     return degrees.orderBy(F.desc("out_degree"), "id").limit(1)
 
 
-def _sizes_and_degrees(graph: FoldedGraph) -> DataFrame:
-    joined = graph.documents.join(document_degrees(graph), "id", "left").fillna(0)
-    return stage(joined.select("id", "out_degree", "n_words"))
-
-
 def leading_vertices(graph: FoldedGraph) -> DataFrame:
     """``(measure, id, out_degree, n_words)``: the leader by degree, by words and by both."""
-    documents = _sizes_and_degrees(graph)
+    measured = graph.documents.join(document_degrees(graph), "id", "left").fillna(0)
+    documents = stage(measured.select("id", "out_degree", "n_words"))
     linked = documents.filter(F.col("out_degree") > 0)
     by_both = linked.orderBy(F.desc("out_degree"), F.desc("n_words"), "id").limit(1)
 
@@ -94,13 +81,13 @@ def word_count_assortativity(graph: FoldedGraph) -> DataFrame:
     The sum of x(u) * x(v) over edges is the sum of x(u) times u's neighbour total, so no edge is
     listed. Sums are exact decimals; a correlation without variance is null.
     """
-    documents = _sizes_and_degrees(graph).filter(F.col("out_degree") > 0)
-    around = graph.neighbor_sums(documents).toDF("id", "around_out_degree", "around_n_words")
-    degree = F.col("out_degree").cast(EXACT_INTEGER)
+    documents = stage(graph.documents.join(graph.neighbor_counts, "id"))
+    degree_totals = graph.neighbor_sums(documents.selectExpr("id", "n_neighbors AS total_degree"))
+    degree = F.col("n_neighbors").cast(EXACT_INTEGER)
 
-    def correlation(name: str) -> Column:
+    def correlation(name: str, neighbor_total: str) -> Column:
         own = F.col(name).cast(EXACT_INTEGER)
-        squares, products = F.sum(degree * own * own), F.sum(own * F.col(f"around_{name}"))
+        squares, products = F.sum(degree * own * own), F.sum(own * F.col(neighbor_total))
         # Measuring from the smallest value keeps the subtraction below well conditioned.
         low, n_edges, total = F.min(own), F.sum(degree), F.sum(degree * own)
         shifted_total = (total - n_edges * low).cast("double")
@@ -109,13 +96,12 @@ def word_count_assortativity(graph: FoldedGraph) -> DataFrame:
         return F.when(low < F.max(own), 1.0 - (squares - products).cast("double") / spread)
 
     return (
-        documents.join(around, "id")
-        .join(_equal_length_degrees(graph), "id", "left")
+        documents.join(degree_totals, "id")
         .agg(
-            F.sum("out_degree").alias("n_edges"),
+            F.sum("n_neighbors").alias("n_edges"),
             F.sum("n_equal").alias("n_equal_edges"),
-            correlation("n_words").alias("words_correlation"),
-            correlation("out_degree").alias("degree_correlation"),
+            correlation("n_words", "total_words").alias("words_correlation"),
+            correlation("n_neighbors", "total_degree").alias("degree_correlation"),
         )
         .fillna(0, ["n_edges", "n_equal_edges"])
     )

@@ -52,7 +52,8 @@ class StreamJob(ABC):
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = state_partitions
-        options = {"recursiveFileLookup": True}
+        # By default Spark would ignore a file that lands with a timestamp over a week old.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if files_per_batch is not None:
             options["maxFilesPerTrigger"] = files_per_batch
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

@@ -6,14 +6,21 @@ from pathlib import Path
 import pytest
 
 from linkloom.plans.scratch import release_scratch
-from linkloom.plans.sizing import HOT_KEY_ROWS, PAIR_TILE_ROWS, PROSE_BLOCK_DOCUMENTS, overridden
+from linkloom.plans.sizing import (
+    BLOCK_DOCUMENTS,
+    HOT_KEY_ROWS,
+    PAIR_COST,
+    PAIR_TILE_ROWS,
+    overridden,
+)
 from linkloom.session import build_session
 
 # With these, a few dozen rows already take the salted, tiled and folded paths of a large input.
 CROWDED = {
     HOT_KEY_ROWS.key: 8,
     PAIR_TILE_ROWS.key: 4,
-    PROSE_BLOCK_DOCUMENTS.key: 30,
+    PAIR_COST.key: 0,
+    BLOCK_DOCUMENTS.key: 30,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

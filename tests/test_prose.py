@@ -13,7 +13,7 @@ from tests import brute
 from tests.compare import assert_same_rows
 
 COPIES = 16
-WORD_SETS = st.sets(st.sampled_from("abcdefghé"), min_size=1, max_size=3)
+WORD_SETS = st.sets(st.sampled_from([*"abcdefé", "", "a b"]), min_size=1, max_size=3)
 DOCUMENTS = st.tuples(WORD_SETS, st.integers(1, 4), st.integers(1, 1000), st.booleans())
 
 
@@ -35,7 +35,8 @@ def test_the_kernel_equals_comparing_all_pairs(documents, copies, two_sided):
         factors = [(1, size, size < row["n_words"], size == row["n_words"]) for _, size in met]
         sums = [sum(w * factor[i] for (w, _), factor in zip(met, factors)) for i in range(4)]
         expected.append((row["id"], len(met), *sums))
-    tile = pa.Table.from_pylist([{**r, "words": " ".join(r["words"]), "asks": True} for r in rows])
+    pack = kernels.WORD_SEPARATOR.join
+    tile = pa.Table.from_pylist([{**r, "words": pack(r["words"]), "asks": True} for r in rows])
     with patch.object(kernels, "BITSET_BYTES", 8):
         result = kernels.tile_sums(tile)
     assert_same_rows([row.values() for row in result.to_pylist()], expected)

@@ -1,5 +1,6 @@
 """Streams give the batch answer even if input is shuffled and the job dies in mid-batch."""
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -59,10 +60,12 @@ def test_a_restart_after_a_crash_changes_nothing(spark, tiny_dir, tmp_path, monk
     assert_matches_sql(restarted.result(), sql, tiny_dir)
 
 
-def test_plain_text_files_are_picked_up_as_they_land(spark, tmp_path):
+def test_plain_text_files_are_picked_up_however_old(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, text in {"a.txt": "# note\n1 2\n", "b.txt": "2 1\nbroken\n1 1\n"}.items():
         (tmp_path / "inbox" / name).write_text(text)
+        if name == "b.txt":
+            os.utime(tmp_path / "inbox" / name, (1, 1))
         assert main(["stream-degrees", f"{tmp_path}/inbox", f"{tmp_path}/job", "--text"]) == 0
     job = DegreeStream(spark, str(tmp_path / "job"))
     assert_same_rows(job.result(), [(1, 2, 2), (2, 1, 1)])
