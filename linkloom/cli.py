@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from linkloom.jobs import loading, ranking, upkeep, word_graph
@@ -122,7 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     run = options.pop("run")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
@@ -131,4 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except MalformedInputError as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.error(error.getMessage().split(". ")[0])
     return 0

@@ -1,4 +1,4 @@
-"""Normalised names that vertices are grouped by."""
+"""Normalised names of hosts, regions and files."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -16,6 +16,12 @@ def host_of(page: Column) -> Column:
     return F.when(is_url, F.translate(host, ascii_uppercase, ascii_lowercase))
 
 
+def plain_path(uri: Column) -> Column:
+    """A file URI without percent escapes, in one spelling whichever Spark call gave it."""
+    one_slash = F.regexp_replace(uri, "^([a-z0-9]+):///", "$1:/")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B")))
+
+
 def region_name(region: Column) -> Column:
     """A region without outer spaces and in lower case; 'unknown' if null or empty."""
     name = F.lower(F.trim(region))

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 REGULARISATION = 1e-3
-MAX_OPTIMIZER_STEPS = 30
+MAX_NEWTON_STEPS = 15
+SCORE_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,14 @@ def _has_both_outcomes(rate: float | None) -> bool:
 
 
 def _fit(training: DataFrame, features: list[str]) -> Column:
-    """Fit the model and return it as a plain column expression."""
+    """Fit the model and return it as a plain column expression.
+
+    With few features, Newton's method needs far fewer passes than a gradient method, and lands on
+    the same weights however the rows are partitioned.
+    """
     vectors = training.select(array_to_vector(F.array(*features)).alias("features"), "label")
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_OPTIMIZER_STEPS).fit(vectors)
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=REGULARISATION, maxIter=MAX_NEWTON_STEPS
+    ).fit(vectors)
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), SCORE_DECIMALS)

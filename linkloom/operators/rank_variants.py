@@ -31,8 +31,6 @@ from linkloom.plans.scratch import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
-TRACED_STEPS_PER_CHECKPOINT = 4
-
 
 class NotConvergedError(RuntimeError):
     """The ranks did not reach the tolerance within the allowed iterations."""
@@ -150,28 +148,24 @@ def iteration_trace(
     rule = graph_recurrence(reset_prob)
     start = rule.start(F.col("id"))
     damped = ((1 - reset_prob) * F.sum(F.col("rise") * F.col("weight"))).alias("rise")
-    iteration = F.col("iteration")
     with rank_loop(counted_edges(edges), {"rank": rule}) as loop:
+        # Iteration 0 stands for the rise from nothing to the starting ranks.
         origin = edge_endpoints(loop.layout.stored).select("id", start.alias("rise"))
-        rises = loop.advance(1).select("id", (F.col("rank") - start).alias("rise"))
-        history, pending = [], [origin.filter("rise > 0").withColumn("iteration", F.lit(0))]
-        for number in range(1, iterations + 1):
-            pending.append(rises.withColumn("iteration", F.lit(number)))
-            if number % TRACED_STEPS_PER_CHECKPOINT == 0 or number == iterations:
-                history.append(checkpoint(reduce(DataFrame.union, pending)))
-                rises, pending = history[-1].filter(iteration == number).drop("iteration"), []
-            rises = loop.layout.send(rises).groupBy(F.col("dst").alias("id")).agg(damped)
-    every_iteration = edges.sparkSession.range(iterations + 1).select(
-        F.lit(0.0).alias("rise"), F.col("id").cast("int").alias("iteration")
-    )
+        first = loop.advance(1).select("id", (F.col("rank") - start).alias("rise"))
+        rises = [checkpoint(origin.filter("rise > 0")), checkpoint(first)]
+        while len(rises) <= iterations:
+            sent = loop.layout.send(rises[-1])
+            rises.append(checkpoint(sent.groupBy(F.col("dst").alias("id")).agg(damped)))
+    numbered = [part.select(F.lit(number), "rise") for number, part in enumerate(rises)]
+    zeros = edges.sparkSession.range(len(rises)).selectExpr("int(id) AS iteration", "0D AS rise")
     # The window sees one row per iteration.
-    rank_sum = F.sum("total_change").over(Window.orderBy(iteration))
+    rank_sum = F.sum("total_change").over(Window.orderBy("iteration"))
     return (
-        reduce(DataFrame.union, [part.drop("id") for part in history], every_iteration)
-        .groupBy(iteration)
+        reduce(DataFrame.union, numbered, zeros)
+        .groupBy("iteration")
         .agg(F.sum("rise").alias("total_change"), F.max("rise").alias("max_change"))
-        .select(iteration, rank_sum.alias("rank_sum"), "total_change", "max_change")
-        .filter(iteration > 0)
+        .select("iteration", rank_sum.alias("rank_sum"), "total_change", "max_change")
+        .filter(F.col("iteration").between(1, iterations))
     )
 
 

@@ -1,6 +1,7 @@
 """Tunable thresholds, size estimates and partition counts."""
 
 import math
+import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -39,7 +40,12 @@ PAIR_COST = Threshold("spark.linkloom.pairCost", 2_000)
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan comes from the files' sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return int(statistics.sizeInBytes())
+    except ValueError:
+        # Each join multiplies the estimate. After hundreds it has more digits than Python parses.
+        return sys.maxsize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

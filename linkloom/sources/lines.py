@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.lines import edge_ends, is_blank_or_comment, link_ends
+from linkloom.functions.names import plain_path
 from linkloom.plans.scratch import stage
 from linkloom.sources import schemas
 from linkloom.sources.intake import Intake, is_table
@@ -61,9 +62,8 @@ def number_lines(staged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("scan_order").alias("last"))
         .select(*split, (lines_so_far - F.col("last")).alias("shift"))
     )
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return staged.join(shifts, split, "left").select(
-        F.url_decode(escaped_name).alias("file_name"),
+        F.substring_index(plain_path(F.col("file_path")), "/", -1).alias("file_name"),
         (F.col("scan_order") + F.col("shift")).alias("line_no"),
         *staged.drop(*split, "scan_order").columns,
     )

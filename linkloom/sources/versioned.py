@@ -110,6 +110,10 @@ class VersionedTable:
         commits = self._commits()
         next_version = commits[-1].version + 1 if commits else 0
         version = next_version if version is None else version
+        if 0 < version < next_version - 1:
+            # Only an initial load or the last write is ever repeated. This is new data under an
+            # old number, as from a stream that has lost its checkpoint.
+            raise ValueError(f"{self.path} is past version {version}")
         if version < next_version:
             return
         if kind != SNAPSHOT and len(commits) >= COMMITS_PER_SNAPSHOT:

@@ -4,11 +4,13 @@ A source is either a folder of such files or a Parquet table of ``(path, text)``
 in ``.parquet``.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.names import plain_path
 from linkloom.functions.words import document_id, split_words
-from linkloom.plans.scratch import stage
+from linkloom.plans.scratch import stage, stage_counted
 from linkloom.plans.sizing import use_all_cores
 from linkloom.sources.intake import Intake, is_table
 
@@ -28,12 +30,15 @@ def scan_word_files(spark: SparkSession, source: str) -> DataFrame:
     if is_table(source):
         return spark.read.schema("path string, text string").parquet(source)
     scan = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
-    contents = scan.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
-    listing = spark.createDataFrame(((uri,) for uri in scan.inputFiles()), "uri string")
-    plain_uri = F.regexp_replace("uri", "^file:/+", "file:/")
-    path = F.url_decode(F.replace(plain_uri, F.lit("+"), F.lit("%2B"))).alias("path")
-    files = listing.select(path).join(contents.select(path, "text"), "path", "left")
-    return stage(files.fillna("", "text"))
+    contents, n_scanned = stage_counted(
+        scan.select(plain_path(F.col("_metadata.file_path")), "value").toDF("path", "text")
+    )
+    listed = scan.inputFiles()
+    if n_scanned == len(listed):
+        return contents
+    uris = spark.createDataFrame(pa.table([listed], ["uri"]))
+    paths = uris.select(plain_path(F.col("uri")).alias("path"), F.lit("").alias("text"))
+    return contents.union(stage(paths.join(contents, "path", "left_anti")))
 
 
 def read_word_files(spark: SparkSession, source: str) -> Intake:

@@ -55,6 +55,25 @@ def test_a_missing_input_prints_the_usage(capsys):
     assert "usage: linkloom rank-links" in capsys.readouterr().err
 
 
+def test_an_input_that_does_not_exist_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("rank-links", tmp_path / "nowhere", tmp_path / "out")
+    assert f"does not exist: file:{tmp_path}/nowhere\n" in capsys.readouterr().err
+
+
+def test_a_named_query_writes_its_result(spark, tiny_dir, tmp_path):
+    assert run("query", "graph_summary", tiny_dir, "--output", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).first().n_edges > 0
+
+
+def test_a_resumable_run_can_be_extended(spark, tmp_path):
+    (tmp_path / "edges.txt").write_text("1 2\n2 1\nbroken\n")
+    for iterations in (1, 3):
+        assert run("rank-edges-resumably", tmp_path / "edges.txt", tmp_path, iterations) == 0
+    ranks = VersionedTable(spark, str(tmp_path / "ranks"), ranking.RANKS).read()
+    assert_same_rows(ranks, [(1, 1 - 0.85**3), (2, 1 - 0.85**3)])
+
+
 def test_rank_reports(spark, tmp_path, capsys):
     source = tmp_path / "edges.txt"
     source.write_text("1 2\n01 2\nbroken\n")

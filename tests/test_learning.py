@@ -64,6 +64,13 @@ def test_without_both_labels_every_score_is_even(spark, make_edges):
     assert predictions.quality is None
 
 
+def test_without_a_graph_every_offer_gets_the_training_rate(spark, make_edges):
+    rows = [(n, n, 7, int(n == 1)) for n in range(6)]
+    offers = spark.createDataFrame(rows, "offer_id long, src long, dst long, accepted int")
+    scores = scores_of(predict_links(offers, make_edges([])).rows)
+    assert scores == pytest.approx(dict.fromkeys(range(6), 0.25), abs=1e-4)
+
+
 def test_topic_prediction(tables):
     files = read_word_files(tables.spark, tables.path("word_files")).accepted
     labels = files.join(tables.read("file_topics").dropna(), "path").filter(is_held_out("id"))

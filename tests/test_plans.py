@@ -11,7 +11,7 @@ from linkloom.plans import scratch
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.layout import laid_out, repeat
 from linkloom.plans.ordering import number_rows, number_within, sorted_sets, top_per_group
-from linkloom.plans.sizing import HOT_KEY_ROWS, overridden
+from linkloom.plans.sizing import HOT_KEY_ROWS, fits_broadcast, overridden
 from linkloom.plans.skew import lookup, tiled_join
 from tests.compare import assert_same_rows
 
@@ -72,6 +72,13 @@ def test_an_iteration_costs_one_shuffle(spark, make_edges, capsys):
         assert (shuffles(1), shuffles(4)) == (1, 4)
 
 
+def test_the_size_of_a_much_joined_table_can_still_be_asked(spark):
+    rows = spark.range(1).selectExpr("id", "repeat('x', 10) AS text")
+    for _ in range(13):
+        rows = scratch.checkpoint(rows.join(rows.select("id"), "id"))
+    assert not fits_broadcast(rows)
+
+
 def test_number_rows_has_no_gaps_across_partitions(spark):
     with overridden(spark, UNAIDED):
         numbered = number_rows(spark.range(500), [F.desc("id")], "number")

@@ -109,6 +109,8 @@ def test_a_version_is_committed_once(table):
     for _ in range(2):
         table.add_counts(rows(table, {1: 5}), version=7)
     assert_same_rows(table.read(), [(1, 5)])
+    with pytest.raises(ValueError, match="past version 3"):
+        table.append(rows(table, {2: 2}), version=3)
 
 
 def test_a_half_written_version_is_ignored_and_can_be_retried(table):

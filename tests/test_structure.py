@@ -97,6 +97,12 @@ def test_the_shortest_path_need_not_have_the_fewest_edges(spark):
     assert_same_rows(found, [*[(n, n / 100) for n in range(16)], (99, 0.0)])
 
 
+def test_hops_along_a_chain_have_no_limit(spark, make_edges):
+    landmarks = spark.createDataFrame([(100,)], "id long")
+    found = paths.landmark_hops(make_edges(pairwise(range(101))), landmarks)
+    assert_same_rows(found, [(100, n, 100 - n) for n in range(101)])
+
+
 def test_modularity_is_high_and_reported_truly(spark, small_dir):
     follows = Tables(spark, small_dir).follows().select("src", "dst")
     edges, division = follows.collect(), communities.modularity_communities(follows)
