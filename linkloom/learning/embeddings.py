@@ -14,16 +14,17 @@ from linkloom.plans.scratch import stage
 
 
 def vertex_embeddings(
-    edges: DataFrame, dimensions: int = 32, smoothings: int = 3, seed: int = 0
+    edges: DataFrame, dimensions: int = 32, smoothings: int = 1, seed: int = 0
 ) -> DataFrame:
     """``(id, embedding)``: unit vectors that are alike for vertices close in the graph.
 
-    Each vertex starts with a random vector and is repeatedly replaced by the sum over itself and
-    its neighbours. A vertex's pull falls with the root of its degree, so that a hub does not drag
-    all vectors together.
+    Every id hashes to a random vector, and a vertex starts with the sum over itself and its
+    neighbours, which takes no shuffle. Each smoothing sums those vectors over the neighbourhood
+    again. A vertex's pull falls with the root of its degree, so that a hub does not drag all
+    vectors together.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    noise = [f"double(hash({seed}, '{axis}', id)) AS {axis}" for axis in axes]
+    noise = [F.expr(f"sum(double(hash({seed}, '{axis}', dst))) AS {axis}") for axis in axes]
     sums = [F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes]
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     unit_vector = F.array(*[F.expr(f"float({axis} / length)") for axis in axes]).alias("embedding")
@@ -36,5 +37,6 @@ def vertex_embeddings(
             pulled = sent.withColumn("pull", F.sqrt("share") / F.col("length"))
             return pulled.groupBy(F.col("dst").alias("id")).agg(*sums)
 
-        vectors = repeat(smooth, layout.senders().selectExpr("id", *noise), smoothings)
+        start = layout.edges.groupBy(F.col("src").alias("id")).agg(*noise)
+        vectors = repeat(smooth, start, smoothings)
         return stage(vectors.withColumn("length", length).select("id", unit_vector))

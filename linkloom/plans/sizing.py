@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEWEST_ROWS_PER_TASK = 40_000
 TRIVIAL_SCAN_BYTES = 512 << 10
-SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
 # Settings belong to the whole session, so threads that override them take turns.
 settings_lock = threading.RLock()
@@ -62,10 +61,10 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return cores * math.ceil(n_rows / (cores * EDGES_PER_TASK.of(spark)))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that is too small to occupy every core, ahead of costly per-row work."""
+def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = 32 << 20) -> DataFrame:
+    """Spread a scan of less than ``bytes_per_core`` over all cores, ahead of costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if TRIVIAL_SCAN_BYTES < estimated_bytes(rows) < cores * SMALL_SCAN_BYTES_PER_CORE:
+    if TRIVIAL_SCAN_BYTES < estimated_bytes(rows) < cores * bytes_per_core:
         return rows.repartition(cores, key)
     return rows
 

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from linkloom.functions.lines import edge_ends, is_blank_or_comment, link_ends
 from linkloom.functions.names import plain_path
 from linkloom.plans.scratch import stage
+from linkloom.plans.sizing import use_all_cores
 from linkloom.sources import schemas
 from linkloom.sources.intake import Intake, is_table
 
+# Parsing a line costs only a few times as much as shuffling it.
+SPREAD_BELOW_BYTES_PER_CORE = 2 << 20
+
 
 def _with_ends(lines: DataFrame, ends: Column) -> DataFrame:
+    lines = use_all_cores(lines, "line", SPREAD_BELOW_BYTES_PER_CORE)
     # A generator keeps later filters from being pushed below the parse and repeating it.
     return lines.select("*", F.inline(F.array(ends)))
 

@@ -46,6 +46,16 @@ def test_salted_lookup_spreads_a_hot_key(spark):
         assert largest_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_salt_is_the_same_when_lost_shuffle_output_is_made_again(spark):
+    rows, table = skewed(spark, 4_000).repartition("value"), spark.range(4_000).toDF("key")
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    with overridden(spark, UNAIDED):
+        by_partition = lookup(rows, table, "key").toLocalIterator()
+        first = next(by_partition)
+        tracker.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
+        assert_same_rows([first, *by_partition], rows.dropna())
+
+
 def test_tiled_join_lists_every_match_once_and_spreads_them(spark, crowded):
     left, right = skewed(spark, 200), skewed(spark, 90).toDF("key", "other")
     tiled = tiled_join(left, right, "key")
