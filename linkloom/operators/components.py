@@ -7,7 +7,7 @@ passes as it has vertices.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import scrambled
@@ -105,39 +105,36 @@ def _strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _cycle_labels(layout: EdgeLayout, seed: int) -> DataFrame:
-    """``(id, upstream, downstream)`` for the vertices that peeling leaves."""
-    stay, forward = F.col("stay"), F.col("forward")
-    degrees = layout.edges.groupBy(F.col("src").alias("id")).agg(
-        F.count_if(~forward).alias("n_in"), F.count_if(forward).alias("n_out")
+    """``(id, upstream, downstream)`` for the vertices that peeling leaves.
+
+    ``n_in`` and ``n_out`` count a vertex's edges to others that are still there. It is peeled when
+    either reaches 0: it tells its neighbours once and, by not sending to itself, leaves the state.
+    """
+    degrees = layout.edges.groupBy(F.expr("src AS id")).agg(
+        F.expr("count_if(NOT forward) AS n_in"), F.expr("count_if(forward) AS n_out")
     )
     # The busiest vertex gets the lowest label, so that a giant component falls in one pass.
     busiest = degrees.orderBy(F.least("n_in", "n_out").desc()).first()
     pivot = F.lit(busiest["id"] if busiest else 0).cast("long")
     label = scrambled(seed, "id").bitwiseXOR(scrambled(seed, pivot).bitwiseXOR(LOWEST_LABEL))
-    peeled = (F.col("n_in") == 0) | (F.col("n_out") == 0)
-
-    def lowest(name: str, arriving: Column) -> Column:
-        return F.min(F.when(stay | arriving, F.col(name)))
-
-    def remaining(name: str, arriving: Column) -> Column:
-        return F.sum(F.when(stay, F.col(name)).when(arriving & peeled, -1)).alias(name)
-
-    def moved(name: str, arriving: Column) -> Column:
-        return lowest(name, arriving) != F.min(F.when(stay, F.col(name)))
-
+    peeled = "least(n_in, n_out) = 0"
+    upstream = "min(IF(stay OR forward, upstream, NULL))"
+    downstream = "min(IF(stay OR NOT forward, downstream, NULL))"
+    receiver = F.expr("dst AS id")
     merges = [
-        remaining("n_in", forward),
-        remaining("n_out", ~forward),
-        lowest("upstream", forward).alias("upstream"),
-        lowest("downstream", ~forward).alias("downstream"),
-        (moved("upstream", forward) | moved("downstream", ~forward)).alias("changed"),
+        F.expr(f"sum(IF(stay, n_in, -int({peeled} AND forward))) AS n_in"),
+        F.expr(f"sum(IF(stay, n_out, -int({peeled} AND NOT forward))) AS n_out"),
+        F.expr(f"{upstream} AS upstream"),
+        F.expr(f"{downstream} AS downstream"),
+        F.expr(
+            f"{upstream} < min(IF(stay, upstream, NULL))"
+            f" OR {downstream} < min(IF(stay, downstream, NULL)) AS changed"
+        ),
     ]
-    # A peeled vertex tells its neighbours once and, by not sending to itself, leaves the state.
-    is_news = F.when(stay, ~peeled).otherwise(F.col("changed") | peeled)
 
     def step(state: DataFrame) -> DataFrame:
-        merged = layout.send(state).filter(is_news).groupBy(F.col("dst").alias("id")).agg(*merges)
-        return merged.filter("changed IS NOT NULL")
+        news = layout.send(state).filter(f"IF({peeled}, NOT stay, stay OR changed)")
+        return news.groupBy(receiver).agg(*merges).filter("changed IS NOT NULL")
 
     def jump(state: DataFrame) -> DataFrame:
         """Adopt the labels of the vertices that one's labels name, which halves a long ring."""
@@ -150,7 +147,7 @@ def _cycle_labels(layout: EdgeLayout, seed: int) -> DataFrame:
 
     start = degrees.withColumns({"upstream": label, "downstream": label, "changed": F.lit(True)})
     stable = until_stable(step, start, every=8, shortcut=jump)
-    return stable.filter(~peeled).select("id", "upstream", "downstream")
+    return stable.filter(f"NOT {peeled}").select("id", "upstream", "downstream")
 
 
 def rank_traps(links: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import uniform
 from linkloom.operators.blocks import PackedCorpus
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import ENDS, Graph, triplets
@@ -42,7 +43,8 @@ class Families:
         """
         limit = PAIR_TILE_ROWS.of(postings.sparkSession)
         fraction = sample_fraction(limit)
-        sampled = word_frequencies(postings.select("word").sample(fraction, seed=1))
+        # A filter on the id reaches the scan, so only the sampled texts are split.
+        sampled = word_frequencies(postings.filter(uniform(0, "id") < fraction))
         frequent = sampled.filter(F.col("frequency") > limit * fraction)
         common, n_common = stage_counted(frequent.select("word"))
         if not n_common:

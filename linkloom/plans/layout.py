@@ -9,7 +9,6 @@ a hot source has its edges split into shards, each of which receives a copy of i
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -124,13 +123,14 @@ def until_stable(
 ) -> DataFrame:
     """Apply ``step`` until it flags no row as ``changed``, looking after ``every`` steps.
 
-    In a run that drags on, the costlier ``shortcut`` is applied at each look as well.
+    A run that drags on goes over to alternating single steps with the costlier ``shortcut``.
     """
-    for done in count(every, every):
+    done = 0
+    while True:
+        if shortcut is not None and done >= STEPS_BEFORE_SHORTCUT:
+            state, every = shortcut(state), 1
         tally = Observation()
         state = repeat(step, state, every).observe(tally, F.count_if("changed").alias("n_changed"))
-        state = checkpoint(state)
+        state, done = checkpoint(state), done + every
         if not tally.get["n_changed"]:
             return state.drop("changed")
-        if shortcut is not None and done >= STEPS_BEFORE_SHORTCUT:
-            state = shortcut(state)

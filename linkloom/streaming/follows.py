@@ -10,7 +10,7 @@ from linkloom.operators.changes import ADD, REMOVE, edge_states, is_valid_change
 from linkloom.operators.graph import ENDS
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage
-from linkloom.plans.skew import tiled_join
+from linkloom.plans.skew import lookup, tiled_join
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
@@ -139,7 +139,7 @@ class FollowBackStream(ChangeStream):
         follows = is_valid_change() & (F.col("change_kind") == ADD) & (F.col("src") != F.col("dst"))
         new = batch.filter(follows).select(self.adds.columns)
         opposite = new.select("dst", "src").toDF(*ENDS).distinct()
-        earlier = self.adds.read(before=version).join(opposite, list(ENDS), "left_semi")
+        earlier = lookup(self.adds.read(before=version), opposite, ENDS, "left_semi")
         flagged = new.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
