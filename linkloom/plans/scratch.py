@@ -56,7 +56,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return child(folder.path, name)
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows to a scratch Parquet table and read them back, in ``reader`` if given.
 
     Unlike a checkpoint, the table is compressed, can be read column by column and has a true
@@ -64,7 +66,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     folder, name = _new_entry(spark, "table")
-    rows.write.parquet(child(folder.path, name))
+    rows.write.parquet(child(folder.path, name), compression=compression)
     table = spark.read.schema(rows.schema).parquet(child(folder.path, name))
     _staged[table] = folder, name
     if (entries := _scope.get()) is not None:
