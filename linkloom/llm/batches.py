@@ -7,8 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,19 +18,6 @@ Batches = Iterator[pa.RecordBatch]
 T = TypeVar("T")
 
 
-def whole_text() -> Column:
-    """The ``text`` column, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-
-
-def document_key() -> Column:
-    """A join key ``document`` that tells rows apart even if their ids are null or repeated.
-
-    Rows with the same id and the same text share a key.
-    """
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("digest")).alias("document")
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -43,9 +29,10 @@ def utf8(strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
-    """Cut batches into runs of whole rows that hold ``limit`` bytes of a column, plus one row."""
+    """Cut batches into runs that hold ``limit`` bytes or elements of a column, plus one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = measure(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
         for first, stop in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, stop - first)
@@ -75,13 +62,17 @@ def annotate(
     def run(batches: Batches) -> Batches:
         for part in slices(batches, f"_{inputs[0]}"):
             made = compute(*(part[place] for place in inputs))
-            columns = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
+            columns = [_as_array(values, kind) for values, kind in zip(made, types, strict=True)]
             yield pa.record_batch([*(part[place] for place in carried), *columns], schema.names)
 
     result = numbered.mapInArrow(run, schema)
     return result.toDF(*(rows.columns[place] for place in carried), *new.names)
 
 
+def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def per_worker(spark: SparkSession, load: Callable[..., T], *model: object) -> Callable[[], T]:
     """Broadcast a model of bounded size, and let each Python worker ``load`` it only once.
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from linkloom.llm.batches import Batches, annotate, document_key, per_worker, slices, utf8
+from linkloom.llm.batches import Batches, annotate, per_worker, slices, utf8
+from linkloom.llm.documents import document_key
 from linkloom.llm.perfect_hash import CountTable
 from linkloom.llm.spans import offsets_of
 from linkloom.plans.scratch import discard, stage, stage_counted, stage_measured

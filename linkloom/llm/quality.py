@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import annotate, utf8, whole_text
+from linkloom.llm.batches import annotate, utf8
 from linkloom.llm.boosting import Forest, fit_forest
+from linkloom.llm.documents import whole_text
 from linkloom.llm.spans import Spans, covered_by, repeats, window_hashes
 from linkloom.plans.scratch import discard, stage_measured
 

@@ -6,16 +6,30 @@ They return counts and digests; the operators themselves return the texts, spans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.llm.decontamination import contamination_report
+from linkloom.llm.jaccard_join import jaccard_classes
 from linkloom.llm.line_dedup import drop_common_lines
+from linkloom.llm.pieces import encode_checked
+from linkloom.llm.pii import RULES, find_pii, fit_pii_model
 from linkloom.llm.quality import fit_quality_model, judge_quality
+from linkloom.llm.secret_scan import BASE_PARTS, scan_secrets
 from linkloom.llm.substring_dedup import remove_repeated_passages
 from linkloom.llm.token_files import read_token_files, write_token_files
+from linkloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from linkloom.llm.word_cache import vocabulary_path
 from linkloom.plans.scratch import scratch_path
 from linkloom.sources.folders import child
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +45,69 @@ def _sha256(text: Column | str, name: str) -> Column:
     return F.sha2(text, 256).alias(name)
 
 
+def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
+    """Counts and a digest of the base spans, and all spans as ``kind:start:end,...``."""
+
+    def listed(spans: Column | str) -> Column:
+        cells = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(cells, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["base"])
+    digest = _sha256(listed(base), "base_sha256")
+    return found.select("doc_id", *map(count, base_kinds), digest, listed("spans").alias("spans"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of the benchmark, and whose."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return contamination_report(_texts(spark, data_dir), benchmark, window=13).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.array_join("item_ids", ","), "items_sha256"),
+        "contaminated",
+    )
+
+
+DECONTAMINATION_SQL = r"""
+WITH items AS (
+    SELECT item_id::VARCHAR AS item_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM benchmark
+), docs AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), windows AS (
+    SELECT item_id, least(13, len(words)) AS n,
+        unnest([array_to_string(words[i:i + 12], ' ')
+                FOR i IN range(1, greatest(2, len(words) - 11))]) AS passage
+    FROM items WHERE len(words) > 0
+), stretches AS (
+    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
+        unnest([array_to_string(words[i:i + n - 1], ' ')
+                FOR i IN range(1, len(words) - n + 2)]) AS passage
+    FROM docs, (SELECT DISTINCT n FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + n)) AS place
+          FROM stretches JOIN windows USING (passage))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(item_ids, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read those back, and locate and checksum each one."""
     folder, tokenizer = scratch_path(spark, "tokens"), vocabulary_path(WORD_TOKENIZER)
@@ -45,6 +122,24 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("text", "kept_sha256"))
 
 
+LINE_DEDUP_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, place, line, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+          FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))
+), counted AS (
+    SELECT key, key != '' AND count(DISTINCT doc_id) >= 10 AS common FROM lines GROUP BY key
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (common) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT common), ''))
+        AS kept_sha256
+FROM lines JOIN counted USING (key)
+GROUP BY doc_id
+"""
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules and the fitted trees keep it."""
     docs = _texts(spark, data_dir)
@@ -57,3 +152,53 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that occur earlier."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256("text", "kept_sha256"))
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), later AS (
+    SELECT doc_id, start
+    FROM (SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+              unnest([array_to_string(words[i:i + 19], ' ')
+                      FOR i IN range(1, len(words) - 18)]) AS passage
+          FROM docs)
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later)
+        USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 0.8 similarity of five-word shingles."""
+    return jaccard_classes(_texts(spark, data_dir))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document."""
+    return _span_report(scan_secrets(_texts(spark, data_dir)), [part.kind for part in BASE_PARTS])
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by ``URL_RULES`` or, where none fits, by its host's reputation."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_checked(_texts(spark, data_dir), vocabulary_path(PIECE_MODEL))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = _texts(spark, data_dir)
+    return _span_report(find_pii(docs, fit_pii_model(docs)), [rule.kind for rule in RULES])

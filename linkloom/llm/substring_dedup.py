@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import arrow_schema, utf8, whole_text
+from linkloom.llm.batches import arrow_schema, utf8
+from linkloom.llm.documents import whole_text
 from linkloom.llm.spans import Spans, covered_by, offsets_of, ranges, repeats, window_hashes
 from linkloom.plans.scratch import stage, stage_measured
 

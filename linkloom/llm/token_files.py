@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkloom.llm.batches import Batches, arrow_schema, per_worker, slices, utf8, whole_text
+from linkloom.llm.batches import Batches, arrow_schema, per_worker, slices, utf8
+from linkloom.llm.documents import whole_text
 from linkloom.llm.rans import Coder, scaled_frequencies
 from linkloom.llm.spans import Spans, offsets_of
 from linkloom.llm.word_cache import WordCache

@@ -1,6 +1,8 @@
 """Statistics match plain Python, and the trees are accurate and monotonic."""
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -69,8 +71,10 @@ def test_constraints_hold_even_against_the_data():
     assert steps(bound, 2).min() < 0 < steps(bound, 2).max()
 
 
-def test_held_out_documents_are_judged_rightly(spark, small_dir):
-    docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
+def test_held_out_documents_are_judged_rightly(spark):
+    # Smaller tables label too few toxic documents to show each language's insults.
+    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
     judged = judge_quality(docs, fit_quality_model(docs, labels.filter(~held_out)))
     tested = judged.join(labels.filter(held_out), "doc_id").filter("NOT base_failed")
