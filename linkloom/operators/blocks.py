@@ -8,17 +8,20 @@ are ``n_seen``, the neighbours met, and weighted by each neighbour's ``weight``:
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import scrambled
+from linkloom.functions.numbers import scrambled, uniform
 from linkloom.operators.kernels import TILE_SUMS, WORD_SEPARATOR, tile_sums
-from linkloom.plans.scratch import stage_measured
+from linkloom.plans.scratch import stage, stage_measured
 from linkloom.plans.sizing import BLOCK_DOCUMENTS
+from linkloom.plans.skew import lookup
 
 BLOCK_BYTES = 48 << 20
-MOST_TASKS = 100_000
+# The commonest words are sought in this many documents. Any choice gives the same sums.
+ANCHOR_SAMPLE, N_ANCHORS = 500, 32
 
 
 @dataclass(frozen=True)
@@ -64,16 +67,52 @@ class PackedCorpus:
         return self.rows.select("id", "n_words").join(sums, "id", "left").fillna(0)
 
     def sums_within(self) -> DataFrame:
-        """Exact sums, from comparing every block with itself and, once, with every other."""
-        n_blocks = self._n_blocks(at_least=math.isqrt(2 * self._cores))
-        low, high = F.least("block", "other"), F.greatest("block", "other")
+        """Exact sums for a corpus in which every weight is 1.
+
+        Documents are grouped by their commonest word, their *anchor*. Those of one anchor are all
+        neighbours, so their sums among each other follow from a histogram of lengths. Only blocks
+        of different anchors, or of none, are compared, each pair once.
+        """
+        rows, shares = self._anchored()
+        n_even = self._n_blocks(at_least=math.isqrt(2 * self._cores))
+        firsts = list(accumulate((math.ceil(share * n_even) for share in shares), initial=0))
+        first, stop = (F.lit(firsts)[F.col("anchor") + step] for step in (0, 1))
+        n_blocks, other = max(firsts[-1], 1), F.col("other")
+        low, high = F.least("block", other), F.greatest("block", other)
         placement = {
             "tile": F.shiftright(high * (high + 1), 1) + low,
-            "is_right": F.col("block") > F.col("other"),
+            "is_right": F.col("block") > other,
             "asks": F.lit(True),
         }
-        rows = self._facing(n_blocks, n_blocks).withColumns(placement)
-        return _sum_tiles(rows, n_blocks * (n_blocks + 1) // 2)
+        facing = (
+            rows.withColumn("block", first + F.pmod(scrambled(0, "id"), stop - first))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+            .filter((F.col("anchor") == 0) | (other < first) | (other >= stop))
+            .withColumns(placement)
+        )
+        compared = _compare_tiles(facing.drop("anchor"), n_blocks * (n_blocks + 1) // 2)
+        return _per_document(compared.unionByName(_sums_by_anchor(rows.filter("anchor > 0"))))
+
+    def _anchored(self) -> tuple[DataFrame, list[float]]:
+        """The documents with words, numbered by ``anchor`` (0 for none), and each number's share.
+
+        A word is an anchor only if it is the commonest word of enough documents to fill a block.
+        """
+        sample = self.postings().filter(uniform(1, "id") * self.n_rows < ANCHOR_SAMPLE)
+        commonest = sample.groupBy("word").count().orderBy(F.desc("count"), "word").take(N_ANCHORS)
+        words, worded = [word for word, _ in commonest], self.rows.filter("n_words > 0")
+        share = F.greatest(
+            F.count("*") / self.n_rows, F.sum(F.octet_length("words")) / max(self.n_bytes, 1)
+        )
+        found = dict(worded.groupBy(_first_held(words).alias("anchor")).agg(share).collect())
+        least = 0.5 / self._n_blocks(at_least=math.isqrt(2 * self._cores))
+        kept = {n: share for n, share in found.items() if n and share >= least}
+        numbers = F.lit([n if n in kept else 0 for n in range(len(words) + 1)])
+        rest = sum(share for n, share in found.items() if n not in kept)
+        # A generator keeps later filters from repeating the search for the words.
+        anchor = F.explode(F.array(numbers[_first_held(words[: max(kept, default=0)])]))
+        shares = [rest, *(kept.get(n + 1, 0) for n in range(len(words)))]
+        return worded.withColumn("anchor", anchor), shares
 
     def sums_over(self, panel: "PackedCorpus") -> DataFrame:
         """Each document's sums over its neighbours in a panel."""
@@ -85,7 +124,7 @@ class PackedCorpus:
             {"tile": F.col("other") * across + F.col("block"), "asks": F.lit(False)}
         )
         rows = askers.union(members).withColumn("is_right", ~F.col("asks"))
-        return _sum_tiles(rows, down * across)
+        return _per_document(_compare_tiles(rows, down * across))
 
     @property
     def _cores(self) -> int:
@@ -104,15 +143,42 @@ class PackedCorpus:
         )
 
 
-def _sum_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
-    n_tasks = min(n_tiles, MOST_TASKS)
+def _first_held(words: list[str]) -> Column:
+    """The position, from 1, of the first of ``words`` that a document holds; 0 if none."""
+    framed = F.concat(F.lit(WORD_SEPARATOR), "words", F.lit(WORD_SEPARATOR))
+    tests = [framed.contains(f"{WORD_SEPARATOR}{word}{WORD_SEPARATOR}") for word in words]
+    return F.coalesce(*[F.when(held, n) for n, held in enumerate(tests, 1)], F.lit(0))
+
+
+def _sums_by_anchor(rows: DataFrame) -> DataFrame:
+    """Each document's sums over all others that have its anchor."""
+    group = Window.partitionBy("anchor")
+    n_alike, n_others = F.col("count"), F.sum("count").over(group) - 1
+    histogram = rows.groupBy("anchor", "n_words").count()
+    by_length = histogram.withColumns(
+        {
+            "n_seen": n_others,
+            "n_neighbors": n_others,
+            "total_words": F.sum(n_alike * F.col("n_words")).over(group) - F.col("n_words"),
+            "n_smaller": F.sum(n_alike).over(group.orderBy("n_words")) - n_alike,
+            "n_equal": n_alike - 1,
+        }
+    )
+    members = rows.select("id", "anchor", "n_words")
+    return lookup(members, stage(by_length), ["anchor", "n_words"]).select("id", *TILE_SUMS)
+
+
+def _compare_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
+    """The sums of every document in each of its tiles, with one task per tile."""
     schema = ", ".join(f"{name} long" for name in ("id", *TILE_SUMS))
     return (
         rows.drop("block", "other")
-        .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "tile")
+        .withColumn("tile", F.col("tile").cast("int"))
+        .repartitionById(n_tiles, "tile")
+        .groupBy("tile")
         .applyInArrow(tile_sums, schema)
-        .groupBy("id")
-        .agg(*[F.sum(name).alias(name) for name in TILE_SUMS])
     )
+
+
+def _per_document(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("id").agg(*[F.sum(name).alias(name) for name in TILE_SUMS])

@@ -5,26 +5,26 @@ all their members are neighbours, so one link between the families stands for al
 word in a third of all documents, or a file copied a billion times, thus costs a few rows. Only
 uncommon words are paired document by document, and each gives a bounded number of pairs.
 
-In natural language nearly every document is a family of its own. Neighbour counts then come from
-bitsets instead, whichever of the two is estimated to be cheaper.
+In natural language nearly every document is a family of its own, so folding saves little there.
+:mod:`linkloom.operators.prose` is made for such text.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform
-from linkloom.operators.blocks import PackedCorpus
+from linkloom.functions.words import word_count
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import ENDS, Graph, triplets
-from linkloom.operators.words import document_sizes, file_postings, word_frequencies
+from linkloom.operators.words import explode_words, word_frequencies
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage, stage_counted
-from linkloom.plans.sizing import PAIR_COST, PAIR_TILE_ROWS
-from linkloom.plans.skew import lookup, sample_fraction, tiled_join
+from linkloom.plans.sizing import PAIR_TILE_ROWS
+from linkloom.plans.skew import lookup, pairs_within, sample_fraction, tiled_join
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Families:
         """
         limit = PAIR_TILE_ROWS.of(postings.sparkSession)
         fraction = sample_fraction(limit)
-        # A filter on the id reaches the scan, so only the sampled texts are split.
+        # A filter on the id reaches the scan, so only the sampled lists are exploded.
         sampled = word_frequencies(postings.filter(uniform(0, "id") < fraction))
         frequent = sampled.filter(F.col("frequency") > limit * fraction)
         common, n_common = stage_counted(frequent.select("word"))
@@ -63,16 +63,17 @@ class Families:
     def _postings(self) -> DataFrame:
         return stage(self.holders.select(F.explode("words").alias("word"), "family").distinct())
 
-    def n_pairings(self) -> float:
-        """The rows that it takes to work out :attr:`links`."""
-        return word_frequencies(self._postings).agg(F.sum(F.pow("frequency", 2))).first()[0]
+    def linked_by(self, **merges: Column) -> DataFrame:
+        """:attr:`links` with further aggregates over each link's common ``word``."""
+        sides = (self._postings.toDF("word", f"{end}_family") for end in ENDS)
+        by_link = tiled_join(*sides, "word", same_keys=True).groupBy("src_family", "dst_family")
+        named = [merge.alias(name) for name, merge in {"n_common": F.count("*"), **merges}.items()]
+        return stage(by_link.agg(*named))
 
     @cached_property
     def links(self) -> DataFrame:
         """``(src_family, dst_family, n_common)``, each family linked to itself too."""
-        sides = (self._postings.toDF("word", f"{end}_family") for end in ENDS)
-        pairs = tiled_join(*sides, "word", same_keys=True)
-        return stage(pairs.groupBy("src_family", "dst_family").agg(F.count("*").alias("n_common")))
+        return self.linked_by()
 
     def neighbor_sums(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
         """Per member, the sums of ``values`` over all others in the families linked to its own."""
@@ -110,8 +111,13 @@ class FoldedGraph:
 
     @classmethod
     def from_files(cls, files: DataFrame) -> "FoldedGraph":
-        """Fold the graph of ``files(id, words)``."""
-        return cls.from_postings(document_sizes(files), file_postings(files))
+        """Fold the graph of ``files(id, words)``, which are read and split only once."""
+        words = F.col("words")
+        split = stage(
+            files.select("id", word_count(words), F.array_distinct(words)).toDF("id", "n", "words")
+        )
+        sizes = split.groupBy("id").agg(F.sum("n").alias("n_words"))
+        return cls.from_postings(sizes, explode_words(split))
 
     @classmethod
     def from_graph(cls, graph: Graph) -> "FoldedGraph":
@@ -157,36 +163,21 @@ class FoldedGraph:
             parts = parts.unionByName(self.families.neighbor_sums(values, alike))
         return parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in columns])
 
-    @cached_property
-    def is_dense(self) -> bool:
-        """Whether linking the families would cost more than comparing all documents in blocks."""
-        if self.families is None:
-            return False
-        n_documents, n_words = self.documents.agg(F.count("*"), F.sum("n_words")).first()
-        pair_cost = PAIR_COST.of(self.documents.sparkSession)
-        return self.families.n_pairings() * pair_cost > n_documents * n_words
-
     @cached_property
     def neighbor_counts(self) -> DataFrame:
         """``(id, n_neighbors, total_words, n_equal)`` for every document that has a neighbour.
 
         ``n_equal`` counts the neighbours with as many words as the document itself.
         """
-        if self.is_dense:
-            word_sets = self.postings.groupBy("id").agg(F.collect_set("word").alias("words"))
-            counts = stage(PackedCorpus.of(self.documents.join(word_sets, "id")).sums_within())
-        else:
-            lengths = self.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
-            ones = self.documents.selectExpr("id", "n_words", "1 AS n_equal")
-            equal = self.neighbor_sums(ones, alike=["n_words"])
-            counts = self.neighbor_sums(lengths).join(equal, "id", "left").fillna(0, "n_equal")
+        lengths = self.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
+        ones = self.documents.selectExpr("id", "n_words", "1 AS n_equal")
+        equal = self.neighbor_sums(ones, alike=["n_words"])
+        counts = self.neighbor_sums(lengths).join(equal, "id", "left").fillna(0, "n_equal")
         linked = counts.filter("n_neighbors > 0")
         return linked.select("id", "n_neighbors", "total_words", "n_equal")
 
 
 def _pair_holders(uncommon_postings: DataFrame) -> DataFrame:
-    """``(src, dst, n_shared)`` with ``src < dst``. Most words occur once, and get no list."""
-    counted = uncommon_postings.withColumn("n", F.count("*").over(Window.partitionBy("word")))
-    holders = counted.filter("n > 1").groupBy("word").agg(F.collect_set("id").alias("ids"))
-    pairs = holders.withColumn("src", F.explode("ids")).withColumn("dst", F.explode("ids"))
-    return distinct_edges(pairs.filter("src < dst"), n_shared=F.count("*"))
+    """``(src, dst, n_shared)`` with ``src < dst``."""
+    pairs = pairs_within(uncommon_postings, "word", "id", crowded=False)
+    return distinct_edges(pairs, n_shared=F.count("*"))

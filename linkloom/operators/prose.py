@@ -15,8 +15,6 @@ from linkloom.plans.skew import lookup, tiled_join
 
 PANEL_DOCUMENTS = 3_000
 FEWEST_SEEN = 500
-# Up to this many times the panel, the exact comparison is cheaper than the two-stage estimate.
-EXACT_UP_TO_PANELS = 5
 
 
 def prose_neighbor_totals(documents: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def _pack(documents: DataFrame) -> PackedCorpus:
 
 def _importance(corpus: PackedCorpus) -> Column:
     """How much likelier a document is to be sampled. Long ones dominate the word totals."""
-    return 1 + F.col("n_words") * (corpus.n_rows / corpus.weighted_words)
+    return 1 + F.col("n_words") * (corpus.n_rows / max(corpus.weighted_words, 1))
 
 
 def _estimated_sums(
@@ -83,8 +81,6 @@ def _estimated_sums(
     All documents are compared with one panel of bounded size. Those that meet too little of it
     get a denser sample of their own.
     """
-    if corpus.n_rows <= EXACT_UP_TO_PANELS * panel_size:
-        return corpus.with_sums(corpus.sums_within())
     one_in = F.floor(2 * corpus.n_rows / panel_size / _importance(corpus))
     weighted = corpus.rows.withColumn("weight", F.greatest(one_in, F.lit(1)))
     panel = PackedCorpus.store(weighted.filter(uniform(seed + 1, "id") * F.col("weight") < 1))

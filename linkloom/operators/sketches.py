@@ -1,19 +1,17 @@
 """Estimates from small mergeable summaries, in place of shuffling every distinct value."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import simple_edges
-from linkloom.operators.kernels import frequent_in_batch
-from linkloom.plans.scratch import stage, stage_measured
+from linkloom.plans.scratch import stage
 from linkloom.plans.skew import lookup
 
-# HyperLogLog sizes: 2^14 registers err by about 0.8%, and 2^11 by about 2.3%.
+# HyperLogLog sizes: 2^14 registers err by about 0.8%, and 2^13 by about 1.1%.
 CRAWL_SKETCH_BITS = 14
-AUDIENCE_SKETCH_BITS = 11
+AUDIENCE_SKETCH_BITS = 13
 QUANTILE_ACCURACY = 20_000
 
 
@@ -48,22 +46,13 @@ def estimate_link_graph_size(links: DataFrame) -> DataFrame:
     )
 
 
-def estimate_heavy_targets(
-    edges: DataFrame, min_share: float = 0.001, error_share: float = 0.0001
-) -> DataFrame:
+def estimate_heavy_targets(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
     """``(id, in_degree)`` for every destination of at least ``min_share`` of the edges.
 
-    Each batch forwards only its own frequent destinations, so almost nothing is shuffled. A count
-    is never too high, and too low by at most ``error_share`` of the edges; destinations within
-    that margin below the threshold may appear too.
+    The counts are exact: tasks add up their own edges first, which absorbs the hubs.
     """
-    schema = f"id {edges.schema['dst'].dataType.simpleString()}, n long"
-    frequent = edges.select("dst").mapInArrow(partial(frequent_in_batch, floor=error_share), schema)
-    counts, measured = stage_measured(
-        frequent.groupBy("id").agg(F.sum("n").alias("in_degree")), n_edges=F.max("in_degree")
-    )
-    threshold = (min_share - error_share) * (measured["n_edges"] or 0)
-    return counts.filter(F.col("id").isNotNull() & (F.col("in_degree") >= threshold))
+    counts = stage(edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree")))
+    return counts.filter(F.col("in_degree") >= min_share * counts.agg(F.sum("in_degree")).scalar())
 
 
 def estimate_rank_quantiles(ranks: DataFrame, per_mille: Sequence[int]) -> DataFrame:

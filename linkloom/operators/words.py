@@ -11,7 +11,7 @@ from linkloom.functions.words import word_count
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import Graph
 from linkloom.plans.ordering import sorted_pages, sorted_sets, top_per_group
-from linkloom.plans.skew import tiled_join
+from linkloom.plans.skew import pairs_within, tiled_join
 
 
 def select_documents(files: DataFrame, n: int = 3) -> DataFrame:
@@ -87,10 +87,11 @@ def word_pairs(postings: DataFrame, others: DataFrame | None = None) -> DataFram
     where the edges themselves are the result: every question about the graph has a cheaper answer
     in :mod:`linkloom.operators.word_analytics`.
     """
+    if others is None:
+        return both_directions(pairs_within(postings, "word", "id")).select("word", "src", "dst")
     sources = postings.select("word", F.col("id").alias("src"))
-    targets = (postings if others is None else others).select("word", F.col("id").alias("dst"))
-    pairs = tiled_join(sources, targets, "word", same_keys=others is None)
-    return pairs.filter(F.col("src") != F.col("dst"))
+    targets = others.select("word", F.col("id").alias("dst"))
+    return tiled_join(sources, targets, "word").filter(F.col("src") != F.col("dst"))
 
 
 def shared_word_edges(pairs: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def shared_word_edges(pairs: DataFrame) -> DataFrame:
 
 def word_graph(files: DataFrame) -> Graph:
     """Vertices ``(id, n_words)`` and, in both directions, edges ``(src, dst, shared_words)``."""
-    one_way = word_pairs(file_postings(files)).filter(F.col("src") < F.col("dst"))
+    one_way = pairs_within(file_postings(files), "word", "id")
     return Graph(document_sizes(files), both_directions(shared_word_edges(one_way)))
 
 

@@ -40,13 +40,13 @@ def number_within(
     hot = HotKeys.find(rows if like is None else like, key)
     if not hot:
         return rows.withColumn(name, position)
-    numbered = number_rows(rows.filter(hot.is_hot), [key, *order], name)
+    numbered = number_rows(hot.part(rows, hot=True), [key, *order], name)
     starts = numbered.groupBy(key).agg(F.min(name).alias("_start"))
     return (
         lookup(numbered, starts, key)
         .withColumn(name, F.col(name) - F.col("_start"))
         .drop("_start")
-        .unionByName(rows.filter(~hot.is_hot).withColumn(name, position))
+        .unionByName(hot.part(rows, hot=False).withColumn(name, position))
     )
 
 
@@ -91,7 +91,7 @@ def sorted_sets(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     if not hot:
         return whole(rows)
     page_size = HOT_KEY_ROWS.of(rows.sparkSession)
-    pages = sorted_pages(rows.filter(hot.is_hot), key, value, name, page_size)
+    pages = sorted_pages(hot.part(rows, hot=True), key, value, name, page_size)
     in_order = F.sort_array(F.collect_list(F.struct("page", name)))
     joined = pages.groupBy(key).agg(F.flatten(in_order[name]).alias(name))
-    return whole(rows.filter(~hot.is_hot)).unionByName(joined)
+    return whole(hot.part(rows, hot=False)).unionByName(joined)

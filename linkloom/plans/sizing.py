@@ -32,9 +32,8 @@ HOT_KEY_ROWS = Threshold("spark.linkloom.hotKeyRows", 100_000)
 EDGES_PER_TASK = Threshold("spark.linkloom.edgesPerTask", 5_000_000)
 ENCODE_IDS_BYTES = Threshold("spark.linkloom.encodeIdsAboveBytes", 16 << 20)
 PAIR_TILE_ROWS = Threshold("spark.linkloom.pairTileRows", 512)
+BUCKET_BYTES = Threshold("spark.linkloom.bucketBytes", 64 << 20)
 BLOCK_DOCUMENTS = Threshold("spark.linkloom.blockDocuments", 12_000)
-# Joining one pair takes about as long as testing this many words against a document in a bitset.
-PAIR_COST = Threshold("spark.linkloom.pairCost", 2_000)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -8,6 +8,8 @@ it misses is joined unsalted, with the same result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +22,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from linkloom.plans.sizing import (
-    HOT_KEY_ROWS,
-    PAIR_TILE_ROWS,
-    estimated_bytes,
-    fits_broadcast,
-    partitions_for,
-)
+from linkloom.plans.scratch import discard, stage, stage_counted
+from linkloom.plans.sizing import HOT_KEY_ROWS, PAIR_TILE_ROWS, fits_broadcast, partitions_for
 
-# Beyond this many hot keys, each further key holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1_000
-MOST_SHARDS = 16_384
+# The shard counts of this many keys are broadcast. Those of any further keys are shuffled.
+BROADCAST_KEYS = 200_000
 # Many small shards even out over the partitions; a few large ones could land together.
 SHARDS_PER_OVERFLOW = 8
 SAMPLED_ROWS_AT_LIMIT = 64
-TYPICAL_ROW_BYTES = 32
-SHARD = "_shard"
+SHARD, N_SHARDS, FINGERPRINT = "_shard", "_n_shards", "_fingerprint"
 REPEATABLE_TYPES = (IntegralType, StringType, BinaryType, BooleanType, DateType, TimestampType)
 
 Keys = str | Sequence[str]
@@ -51,66 +46,92 @@ def sample_fraction(limit: int) -> float:
     return min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
 
 
+def _scattered(rows: DataFrame) -> Column:
+    """A number that follows from a row's content and input partition, so it parts copies too.
+
+    Floats and lists are left out: a task that runs again may sum or collect in another order,
+    and must still send each row to the same place.
+    """
+    stable = [f.name for f in rows.schema if isinstance(f.dataType, REPEATABLE_TYPES)]
+    return F.xxhash64(F.spark_partition_id(), *stable)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a key, by fingerprint, and how many shards each needs."""
+    """Stored tables of the crowded values of a key, by fingerprint, and the shards each needs.
+
+    ``hottest`` is small enough to broadcast, and ``others`` holds whatever keys remain.
+    """
 
     fingerprint: Column
-    shards: dict[int, int]
+    hottest: DataFrame | None = None
+    others: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Keys, tile_rows: int | None = None) -> "HotKeys":
-        """Sample ``rows`` for keys above the hot-key limit, or above ``tile_rows`` if given.
+    def find(
+        cls, rows: DataFrame, keys: Keys, tile_rows: int | None = None, n_rows: int | None = None
+    ) -> "HotKeys":
+        """Sample ``rows`` for all keys above the hot-key limit, or above ``tile_rows`` if given.
 
-        An input too small for any key to matter is not read at all.
+        Rows that are known to number ``n_rows``, too few for any key to be hot, are not read.
         """
         limit = tile_rows or HOT_KEY_ROWS.of(rows.sparkSession)
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(keys)]
         fingerprint = F.xxhash64(*typed_keys)
-        if estimated_bytes(rows) < limit * TYPICAL_ROW_BYTES:
-            return cls(fingerprint, {})
-        fraction = sample_fraction(limit)
-        hottest = (
-            rows.select(fingerprint.alias("fingerprint"))
+        if n_rows is not None and n_rows <= limit:
+            return cls(fingerprint)
+        fraction, fineness = sample_fraction(limit), 1 if tile_rows else SHARDS_PER_OVERFLOW
+        overflow = F.ceil(F.count("*") / (fraction * limit))
+        crowded, n_keys = stage_counted(
+            rows.select(fingerprint.alias(FINGERPRINT))
             .sample(fraction, seed=1)
-            .groupBy("fingerprint")
-            .agg(F.ceil(F.count("*") / (fraction * limit)).alias("overflow"))
-            .filter(F.col("overflow") > 1)
-            .orderBy(F.desc("overflow"))
-            .limit(MOST_HOT_KEYS)
-            .collect()
+            .groupBy(FINGERPRINT)
+            .agg((fineness * overflow).cast("int").alias(N_SHARDS))
+            .filter(F.col(N_SHARDS) > fineness)
         )
-        fineness = 1 if tile_rows else SHARDS_PER_OVERFLOW
-        return cls(fingerprint, {key: min(n * fineness, MOST_SHARDS) for key, n in hottest})
+        if not n_keys:
+            discard(crowded)
+            return cls(fingerprint)
+        if n_keys <= BROADCAST_KEYS:
+            return cls(fingerprint, crowded)
+        hottest = stage(crowded.orderBy(F.desc(N_SHARDS), FINGERPRINT).limit(BROADCAST_KEYS))
+        return cls(fingerprint, hottest, crowded.join(hottest, FINGERPRINT, "left_anti"))
 
     def __bool__(self) -> bool:
-        return bool(self.shards)
+        return self.hottest is not None
 
     @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot."""
-        return self.fingerprint.isin(list(self.shards))
-
-    def _shard_count(self) -> Column:
-        fingerprints = F.lit(list(self.shards)).cast("array<long>")
-        counts = F.map_from_arrays(fingerprints, F.lit(list(self.shards.values())))
-        return F.when(self.is_hot, counts[self.fingerprint]).otherwise(1)
+    def tables(self) -> list[DataFrame]:
+        """The tables that together list every hot key."""
+        return [table for table in (self.hottest, self.others) if table is not None]
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """Add the number of shards of each row's key, as ``N_SHARDS``."""
+        if not self:
+            return rows.withColumn(N_SHARDS, F.lit(1))
+        marked = rows.withColumn(FINGERPRINT, self.fingerprint)
+        marked, count = marked.join(F.broadcast(self.hottest), FINGERPRINT, "left"), F.col(N_SHARDS)
+        if self.others is not None:
+            # Rows that have their count already must not crowd this shuffle.
+            probe = F.when(count.isNull(), F.col(FINGERPRINT)).otherwise(_scattered(rows))
+            others = self.others.toDF(FINGERPRINT, "_n_other")
+            marked = marked.withColumn(FINGERPRINT, probe).join(others, FINGERPRINT, "left")
+            count = F.coalesce(count, "_n_other")
+        return marked.withColumn(N_SHARDS, F.nvl(count, F.lit(1))).drop(FINGERPRINT, "_n_other")
+
+    def part(self, rows: DataFrame, hot: bool) -> DataFrame:
+        """The rows whose key is hot, or else the others."""
+        return self.counted(rows).filter((F.col(N_SHARDS) > 1) == hot).drop(N_SHARDS)
 
     def split(self, rows: DataFrame, shard: str = SHARD, by: Column | None = None) -> DataFrame:
-        """Put each row into one shard of its key.
-
-        By default the shard follows from the row's content and its input partition, which
-        scatters exact copies too. Floats and lists are left out: a task that runs again may sum
-        or collect in another order, and must still send each row to the same place.
-        """
-        if by is None:
-            stable = [f.name for f in rows.schema if isinstance(f.dataType, REPEATABLE_TYPES)]
-            by = F.xxhash64(F.spark_partition_id(), *stable)
-        return rows.withColumn(shard, F.pmod(by, self._shard_count()).cast("int"))
+        """Put each row into one shard of its key, chosen by the number ``by`` or at a scatter."""
+        place = F.pmod(_scattered(rows) if by is None else by, N_SHARDS).cast("int")
+        return self.counted(rows).withColumn(shard, place).drop(N_SHARDS)
 
     def replicate(self, rows: DataFrame, shard: str = SHARD) -> DataFrame:
         """Copy each row into every shard of its key."""
-        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(N_SHARDS) - 1))
+        return self.counted(rows).withColumn(shard, every_shard).drop(N_SHARDS)
 
 
 def lookup(
@@ -144,13 +165,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, same_keys: bool = Fa
     across = down if same_keys else HotKeys.find(right, keys, tile_rows)
     if not down and not across:
         return left.join(right.hint("merge"), keys)
-    n_tiles = sum(
-        down.shards.get(key, 1) * across.shards.get(key, 1) for key in down.shards | across.shards
-    )
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        min(partitions_for(spark, n_tiles * tile_rows**2), MOST_SHARDS),
-    )
+    partitions = _tile_partitions(down, across, tile_rows**2)
     tile = [*keys, "_tile_row", "_tile_column"]
     left = across.replicate(down.split(left, "_tile_row"), "_tile_column")
     right = down.replicate(across.split(right, "_tile_column"), "_tile_row")
@@ -159,3 +174,49 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, same_keys: bool = Fa
         .join(right.repartition(partitions, *tile).hint("merge"), tile)
         .drop("_tile_row", "_tile_column")
     )
+
+
+def pairs_within(rows: DataFrame, key: str, member: str, crowded: bool = True) -> DataFrame:
+    """``(key, src, dst)`` with ``src < dst``, once for every two distinct members of a key.
+
+    A crowded key's members are dealt into shards, and each tile of the upper triangle pairs two
+    shards. A caller that has removed the crowded keys can say so, which saves the search.
+    """
+    tile_rows = PAIR_TILE_ROWS.of(rows.sparkSession)
+    hot = HotKeys.find(rows, key, tile_rows) if crowded else None
+    later = F.expr("slice(down, place + 2, size(down))")
+    if hot:
+        own, other, tile = F.col("_own"), F.col("_other"), [key, "_low", "_high"]
+        tiles = (
+            hot.replicate(hot.split(rows, "_own", by=F.xxhash64(member)), "_other")
+            .withColumns({"_low": F.least(own, other), "_high": F.greatest(own, other)})
+            .repartition(_tile_partitions(hot, hot, tile_rows**2 // 2), *tile)
+            .groupBy(tile)
+            .agg(
+                F.collect_set(F.when(own <= other, F.col(member))).alias("down"),
+                F.collect_set(F.when(own > other, F.col(member))).alias("across"),
+            )
+        )
+        partners = F.when(F.col("_low") == F.col("_high"), later).otherwise(F.col("across"))
+    else:
+        tiles = rows.groupBy(key).agg(F.collect_set(member).alias("down")).filter("size(down) > 1")
+        partners = later
+    return (
+        tiles.select("*", F.posexplode("down").alias("place", "one"))
+        .select(key, "one", F.explode(partners).alias("two"))
+        .select(key, F.least("one", "two").alias("src"), F.greatest("one", "two").alias("dst"))
+    )
+
+
+def _tile_partitions(down: HotKeys, across: HotKeys, pairs_per_tile: int) -> int:
+    """Enough partitions to bound the pairs that a task makes, however many tiles there are."""
+    sides = [
+        table.withColumn("is_down", F.lit(is_down))
+        for hot, is_down in ((down, True), (across, False))
+        for table in hot.tables
+    ]
+    shards = [F.expr(f"max(IF({test} is_down, {N_SHARDS}, 1D))") for test in ("", "NOT")]
+    grids = reduce(DataFrame.union, sides).groupBy(FINGERPRINT).agg(mul(*shards).alias("n_tiles"))
+    spark, n_tiles = grids.sparkSession, grids.agg(F.sum("n_tiles")).first()[0]
+    by_output = partitions_for(spark, int(n_tiles) * pairs_per_tile)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), by_output)

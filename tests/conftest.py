@@ -6,20 +6,14 @@ from pathlib import Path
 import pytest
 
 from linkloom.plans.scratch import release_scratch
-from linkloom.plans.sizing import (
-    BLOCK_DOCUMENTS,
-    HOT_KEY_ROWS,
-    PAIR_COST,
-    PAIR_TILE_ROWS,
-    overridden,
-)
+from linkloom.plans.sizing import BLOCK_DOCUMENTS, HOT_KEY_ROWS, PAIR_TILE_ROWS, overridden
 from linkloom.session import build_session
+from tests.odd_tables import write_odd_tables
 
 # With these, a few dozen rows already take the salted, tiled and folded paths of a large input.
 CROWDED = {
     HOT_KEY_ROWS.key: 8,
     PAIR_TILE_ROWS.key: 4,
-    PAIR_COST.key: 0,
     BLOCK_DOCUMENTS.key: 30,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -66,6 +60,31 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("tables")
+    write_odd_tables(spark, tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all the test has run, staged steps included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    def plans() -> str:
+        found = map(store.execution, range(first, latest() + 1))
+        return "".join(run.get().physicalPlanDescription() for run in found if run.isDefined())
+
+    first = latest() + 1
+    return plans
+
+
 @pytest.fixture(scope="session")
 def make_edges(spark):
     return lambda pairs: spark.createDataFrame(list(pairs), "src long, dst long").coalesce(2)

@@ -7,12 +7,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.plans import scratch
+from linkloom.plans import scratch, skew
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.layout import laid_out, repeat
 from linkloom.plans.ordering import number_rows, number_within, sorted_sets, top_per_group
 from linkloom.plans.sizing import HOT_KEY_ROWS, fits_broadcast, overridden
-from linkloom.plans.skew import lookup, tiled_join
+from linkloom.plans.skew import N_SHARDS, HotKeys, lookup, pairs_within, tiled_join
 from tests.compare import assert_same_rows
 
 UNAIDED = {
@@ -63,6 +63,26 @@ def test_tiled_join_lists_every_match_once_and_spreads_them(spark, crowded):
     assert largest_share(tiled) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_keys", [skew.BROADCAST_KEYS, 100])
+def test_every_crowded_key_is_tiled(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    hot = HotKeys.find(spark.range(6_000_000).selectExpr("id % 3000 AS key"), "key", tile_rows=512)
+    split = hot.counted(spark.range(4_000).toDF("key")).select("key", F.col(N_SHARDS) > 1)
+    assert_same_rows(split, [(n, n < 3_000) for n in range(4_000)])
+
+
+def test_a_hub_is_found_however_well_it_compresses(spark):
+    rows = scratch.stage(spark.range(0, 2_000_000, 1, 1).selectExpr("7L AS key"))
+    assert Path(urlparse(rows.inputFiles()[0]).path).stat().st_size < 100_000
+    assert HotKeys.find(rows, "key").counted(rows).first()[N_SHARDS] > 100
+
+
+def test_pairs_within_lists_each_pair_once(spark, any_skew):
+    rows = skewed(spark, 120).dropna().union(spark.range(3).selectExpr("-1", "id"))
+    expected = rows.join(rows.toDF("key", "other"), "key").filter("value < other")
+    assert_same_rows(pairs_within(rows.union(rows), "key", "value"), expected)
+
+
 def test_layout_spreads_a_hot_source(spark):
     edges = skewed(spark, 40_000).dropna().toDF("src", "dst")
     with overridden(spark, UNAIDED), laid_out(edges) as layout:
@@ -139,3 +159,10 @@ def test_settings_and_cache_are_restored_after_a_failure(spark, make_edges):
 def test_a_failure_in_the_background_is_raised(spark):
     with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
         pass
+
+
+def test_the_plan_check_sees_staged_and_checkpointed_steps(spark, executed_plans):
+    for cut in (scratch.stage, scratch.checkpoint):
+        seen = executed_plans().count("NestedLoopJoin")
+        cut(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+        assert executed_plans().count("NestedLoopJoin") > seen

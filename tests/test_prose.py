@@ -59,7 +59,7 @@ def corpus(spark, small_dir):
     """Enough copies of each document for the default settings to sample."""
     documents = Tables(spark, small_dir).prose()
     copies = documents.selectExpr(f"explode(sequence(1, {COPIES})) AS copy", "id", "words")
-    assert copies.count() > 1.05 * prose.EXACT_UP_TO_PANELS * prose.PANEL_DOCUMENTS
+    assert copies.count() > 5 * prose.PANEL_DOCUMENTS
     copies = copies.selectExpr(f"{COPIES} * id + copy - 1 AS id", "words")
     return copies, brute.WordGraph(documents.collect())
 
@@ -86,3 +86,30 @@ def test_estimated_edge_counts_are_within_three_percent(corpus):
     assert n_edges == pytest.approx(COPIES**2 * len(truth.edges) + among_copies, rel=0.03)
     assert n_larger == pytest.approx(COPIES**2 * truth.n_larger_source(), rel=0.03)
     assert 2 * n_larger <= n_edges
+
+
+def test_a_small_corpus_goes_through_the_estimator_too(spark, tiny_dir):
+    documents = Tables(spark, tiny_dir).prose()
+    truth = brute.WordGraph(documents.collect())
+    with patch.object(prose.PackedCorpus, "sums_within", side_effect=AssertionError):
+        counts = prose.estimate_prose_edge_counts(documents).first()
+    expected = len(truth.sizes), len(truth.edges), truth.n_larger_source()
+    assert tuple(counts) == pytest.approx(expected, rel=0.03)
+
+
+@pytest.mark.parametrize("documents", [[], [(1, [])]])
+def test_a_corpus_without_words(make_files, documents):
+    counts = prose.estimate_prose_edge_counts(make_files(documents))
+    assert_same_rows(counts, [(len(documents), 0, 0)])
+    totals = prose.prose_neighbor_totals(make_files(documents))
+    assert_same_rows(totals, [(1, 0, 0, 0, None)] * len(documents))
+
+
+def test_documents_with_one_commonest_word_are_never_compared(make_files, crowded):
+    def refuse(tile: pa.Table) -> pa.Table:
+        raise AssertionError
+
+    documents = make_files([(n, ["the", *[f"word{n}"] * (n % 2)]) for n in range(200)])
+    with patch("linkloom.operators.blocks.tile_sums", refuse):
+        totals = prose.prose_neighbor_totals(documents)
+    assert_same_rows(totals, [(n, 1 + n % 2, 199, 100 * (n % 2), 1.0) for n in range(200)])

@@ -5,26 +5,16 @@ import pytest
 from linkloom.plans.scratch import scratch_scope
 from linkloom.queries.catalog import all_queries, sql_of
 from tests.compare import assert_matches_sql
-from tests.odd_tables import write_odd_tables
 
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def data_dir(spark, tiny_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("tables")
-    write_odd_tables(spark, tiny_dir, folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, data_dir, capsys, name):
+def test_query_matches_sql(spark, odd_dir, executed_plans, name):
     settings = spark.conf.getAll
     with scratch_scope():
-        result = WITH_SQL[name](spark, data_dir)
-        assert_matches_sql(result, sql_of(WITH_SQL[name]), data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+        assert_matches_sql(WITH_SQL[name](spark, odd_dir), sql_of(WITH_SQL[name]), odd_dir)
+    plans = executed_plans()
+    assert not [node for node in UNSCALABLE_NODES if node in plans]
     assert spark.conf.getAll == settings
