@@ -1,9 +1,9 @@
 """A stored corpus of word files, and the tables derived from it, under writes and deletes.
 
 A change is ``(path, text, changed_at, change_id)``, where null text deletes the file. Only the
-documents that a batch touches are compared with the corpus again. Every table takes one version
-per batch and is computed from the state before that version, so a batch that was cut short can
-simply be applied again.
+documents that a batch touches are compared with the corpus again: files are looked up by id,
+postings by word and edges by source. Every table takes one version per batch and is computed from
+the state before that version, so a batch that was cut short can simply be applied again.
 """
 
 from dataclasses import dataclass
@@ -23,11 +23,11 @@ from linkloom.operators.words import (
     shared_word_edges,
     word_graph,
     word_pairs,
+    word_postings,
 )
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.ordering import latest_per_key
 from linkloom.plans.scratch import stage
-from linkloom.plans.skew import lookup
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
 from linkloom.sources.versioned import VersionedTable
@@ -36,6 +36,7 @@ from linkloom.sources.word_files import parse_word_files
 FILES = (
     "path string, id long, words array<string>, changed_at timestamp, change_id long, version long"
 )
+POSTINGS = "word string, id long"
 VERTICES = "id long, n_words long"
 EDGES = "src long, dst long, shared_words array<string>"
 AVERAGES = "id long, avg_words double"
@@ -43,7 +44,7 @@ AVERAGES = "id long, avg_words double"
 
 @dataclass(frozen=True)
 class CorpusChange:
-    """The live files ``before`` and ``after`` a batch, and the ids that it ``touched``."""
+    """The ids that a batch ``touched``, and their live files ``before`` and ``after`` it."""
 
     before: DataFrame
     after: DataFrame
@@ -54,7 +55,10 @@ class StoredCorpus:
     """The latest state of every file. A deleted one keeps a row, so no older write revives it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.files = VersionedTable(spark, child(folder, "files"), FILES, ["path"])
+        self.files = VersionedTable(spark, child(folder, "files"), FILES, ["path"], ["id"])
+        self.postings = VersionedTable(
+            spark, child(folder, "postings"), POSTINGS, ["word", "id"], ["word"]
+        )
         self.quarantine = VersionedTable(
             spark, child(folder, QUARANTINE), "path string, text string", ["path"]
         )
@@ -62,40 +66,41 @@ class StoredCorpus:
     def _store(self, changes: DataFrame, version: int) -> None:
         words = F.when(F.col("text").isNotNull(), F.col("words"))
         files = parse_word_files(changes).withColumns({"words": words, "version": F.lit(version)})
-        misnamed = files.filter("id IS NULL")
+        misnamed, named = files.filter("id IS NULL"), files.filter("id IS NOT NULL")
         with meanwhile(changes.sparkSession, lambda: self.quarantine.merge(misnamed, version)):
-            self.files.merge(files.filter("id IS NOT NULL"), version)
+            self.files.merge(self.files.newer(named, CLOCK, before=version), version)
+
+    def live(self, ids: DataFrame, version: int) -> DataFrame:
+        """``(id, words)`` of the files that some documents had once a version was committed."""
+        files = self.files.matching(ids, before=version + 1)
+        return files.filter("words IS NOT NULL").select("id", "words")
 
-    def live(self, before: int | None = None) -> DataFrame:
-        """``(id, words)`` of the files that exist now, or did before a version."""
-        return self.files.read(before).filter("words IS NOT NULL").select("id", "words")
+    def holders(self, files: DataFrame, version: int) -> DataFrame:
+        """The postings, once a version was committed, of the words that occur in ``files``."""
+        words = stage(file_postings(files).select("word").distinct())
+        return self.postings.matching(words, before=version + 1)
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store ``files(path, text)`` as version 0, which any change overrides."""
-        self._store(files.withColumns(dict.fromkeys(CLOCK, F.lit(None))), 0)
-        return self.live(before=1)
+        undated = files.selectExpr("*", "timestamp(NULL) changed_at", "bigint(NULL) change_id")
+        self._store(undated, 0)
+        stored = self.files.read(before=1).filter("words IS NOT NULL").select("id", "words")
+        self.postings.publish(word_postings(stored), 0)
+        return stored
 
     def apply(self, changes: DataFrame, version: int) -> CorpusChange:
         """Merge in each path's latest change, if it is later than the stored one."""
-        latest = latest_per_key(changes, "path", CLOCK)
-        self._store(self.files.newer(latest, CLOCK, before=version), version)
-        return self.change_of(version)
+        self._store(latest_per_key(changes, "path", CLOCK), version)
+        return self.index(version)
 
-    def change_of(self, version: int) -> CorpusChange:
-        """What a committed version changed."""
+    def index(self, version: int) -> CorpusChange:
+        """Make the postings follow a committed version of the files, and say what it changed."""
         written = self.files.written_by(version).filter(F.col("version") == version)
-        touched = written.select("id").distinct()
-        return CorpusChange(self.live(before=version), self.live(before=version + 1), touched)
-
-
-def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, "id", "left_semi")
-
-
-def _holders(postings: DataFrame, files: DataFrame) -> DataFrame:
-    """The postings of the words that occur in ``files``."""
-    words = stage(file_postings(files).select("word").distinct())
-    return lookup(postings, words, "word", "left_semi")
+        touched = stage(written.select("id").distinct())
+        before, after = self.live(touched, version - 1), stage(self.live(touched, version))
+        lost = word_postings(before).join(file_postings(after), ["word", "id"], "left_anti")
+        self.postings.merge(word_postings(after), version, deletes=lost)
+        return CorpusChange(before, after, touched)
 
 
 class StoredWordGraph:
@@ -104,7 +109,7 @@ class StoredWordGraph:
     def __init__(self, spark: SparkSession, folder: str):
         self.corpus = StoredCorpus(spark, folder)
         self.vertices = VersionedTable(spark, child(folder, "vertices"), VERTICES, ["id"])
-        self.edges = VersionedTable(spark, child(folder, "edges"), EDGES, ENDS)
+        self.edges = VersionedTable(spark, child(folder, "edges"), EDGES, ENDS, ["src"])
 
     def graph(self) -> Graph:
         """The current graph."""
@@ -122,23 +127,22 @@ class StoredWordGraph:
             version = self.corpus.files.next_version()
             if version > min(self.vertices.next_version(), self.edges.next_version()):
                 # The last run stored its files but stopped before the graph had followed.
-                self._follow(self.corpus.change_of(version - 1), version - 1)
+                self._follow(self.corpus.index(version - 1), version - 1)
         return self._follow(self.corpus.apply(changes, version), version)
 
     def _follow(self, change: CorpusChange, version: int) -> DataFrame:
-        rewritten = stage(_among(change.after, change.touched))
-        gone = change.touched.join(rewritten, "id", "left_anti")
-        resize = partial(self.vertices.merge, document_sizes(rewritten), version, deletes=gone)
-        with meanwhile(rewritten.sparkSession, resize):
-            return self._relink(change, rewritten, version)
+        gone = change.touched.join(change.after, "id", "left_anti")
+        resize = partial(self.vertices.merge, document_sizes(change.after), version, deletes=gone)
+        with meanwhile(gone.sparkSession, resize):
+            return self._relink(change, version)
 
-    def _relink(self, change: CorpusChange, rewritten: DataFrame, version: int) -> DataFrame:
+    def _relink(self, change: CorpusChange, version: int) -> DataFrame:
         in_order = {"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}
-        partners = stage(_holders(file_postings(change.after), rewritten))
-        pairs = word_pairs(file_postings(rewritten), partners).withColumns(in_order)
+        partners = stage(self.corpus.holders(change.after, version))
+        pairs = word_pairs(file_postings(change.after), partners).withColumns(in_order)
         new = shared_word_edges(pairs).withColumnRenamed("shared_words", "new_words")
-        stored = self.edges.read(before=version).withColumnRenamed("shared_words", "old_words")
-        old = lookup(stored, change.touched.toDF("src"), "src", "left_semi").withColumns(in_order)
+        stored = self.edges.matching(change.touched.toDF("src"), before=version)
+        old = stored.withColumnRenamed("shared_words", "old_words").withColumns(in_order)
         compared = old.distinct().join(new, list(ENDS), "full")
         differences = stage(compared.filter("NOT old_words <=> new_words"))
         edges = both_directions(differences.withColumnRenamed("new_words", "shared_words"))
@@ -162,12 +166,11 @@ class StoredNeighborAverages:
     def apply(self, changes: DataFrame, version: int) -> None:
         """Recompute the touched documents and all their neighbours, old and new."""
         change = self.corpus.apply(changes, version)
-        postings = file_postings(change.after)
-        both_versions = _among(change.before.union(change.after), change.touched)
-        neighbors = _holders(postings, both_versions).select("id")
+        neighbors = self.corpus.holders(change.before.union(change.after), version).select("id")
         affected = stage(neighbors.union(change.touched).distinct())
         # Only the words of affected documents can give them a neighbour.
-        relevant = stage(_holders(postings, _among(change.after, affected)))
-        graph = FoldedGraph.from_postings(document_sizes(change.after), relevant)
+        relevant = stage(self.corpus.holders(self.corpus.live(affected, version), version))
+        sizes = document_sizes(self.corpus.live(relevant.select("id").distinct(), version))
+        graph = FoldedGraph.from_postings(sizes, relevant)
         fresh = stage(affected.join(average_neighbor_words(graph), "id", "left"))
         self.averages.merge(fresh.dropna(), version, deletes=fresh.filter("avg_words IS NULL"))

@@ -3,7 +3,9 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
-from pyspark.sql import SparkSession
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,6 +32,52 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, by default those of the session's file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The URIs, as ``value``, of the files that Spark has listed for a scan, and their number."""
+    uris = scan._jdf.inputFiles()
+    return _as_table(scan.sparkSession, uris), len(uris)
+
+
+def find_named(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, int]:
+    """The paths, as ``value``, whose name fits a glob at any depth of a folder, and their number.
+
+    Unlike a Spark scan this sees names that start with ``_`` or ``.``, though it does not enter
+    such folders either.
+    """
+    jvm = spark._jvm
+    file_system, level = _resolve(spark, folder)
+    by_depth = []
+    while file_system.globStatus(level):
+        if matches := file_system.globStatus(level.suffix(f"/{pattern}")):
+            by_depth.append(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        level = level.suffix("/[!_.]*")
+    starts = list(accumulate(map(len, by_depth), initial=0))
+    found = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, starts[-1])
+    for paths, start in zip(by_depth, starts):
+        jvm.java.lang.System.arraycopy(paths, 0, found, start, len(paths))
+    strings = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(found)
+    return _as_table(spark, strings), starts[-1]
+
+
+def _as_table(spark: SparkSession, strings) -> DataFrame:
+    """A Java array of strings as a table, without bringing them into Python."""
+    rows = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(strings)
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(rows, encoder).toDF(), spark)
+
+
 class OwnFolder:
     """A folder that this process created, and the only kind that the library rearranges."""
 
@@ -47,6 +95,10 @@ class OwnFolder:
         if not self._file_system.rename(self._location.suffix(f"/{name}"), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._file_system.create(self._location.suffix(f"/{name}"), False).close()
+
     def remove_entry(self, name: str) -> None:
         """Delete one entry of the folder."""
         self._file_system.delete(self._location.suffix(f"/{name}"), True)

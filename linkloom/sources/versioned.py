@@ -2,8 +2,12 @@
 
 Each commit is a new folder, ``<version>-<kind>-<attempt>``, that counts only once Spark has left
 its success marker there. A stop in mid-write leaves the previous version readable, committing a
-version twice does nothing, and nothing is ever overwritten or deleted. A merge writes only the
-changed rows; every so often it writes a full snapshot instead, to keep reads short.
+version twice does nothing, and no commit is ever overwritten or deleted.
+
+A batch costs about as much as its size. A merge writes only the changed rows. A large commit is
+divided into hash buckets, of which a lookup reads only those that its keys fall into. To keep
+reads short, every so often the recent commits are folded into one, but an older commit is
+rewritten only once those after it have grown to half its size.
 """
 
 import re
@@ -12,35 +16,53 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.plans.ordering import latest_per_key
-from linkloom.sources.folders import child, exists, names_in
+from linkloom.plans.sizing import BUCKET_BYTES
+from linkloom.plans.skew import lookup
+from linkloom.sources.folders import OwnFolder, child, exists, names_in, size_of
 
 SNAPSHOT, APPEND, MERGE = "snapshot", "append", "merge"
-COMMIT_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{APPEND}|{MERGE})-[0-9a-f]+")
+LAYOUT = r"(?:-from([0-9]+)-in([0-9]+))?"
+COMMIT_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{APPEND}|{MERGE})-[0-9a-f]+{LAYOUT}")
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 COMMITS_PER_SNAPSHOT = 16
-DELETED = "_deleted"
+DELETED, BUCKET = "_deleted", "bucket"
 
 
 class Commit(NamedTuple):
+    """A finished write, which stands for all versions from ``first`` to ``version``."""
+
     version: int
     kind: str
     path: str
+    first: int
+    n_buckets: int
 
 
 class VersionedTable:
-    """A table with one writer. A write takes the next version unless the caller names one."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    """A table with one writer. A write takes the next version unless the caller names one.
+
+    Rows are looked up by the columns ``bucket_by``, which default to the keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.bucket_by = list(bucket_by or keys)
         self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
 
     @property
@@ -55,10 +77,11 @@ class VersionedTable:
             match = COMMIT_NAME.fullmatch(name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            commit = Commit(int(match[1]), match[2], child(self.path, name))
+            layout = int(match[3] or match[1]), int(match[4] or 1)
+            commit = Commit(int(match[1]), match[2], child(self.path, name), *layout)
             if exists(self.spark, child(commit.path, SUCCESS_MARKER)):
                 commits.insert(0, commit)
-                before = commit.version
+                before = commit.first
                 if commit.kind == SNAPSHOT:
                     break
         return commits
@@ -75,29 +98,55 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was committed."""
-        commits = self._commits(before)
-        merges_from = next((i for i, c in enumerate(commits) if c.kind == MERGE), len(commits))
-        plain, changes = commits[:merges_from], commits[merges_from:]
-        rows = self._scan(plain)
-        return self._apply(rows, self._net_changes(changes)) if changes else rows
+        return self._combine(self._commits(before))
 
     def written_by(self, version: int) -> DataFrame:
-        """The rows that one commit wrote: its changes, or the whole table if it was a snapshot."""
+        """The rows that one commit wrote: its changes, and any earlier ones folded into it."""
         return self._scan([c for c in self._commits(version + 1) if c.version == version])
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            nulls = self.spark.range(1).selectExpr(*[f"NULL AS {name}" for name in self.columns])
-            return self._conform(nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
+    def _combine(self, commits: list[Commit], buckets: set[int] | None = None) -> DataFrame:
+        merges_from = next((i for i, c in enumerate(commits) if c.kind == MERGE), len(commits))
+        rows = self._scan(commits[:merges_from], buckets)
+        changes = [self._scan([commit], buckets, deletes=True) for commit in commits[merges_from:]]
+        return self._apply(rows, self._net_changes(changes)) if changes else rows
 
-    def _net_changes(self, commits: list[Commit]) -> DataFrame:
-        schema = f"{self.schema}, {DELETED} boolean"
-        parts = [self.spark.read.schema(schema).parquet(commit.path) for commit in commits]
-        if len(parts) == 1:
-            return parts[0]
-        dated = [part.withColumn("_version", F.lit(c.version)) for part, c in zip(parts, commits)]
-        return latest_per_key(reduce(DataFrame.union, dated), self.keys, ["_version"])
+    def _bucket(self, n_buckets: int) -> Column:
+        typed = [F.col(name).cast(self._types[name]) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(n_buckets))
+
+    def _near(self, rows: DataFrame, before: int | None) -> DataFrame:
+        """Stored rows that are right and complete for the ``bucket_by`` values of ``rows``."""
+        commits = self._commits(before)
+        finest = max((commit.n_buckets for commit in commits), default=1)
+        if finest == 1:
+            return self._combine(commits)
+        touched = rows.select(self._bucket(finest)).distinct().collect()
+        return self._combine(commits, {bucket for (bucket,) in touched})
+
+    def _folders(self, commit: Commit, buckets: set[int] | None) -> list[str]:
+        # Bucket counts are powers of two, so a finer bucket lies within one coarser bucket.
+        own = {bucket % commit.n_buckets for bucket in buckets or ()}
+        if buckets is None or len(own) == commit.n_buckets:
+            return [commit.path]
+        folders = (child(commit.path, f"{BUCKET}={bucket}") for bucket in sorted(own))
+        return [folder for folder in folders if exists(self.spark, folder)]
+
+    def _scan(
+        self, commits: list[Commit], buckets: set[int] | None = None, deletes: bool = False
+    ) -> DataFrame:
+        schema = f"{self.schema}, {DELETED} boolean" if deletes else self.schema
+        folders = [folder for commit in commits for folder in self._folders(commit, buckets)]
+        if not folders:
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+            return self.spark.range(1).select(nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _net_changes(self, changes: list[DataFrame]) -> DataFrame:
+        """Per key, the last of several batches of changes, which come oldest first."""
+        if len(changes) == 1:
+            return changes[0]
+        dated = [part.withColumn("_order", F.lit(order)) for order, part in enumerate(changes)]
+        return latest_per_key(reduce(DataFrame.union, dated), self.keys, ["_order"]).drop("_order")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes, self.keys, "left_anti")
@@ -116,13 +165,49 @@ class VersionedTable:
             raise ValueError(f"{self.path} is past version {version}")
         if version < next_version:
             return
+        first = version
         if kind != SNAPSHOT and len(commits) >= COMMITS_PER_SNAPSHOT:
-            rows = self._apply(self.read(), rows) if kind == MERGE else self.read().union(rows)
-            kind = SNAPSHOT
+            recent = self._worth_folding(commits)
+            first = recent[0].first
+            if recent == commits:
+                rows = self._apply(self.read(), rows) if kind == MERGE else self.read().union(rows)
+                kind = SNAPSHOT
+            else:
+                kind, rows = self._fold(recent, kind, rows)
         if kind == MERGE and not commits:
             kind, rows = SNAPSHOT, rows.filter(f"{DELETED} IS NULL").drop(DELETED)
-        folder = child(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.option(WRITE_MARKER, "true").parquet(folder)
+        self._write(rows, f"{version:012d}-{kind}-{uuid.uuid4().hex}-from{first}")
+
+    def _worth_folding(self, commits: list[Commit]) -> list[Commit]:
+        """The commits from the first one on that is small, or small beside those after it."""
+        sizes = [size_of(self.spark, commit.path) for commit in commits]
+        for index, size in enumerate(sizes):
+            if size <= max(2 * sum(sizes[index + 1 :]), BUCKET_BYTES.of(self.spark)):
+                return commits[index:]
+        return commits[-1:]
+
+    def _fold(self, recent: list[Commit], kind: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        """The kind and rows of one commit that has the effect of the recent ones and a new one."""
+        if kind == APPEND and all(commit.kind == APPEND for commit in recent):
+            return APPEND, self._scan(recent).union(rows)
+        if kind == APPEND:
+            rows = rows.withColumn(DELETED, F.lit(None).cast("boolean"))
+        return MERGE, self._net_changes([*(self._scan([c], deletes=True) for c in recent), rows])
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        """Write a draft and commit it, or, if it turns out large, a copy in buckets."""
+        draft = OwnFolder(self.spark, child(self.path, f"{name}-in1"))
+        rows.write.option(WRITE_MARKER, "false").parquet(draft.path, mode="append")
+        n_full = size_of(self.spark, draft.path) // BUCKET_BYTES.of(self.spark)
+        if not (n_full and self.bucket_by):
+            draft.touch(SUCCESS_MARKER)
+            return
+        n_buckets = 1 << n_full.bit_length()
+        stored = self.spark.read.schema(rows.schema).parquet(draft.path)
+        bucketed = stored.withColumn(BUCKET, self._bucket(n_buckets)).hint("rebalance", BUCKET)
+        folder = child(self.path, f"{name}-in{n_buckets}")
+        bucketed.write.option(WRITE_MARKER, "true").parquet(folder, partitionBy=BUCKET)
+        draft.remove()
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -143,8 +228,12 @@ class VersionedTable:
         self._commit(MERGE, changes, version)
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        return self.read(before).join(rows, self.keys, "left_semi")
+        """The stored rows whose ``bucket_by`` values occur in ``rows``, which holds each once."""
+        stored = self._near(rows, before)
+        if self.bucket_by == self.keys:
+            return stored.join(rows, self.keys, "left_semi")
+        wanted = rows.select(self.bucket_by)
+        return lookup(stored, wanted, self.bucket_by, "left_semi").select(self.columns)
 
     def add_counts(self, counts: DataFrame, version: int) -> None:
         """Add to the stored totals; every column that is not a key is summed."""
@@ -154,6 +243,6 @@ class VersionedTable:
 
     def newer(self, rows: DataFrame, clock: Sequence[str], before: int | None = None) -> DataFrame:
         """Those of ``rows``, one per key, whose key is new or whose ``clock`` is later."""
-        stored = self.read(before).select(*self.keys, F.struct(*clock).alias("_stored"))
+        stored = self._near(rows, before).select(*self.keys, F.struct(*clock).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.struct(*clock) > F.col("_stored"))
         return rows.join(stored, self.keys, "left").filter(is_newer).drop("_stored")

@@ -1,6 +1,7 @@
 """The frame that all streaming jobs share, and the replay of a stored table through one."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ class StreamJob(ABC):
     """
 
     schema: str
+    default_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,7 +51,8 @@ class StreamJob(ABC):
         ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the
         first run.
         """
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        settings = {key: self.spark.conf.get(key, v) for key, v in self.default_settings.items()}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = state_partitions
         # By default Spark would ignore a file that lands with a timestamp over a week old.

@@ -10,7 +10,7 @@ from linkloom.operators.changes import ADD, REMOVE, edge_states, is_valid_change
 from linkloom.operators.graph import ENDS
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.scratch import stage
-from linkloom.plans.skew import lookup, tiled_join
+from linkloom.plans.skew import tiled_join
 from linkloom.sources import schemas
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
@@ -19,37 +19,31 @@ from linkloom.streaming.base import StreamJob
 
 ONE_DAY = timedelta(hours=24)
 MICROSECOND = timedelta(microseconds=1)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 class ChangeStream(StreamJob):
     """A job on the change feed. Spark's state store lets each ``change_id`` through once.
 
-    By default ids are remembered for ever. If the feed arrives in ``received_at`` order, a
-    ``horizon`` such as "7 days" bounds that state; rows received longer than that before the
-    newest one are then taken for repeats.
+    A repeat can come any time later, so no id is ever forgotten and no row is dropped for its age.
+    The ids are kept in RocksDB, on disk, unless the session names another state store.
     """
 
     schema = schemas.EDGE_CHANGES
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder)
-        self.horizon = horizon
+    default_settings = {
+        STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def read(self, inbox: str, options: dict) -> DataFrame:
-        changes = super().read(inbox, options)
-        if self.horizon is None:
-            return changes.dropDuplicates(["change_id"])
-        # A watermark starts at the epoch, and would discard rows stamped with that or earlier.
-        arrival = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-        watermarked = changes.withColumn("arrival", arrival).withWatermark("arrival", self.horizon)
-        return watermarked.dropDuplicates(["change_id", "arrival"]).drop("arrival")
+        return super().read(inbox, options).dropDuplicates(["change_id"])
 
 
 class EdgeStateStream(ChangeStream):
     """Keeps, in ``edges``, every changed edge's deciding change and its number of changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = (
             "src long, dst long, is_present boolean, change_id long, changed_at timestamp, "
             "n_changes long"
@@ -76,14 +70,8 @@ class FollowWindowStream(ChangeStream):
     Invalid and too-late changes go to ``set_aside``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        horizon: str | None = "7 days",
-        max_delay: timedelta = ONE_DAY,
-    ):
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = ONE_DAY):
+        super().__init__(spark, folder)
         self.max_delay = max_delay // MICROSECOND
         hours = "hour_start timestamp, dst long, n_adds long, n_removes long"
         set_aside = f"{self.schema}, reason string"
@@ -117,18 +105,11 @@ class FollowBackStream(ChangeStream):
     table. A match is written by the batch that brings its later-arriving half.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        horizon: str | None = None,
-        within: timedelta = ONE_DAY,
-    ):
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = ONE_DAY):
+        super().__init__(spark, folder)
         self.within = within // MICROSECOND
-        self.adds = VersionedTable(
-            spark, child(folder, "adds"), "change_id long, src long, dst long, changed_at timestamp"
-        )
+        adds = "change_id long, src long, dst long, changed_at timestamp"
+        self.adds = VersionedTable(spark, child(folder, "adds"), adds, bucket_by=ENDS)
         self.matches = VersionedTable(
             spark,
             child(folder, "matches"),
@@ -139,7 +120,7 @@ class FollowBackStream(ChangeStream):
         follows = is_valid_change() & (F.col("change_kind") == ADD) & (F.col("src") != F.col("dst"))
         new = batch.filter(follows).select(self.adds.columns)
         opposite = new.select("dst", "src").toDF(*ENDS).distinct()
-        earlier = lookup(self.adds.read(before=version), opposite, ENDS, "left_semi")
+        earlier = self.adds.matching(opposite, before=version)
         flagged = new.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )

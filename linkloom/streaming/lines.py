@@ -96,8 +96,9 @@ class PageRankStream(LineStream):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with self._accepted(batch, parse_links, version) as links:
-            known = self.links.read(before=version)
-            self.links.append(distinct_edges(links).join(known, list(ENDS), "left_anti"), version)
+            arrived = stage(distinct_edges(links))
+            known = self.links.matching(arrived, before=version)
+            self.links.append(arrived.join(known, list(ENDS), "left_anti"), version)
         if version - (self.ranks.latest_version() or 0) >= self.refresh_every:
             self.refresh()
 

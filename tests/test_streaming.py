@@ -41,10 +41,7 @@ DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
 def test_a_restart_after_a_crash_changes_nothing(spark, tiny_dir, tmp_path, monkeypatch, job_type):
     source, victim, sql = CRASHES[job_type]
     tables, inbox, commit = Tables(spark, tiny_dir), str(tmp_path / "inbox"), VersionedTable._commit
-    options = {
-        NeighborAverageStream: {"initial": tables.path("word_files")},
-        FollowWindowStream: {"horizon": None},
-    }.get(job_type, {})
+    options = {"initial": tables.path("word_files")} if job_type is NeighborAverageStream else {}
     tables.read(source).repartition(2).write.parquet(inbox)
 
     def dying_commit(table, kind, rows, version):
@@ -90,3 +87,17 @@ def test_lateness_is_judged_per_change_even_if_a_clock_runs_ahead(spark, tmp_pat
     assert_same_rows(hours.drop("hour_start"), [(0, 1, 0), (2, 1, 0)])
     set_aside = job.set_aside.read().select("change_id", "reason")
     assert_same_rows(set_aside, [(1, "invalid"), (3, "too late")])
+
+
+def test_files_that_land_weeks_out_of_order_lose_no_change(spark, small_dir, tmp_path):
+    changes, inbox = Tables(spark, small_dir).read("edge_changes"), str(tmp_path / "inbox")
+    job = FollowWindowStream(spark, str(tmp_path / "job"))
+    for third in (2, 1, 0):
+        days = F.floor(F.dayofmonth("received_at") / 11) == third
+        changes.filter(days).write.parquet(inbox, mode="append")
+        stream = job.start(inbox, state_partitions=2)
+        stream.awaitTermination()
+    n_counted = job.result().agg(F.sum(F.col("n_adds") + F.col("n_removes"))).first()[0]
+    assert n_counted + job.set_aside.read().count() == changes.distinct().count()
+    assert_matches_sql(job.result(), streams.STREAM_FOLLOW_WINDOWS_SQL, small_dir)
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
