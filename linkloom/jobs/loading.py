@@ -1,16 +1,18 @@
 """Jobs that turn delivered files into tables. None of them overwrites an existing output."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.words import word_count
+from linkloom.functions.words import document_id, word_count
 from linkloom.operators.edges import distinct_edges, edge_endpoints, id_dictionary
 from linkloom.operators.graph import ENDS, Graph, property_graph, triplets
 from linkloom.operators.profiles import edge_list_audit
 from linkloom.operators.words import repeated_ids, select_documents
-from linkloom.plans.scratch import stage
+from linkloom.plans.scratch import stage, stage_counted
 from linkloom.plans.skew import lookup
-from linkloom.sources.folders import child
+from linkloom.sources.folders import child, find_named, qualified
 from linkloom.sources.intake import Intake
 from linkloom.sources.lines import parse_edges, read_edge_list, read_lines, read_link_pairs
 from linkloom.sources.named_files import write_named_files
@@ -19,6 +21,8 @@ from linkloom.sources.reports import write_edge_list
 from linkloom.sources.versioned import VersionedTable
 from linkloom.sources.word_files import read_word_files
 
+log = logging.getLogger(__name__)
+
 DEFAULT_ACCOUNT = {"handle": "default_vertex", "n_words": 0}
 
 
@@ -79,18 +83,36 @@ def stage_documents(spark: SparkSession, source: str, output: str, n: int = 3) -
     """Copy the word files numbered 1 to n into ``output``; list absent numbers in ``_missing``.
 
     The source is left as it is. Files from different folders that have one name go into
-    subfolders. Returns the copied ``(path, id, text)``.
+    subfolders. Word files that ``output`` holds besides, say from a run with a larger n, are not
+    deleted but listed in ``_stale``. Returns the copied ``(path, id, text)``.
     """
     files = read_word_files(spark, source).accepted
     chosen = stage(select_documents(files, n).select("path", "id", "text"))
     named = chosen.withColumn("name", F.substring_index("path", "/", -1))
     first_paths = named.groupBy("name").agg(F.min("path").alias("first_path"))
     name = F.concat_ws("/", F.when(F.col("path") != F.col("first_path"), F.sha1("path")), "name")
-    write_named_files(lookup(named, first_paths, "name").withColumn("name", name), output)
+    named = lookup(named, first_paths, "name").withColumn("name", name)
+    write_named_files(named, output)
+    _report_stale_files(named, output)
     missing_numbers(spark, output).publish(spark.range(1, n + 1).join(chosen, "id", "left_anti"))
     return chosen
 
 
+def _report_stale_files(written: DataFrame, output: str) -> None:
+    spark, path = written.sparkSession, F.col("value")
+    present = find_named(spark, output, "*words_*.txt")[0].filter(document_id(path).isNotNull())
+    names = present.select(F.substr(path, F.lit(len(qualified(spark, output)) + 2)).alias("name"))
+    stale, n_stale = stage_counted(names.join(written, "name", "left_anti"))
+    stale_files(spark, output).publish(stale)
+    if n_stale:
+        log.warning("%s holds %d more word files, which jobs on it will read", output, n_stale)
+
+
+def stale_files(spark: SparkSession, output: str) -> VersionedTable:
+    """The word files in ``output`` that the latest :func:`stage_documents` did not choose."""
+    return VersionedTable(spark, child(output, "_stale"), "name string")
+
+
 def missing_numbers(spark: SparkSession, output: str) -> VersionedTable:
     """The numbers for which the latest :func:`stage_documents` into ``output`` found no file."""
     return VersionedTable(spark, child(output, "_missing"), "id long")

@@ -1,10 +1,10 @@
-"""A sink for files whose names matter, which Spark's own writers cannot choose."""
+"""Files whose names Spark's own writers cannot choose, or its readers will not open."""
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from os.path import abspath
 from posixpath import dirname
 
 import pyarrow as pa
@@ -12,24 +12,51 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from linkloom.sources.folders import qualified
+
 # Tasks carry this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+QUALIFIED_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
+# Hadoop's schemes that Arrow spells differently.
+ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def write_named_files(files: DataFrame, folder: str) -> int:
     """Write each row ``(name, text)`` as a file in ``folder``, from the executors, and count them.
 
-    ``folder`` is a path or URI that ``pyarrow.fs`` can open on every executor. A file that is
-    already there with the same content is left alone, so a task can run twice; one with other
-    content is an error.
+    A ``folder`` without a scheme lies in the session's default file system, which ``pyarrow.fs``
+    must be able to open on every executor. A file that is already there with the same content is
+    left alone, so a task can run twice; one with other content is an error.
     """
-    location = folder if "://" in folder else abspath(folder.removeprefix("file:"))
+    location = qualified(files.sparkSession, folder)
     written = files.select("name", "text").mapInArrow(partial(_write, location), "name string")
     return written.count()
 
 
+def read_named_files(paths: DataFrame) -> DataFrame:
+    """``(path, text)`` for a column of qualified paths, read on the executors."""
+    return paths.mapInArrow(_read, "path string, text string")
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    scheme, authority, rest = QUALIFIED_PATH.fullmatch(path).groups("")
+    scheme = ARROW_SCHEMES.get(scheme, scheme)
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return file_system, root.rstrip("/") + rest
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch.column(0).to_pylist():
+            file_system, inner = _locate(path)
+            with file_system.open_input_stream(inner, compression=None) as stream:
+                text = stream.read().decode(errors="replace")
+            yield pa.record_batch([[path], [text]], ["path", "text"])
+
+
 def _write(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(location)
+    file_system, root = _locate(location)
     for batch in batches:
         for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
             path, content = f"{root}/{name}", text.encode()

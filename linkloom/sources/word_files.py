@@ -4,7 +4,6 @@ A source is either a folder of such files or a Parquet table of ``(path, text)``
 in ``.parquet``.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,11 @@ from linkloom.functions.names import plain_path
 from linkloom.functions.words import document_id, split_words
 from linkloom.plans.scratch import stage, stage_counted
 from linkloom.plans.sizing import use_all_cores
+from linkloom.sources.folders import find_named, listed_files
 from linkloom.sources.intake import Intake, is_table
+from linkloom.sources.named_files import read_named_files
+
+HIDDEN_WORD_FILES = "[_.]*words_*.txt"
 
 
 def parse_word_files(files: DataFrame) -> DataFrame:
@@ -25,7 +28,9 @@ def scan_word_files(spark: SparkSession, source: str) -> DataFrame:
     """One row ``(path, text)`` per file.
 
     Spark's scan skips zero-byte files, so their names are taken from the listing it has already
-    made. A folder is staged as a table, so that its many small files are opened only once.
+    made. It also hides names that start with ``_`` or ``.``: word files named so are read
+    separately, and anything else, such as a ``_SUCCESS`` marker or a ``_temporary`` folder, is no
+    input. A folder is staged as a table, so that its many small files are opened only once.
     """
     if is_table(source):
         return spark.read.schema("path string, text string").parquet(source)
@@ -33,12 +38,12 @@ def scan_word_files(spark: SparkSession, source: str) -> DataFrame:
     contents, n_scanned = stage_counted(
         scan.select(plain_path(F.col("_metadata.file_path")), "value").toDF("path", "text")
     )
-    listed = scan.inputFiles()
-    if n_scanned == len(listed):
-        return contents
-    uris = spark.createDataFrame(pa.table([listed], ["uri"]))
-    paths = uris.select(plain_path(F.col("uri")).alias("path"), F.lit("").alias("text"))
-    return contents.union(stage(paths.join(contents, "path", "left_anti")))
+    uris, n_listed = listed_files(scan)
+    if n_scanned < n_listed:
+        paths = uris.select(plain_path(F.col("value")).alias("path"), F.lit("").alias("text"))
+        contents = contents.union(stage(paths.join(contents, "path", "left_anti")))
+    hidden, n_hidden = find_named(spark, source, HIDDEN_WORD_FILES)
+    return contents.union(stage(read_named_files(hidden))) if n_hidden else contents
 
 
 def read_word_files(spark: SparkSession, source: str) -> Intake:

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from linkloom.operators.graph import Graph
-from linkloom.plans.sizing import overridden
-from linkloom.sources import versioned
+from linkloom.plans.sizing import BUCKET_BYTES, overridden
+from linkloom.sources import named_files, versioned
 from linkloom.sources.intake import MalformedInputError
 from linkloom.sources.lines import read_edge_list, read_link_pairs
 from linkloom.sources.parquet import load_graph, save_graph
@@ -51,6 +51,33 @@ def test_a_folder_of_word_files_includes_zero_byte_ones(spark, tmp_path):
     assert_same_rows(intake.rejected, [(f"file:{folder}/notes.txt", "")])
 
 
+def test_hidden_word_files_are_read_and_no_name_enters_python(spark, tmp_path, monkeypatch):
+    names = ["words_1.txt", "_words_2.txt", "a b/c/.words_3.txt", "_SUCCESS", "_tmp/words_4.txt"]
+    for number, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("w" * number)
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", None)
+    files = read_word_files(spark, str(tmp_path)).strict()
+    assert_same_rows(files.select("id", "words"), [(1, [""]), (2, ["w"]), (3, ["ww"])])
+    assert read_word_files(spark, str(tmp_path / "words_1.txt")).strict().count() == 1
+
+
+def test_a_bare_destination_lies_in_the_default_file_system(spark, tmp_path, monkeypatch):
+    def tell_location(location, batches):
+        raise OSError(f"executor got {location}")
+
+    monkeypatch.setattr(named_files, "_write", tell_location)
+    files = spark.createDataFrame([("a.txt", "")], "name string, text string")
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./mount", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        with pytest.raises(Exception, match="executor got viewfs://cluster/mount/words"):
+            named_files.write_named_files(files, "/mount/words")
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 @pytest.mark.parametrize(
     "name, reader", [("edge_lines", read_edge_list), ("link_lines", read_link_pairs)]
 )
@@ -105,6 +132,22 @@ def test_versions_merge_append_and_compact(table, monkeypatch):
     assert all("4-snapshot" in name for name in table.read().inputFiles())
 
 
+def test_small_commits_are_folded_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "COMMITS_PER_SNAPSHOT", 3)
+    expected = {key: key for key in range(20_000)}
+    with overridden(spark, {BUCKET_BYTES.key: 30_000}):
+        table.publish(spark.range(20_000).selectExpr("id AS key", "id AS n"))
+        for key in (-1, -2, -3):
+            table.append(rows(table, {key: 0}))
+        table.merge(rows(table, {1: 10}), deletes=rows(table, {2: 0, -2: 0}))
+        table.add_counts(rows(table, {1: 5, 2: 5, 3: 5}), version=5)
+        table.append(rows(table, {-2: 7}))
+    expected |= {-1: 0, -2: 7, -3: 0, 1: 15, 2: 5, 3: 8}
+    assert_same_rows(table.read(), expected.items())
+    assert_same_rows(table.matching(rows(table, {2: 0, 9: 0, -9: 0}), before=5), [(9, 9)])
+    assert len(list(Path(table.path).glob("*-snapshot-*"))) == 1
+
+
 def test_a_version_is_committed_once(table):
     for _ in range(2):
         table.add_counts(rows(table, {1: 5}), version=7)
