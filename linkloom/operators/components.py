@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import scrambled
+from linkloom.operators.bypass import restore_members, shorten_paths
 from linkloom.operators.edges import (
     both_directions,
     distinct_edges,
@@ -20,13 +21,15 @@ from linkloom.operators.edges import (
 )
 from linkloom.operators.encoding import number_ends
 from linkloom.operators.graph import Graph, relabel_edges, triplets
-from linkloom.plans.layout import EdgeLayout, laid_out, repeat, until_stable
-from linkloom.plans.scratch import discard, stage, stage_counted
+from linkloom.plans.layout import EdgeLayout, iterate, laid_out, repeat
+from linkloom.plans.scratch import discard, scratch_scope, stage, stage_counted
 from linkloom.plans.skew import Keys, key_list, lookup
 
 # Hops per level: a few collapse a small world, and more are cheap on the little that is left.
 FIRST_RADIUS, LATER_RADIUS = 3, 8
 LOWEST_LABEL = -(1 << 63)
+# Labels that still move after this many steps are travelling along a long path.
+PATIENT_STEPS = 40
 
 
 def name_groups(members: DataFrame, keys: Keys, name: str) -> DataFrame:
@@ -80,18 +83,32 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each pass peels off vertices that lie on no cycle, while giving the rest the lowest label
     upstream and downstream of them. Where the two agree, the vertex belongs to that label's
     component. An edge whose ends disagree lies in no component and is cut for the next pass.
+    If a pass meets long paths, it starts again on a graph in which they have been shortened.
     """
     return _strong_components(stage(distinct_edges(edges)))
 
 
 def _strong_components(edges: DataFrame) -> DataFrame:
-    unsettled, found = edges.filter(F.col("src") != F.col("dst")), []
-    settled = F.col("upstream") == F.col("downstream")
+    members = _cycle_members(edges.filter(F.col("src") != F.col("dst")), shortened=False)
+    everyone = edge_endpoints(edges).join(members, "id", "left")
+    grouped = stage(everyone.select("id", F.nvl("component", "id").alias("member")))
+    return name_groups(grouped, "member", "component")
+
+
+def _cycle_members(unsettled: DataFrame, shortened: bool) -> DataFrame:
+    """``(id, component)``, naming one member, for at least the vertices that lie on a cycle."""
+    found, settled = [], F.col("upstream") == F.col("downstream")
     for attempt in count():
         two_way = both_directions(unsettled, "forward")
         with laid_out(with_stay_edges(two_way, edge_endpoints(unsettled))) as layout:
-            labels = stage(_cycle_labels(layout, attempt))
-        found.append(labels.filter(settled).withColumn("attempt", F.lit(attempt)))
+            labels, is_stable = _cycle_labels(layout, attempt, to_the_end=shortened)
+        if not is_stable:
+            unpeeled = stage(triplets(Graph(labels.select("id"), unsettled), how="inner"))
+            short, steps = shorten_paths(unpeeled)
+            found.append(restore_members(stage(_cycle_members(short, shortened=True)), steps))
+            break
+        owners = labels.filter(settled).filter("is_owner").selectExpr("upstream", "id AS component")
+        found.append(lookup(labels.filter(settled), owners, "upstream").select("id", "component"))
         colors = labels.filter(~settled).selectExpr("id", "(upstream, downstream) AS color")
         ends = triplets(Graph(colors, unsettled), how="inner")
         kept, n_kept = stage_counted(ends.filter("src_color = dst_color").select("src", "dst"))
@@ -99,13 +116,11 @@ def _strong_components(edges: DataFrame) -> DataFrame:
         if not n_kept:
             break
         unsettled = kept
-    named = name_groups(reduce(DataFrame.union, found), ["attempt", "upstream"], "component")
-    alone = {"component": F.coalesce("component", "id")}
-    return edge_endpoints(edges).join(named, "id", "left").withColumns(alone).fillna(1)
+    return reduce(DataFrame.union, found)
 
 
-def _cycle_labels(layout: EdgeLayout, seed: int) -> DataFrame:
-    """``(id, upstream, downstream)`` for the vertices that peeling leaves.
+def _cycle_labels(layout: EdgeLayout, seed: int, to_the_end: bool) -> tuple[DataFrame, bool]:
+    """``(id, upstream, downstream, is_owner)`` for what peeling leaves, and whether that is final.
 
     ``n_in`` and ``n_out`` count a vertex's edges to others that are still there. It is peeled when
     either reaches 0: it tells its neighbours once and, by not sending to itself, leaves the state.
@@ -138,7 +153,7 @@ def _cycle_labels(layout: EdgeLayout, seed: int) -> DataFrame:
 
     def jump(state: DataFrame) -> DataFrame:
         """Adopt the labels of the vertices that one's labels name, which halves a long ring."""
-        jumped = state = stage(state)
+        jumped = state
         for name in ("upstream", "downstream"):
             onward = state.select(label.alias(name), F.col(name).alias("onward"))
             jumped = lookup(jumped, onward, name, "left", like=state)
@@ -146,8 +161,13 @@ def _cycle_labels(layout: EdgeLayout, seed: int) -> DataFrame:
         return jumped.withColumn("changed", F.lit(True))
 
     start = degrees.withColumns({"upstream": label, "downstream": label, "changed": F.lit(True)})
-    stable = until_stable(step, start, every=8, shortcut=jump)
-    return stable.filter(f"NOT {peeled}").select("id", "upstream", "downstream")
+    state, is_stable = iterate(step, start, every=8, most_steps=PATIENT_STEPS)
+    while to_the_end and not is_stable:
+        with scratch_scope():
+            state, is_stable = iterate(step, jump(stage(state)), every=1, most_steps=1)
+    is_owner = (F.col("upstream") == label).alias("is_owner")
+    left = state.filter(f"NOT {peeled}").select("id", "upstream", "downstream", is_owner)
+    return stage(left), is_stable
 
 
 def rank_traps(links: DataFrame) -> DataFrame:

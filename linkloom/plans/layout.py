@@ -7,8 +7,10 @@ pre-aggregated messages and the edges never move. Map-side aggregation absorbs a
 a hot source has its edges split into shards, each of which receives a copy of its state.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from linkloom.plans.sizing import overridden, partitions_for, settings_lock
 from linkloom.plans.skew import SHARD, HotKeys
 
 STEPS_PER_CHECKPOINT = 10
-STEPS_BEFORE_SHORTCUT = 40
 
 # Adaptive re-planning and broadcasts would undo the co-partitioning. Without stage ids in class
 # names, all iterations share one generated class, which the JVM then compiles only once.
@@ -35,9 +36,10 @@ Step = Callable[[DataFrame], DataFrame]
 class EdgeLayout:
     """Cached edges ``(src, dst, ...)``, partitioned by source. Made by :func:`laid_out`."""
 
-    def __init__(self, stored: DataFrame, shares: Sequence[str] = ()):
+    def __init__(self, stored: DataFrame, n_rows: int, shares: Sequence[str] = ()):
         self.stored = stored
-        self._hubs = HotKeys.find(stored, "src")
+        self._n_rows = n_rows
+        self._hubs = HotKeys.find(stored, "src", n_rows=n_rows)
         self._keys = ["src", SHARD] if self._hubs else ["src"]
         self._reversed: EdgeLayout | None = None
         placed = self._hubs.split(stored, by=F.xxhash64("dst")) if self._hubs else stored
@@ -74,7 +76,7 @@ class EdgeLayout:
         """The same edges pointing the other way, cached for as long as this layout is."""
         if self._reversed is None:
             swapped = self.stored.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-            self._reversed = EdgeLayout(swapped)
+            self._reversed = EdgeLayout(swapped, self._n_rows)
         return self._reversed
 
     def release(self) -> None:
@@ -102,7 +104,7 @@ def laid_out(
             cleanup.callback(discard, edges)
         settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}
         with settings_lock, overridden(spark, settings):
-            layout = EdgeLayout(edges, shares)
+            layout = EdgeLayout(edges, n_rows, shares)
             cleanup.callback(layout.release)
             yield layout
 
@@ -118,19 +120,19 @@ def repeat(
     return state
 
 
-def until_stable(
-    step: Step, state: DataFrame, every: int = 6, shortcut: Step | None = None
-) -> DataFrame:
-    """Apply ``step`` until it flags no row as ``changed``, looking after ``every`` steps.
+def iterate(step: Step, state: DataFrame, every: int, most_steps: float) -> tuple[DataFrame, bool]:
+    """Apply ``step`` until it flags no row as ``changed``, or for about ``most_steps``.
 
-    A run that drags on goes over to alternating single steps with the costlier ``shortcut``.
+    Returns the state and whether it is stable, which is looked at after ``every`` steps.
     """
-    done = 0
-    while True:
-        if shortcut is not None and done >= STEPS_BEFORE_SHORTCUT:
-            state, every = shortcut(state), 1
+    for done in count(every, every):
         tally = Observation()
         state = repeat(step, state, every).observe(tally, F.count_if("changed").alias("n_changed"))
-        state, done = checkpoint(state), done + every
-        if not tally.get["n_changed"]:
-            return state.drop("changed")
+        state = checkpoint(state)
+        if not tally.get["n_changed"] or done >= most_steps:
+            return state, not tally.get["n_changed"]
+
+
+def until_stable(step: Step, state: DataFrame, every: int = 6) -> DataFrame:
+    """Apply ``step`` until it flags no row as ``changed``, however long that takes."""
+    return iterate(step, state, every, math.inf)[0].drop("changed")
