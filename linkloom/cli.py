@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from linkloom.jobs import loading, ranking, upkeep, word_graph
+from linkloom.jobs import loading, measured, ranking, upkeep, word_graph
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
 from linkloom.sources.intake import MalformedInputError
@@ -23,11 +23,13 @@ BATCH_JOBS = {
     "rank-links": ranking.rank_links,
     "rank-edges": ranking.rank_edge_list,
     "rank-edges-resumably": ranking.rank_edge_list_resumably,
+    "bow-tie": ranking.map_bow_tie,
     "word-graph": word_graph.build_word_graph,
     "count-larger-source-edges": word_graph.report_larger_source_edges,
     "popular-vertices": word_graph.report_popular_vertices,
     "average-neighbor-words": word_graph.report_average_neighbor_words,
     "word-graph-report": word_graph.report_word_graph,
+    "word-impact": word_graph.measure_word_impact,
     "select-documents": loading.stage_documents,
     "load-links": loading.load_link_pairs,
     "load-edges": loading.load_edge_list,
@@ -38,6 +40,13 @@ BATCH_JOBS = {
     "merge-edge-changes": upkeep.merge_edge_changes,
     "merge-file-changes": upkeep.merge_file_changes,
 }
+MEASURED_JOBS = {
+    "rank-to-convergence": measured.rank_to_convergence,
+    "find-communities": measured.find_communities,
+    "score-follow-offers": measured.score_follow_offers,
+    "score-spam-accounts": measured.score_spam_accounts,
+    "label-topics": measured.label_topics,
+}
 STREAM_JOBS = {
     "stream-degrees": DegreeStream,
     "stream-ranks": PageRankStream,
@@ -57,7 +66,6 @@ OPTIONS = {
     "initial": ("--initial", {"help": "input to create the store from, if it is new"}),
     "text": ("--text", {"action": "store_true", "help": "the inbox holds plain text files"}),
     "refresh_every": ("--refresh-every", {"type": int, "help": "batches per ranking"}),
-    "horizon": ("--horizon", {"help": "how long to remember change ids, such as '7 days'"}),
 }
 
 
@@ -110,6 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         add_job(name, job, job, "text file or folder, or a table named *.parquet")
+    for name, job in MEASURED_JOBS.items():
+        add_job(name, job, job, "folder of Parquet tables")
     for name, job in STREAM_JOBS.items():
         command = add_job(name, job, partial(run_stream, job), "folder in which files land")
         command.add_argument("--interval", help="keep running, with a batch every '30 seconds'")

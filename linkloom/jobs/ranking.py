@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import DEFAULT_RESET_PROB
+from linkloom.operators.bow_tie import bow_tie
 from linkloom.operators.changes import edge_states, latest_edge_states
 from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.pagerank import (
@@ -24,6 +25,7 @@ from linkloom.sources import schemas
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
 from linkloom.sources.lines import read_edge_list, read_link_pairs
+from linkloom.sources.parquet import save_table
 from linkloom.sources.reports import rank_report
 from linkloom.sources.versioned import VersionedTable
 
@@ -40,7 +42,8 @@ def rank_links(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the pages of link-pair files and write the text ``report``."""
-    ranks = pagerank_links(read_link_pairs(spark, source).admit(output, strict), iterations)
+    with read_link_pairs(spark, source, reread=False).admitting(output, strict) as links:
+        ranks = pagerank_links(links, iterations)
     rank_report(ranks).write.text(child(output, "report"))
     return ranks
 
@@ -54,12 +57,18 @@ def rank_edge_list(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the vertices of integer edge-list files and write the text ``report``."""
-    edges = read_edge_list(spark, source).admit(output, strict)
-    ranks = pagerank_edges(edges, iterations, reset_prob)
+    with read_edge_list(spark, source, reread=False).admitting(output, strict) as edges:
+        ranks = pagerank_edges(edges, iterations, reset_prob)
     rank_report(ranks).write.text(child(output, "report"))
     return ranks
 
 
+def map_bow_tie(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+    """Store, as ``zones``, which pages form a crawl's core, feed rank into it or draw from it."""
+    links = read_link_pairs(spark, source, reread=False).admit(output, strict)
+    return save_table(bow_tie(links), child(output, "zones"))
+
+
 class ResumableRanking:
     """A multigraph ranking that saves its progress in ``folder`` and picks up where it stopped.
 

@@ -8,6 +8,7 @@ from linkloom.operators.word_analytics import (
     average_neighbor_words,
     count_larger_source_edges,
     popular_vertices,
+    word_link_impact,
 )
 from linkloom.operators.words import document_sizes, repeated_ids, word_graph
 from linkloom.plans.concurrent import meanwhile
@@ -66,3 +67,11 @@ def report_word_graph(
         "average": average_neighbor_words(graph),
     }
     return {kind: _report(result, kind, output) for kind, result in results.items()}
+
+
+def measure_word_impact(
+    spark: SparkSession, source: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Store, as ``impact``, how many links of the graph would vanish with each word."""
+    files = read_word_files(spark, source).admit(output, strict)
+    return save_table(word_link_impact(files), child(output, "impact"))

@@ -32,10 +32,19 @@ def property_graph(
     """A graph in which every end of every edge is a vertex.
 
     Ends missing from ``vertices`` are added with the ``defaults`` (null where none is given) and
-    with ``is_default`` set. Vertices without edges stay.
+    with ``is_default`` set. Vertices without edges stay. An id that ``vertices`` holds twice fails
+    the job that reads the graph, since it would double every edge at that vertex.
     """
     defaults = defaults or {}
-    known = vertices.withColumn("is_default", F.lit(False))
+    attributes = [F.first(name).alias(name) for name in vertices.columns if name != "id"]
+    repeated = F.concat(F.lit("repeated vertex id "), F.col("id").cast("string"))
+    known = (
+        vertices.groupBy("id")
+        .agg(*attributes, F.count("*").alias("_n_rows"))
+        .filter(F.assert_true(F.col("_n_rows") == 1, repeated).isNull())
+        .drop("_n_rows")
+        .withColumn("is_default", F.lit(False))
+    )
     missing = F.col("is_default").isNull()
     filled = {name: F.when(missing, v).otherwise(F.col(name)) for name, v in defaults.items()}
     everyone = known.join(edge_endpoints(edges), "id", "full")

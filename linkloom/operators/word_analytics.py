@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import truncated_mean
+from linkloom.operators.edges import distinct_edges
 from linkloom.operators.folded import Families, FoldedGraph
 from linkloom.operators.graph import Graph, triplets
-from linkloom.operators.words import word_postings
+from linkloom.operators.words import word_frequencies, word_postings
 from linkloom.plans.ordering import tied_for_greatest, top_per_group
 from linkloom.plans.scratch import stage
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, pairs_within
 
 EXACT_INTEGER = "decimal(19)"
 
@@ -107,6 +108,53 @@ def word_count_assortativity(graph: FoldedGraph) -> DataFrame:
     )
 
 
+def word_link_impact(files: DataFrame) -> DataFrame:
+    """``(word, n_documents, n_pairs, n_sole_pairs)`` for each word in two documents or more.
+
+    ``n_sole_pairs`` counts the pairs of its holders that share no other word, and so would lose
+    their link with it. For a common word these are counted by families, never listed.
+    """
+    postings = stage(word_postings(files))
+    families = Families.of(postings)
+    uncommon = lookup(postings, families.common, "word", "left_anti") if families else postings
+    listed = distinct_edges(
+        pairs_within(uncommon, "word", "id", crowded=False),
+        word=F.when(F.count("*") == 1, F.min("word")),
+    )
+    if families is None:
+        sole = listed.selectExpr("word", "2L AS n")
+    else:
+        sole = _sole_pairs(families, stage(listed))
+    totals = sole.dropna().groupBy("word").agg(F.expr("sum(n) div 2 AS n_sole_pairs"))
+    return (
+        word_frequencies(postings)
+        .filter("frequency > 1")
+        .selectExpr("word", "frequency AS n_documents", "frequency * (frequency - 1) div 2 n_pairs")
+        .join(totals, "word", "left")
+        .fillna(0)
+    )
+
+
+def _sole_pairs(families: Families, listed: DataFrame) -> DataFrame:
+    """Terms ``(word, n)`` that add up to the ordered pairs which share that word alone.
+
+    Families with a single word in common give all pairs of their members, less the ``listed``
+    ones, which share an uncommon word too.
+    """
+    links = families.linked_by(common_word=F.min("word"))
+    sizes = families.members.groupBy(F.col("family").alias("id")).agg(F.count("*").alias("size"))
+    single = links.filter("n_common = 1").drop("n_common").toDF("src", "dst", "common_word")
+    in_bulk = triplets(Graph(stage(sizes), single)).selectExpr(
+        "common_word AS word", "src_size * (dst_size - int(src = dst)) AS n"
+    )
+    placed = triplets(Graph(families.members, listed))
+    one_by_one = lookup(placed, links, ["src_family", "dst_family"], "left").selectExpr(
+        "CASE WHEN n_common IS NULL THEN word WHEN n_common = 1 THEN common_word END AS word",
+        "IF(n_common IS NULL, 2L, -2L) AS n",
+    )
+    return in_bulk.union(one_by_one)
+
+
 def related_documents(files: DataFrame, k: int = 5) -> DataFrame:
     """``(id, position, related_id, n_shared, similarity)``: each document's k closest neighbours.
 

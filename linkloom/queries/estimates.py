@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.learning import embeddings, links, spam, topics
+from linkloom.jobs import measured
+from linkloom.learning import embeddings
 from linkloom.operators import betweenness, pagerank, paths, prose, reach, sketches, triangles
+from linkloom.plans.scratch import scratch_path
 from linkloom.sources.lines import parse_links
 from linkloom.sources.tables import Tables
-from linkloom.sources.word_files import read_word_files
 
 RANK_LEVELS_PER_MILLE = (500, 900, 990, 999)
 
@@ -65,21 +66,17 @@ def random_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each suggested follow is to be accepted."""
-    tables = Tables(spark, data_dir)
-    return links.predict_links(tables.read("follow_offers"), tables.follows()).rows
+    return measured.score_follow_offers(spark, data_dir, scratch_path(spark, "offers"))
 
 
 def spam_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each account is to belong to a link farm."""
-    tables = Tables(spark, data_dir)
-    return spam.score_spam(tables.accounts("n_words", "is_spam"), tables.follows()).rows
+    return measured.score_spam_accounts(spark, data_dir, scratch_path(spark, "spam"))
 
 
 def document_topic_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for every document, learned from the labelled files."""
-    tables = Tables(spark, data_dir)
-    files = read_word_files(spark, tables.path("word_files")).accepted
-    return topics.predict_topics(files, tables.read("file_topics")).rows
+    return measured.label_topics(spark, data_dir, scratch_path(spark, "topics"))
 
 
 def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,6 +233,18 @@ MAP_TRIPLETS_SQL = f"""
     SELECT src, dst, weight, dst_n_words - src_n_words AS word_gap FROM ({TRIPLETS_SQL})"""
 
 
+def filter_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follows that lead from an account with more words to one with fewer."""
+    longer_source = F.col("src_n_words") > F.col("dst_n_words")
+    graph = _follow_graph(spark, data_dir, "n_words")
+    return graph_ops.filter_triplets(graph, longer_source).drop("weight")
+
+
+FILTER_TRIPLETS_SQL = f"""
+    SELECT src, dst, src_n_words, dst_n_words FROM ({TRIPLETS_SQL})
+    WHERE src_n_words > dst_n_words"""
+
+
 def filtered_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follows with some interaction between accounts that have both published."""
     graph = _follow_graph(spark, data_dir, "n_words")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import numbers
 from linkloom.functions.utc import utc_day
-from linkloom.jobs import ranking
+from linkloom.jobs import measured, ranking
 from linkloom.operators import pagerank, rank_variants, rollups
 from linkloom.operators.edges import distinct_edges
 from linkloom.operators.graph import property_graph
@@ -204,7 +204,7 @@ PAGERANK_RESET_SWEEP_SQL = statement(
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook PageRank of the follow graph, adding up to 1, every rank within 0.1%."""
-    return rank_variants.converged_ranks(Tables(spark, data_dir).follows()).ranks
+    return measured.rank_to_convergence(spark, data_dir, scratch_path(spark, "converged"))
 
 
 def pagerank_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

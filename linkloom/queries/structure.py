@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.jobs import measured
+from linkloom.jobs.ranking import map_bow_tie
 from linkloom.operators import (
     communities,
     components,
@@ -13,6 +15,7 @@ from linkloom.operators import (
     triangles,
 )
 from linkloom.operators.graph import property_graph
+from linkloom.plans.scratch import scratch_path
 from linkloom.queries.sql_parts import (
     CRAWLED_LINKS,
     DISTINCT_FOLLOWS,
@@ -228,6 +231,12 @@ def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.rank_traps(Tables(spark, data_dir).links())
 
 
+def crawl_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's place relative to the crawl's core: inside, upstream, downstream or aside."""
+    source = Tables(spark, data_dir).path("link_lines")
+    return map_bow_tie(spark, source, scratch_path(spark, "bow-tie"))
+
+
 def landmark_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's distance in hops to each landmark."""
     tables = Tables(spark, data_dir)
@@ -290,4 +299,4 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A division of the follow graph into communities of high modularity."""
-    return communities.modularity_communities(Tables(spark, data_dir).follows()).members
+    return measured.find_communities(spark, data_dir, scratch_path(spark, "communities"))

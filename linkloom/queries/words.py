@@ -174,16 +174,10 @@ def shared_word_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 SHARED_WORD_EDGES_SQL = statement(WORD_GRAPH, "SELECT src, dst, shared_words FROM word_edges")
 
 
-def filter_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges that lead from a longer document to a shorter one."""
-    graph = words.word_graph(Tables(spark, data_dir).word_files())
-    longer_source = F.col("src_n_words") > F.col("dst_n_words")
-    return graph_ops.filter_triplets(graph, longer_source).drop("shared_words")
-
-
-FILTER_TRIPLETS_SQL = statement(
-    WORD_GRAPH, "SELECT * EXCLUDE (shared_words) FROM word_edges WHERE src_n_words > dst_n_words"
-)
+def word_link_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links between the help-desk files, full of stock text, hang on each word alone."""
+    source = Tables(spark, data_dir).path("ticket_files")
+    return jobs.measure_word_impact(spark, source, scratch_path(spark, "word-impact"))
 
 
 def word_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:

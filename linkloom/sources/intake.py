@@ -1,12 +1,16 @@
 """What every reader returns: accepted rows, and rejected ones that must not vanish silently."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkloom.sources.folders import child
+from linkloom.plans.concurrent import meanwhile
+from linkloom.sources.folders import child, exists
 
 log = logging.getLogger(__name__)
 
@@ -44,3 +48,14 @@ class Intake:
         self.rejected.observe(tally, F.count(F.lit(1)).alias("n_rows")).write.parquet(path)
         log.info("quarantined %d rows in %s", tally.get["n_rows"], path)
         return self.accepted
+
+    @contextmanager
+    def admitting(self, output: str, strict: bool = False) -> Iterator[DataFrame]:
+        """Like :meth:`admit`, but the quarantine is written while the block runs."""
+        spark = self.accepted.sparkSession
+        # Both of these can fail the job, and should do so before the work starts.
+        if strict or exists(spark, child(output, QUARANTINE)):
+            yield self.admit(output, strict)
+            return
+        with meanwhile(spark, partial(self.admit, output)):
+            yield self.accepted

@@ -75,15 +75,20 @@ def number_lines(staged: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame], reread: bool = True
 ) -> DataFrame:
-    """Every line of a source, numbered and parsed once; only malformed ones keep their text."""
+    """Every line of a source, numbered and parsed; only malformed ones keep their text.
+
+    The parsed lines are stored, unless the source is a table and they will not be ``reread``.
+    """
     if is_table(source):
         lines = spark.read.schema(schemas.LINES).parquet(source)
     else:
         lines = with_scan_order(text_splits(spark.read.text(source)))
-    parsed = stage(parse(lines).withColumn("line", F.when(F.col("malformed"), F.col("line"))))
-    return parsed if is_table(source) else number_lines(parsed)
+    parsed = parse(lines).withColumn("line", F.when(F.col("malformed"), F.col("line")))
+    if is_table(source):
+        return stage(parsed) if reread else parsed
+    return number_lines(stage(parsed))
 
 
 def _intake(parsed: DataFrame) -> Intake:
@@ -93,14 +98,14 @@ def _intake(parsed: DataFrame) -> Intake:
     )
 
 
-def read_link_pairs(spark: SparkSession, source: str) -> Intake:
+def read_link_pairs(spark: SparkSession, source: str, reread: bool = True) -> Intake:
     """Links ``(file_name, line_no, src, dst)`` with string ids; short lines are rejected."""
-    return _intake(read_lines(spark, source, parse_links))
+    return _intake(read_lines(spark, source, parse_links, reread))
 
 
-def read_edge_list(spark: SparkSession, source: str) -> Intake:
+def read_edge_list(spark: SparkSession, source: str, reread: bool = True) -> Intake:
     """Edges ``(file_name, line_no, src, dst)`` with bigint ids.
 
     Empty lines and comments are skipped, and any other line that is no edge is rejected.
     """
-    return _intake(read_lines(spark, source, parse_edges))
+    return _intake(read_lines(spark, source, parse_edges, reread))

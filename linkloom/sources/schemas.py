@@ -22,6 +22,7 @@ BY_TABLE = {
     "edge_lines": LINES,
     "link_lines": LINES,
     "word_files": WORD_FILES,
+    "ticket_files": WORD_FILES,
     "word_file_changes": WORD_FILE_CHANGES,
     "file_topics": FILE_TOPICS,
     "follow_edges": FOLLOW_EDGES,

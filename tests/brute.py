@@ -65,6 +65,17 @@ def rank_traps(edges) -> list[tuple]:
     return traps
 
 
+def bow_tie(edges) -> list[tuple]:
+    groups = strong_components(edges)
+    core = min(groups.values(), key=lambda group: (-len(group), min(group)))
+    graphs = successors([(b, a) for a, b in edges]), successors(edges), neighbors(edges)
+    reached = [core, *(distances(adjacent, min(core)) for adjacent in graphs), groups]
+    zones = dict(zip(("core", "in", "out", "attached", "apart"), reached))
+    zone_of = {v: next(name for name, members in zones.items() if v in members) for v in groups}
+    sizes = Counter(zone_of.values())
+    return [(vertex, zone, sizes[zone]) for vertex, zone in zone_of.items()]
+
+
 def core_numbers(edges) -> list[tuple]:
     adjacent = neighbors(edges)
     left, rows, core = {v: len(others) for v, others in adjacent.items()}, [], 0
@@ -164,6 +175,11 @@ class WordGraph:
     def shared_word_edges(self) -> list[tuple]:
         return [(a, b, sorted(self.words[a] & self.words[b])) for a, b in self.edges]
 
+    def link_impact(self) -> list[tuple]:
+        holders = Counter(word for words in self.words.values() for word in words)
+        sole = Counter(shared[0] for *_, shared in self.shared_word_edges() if len(shared) == 1)
+        return [(w, n, n * (n - 1) // 2, sole[w] // 2) for w, n in holders.items() if n > 1]
+
     def related(self, k: int = 5) -> list[tuple]:
         rows = []
         for a, others in self.neighbors.items():

@@ -46,6 +46,7 @@ def write_odd_tables(spark: SparkSession, base_dir: str, folder: Path, seed: int
         "edge_lines": lines([*map(str, IDS), "+3", "007", "2.0", str(2**63)]),
         "link_lines": lines(PAGES),
         "word_files": [(path, text(["\n"]), pick(TIMES)) for path in PATHS if "_2" not in path],
+        "ticket_files": [],
         "word_file_changes": with_repeats(
             [(n, pick(PATHS), pick([None, text(["\n"])]), pick(TIMES)) for n in range(30)]
         ),

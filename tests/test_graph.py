@@ -20,6 +20,12 @@ def test_missing_ends_get_the_default_but_null_attributes_stay(graph):
     assert_same_rows(built.vertices, expected)
 
 
+def test_a_repeated_vertex_id_is_an_error(graph):
+    built = ops.property_graph(graph.vertices.union(graph.vertices.filter("id = 3")), graph.edges)
+    with pytest.raises(Exception, match="repeated vertex id 3"):
+        ops.triplets(built).collect()
+
+
 def test_join_vertices_keeps_unmatched_values_and_adds_no_vertex(spark, graph):
     updates = spark.createDataFrame([(1, 5), (4, None), (9, 9)], "id long, extra long")
     updated = ops.join_vertices(graph, updates, size=F.col("size") + F.col("extra"))

@@ -7,10 +7,11 @@ import pytest
 
 from linkloom.cli import main
 from linkloom.jobs import ranking
-from linkloom.jobs.loading import missing_numbers
+from linkloom.jobs.loading import missing_numbers, stale_files
 from linkloom.jobs.stored_graph import StoredEdges, StoredVertices
 from linkloom.jobs.stored_words import StoredWordGraph
 from linkloom.operators.pagerank import RankLoop
+from linkloom.plans.sizing import BUCKET_BYTES, overridden
 from linkloom.sources import schemas
 from linkloom.sources.parquet import load_graph
 from linkloom.sources.versioned import VersionedTable
@@ -116,6 +117,30 @@ def test_selected_files_are_copied_unchanged(spark, word_folder, tmp_path):
         run("select-documents", word_folder, target)
 
 
+def test_files_left_by_a_larger_selection_are_reported_not_deleted(spark, word_folder, tmp_path):
+    target = tmp_path / "staged"
+    for n, stale in ((4, []), (2, [("words_4.txt",)])):
+        assert run("select-documents", word_folder, target, n) == 0
+        assert_same_rows(stale_files(spark, str(target)).read(), stale)
+    assert (target / "words_4.txt").exists()
+
+
+@pytest.mark.parametrize(
+    "command, figures",
+    [
+        ("rank-to-convergence", ["iterations", "last_change"]),
+        ("find-communities", ["modularity"]),
+        ("score-follow-offers", ["area_under_roc"]),
+        ("score-spam-accounts", ["area_under_roc"]),
+        ("label-topics", ["accuracy"]),
+    ],
+)
+def test_a_measured_job_stores_its_figure(spark, small_dir, tmp_path, command, figures):
+    assert run(command, small_dir, tmp_path) == 0
+    (report,) = spark.read.parquet(str(tmp_path / "report")).collect()
+    assert list(report.asDict()) == figures and 0 < report[-1] <= 1
+
+
 def test_encoded_links_are_a_valid_edge_list(spark, tmp_path):
     (tmp_path / "links.txt").write_text("b a\nb a\na B\n")
     assert run("encode-links", tmp_path / "links.txt", tmp_path / "out") == 0
@@ -192,3 +217,25 @@ def test_an_updated_word_graph_equals_a_fresh_one(spark, saved, tmp_path):
         assert_same_rows(graph.vertices, fresh.sizes.items())
         if stop_before_edges:
             next(tmp_path.glob("store/edges/*1-merge-*/_SUCCESS")).unlink()
+
+
+def test_a_batch_of_one_file_reads_only_the_buckets_it_touches(spark, tmp_path, monkeypatch):
+    files = spark.range(6_000).selectExpr(
+        "concat('words_', id, '.txt') AS path", "concat(md5(string(id div 2)), '\\n') AS text"
+    )
+    store, scan, read = StoredWordGraph(spark, str(tmp_path)), VersionedTable._scan, set()
+    with overridden(spark, {BUCKET_BYTES.key: 16_000}):
+        store.load(files)
+
+    def recording_scan(*arguments, **options):
+        rows = scan(*arguments, **options)
+        read.update(Path(uri.removeprefix("file://")).parent for uri in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_scan", recording_scan)
+    change = [(1, "words_9.txt", files.first().text, LATE)]
+    changed = store.apply(spark.createDataFrame(change, schemas.WORD_FILE_CHANGES))
+    assert_same_rows(changed.select("src", "dst"), [(0, 9), (1, 9), (8, 9)])
+    for table in ("files", "postings", "edges"):
+        buckets = set(tmp_path.glob(f"{table}/*/bucket=*"))
+        assert len(buckets) >= 8 and len(buckets & read) == 1

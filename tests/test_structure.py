@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from linkloom.operators import communities, components, cores, neighborhoods, paths, triangles
+from linkloom.operators.bow_tie import bow_tie
 from linkloom.operators.graph import Graph
 from linkloom.queries import structure
 from linkloom.sources.tables import Tables
@@ -36,6 +37,24 @@ def test_strong_components_of_long_rings_in_a_row(make_edges, crowded):
     assert_same_rows(found, named(brute.strong_components(edges)))
 
 
+def test_strong_components_of_a_long_chain(make_edges):
+    found = components.strong_components(make_edges(pairwise(range(3_000))))
+    assert_same_rows(found, [(n, n, 1) for n in range(3_000)])
+
+
+def test_strong_components_of_a_chain_of_small_rings(make_edges):
+    edges = [edge for n in range(300) for edge in (*ring(5 * n, 2 + n % 4), (5 * n + 1, 5 * n + 5))]
+    found = components.strong_components(make_edges(edges))
+    assert_same_rows(found, named(brute.strong_components(edges)))
+
+
+@pytest.mark.parametrize("links", ["", "bb", "yz zy cd dc ic hi do op hx qo ip"])
+def test_bow_tie_zones(spark, links):
+    pairs = list(map(tuple, links.split()))
+    zones = bow_tie(spark.createDataFrame(pairs * 2, "src string, dst string").coalesce(1))
+    assert_same_rows(zones, brute.bow_tie(pairs) if pairs else [])
+
+
 def test_strong_components_of_the_edge_lists(spark, tiny_dir):
     expected = named(brute.strong_components(Tables(spark, tiny_dir).edges().collect()))
     assert_same_rows(structure.strong_components(spark, tiny_dir), expected)

@@ -6,7 +6,9 @@ import pytest
 from linkloom.operators import word_analytics as analytics
 from linkloom.operators import word_structure, words
 from linkloom.operators.folded import FoldedGraph
-from linkloom.plans.sizing import PAIR_COST, overridden
+from linkloom.plans.sizing import PAIR_TILE_ROWS, overridden
+from linkloom.queries.words import word_link_impact
+from linkloom.sources.word_files import read_word_files
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.conftest import CROWDED
@@ -57,20 +59,11 @@ def folded(spark, make_files):
 
 
 def test_folded_totals(folded, crowded):
-    assert not folded.is_dense
     assert folded.links.count() < len(TRUTH.edges) / 5
     assert_same_rows(analytics.average_neighbor_words(folded), TRUTH.averages())
     assert_same_rows(analytics.count_larger_source_edges(folded), [(TRUTH.n_larger_source(),)])
 
 
-def test_a_dense_graph_gets_the_same_totals_from_bitsets(spark, make_files, crowded):
-    with overridden(spark, {PAIR_COST.key: PAIR_COST.default}):
-        graph = FoldedGraph.from_files(make_files(AWKWARD))
-        assert graph.is_dense
-    assert_same_rows(analytics.average_neighbor_words(graph), TRUTH.averages())
-    assert_same_rows(analytics.count_larger_source_edges(graph), [(TRUTH.n_larger_source(),)])
-
-
 def test_folded_assortativity(folded):
     lengths = np.array([(TRUTH.sizes[a], TRUTH.sizes[b]) for a, b in TRUTH.edges]).T
     degrees = np.array([[len(TRUTH.neighbors[end]) for end in edge] for edge in TRUTH.edges]).T
@@ -88,11 +81,22 @@ def test_folded_related_documents(make_files, crowded):
     assert_same_rows(analytics.related_documents(make_files(AWKWARD), 3), TRUTH.related(3))
 
 
+def test_the_links_that_hang_on_each_word(make_files, any_skew):
+    assert_same_rows(analytics.word_link_impact(make_files(AWKWARD)), TRUTH.link_impact())
+
+
+def test_word_impact_in_files_full_of_stock_text(spark, small_dir):
+    files = read_word_files(spark, f"{small_dir}/ticket_files.parquet").accepted
+    with overridden(spark, {PAIR_TILE_ROWS.key: 20}):
+        found = word_link_impact(spark, small_dir)
+    assert_same_rows(found, brute.WordGraph(files.select("id", "words").collect()).link_impact())
+
+
 def test_a_word_in_every_document_is_never_paired(spark):
     n = 30_000
     files = spark.range(n).selectExpr("id", "array_repeat('the', int(1 + id % 2)) AS words")
     graph = FoldedGraph.from_files(files)
-    assert graph.pairs.count() == 0 and not graph.is_dense
+    assert graph.pairs.count() == 0
     assert_same_rows(analytics.count_larger_source_edges(graph), [((n // 2) ** 2,)])
 
 
