@@ -4,44 +4,39 @@ A window can occur twice only if every shorter window inside it does. So only th
 are all compared; each further level compares windows of twice the length, and only where the level
 before found repeats. Words are the runs between ASCII white space.
 
-Documents are dealt into blocks of a few megabytes and window hashes into buckets of like size. At
-each level a block sends every bucket one packed array of its distinct hashes, so even a passage in
-a third of all documents costs one entry per block. The bucket answers with one bit per entry.
-Levels that only pick candidates send 32 bits of a hash; levels that decide send all 64.
+Documents are dealt into blocks of a few megabytes, which compare their window hashes through
+:mod:`linkloom.llm.hash_exchange`. Levels that only pick candidates compare part of a hash; the
+level that decides compares all 64 bits.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import arrow_schema, utf8
 from linkloom.llm.documents import whole_text
-from linkloom.llm.spans import Spans, covered_by, offsets_of, ranges, repeats, window_hashes
-from linkloom.plans.scratch import stage, stage_measured
+from linkloom.llm.hash_exchange import PACKETS, Question, answer_packets, plan_hops
+from linkloom.llm.spans import Spans, covered_by, offsets_of, repeats, window_hashes
+from linkloom.plans.scratch import stage, stage_counted
 
-# One packet of each block carries the block's ``candidates``, which come back with the answer.
-PACKETS = "block long, bucket long, keys binary, twice binary, holders binary, candidates binary"
-ANSWERS = "block long, bucket long, bits binary, n_keys long, n_found long, candidates binary"
 CLEANED = "doc_id long, text string, n_words long, n_removed long"
+WIDTHS = "doc_id long, width long"
 BLOCK_BYTES = 4 << 20
 SHORTEST_WINDOW = 5
 LAST_ID = np.iinfo(np.int64).max
 
 
-@dataclass(frozen=True)
-class _Level:
-    """What buckets are asked: whether a window is repeated, or held by a smaller ``doc_id``."""
+class _Level(NamedTuple):
+    """A window length, and what is asked about the windows of that length."""
 
     width: int
-    key_type: str = "<u4"
-    asks_for_earlier: bool = False
+    question: Question
 
 
 def remove_repeated_passages(
@@ -56,15 +51,15 @@ def remove_repeated_passages(
     A null text has no words. A null id counts as the greatest. Of two rows with one id neither is
     earlier, so repeated rows get the same result. Other columns are ignored.
     """
-    levels = [_Level(window, "<u8", asks_for_earlier=True)]
-    while (half := (levels[0].width + 1) // 2) >= SHORTEST_WINDOW:
-        levels.insert(0, _Level(half))
     # All levels form one plan, in which Spark shuffles the blocks once and reads them repeatedly.
-    blocks, n_buckets = _deal(docs, block_bytes)
+    blocks, hops = _deal(docs, block_bytes)
+    levels = [_Level(window, Question(hops, exact=True, by_holder=True))]
+    while (half := (levels[0].width + 1) // 2) >= SHORTEST_WINDOW:
+        levels.insert(0, _Level(half, Question(hops, exact=False, by_holder=False)))
     answers = None
     for before, level in pairwise([None, *levels]):
-        answers = _compare(blocks, n_buckets, before, answers, level)
-    return _with_answers(blocks, answers, partial(_rewrite, window), CLEANED)
+        answers = _compare(blocks, before, answers, level)
+    return _with_answers(blocks, answers, partial(_rewrite, levels[-1]), CLEANED)
 
 
 def longest_repeats(
@@ -76,26 +71,26 @@ def longest_repeats(
     the corpus has at least ``width`` words and fewer than twice as many. Ids without a repeat of
     ``shortest`` words have no row.
     """
-    blocks, n_buckets = _deal(docs, block_bytes)
-    found, before, answers, level = [], None, None, _Level(shortest, "<u8")
-    while True:
-        answers, measured = stage_measured(
-            _compare(blocks, n_buckets, before, answers, level), n_found=F.sum("n_found")
-        )
-        holders = partial(_holders_of_repeats, level.width)
-        found.append(stage(_with_answers(blocks, answers, holders, "doc_id long, width long")))
-        if not measured["n_found"]:
-            widths = reduce(DataFrame.union, found)
-            return widths.groupBy("doc_id").agg(F.max("width").alias("width"))
-        before, level = level, _Level(2 * level.width, "<u8")
-
-
-def _deal(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with their ``block``, and the number of blocks."""
+    blocks, hops = _deal(docs, block_bytes)
+    level = _Level(shortest, Question(hops, exact=True, by_holder=False))
+    found, before, answers, n_left = [], None, None, True
+    while n_left:
+        answers = stage(_compare(blocks, before, answers, level))
+        holders = _with_answers(blocks, answers, partial(_holders_of_repeats, level), WIDTHS)
+        holders, n_left = stage_counted(holders)
+        found.append(holders)
+        before, level = level, level._replace(width=2 * level.width)
+    return reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("width").alias("width"))
+
+
+def _deal(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, tuple[int, ...]]:
+    """The documents with their ``block``, and the hops that so many blocks need."""
     docs = docs.select(F.col("doc_id").cast("long"), whole_text())
     n_bytes = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_blocks = max(n_bytes // block_bytes + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))), n_blocks
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_bytes // block_bytes + 1, 2 * cores)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    return docs.withColumn("block", block), plan_hops(n_blocks)
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, work: Callable, ddl: str) -> DataFrame:
@@ -105,32 +100,28 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, work: Callable, ddl: st
     def run(rows: pa.Table, replies: pa.Table) -> pa.Table:
         return pa.table(work(_Block(rows), replies), schema=schema)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ddl)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(run, ddl)
 
 
-def _compare(blocks, n_buckets: int, before: _Level | None, answers, level: _Level) -> DataFrame:
-    """The buckets' answers at one level, given those of the level ``before``, if any."""
-    packet_schema, answer_schema = arrow_schema(PACKETS), arrow_schema(ANSWERS)
+def _compare(
+    blocks: DataFrame, before: _Level | None, answers: DataFrame | None, level: _Level
+) -> DataFrame:
+    """The answers at one level, given those of the level ``before``, if any."""
+    schema = arrow_schema(PACKETS)
 
     def ask_all(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        candidates = block.words.remaining() >= level.width
-        return pa.table(block.packets(candidates, level, n_buckets), schema=packet_schema)
+        return pa.table(_Block(rows).packets(level, True), schema=schema)
 
     def ask_survivors(block: _Block, replies: pa.Table) -> list:
-        lone = ~block.confirmed(replies, before.width)
-        n_inside = level.width - before.width + 1
-        spoilt = covered_by(lone[::-1], n_inside)[::-1]
-        return block.packets(~spoilt & (block.words.remaining() >= level.width), level, n_buckets)
-
-    def answer(packets: pa.Table) -> pa.Table:
-        return pa.table(_answer(packets, level), schema=answer_schema)
+        lone = ~block.confirmed(before, replies)
+        holds_a_lone_one = covered_by(lone[::-1], level.width - before.width + 1)[::-1]
+        return block.packets(level, ~holds_a_lone_one)
 
     if before is None:
         packets = blocks.groupBy("block").applyInArrow(ask_all, PACKETS)
     else:
         packets = _with_answers(blocks, answers, ask_survivors, PACKETS)
-    return packets.groupBy("bucket").applyInArrow(answer, ANSWERS)
+    return answer_packets(packets, level.question)
 
 
 class _Block:
@@ -140,93 +131,41 @@ class _Block:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = Spans.words(utf8(self.rows["text"]))
         self.hashes = self.words.hashes()
+        ids = self.rows["doc_id"].fill_null(LAST_ID).to_numpy()
+        self.holders = np.repeat(ids, self.words.counts)
 
-    def holders(self) -> np.ndarray:
-        """The ``doc_id`` of each word, which never falls."""
-        return np.repeat(self.rows["doc_id"].fill_null(LAST_ID).to_numpy(), self.words.counts)
-
-    def packets(self, candidates: np.ndarray, level: _Level, n_buckets: int) -> list:
-        """The columns of ``PACKETS`` for the windows that start at the candidate words."""
-        windows = window_hashes(self.hashes, level.width)[candidates]
-        if level.asks_for_earlier:
-            keys, firsts, counts = np.unique(windows, return_index=True, return_counts=True)
-            holders = self.holders()[candidates][firsts]
-        else:
-            (keys, counts), holders = np.unique(windows, return_counts=True), np.zeros(0, np.int64)
-        # Buckets are ranges of the high 32 bits, so short keys keep the independent low ones.
-        buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
-        number, keys = self.rows["block"][0].as_py(), keys.astype(level.key_type)
-        carried = [None] * len(parts)
-        if parts:
-            carried[number % len(parts)] = np.packbits(candidates).tobytes()
-        return [
-            np.full(len(parts), number),
-            buckets[firsts],
-            [keys[part].tobytes() for part in parts],
-            [np.packbits(counts[part] > 1).tobytes() for part in parts],
-            [holders[part].tobytes() for part in parts],
-            carried,
-        ]
+    def packets(self, level: _Level, possible: np.ndarray | bool) -> list:
+        """Ask about the windows that start at ``possible`` words. The memo says which they were."""
+        starts = possible & (self.words.remaining() >= level.width)
+        windows = window_hashes(self.hashes, level.width)[starts]
+        number, memo = self.rows["block"][0].as_py(), np.packbits(starts).tobytes()
+        return level.question.packets(number, windows, self.holders[starts], memo)
 
     def candidates(self, replies: pa.Table) -> np.ndarray:
         """The words at which the windows start that ``replies`` are about."""
-        carried = replies["candidates"].drop_null().to_pylist()
-        return _bits(carried, [len(self.hashes)]) if carried else np.zeros(len(self.hashes), bool)
-
-    def confirmed(self, replies: pa.Table, width: int) -> np.ndarray:
-        """The words at which a window starts whose bucket said yes."""
-        starts, replies = self.candidates(replies), replies.sort_by("bucket")
-        bits = _bits(replies["bits"].to_pylist(), replies["n_keys"].to_pylist())
-        _, entries = np.unique(window_hashes(self.hashes, width)[starts], return_inverse=True)
-        starts[starts] = bits[entries]
+        memo = b"".join(replies["memo"].drop_null().to_pylist()) or bytes(len(self.hashes))
+        return np.unpackbits(np.frombuffer(memo, np.uint8), count=len(self.hashes)).view(bool)
+
+    def confirmed(self, level: _Level, replies: pa.Table) -> np.ndarray:
+        """The words at which a window starts for which the answer is yes."""
+        starts = self.candidates(replies)
+        windows = window_hashes(self.hashes, level.width)[starts]
+        starts[starts] = level.question.decide(windows, self.holders[starts], replies)
         return starts
 
 
-def _bits(packed: list[bytes], lengths) -> np.ndarray:
-    """Several packed bit arrays of the given lengths, unpacked and strung together."""
-    bits = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8)).view(bool)
-    starts = 8 * offsets_of([len(part) for part in packed])[:-1]
-    return bits[ranges(starts, np.asarray(lengths, np.int64))]
-
-
-def _answer(packets: pa.Table, level: _Level) -> list:
-    """The columns of ``ANSWERS`` for all packets of one bucket."""
-    packed = packets["keys"].to_pylist()
-    keys = np.frombuffer(b"".join(packed), level.key_type)
-    lengths = [len(part) // keys.itemsize for part in packed]
-    if level.asks_for_earlier:
-        holders = np.frombuffer(b"".join(packets["holders"].to_pylist()), np.int64)
-        found = _has_smaller_holder(keys, holders)
-    else:
-        found = repeats(keys, first_too=True) | _bits(packets["twice"].to_pylist(), lengths)
-    offsets = offsets_of(lengths)
-    bits = [np.packbits(found[first:stop]).tobytes() for first, stop in pairwise(offsets)]
-    n_found = np.diff(offsets_of(found)[offsets])
-    return [packets["block"], packets["bucket"], bits, lengths, n_found, packets["candidates"]]
-
-
-def _has_smaller_holder(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    codes, distinct = pd.factorize(keys)
-    least = np.full(len(distinct), LAST_ID)
-    np.minimum.at(least, codes, holders)
-    return least[codes] < holders
-
-
-def _holders_of_repeats(width: int, block: _Block, replies: pa.Table) -> list:
-    ids = block.rows["doc_id"].filter(block.words.totals(block.confirmed(replies, width)) > 0)
-    return [ids, np.full(len(ids), width)]
+def _holders_of_repeats(level: _Level, block: _Block, replies: pa.Table) -> list:
+    ids = block.rows["doc_id"].filter(block.words.totals(block.confirmed(level, replies)) > 0)
+    return [ids, np.full(len(ids), level.width)]
 
 
-def _rewrite(width: int, block: _Block, replies: pa.Table) -> list:
-    """The columns of ``CLEANED``. Buckets know of earlier blocks; the rest is seen from here."""
+def _rewrite(level: _Level, block: _Block, replies: pa.Table) -> list:
+    """The columns of ``CLEANED``. Repeats within a row are seen only from here."""
     words, candidates = block.words, block.candidates(replies)
-    windows = window_hashes(block.hashes, width)
-    later = block.confirmed(replies, width)
-    later[candidates] |= _has_smaller_holder(windows[candidates], block.holders()[candidates])
-    later[candidates] |= repeats(words.per_text(windows)[candidates], first_too=False)
-    removed = covered_by(later, width)
+    within_rows = words.per_text(window_hashes(block.hashes, level.width))
+    later = block.confirmed(level, replies)
+    later[candidates] |= repeats(within_rows[candidates], first_too=False)
+    removed = covered_by(later, level.width)
 
     # Each kept word is copied with the byte after it, which becomes the separating space.
     codes = np.frombuffer(words.data, np.uint8).copy()

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from linkloom.llm import hash_exchange
 from linkloom.llm.substring_dedup import longest_repeats, remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes, words_of
@@ -42,8 +43,12 @@ def brute_force(rows, width):
         yield doc_id, kept, len(words), len(removed)
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(20, 1 << 22), (13, 5_000), (37, 9_000), (1, 9_000)])
-def test_later_occurrences_are_removed(make_docs, width, block_bytes):
+@pytest.mark.parametrize(
+    ("width", "block_bytes", "fan_out"),
+    [(20, 1 << 22, 1_000), (13, 5_000, 5), (37, 9_000, 20), (1, 9_000, 1_000)],
+)
+def test_later_occurrences_are_removed(make_docs, monkeypatch, width, block_bytes, fan_out):
+    monkeypatch.setattr(hash_exchange, "FAN_OUT", fan_out)
     cleaned = remove_repeated_passages(with_clashes(make_docs(ROWS)), width, block_bytes)
     assert_same_rows(cleaned, brute_force(ROWS, width))
 
