@@ -142,9 +142,10 @@ def _document_shingles(words: DataFrame, widths: list[int]) -> DataFrame:
 
 def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The prefix of each window: its ``n_prefix`` shingles that the corpus holds least often."""
-    by_rarity = Window.partitionBy("item_id", "wanted").orderBy(F.asc_nulls_first("count"), "offset")
+    by_rarity = Window.partitionBy("item_id", "wanted").orderBy("count", "offset")
     return (
         lookup(shingles, frequencies, "shingle", "left")
+        .fillna(0, "count")
         .withColumn("rank", F.row_number().over(by_rarity))
         .filter("rank <= n_prefix")
         .select("shingle", "offset", "item_id", "wanted", "length", "width", "required")

@@ -100,7 +100,8 @@ def _members(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFra
         .withColumn("n_links", F.expr("n_copies - 1 + coalesce(n_linked, 0)"))
     )
     discard(sets, linked)
-    classes = placed.groupBy("component").agg(_first("first"), F.sum("n_copies").alias("class_size"))
+    size = F.sum("n_copies").alias("class_size")
+    classes = placed.groupBy("component").agg(_first("first"), size)
     by_set = lookup(placed.select("id", "component", "n_links"), classes, "component")
     return lookup(signed.select("document", "id"), by_set, "id").drop("id", "component")
 

@@ -38,8 +38,8 @@ class PieceModel:
     def __init__(self, proto: bytes):
         self.library = library = SentencePieceProcessor(model_proto=proto)
         self._bare = SentencePieceProcessor(model_proto=proto + NO_DUMMY_PREFIX)
-        probe = library.encode(LOSSLESS_PROBE)
-        if (library.decode(probe), probe) != (LOSSLESS_PROBE, self._bare.encode(f" {LOSSLESS_PROBE}")):
+        probe, spaced = library.encode(LOSSLESS_PROBE), self._bare.encode(f" {LOSSLESS_PROBE}")
+        if library.decode(probe) != LOSSLESS_PROBE or probe != spaced:
             raise ValueError("the model must be lossless and add a leading space")
         self._ids: dict[bytes, int] = {}
         surfaces = []
@@ -80,8 +80,10 @@ class PieceModel:
         return self._cache.encode(Spans(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, bounds)))
 
     def _encode_segments(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._bare.encode([part.decode(errors="replace") for part in segments], num_threads=1)
-        return np.fromiter(chain.from_iterable(encoded), np.int32), np.array(list(map(len, encoded)))
+        texts = [segment.decode(errors="replace") for segment in segments]
+        encoded = self._bare.encode(texts, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.array(list(map(len, encoded)))
 
     def ids_of(self, piece: bytes) -> list[int]:
         """A piece's id, the byte ids of an unknown character, or none for a marker."""
@@ -155,8 +157,8 @@ class Chunk:
 
     def transfer_matrix(self) -> np.ndarray:
         """The best weight from each entry to each exit; minus infinity where no path leads."""
-        reached = map(self._forward, self.entries)
-        return np.array([[best.get(node, (-np.inf,))[0] for node in self.exits] for best in reached])
+        reached, unreached = map(self._forward, self.entries), (-np.inf, None)
+        return np.array([[best.get(node, unreached)[0] for node in self.exits] for best in reached])
 
     def backtrace(self, first_state: int, last_state: int) -> np.ndarray:
         """The ids of the best path from an entry up to, but without, an exit."""

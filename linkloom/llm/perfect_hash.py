@@ -70,7 +70,8 @@ class CountTable:
             cells = self.level_starts[level] + _cells(keys[waiting], level, n_cells)
             up_to_cell = self.bits[cells >> 6] << (63 - (cells & 63)).view(np.uint64)
             hit = up_to_cell >> 63 == 1
-            slots[waiting[hit]] = self.ranks[cells[hit] >> 6] + np.bitwise_count(up_to_cell[hit]) - 1
+            n_set = self.ranks[cells[hit] >> 6] + np.bitwise_count(up_to_cell[hit])
+            slots[waiting[hit]] = n_set - 1
             waiting = waiting[~hit]
         return slots
 

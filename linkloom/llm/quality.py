@@ -146,7 +146,7 @@ def text_statistics(texts: list[bytes], flagged_words: Sequence[str]) -> dict[st
     hashes = words.per_text(words.hashes())
     repeated = words.remaining() >= REPEAT_WINDOW
     repeated[repeated] = repeats(window_hashes(hashes, REPEAT_WINDOW)[repeated], first_too=True)
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     seen_before = repeats(lines.per_text(lines.hashes()), first_too=False)
     bare = Spans.words([text.translate(BARE_WORDS) for text in texts])
     flagged = Spans.words([word.encode() for word in flagged_words]).hashes()

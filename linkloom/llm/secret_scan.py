@@ -163,18 +163,19 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     width = max(reach, 64)
 
     def stretches(margin: int) -> Column:
-        first, last = (F.floor(at / width) for at in (F.col("start") - margin, F.col("end") + margin))
-        return F.explode(F.sequence(first, last)).alias("stretch")
+        first, last = (F.col("start") - margin) / width, (F.col("end") + margin) / width
+        return F.explode(F.sequence(F.floor(first), F.floor(last))).alias("stretch")
 
     is_secret = F.lit([part.is_secret for part in PARTS])[F.col("part")].alias("is_secret")
     other = F.struct("start", "end", "base", is_secret).alias("other")
+    others = parts.select("document", "scope", other, stretches(0))
     distance = F.expr("greatest(other.start - end, start - other.end)")
     complements = F.expr("other.is_secret != is_secret") & distance.between(0, reach)
     encloses = F.expr("other.base AND other.start <= start AND end <= other.end")
     return (
         parts.filter("NOT base")
         .select("*", is_secret, stretches(reach))
-        .join(parts.select("document", "scope", other, stretches(0)), ["document", "scope", "stretch"])
+        .join(others, ["document", "scope", "stretch"])
         .groupBy(parts.columns)
         .agg((F.bool_or(complements) & ~F.bool_or(encloses)).alias("linked"))
         .filter("linked")

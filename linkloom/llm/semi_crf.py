@@ -159,7 +159,8 @@ class SpanModel:
             firsts, stops, features = tokens.segments(low, low + TOKENS_PER_STEP)
             scores = self.weights[features].sum(axis=1)
             rows, kinds = np.nonzero(scores > floor)
-            scored += zip(*(x.tolist() for x in (firsts[rows], stops[rows], kinds, scores[rows, kinds])))
+            columns = firsts[rows], stops[rows], kinds, scores[rows, kinds]
+            scored += zip(*(column.tolist() for column in columns))
         snippet, start, end = (tokens.trait[name] for name in TRAITS[:3])
         for first, stop, kind in best_labelling(scored, self.adjacent):
             found[snippet[first]].append((int(start[first]), int(end[stop - 1]), self.kinds[kind]))
@@ -215,7 +216,8 @@ def fit_span_model(
         by_feature, by_pair = batch.gradients(model)
         weight_squares[batch.used] += by_feature**2
         adjacent_squares += by_pair**2
-        model.weights[batch.used] += learning_rate * by_feature / np.sqrt(weight_squares[batch.used])
+        scaled = by_feature / np.sqrt(weight_squares[batch.used])
+        model.weights[batch.used] += learning_rate * scaled
         model.adjacent[:] += learning_rate * by_pair / np.sqrt(adjacent_squares)
     return model
 

@@ -72,7 +72,7 @@ def invent(form: str, draw: random.Random) -> str:
 
 
 def spliced(context: str, draw: random.Random) -> tuple[str, list[Span]]:
-    """A few words of ``context`` around one or two invented values, and the personal ones' spans."""
+    """A few words of ``context`` around one or two invented values, and their labels."""
     words = context.split()
     cut = draw.randint(0, len(words))
     before, after = draw.choice(SEPARATORS)

@@ -35,7 +35,9 @@ def library(model_file) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_file)
 
 
-@pytest.mark.parametrize(("chunk_bytes", "odd_rows"), [(3, ODD_ROWS[:-2]), (97, ODD_ROWS[:-2]), (20_000, ODD_ROWS)])
+@pytest.mark.parametrize(
+    ("chunk_bytes", "odd_rows"), [(3, ODD_ROWS[:-2]), (97, ODD_ROWS[:-2]), (20_000, ODD_ROWS)]
+)
 def test_ids_equal_the_librarys(make_docs, model_file, library, chunk_bytes, odd_rows):
     rows = [*odd_rows, *enumerate(HARD_TEXTS)]
     encoded = encode_pieces(with_clashes(make_docs(rows)), model_file, chunk_bytes)

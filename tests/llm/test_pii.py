@@ -15,6 +15,7 @@ from linkloom.llm.surrogates import spliced
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes
 
+BASE_KINDS = ("email", "ip", "card", "phone")
 # All personal data in this file is made up for the test.
 CARD = "4111111111111111"
 FRAGMENTS = (
@@ -92,14 +93,16 @@ def test_held_out_spans_are_found_with_their_boundaries_and_types(model):
 def test_decoding_beats_every_other_labelling(seed):
     draw = np.random.default_rng(seed)
     adjacent = draw.normal(size=(2, 2))
-    places = sorted({(a, a + 1 + n, k % 2) for a, n, k in draw.integers(0, [7, 3, 2], (14, 3)).tolist()})
+    drawn = draw.integers([0, 1, 0], [7, 4, 2], (14, 3)).tolist()
+    places = sorted({(first, first + length, kind) for first, length, kind in drawn})
     scores = dict(zip(places, draw.normal(0.3, 1, len(places))))
 
     def total(path):
         pairs = list(zip(path, path[1:]))
         if any(a[1] > b[0] for a, b in pairs):
             return -np.inf
-        return sum(map(scores.get, path)) + sum(adjacent[a[2], b[2]] for a, b in pairs if a[1] == b[0])
+        touching = [adjacent[a[2], b[2]] for a, b in pairs if a[1] == b[0]]
+        return sum(map(scores.get, path)) + sum(touching)
 
     best = max(total(path) for size in range(8) for path in combinations(places, size))
     chosen = best_labelling([(*place, score) for place, score in scores.items()], adjacent)
@@ -115,7 +118,7 @@ def test_the_query_digests_the_patterns_and_leaves_clean_documents_alone(spark,
     n_alarms = 0
     for row in queries.read_table(spark, small_dir, "documents").collect():
         spans, got = base_spans(row.text), result.pop(row.doc_id)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         cells = ["{}:{}:{}".format(*span) for span in spans]
         assert got[1:6] == (*counts, sha256(",".join(cells).encode()).hexdigest())
         assert set(cells) <= set(got.spans.split(","))

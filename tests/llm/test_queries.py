@@ -2,12 +2,13 @@
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linkloom.llm import queries
 from tests.compare import assert_same_rows
 
+WITHOUT_PYTHON = (queries.decontamination, queries.secret_scan, queries.url_filter)
+UNWANTED_NODES = ("EvalPython", "InPandas", "InArrow", "Cartesian", "NestedLoop")
 STATEMENTS = {
     queries.decontamination: queries.DECONTAMINATION_SQL,
     queries.line_dedup: queries.LINE_DEDUP_SQL,
@@ -36,16 +37,9 @@ def test_query_matches_sql(spark, data_dir, query):
         assert_same_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.decontamination, queries.secret_scan, queries.url_filter])
-def test_no_plan_runs_python_or_a_cross_join(spark, tiny_dir, monkeypatch, capsys, query):
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        writer._df.explain()
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    query(spark, tiny_dir).explain()
-    plans = capsys.readouterr().out
+@pytest.mark.parametrize("query", WITHOUT_PYTHON)
+def test_no_plan_runs_python_or_a_cross_join(spark, tiny_dir, executed_plans, query):
+    query(spark, tiny_dir).collect()
+    plans = executed_plans()
     assert plans.count("== Physical Plan ==") > 1
-    assert not [node for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop") if node in plans]
+    assert not [node for node in UNWANTED_NODES if node in plans]

@@ -34,7 +34,11 @@ LINKING = {
 
 def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
-    rules = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    rules = {
+        "assign": (assign, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, shortest) in rules.items()

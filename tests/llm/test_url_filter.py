@@ -78,7 +78,8 @@ def test_reputation_matches_a_matrix_iteration(spark, any_skew):
 
 def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", None)], PAGES)
-    assert judge_urls(pages.limit(0), rule_table(spark, queries.URL_RULES), iterations=1).count() == 0
+    rules = rule_table(spark, queries.URL_RULES)
+    assert judge_urls(pages.limit(0), rules, iterations=1).count() == 0
     judged = judge_urls(pages, rule_table(spark, []), iterations=1)
     assert_same_rows(judged, [(1, "a.org", "/", None, "allow", 0.0, 0.0)])
 
