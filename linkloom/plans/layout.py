@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import checkpoint, discard, stage_counted
-from linkloom.plans.sizing import overridden, partitions_for, settings_lock
+from linkloom.plans.sessions import child_session, to_child
+from linkloom.plans.sizing import partitions_for
 from linkloom.plans.skew import SHARD, HotKeys
 
 STEPS_PER_CHECKPOINT = 10
@@ -94,8 +95,8 @@ def laid_out(
 
     The edges are staged and counted first, unless they are read from stored tables already and
     ``n_rows`` says how many rows a step handles. Columns named in ``shares`` are divided by their
-    sum over each source. Results that are used after the block must be checkpointed or staged
-    inside it.
+    sum over each source. The steps run in a child session, so other threads keep their settings.
+    Results that are used after the block must be checkpointed or staged inside it.
     """
     spark = edges.sparkSession
     with ExitStack() as cleanup:
@@ -103,8 +104,8 @@ def laid_out(
             edges, n_rows = stage_counted(edges)
             cleanup.callback(discard, edges)
         settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}
-        with settings_lock, overridden(spark, settings):
-            layout = EdgeLayout(edges, n_rows, shares)
+        with child_session(spark, settings):
+            layout = EdgeLayout(to_child(edges), n_rows, shares)
             cleanup.callback(layout.release)
             yield layout
 
@@ -127,8 +128,8 @@ def iterate(step: Step, state: DataFrame, every: int, most_steps: float) -> tupl
     """
     for done in count(every, every):
         tally = Observation()
-        state = repeat(step, state, every).observe(tally, F.count_if("changed").alias("n_changed"))
-        state = checkpoint(state)
+        state = to_child(repeat(step, state, every))
+        state = checkpoint(state.observe(tally, F.count_if("changed").alias("n_changed")))
         if not tally.get["n_changed"] or done >= most_steps:
             return state, not tally.get["n_changed"]
 

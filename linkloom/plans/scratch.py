@@ -18,6 +18,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.plans.sessions import to_child, to_home
 from linkloom.sources.folders import OwnFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,8 +67,8 @@ def stage(
     """
     spark = reader or rows.sparkSession
     folder, name = _new_entry(spark, "table")
-    rows.write.parquet(child(folder.path, name), compression=compression)
-    table = spark.read.schema(rows.schema).parquet(child(folder.path, name))
+    to_child(rows).write.parquet(child(folder.path, name), compression=compression)
+    table = to_home(spark.read.schema(rows.schema).parquet(child(folder.path, name)))
     _staged[table] = folder, name
     if (entries := _scope.get()) is not None:
         entries.append((folder, name))
@@ -78,9 +79,8 @@ def stage_measured(
     rows: DataFrame, reader: SparkSession | None = None, **metrics: Column
 ) -> tuple[DataFrame, dict]:
     """Stage rows and evaluate aggregate ``metrics`` over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-    return stage(observed, reader), observation.get
+    observation, named = Observation(), [metric.alias(name) for name, metric in metrics.items()]
+    return stage(to_child(rows).observe(observation, *named), reader), observation.get
 
 
 def stage_counted(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
@@ -113,7 +113,7 @@ def discard(*tables: DataFrame) -> None:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, which keeps the rows' partitioning."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return to_home(to_child(rows).checkpoint())
 
 
 @atexit.register

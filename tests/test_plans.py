@@ -156,6 +156,15 @@ def test_settings_and_cache_are_restored_after_a_failure(spark, make_edges):
     assert not layout.edges.is_cached
 
 
+def test_a_loop_leaves_the_callers_session_alone(spark, make_edges):
+    settings = spark.conf.getAll
+    with laid_out(make_edges([(1, 2)])) as layout:
+        assert spark.conf.getAll == settings
+        assert layout.edges.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false"
+        results = scratch.stage(layout.senders()), scratch.checkpoint(layout.senders())
+    assert all(result.sparkSession is spark for result in results)
+
+
 def test_a_failure_in_the_background_is_raised(spark):
     with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
         pass
