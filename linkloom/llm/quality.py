@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from linkloom.llm.batches import annotate, utf8
 from linkloom.llm.boosting import Forest, fit_forest
 from linkloom.llm.documents import whole_text
+from linkloom.llm.minhash import Similarity
 from linkloom.llm.spans import Spans, covered_by, repeats, window_hashes
+from linkloom.plans.ordering import top_per_group
 from linkloom.plans.scratch import discard, stage_measured
 
 FEWEST_WORDS = 20
@@ -82,7 +84,8 @@ def fit_quality_model(
     At most ``max_training_rows`` labelled ids are used, chosen by hash, and only their statistics
     are collected. Without a ``toxic`` column, quality alone counts. Labels with a null id or
     quality are ignored, and of conflicting ones the worst holds. An id with several texts is
-    represented by the least. Without usable labels the model accepts everything.
+    represented by the least, and copies count once, so that a huge group of them cannot pass its
+    wording off as a rule. Without usable labels the model accepts everything.
     """
     toxic = F.col("toxic").cast("int") if "toxic" in labels.columns else F.lit(0)
     chosen = (
@@ -96,13 +99,10 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_training_rows)
     )
-    sample, measured = stage_measured(
-        docs.select("doc_id", whole_text())
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "good", "toxic")
-        .agg(F.min("text").alias("text")),
-        n_toxic=F.count_if("toxic"),
-    )
+    labelled = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    stamped = annotate(top_per_group(labelled, "doc_id", ["text"], 1), _stamp, "stamp long")
+    distinct = top_per_group(stamped, ["stamp", "good", "toxic"], ["doc_id"], 1)
+    sample, measured = stage_measured(distinct, n_toxic=F.count_if("toxic"))
     flagged = _telling_words(sample, measured["n_toxic"]) if measured["n_toxic"] else ()
 
     def describe(texts: pa.Array) -> tuple:
@@ -168,6 +168,12 @@ def feature_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
+def _stamp(texts: pa.Array) -> tuple:
+    """Each text's least shingle hash, which its copies and most near copies share."""
+    hashes, offsets = Similarity().shingle_sets(utf8(texts))
+    return (np.minimum.reduceat(hashes, offsets[:-1]).view(np.int64),)
+
+
 def _telling_words(sample: DataFrame, n_toxic: int) -> tuple[str, ...]:
     """The words that mark the toxic documents of the sample."""
 

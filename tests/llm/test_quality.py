@@ -83,6 +83,14 @@ def test_held_out_documents_are_judged_rightly(spark):
     assert kept[1, 0] >= 0.97 and kept[0, 0] <= 0.1 and kept[1, 1] <= 0.2
 
 
+def test_copies_of_one_toxic_text_do_not_flag_its_words(spark, make_docs):
+    # "rascal" stands in for an insult.
+    toxic = [f"{prose(n, 30)} rascal" for n in range(6)] + [f"rascal {prose(99, 30)} meadow"] * 40
+    docs = make_docs(enumerate(toxic + [prose(n, 300) for n in range(100, 120)]))
+    labels = spark.createDataFrame([(n, 1, int(n < len(toxic))) for n in range(66)], LABELS)
+    assert fit_quality_model(docs, labels).flagged_words == ("rascal",)
+
+
 def test_the_training_sample_is_bounded(spark, small_dir):
     docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.drop("toxic"), max_training_rows=3)
