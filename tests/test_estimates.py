@@ -110,3 +110,12 @@ def test_sampled_betweenness_finds_the_brokers(spark, tiny_dir):
     found = dict(estimates.approx_betweenness(spark, tiny_dir).collect())
     assert max(found, key=found.get) == max(exact, key=exact.get)
     assert np.corrcoef([(exact[v], found[v]) for v in exact], rowvar=False)[0, 1] > 0.9
+
+
+def test_every_large_two_hop_audience_is_well_within_bounds(spark):
+    n_hubs, n_followers = 60, 12_000
+    follows = spark.range(n_hubs * n_followers).selectExpr("id src", f"-1 - id % {n_hubs} dst")
+    onward = spark.range(1, n_hubs + 1).selectExpr("-id", f"-{n_hubs} - id")
+    audiences = sketches.estimate_two_hop_audience(follows.union(onward)).collect()
+    assert len(audiences) == 2 * n_hubs
+    assert all(row.audience == pytest.approx(n_followers, rel=0.03) for row in audiences)
