@@ -3,8 +3,12 @@
 Every stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``documents``
 and leave out any others. An empty table passes through as an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from linkloom.llm.quality import fit_quality_model, judge_quality
 from linkloom.llm.queries import PIECE_MODEL, read_table
 from linkloom.llm.word_cache import vocabulary_path
 from linkloom.plans.scratch import discard, stage
+from linkloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, stage(apply(spark, docs, sf_dir))
         discard(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,6 +8,7 @@ import pytest
 
 from linkloom.llm import hash_exchange
 from linkloom.llm.substring_dedup import longest_repeats, remove_repeated_passages
+from linkloom.plans.sizing import overridden
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes, words_of
 
@@ -61,6 +62,15 @@ def test_the_texts_are_shuffled_once_for_all_levels(spark, tiny_dir, capsys):
     assert final_plan.count("FileScan") == 1 and final_plan.count("ReusedExchange") == 3
 
 
+def test_lost_shuffle_output_is_made_again_with_the_same_result(spark, make_docs):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        by_partition = remove_repeated_passages(make_docs(ROWS)).toLocalIterator()
+        first = next(by_partition)
+        tracker.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
+        assert_same_rows([first, *by_partition], brute_force(ROWS, 20))
+
+
 def test_doubling_goes_on_until_nothing_survives(make_docs):
     expected = {}
     for width in (10, 20, 40, 80, 160):
