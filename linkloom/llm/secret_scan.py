@@ -67,7 +67,7 @@ COMPANIONS = (
         r"""|[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>?;,]+""",
         needs=(":", "="),
     ),
-    Part("scope", False, r"\n[\x20\t]*(?:\[[^\]\n]*\]|---)?[\x20\t\r]*+(?=\n)", needs=("\n",)),
+    Part("scope", False, r"\n[\x20\t]*+(?:\[[^\]\n]*\]|---)?[\x20\t\r]*+(?=\n)", needs=("\n",)),
 )
 PARTS = (*BASE_PARTS, *WEAK_SECRETS, *COMPANIONS)
 SCOPE_BREAK = len(PARTS) - 1

@@ -28,6 +28,7 @@ LINKING = {
     "[one]\nuser=ada\n[two]\npwd=hunter\nlogin: bob": ["pwd=hunter", "login: bob"],
     f"user=ada{' ' * 200}pwd=hunter": ["user=ada", "pwd=hunter"],
     f"user=ada{' ' * 201}pwd=hunter": [],
+    "user=ada pwd=hunter\n" + " " * 300_000 + "end": ["user=ada", "pwd=hunter"],
     "user=ada pwd=hunter " * 2_000: ["user=ada", "pwd=hunter"] * 2_000,
 }
 
