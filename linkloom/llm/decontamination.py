@@ -4,7 +4,8 @@ A benchmark window is a set of word shingles, each at its offset. A stretch of a
 holds ``required`` of a window's m shingles must hold one of any ``m - required + 1`` of them
 (Chaudhuri et al. 2006). So shingles are ordered by their frequency in the corpus, and only that
 many of the rarest are joined: one, for full containment. Matches that leave no room for the window
-are ruled out by length and position, and the rest are verified word by word.
+are ruled out by length and position, and the rest are verified word by word. The corpus is split
+into words once; only documents with a candidate are split again.
 
 Words are runs of ASCII digits and letters and of any non-ASCII characters, with A-Z in lower case.
 """
@@ -13,78 +14,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.documents import ascii_lower, document_key, filter_by_key, whole_text
-from linkloom.plans.scratch import discard, stage_measured
+from linkloom.plans.scratch import stage, stage_measured
 from linkloom.plans.skew import lookup
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
 # A document is contaminated once one of this many words is hit.
 WORDS_PER_HIT = 20
-BROADCAST_BYTES = 64 << 20
-# What a broadcast row costs besides its text, and what each word of a window adds.
-ROW_BYTES, WORD_BYTES = 64, 16
+BROADCAST_SHINGLES = 2_000_000
 
 
-def find_overlaps(
+def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
     containment: float = 1.0,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_shingles: int = BROADCAST_SHINGLES,
 ) -> DataFrame:
-    """``(document, n_words, n_hit, item_ids, spans)`` for the documents in which a window occurs.
+    """``(doc_id, n_words, n_hit, item_ids, spans, contaminated)`` for every row.
 
     A window is ``window`` consecutive words of a benchmark item ``(item_id, text)``, or all of a
     shorter item. It occurs where a stretch of its length has the share ``containment`` of its
     shingles in place. ``spans`` are the word ranges of the occurrences, and ``n_hit`` counts the
-    words in them. ``item_ids`` are distinct strings in ascending order.
+    words in them. ``item_ids`` are distinct strings in ascending order. Up to
+    ``broadcast_shingles`` shingle hashes go to the documents; more are joined by a salted shuffle.
 
-    An index of up to ``broadcast_bytes`` goes to the documents; a larger one is joined by a salted
-    shuffle. Items without words are ignored. An item without an id hits words but is not listed.
+    A null text has no words and is clean. Each row is judged by its own text, whatever its id,
+    and other columns are ignored. Items without words are ignored, and an item without an id hits
+    words but is not listed.
     """
-    if not 0 < containment <= 1:
-        raise ValueError("containment must be above 0 and at most 1")
-    shingles, measured = stage_measured(
-        _window_shingles(benchmark, window, containment),
-        widths=F.collect_set("width"),
-        n_rows=F.count(F.lit(1)),
-    )
-    words = docs.select(document_key(), _words().alias("words"))
-    positions = _document_shingles(words, sorted(measured["widths"]) or [SHINGLE_WORDS])
-    counted = positions.select("shingle")
-    if measured["n_rows"] * ROW_BYTES <= broadcast_bytes:
-        counted = counted.join(F.broadcast(shingles.select("shingle")), "shingle", "left_semi")
-
-    text_bytes = F.octet_length(F.concat_ws("", "item_id", "wanted"))
-    prefixes, measured = stage_measured(
-        _rarest(shingles, counted.groupBy("shingle").count()),
-        n_bytes=F.sum(ROW_BYTES + WORD_BYTES * F.col("length") + text_bytes),
-    )
-    discard(shingles)
-    start = F.col("position") - F.col("offset")
-    in_bounds = (F.col("length") <= F.col("n_words")) & start.between(0, F.expr("n_words - length"))
-    if (measured["n_bytes"] or 0) <= broadcast_bytes:
-        candidates = positions.join(F.broadcast(prefixes), "shingle").filter(in_bounds)
-    else:
-        matches = lookup(positions.drop("words"), prefixes, "shingle").filter(in_bounds)
-        candidates = matches.join(words.dropDuplicates(["document"]), "document")
-    return _per_document(_verified(candidates.withColumn("start", start)))
-
-
-def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``(doc_id, n_words, n_hit, item_ids, spans, contaminated)`` for every row.
-
-    ``options`` are those of :func:`find_overlaps`. A null text has no words and is clean. Each
-    row is judged by its own text, whatever its id, and other columns are ignored.
-    """
-    overlaps = find_overlaps(docs, benchmark, **options).drop("n_words")
-    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    sizes, overlaps = _search(docs, benchmark, window, containment, broadcast_shingles)
     return (
-        docs.select(document_key(), n_words.alias("n_words"))
-        .join(overlaps, "document", "left")
+        sizes.join(overlaps.drop("n_words"), "document", "left")
         .select(
             "document.doc_id",
-            "n_words",
+            F.col("n_words").cast("long"),
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             *[F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")],
         )
@@ -92,12 +56,47 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, containment: float = 1.0
+) -> DataFrame:
     """The rows, unchanged, in which benchmark windows hit less than a twentieth of the words."""
-    overlaps = find_overlaps(docs, benchmark, **options)
+    _, overlaps = _search(docs, benchmark, window, containment, BROADCAST_SHINGLES)
     return filter_by_key(docs, overlaps.filter(_is_contaminated()), keep=False)
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, containment: float, broadcast_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(document, n_words)`` for every row, and the overlaps of the documents that have any."""
+    if not 0 < containment <= 1:
+        raise ValueError("containment must be above 0 and at most 1")
+    shingles, measured = stage_measured(
+        _window_shingles(benchmark, window, containment),
+        widths=F.collect_set("width"),
+        n_rows=F.count(F.lit(1)),
+    )
+    texts = docs.select("doc_id", whole_text())
+    positions = _document_shingles(texts, sorted(measured["widths"]) or [SHINGLE_WORDS])
+    known = shingles.select("shingle").distinct().withColumn("known", F.lit(True))
+    if measured["n_rows"] <= broadcast_shingles:
+        positions = positions.join(F.broadcast(known), "shingle", "left")
+    else:
+        positions = lookup(positions, known, "shingle", "left")
+    positions = stage(positions.filter("known OR is_first"))
+    matches = positions.filter("known").select("shingle", "document", "n_words", "position")
+
+    prefixes = stage(_rarest(shingles, matches.groupBy("shingle").count()))
+    candidates = stage(
+        lookup(matches, prefixes, "shingle")
+        .withColumn("start", F.col("position") - F.col("offset"))
+        .filter("length <= n_words AND start BETWEEN 0 AND n_words - length")
+    )
+    suspects = filter_by_key(texts, candidates.select("document").distinct(), keep=True)
+    words = suspects.distinct().select(document_key(), _words().alias("words"))
+    overlaps = _per_document(_verified(candidates.join(words, "document")))
+    return positions.filter("is_first").select("document", "n_words"), overlaps
+
+
 def _is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words"))
 
@@ -128,15 +127,16 @@ def _window_shingles(benchmark: DataFrame, window: int, containment: float) -> D
     )
 
 
-def _document_shingles(words: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per word and width. Generated code passes ``words`` along without copying it."""
-    # An inner explode would add a filter, for which Spark splits every text a second time.
+def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """One row per word and shingle width. Every text, even an empty one, has one ``is_first``."""
     each_word = F.posexplode_outer("words").alias("position", "word")
     return (
-        words.select("*", F.size("words").alias("n_words"), each_word)
+        texts.select(document_key(), _words().alias("words"))
+        .select("*", F.size("words").alias("n_words"), each_word)
         .withColumn("width", F.explode(F.lit(widths)))
-        .select("document", "words", "n_words", "position", _shingle("words", "position"))
-        .toDF("document", "words", "n_words", "position", "shingle")
+        .withColumn("shingle", _shingle("words", "position"))
+        .withColumn("is_first", F.expr(f"nvl(position, 0) = 0 AND width = {widths[0]}"))
+        .select("document", "n_words", "position", "shingle", "is_first")
     )
 
 
@@ -154,7 +154,8 @@ def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """The candidates whose stretch of the document really has enough of the window's shingles."""
-    # Exploding one element keeps the interpreted comparison out of the join's generated code.
+    # Exploding one element keeps the interpreted comparison out of the join's generated code,
+    # which hands a document's words to all its candidates without copying them.
     stretch = F.explode(F.array(F.expr("slice(words, start + 1, length)")))
     in_place = F.expr(
         "size(filter(sequence(1, length - width + 1),"

@@ -17,7 +17,9 @@ def whole_text() -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, ``lower`` does the same many times faster.
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
 
 
 def document_key() -> Column:

@@ -64,9 +64,9 @@ def make_items(spark):
     return lambda items: with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize(("containment", "broadcast_bytes"), [(1, 1 << 20), (1, 0), (0.7, 1 << 20)])
-def test_every_occurrence_is_found(make_docs, make_items, crowded, containment, broadcast_bytes):
-    options = {"containment": containment, "broadcast_bytes": broadcast_bytes}
+@pytest.mark.parametrize(("containment", "most_broadcast"), [(1, 1 << 20), (1, 0), (0.7, 1 << 20)])
+def test_every_occurrence_is_found(make_docs, make_items, crowded, containment, most_broadcast):
+    options = {"containment": containment, "broadcast_shingles": most_broadcast}
     report = contamination_report(with_clashes(make_docs(ROWS)), make_items(ITEMS), **options)
     assert_same_rows(report.drop("spans"), brute_force(ROWS, ITEMS, containment))
 
