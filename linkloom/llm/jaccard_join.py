@@ -7,6 +7,10 @@
 4. In a tile, each candidate pair is taken up at its first common band, pruned by the posterior
    test of :class:`Similarity` and, if it survives, verified on its whole shingle sets.
 5. Tiles return link counts and a spanning forest, never pairs. Its components are the classes.
+
+A huge group of near copies mostly varies one template. The sets of a crowded cell that are close
+enough to its common core are provably all linked. They form a *clique*, whose members are counted
+and never compared with each other.
 """
 
 import uuid
@@ -23,14 +27,19 @@ from linkloom.llm.documents import document_key, filter_by_key, whole_text
 from linkloom.llm.minhash import HASH_TYPE, N_HASHES, Similarity, signatures_of
 from linkloom.operators.components import connected_components
 from linkloom.operators.graph import Graph
-from linkloom.plans.scratch import discard, stage
+from linkloom.plans.ordering import top_per_group
+from linkloom.plans.scratch import discard, stage, stage_counted
 from linkloom.plans.skew import lookup
 
 SIGNED = "id long, n_bytes long, signature binary"
 LINKED = "id long, root long, n_linked long"
 # Each side of a tile holds about this many sets, or this much text, whichever is reached first.
 TILE_SETS, TILE_BYTES = 1_024, 4 << 20
+FEWEST_TILE_SETS = 128
 ROWS_PER_STEP = 64
+# A cell of more sets than this takes its core from a few of them. Any core gives the same links.
+CROWDED_SETS, CORE_WITNESSES = 128, 15
+NO_CLIQUE = 0
 
 
 def jaccard_classes(
@@ -86,9 +95,7 @@ def _members(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFra
     )
     seats = stage(_seats(sets, similarity).join(sets, "id").withColumnRenamed("first", "document"))
     needed = filter_by_key(texts, seats, keep=True).select(document_key(), "text")
-    tiles = _tiles(seats, needed.dropDuplicates(["document"]), tile_sets)
-    link = partial(_link_tile, similarity, arrow_schema(LINKED))
-    linked = stage(tiles.groupBy("cell", "low", "high").applyInArrow(lambda t: link(t), LINKED))
+    linked = _link(seats.join(needed.distinct(), "document"), similarity, tile_sets)
     discard(seats)
 
     totals = linked.groupBy("id").agg(F.sum("n_linked").alias("n_linked"))
@@ -138,16 +145,68 @@ def _seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return seated.groupBy("id", "cell").agg(F.collect_list("band").alias("bands"))
 
 
-def _tiles(seats: DataFrame, texts: DataFrame, tile_sets: int) -> DataFrame:
-    """Each seat with its text, once for every tile ``(cell, low, high)`` of its ``side``."""
+def _link(seats: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+    """A stored table of ``LINKED`` from the cliques and the tiles of seats with their texts."""
+    seats, n_seats = stage_counted(seats)
+    # A tile should not outweigh a task's even share of the work, however small the corpus is.
+    even_share = n_seats // int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_sets = min(tile_sets, max(FEWEST_TILE_SETS, even_share))
+
+    cliques = stage(_cliques(seats, similarity))
+    sizes = cliques.groupBy("clique").agg(F.min("id").alias("root"), F.sum("n_copies").alias("n"))
+    counted = lookup(cliques, sizes, "clique").selectExpr("id", "root", "n - n_copies")
+    marked = seats.join(cliques.select("id", "clique"), "id", "left").fillna(NO_CLIQUE, "clique")
+    by_tile, schema = _tiles(marked, tile_sets).groupBy("cell", "low", "high"), arrow_schema(LINKED)
+    compared = by_tile.applyInArrow(lambda tile: _link_tile(similarity, schema, tile), LINKED)
+    linked = stage(compared.union(counted))
+    discard(seats, cliques)
+    return linked
+
+
+def _cliques(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(id, n_copies, clique)``, naming the largest crowded cell whose core a set hugs."""
+
+    def find_core(witnesses: pa.Table) -> pa.Table:
+        core = similarity.core_of(utf8(witnesses["text"]))
+        return pa.table({"cell": witnesses["cell"][:1], "core": [core]})
+
+    def hugs_core(texts: pa.Array, cores: pa.Array) -> tuple:
+        return (similarity.hugs(utf8(texts), cores.to_pylist()),)
+
+    crowded = stage(seats.groupBy("cell").count().filter(F.col("count") > CROWDED_SETS))
+    members = lookup(seats.select("cell", "id", "n_copies", "text"), crowded, "cell")
+    witnesses = top_per_group(members, "cell", ["id"], CORE_WITNESSES).groupBy("cell")
+    cores = stage(witnesses.applyInArrow(find_core, "cell long, core binary"))
+    with_cores = lookup(members, cores, "cell", like=seats)
+    return (
+        annotate(with_cores, hugs_core, "hugs boolean", ["text", "core"], drop=["text", "core"])
+        .filter("hugs")
+        .groupBy("id", "n_copies")
+        .agg(F.max(F.struct("count", "cell"))["cell"].alias("clique"))
+    )
+
+
+def _tiles(seats: DataFrame, tile_sets: int) -> DataFrame:
+    """Each seat once for every tile ``(cell, low, high)`` of its ``side``.
+
+    The members of a clique fill sides of their own, which do not meet each other.
+    """
     share = F.greatest(F.lit(1 / tile_sets), F.least(F.col("n_bytes") / TILE_BYTES, F.lit(0.25)))
-    sides = stage(seats.groupBy("cell").agg(F.ceil(F.sum(share)).alias("n_sides")))
+    cell = Window.partitionBy("cell")
+    sides = stage(
+        seats.groupBy("cell", "clique")
+        .agg(F.ceil(F.sum(share)).alias("n_own"))
+        .withColumn("stop", F.sum("n_own").over(cell.orderBy("clique")))
+        .withColumn("n_sides", F.sum("n_own").over(cell))
+        .withColumn("n_met", F.expr(f"n_sides - IF(clique = {NO_CLIQUE}, 0, n_own)"))
+        .filter("n_met > 0")
+    )
+    other = F.expr("(stop + step) % n_sides")
     return (
-        lookup(seats, sides, "cell")
-        .join(texts, "document")
-        .withColumn("side", F.pmod(F.xxhash64("id"), "n_sides"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, n_sides - 1)")))
-        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+        lookup(seats, sides, ["cell", "clique"])
+        .withColumn("side", F.expr("stop - 1 - pmod(xxhash64(id), n_own)"))
+        .withColumn("step", F.explode(F.expr("sequence(0L, n_met - 1)")))
+        .withColumns({"low": F.least("side", other), "high": F.greatest("side", other)})
         .select("cell", "low", "high", "side", "id", "n_copies", "bands", "signature", "text")
     )
 

@@ -7,7 +7,7 @@ dropped as soon as hardly any of that mass reaches the threshold (Satuluri and P
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import comb
 
 import numpy as np
@@ -23,6 +23,7 @@ PERMUTATIONS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64) * GOLDEN) | np.ui
 # Bounds on the bit matrix of a verification, and on the cells that one step compares.
 SHINGLES_PER_PASS = 1 << 16
 CELLS_PER_STEP = 1 << 20
+ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,25 @@ class Similarity:
         common = _intersection_sizes(hashes, sizes, local)
         return pairs[common / (sizes[local].sum(axis=1) - common) >= self.threshold]
 
+    def core_of(self, texts: list[bytes]) -> bytes:
+        """The shingle hashes that most of some texts hold."""
+        hashes, counts = np.unique(self.shingle_sets(texts)[0], return_counts=True)
+        return hashes[2 * counts > len(texts)].tobytes()
+
+    def hugs(self, texts: list[bytes], cores: list[bytes]) -> np.ndarray:
+        """Whether each text is so close to its core that any two such texts are linked.
+
+        If two texts lack m of a core's c shingles between them and have e others, their similarity
+        is at least (c - m) / (c + e). Each text may use half of the room that this leaves.
+        """
+        hashes, offsets = self.shingle_sets(texts)
+        sets = (hashes[first:stop] for first, stop in pairwise(offsets))
+        centres = [np.frombuffer(core, np.uint64) for core in cores]
+        n_core = np.array([len(centre) for centre in centres])
+        n_both = np.array([len(np.intersect1d(*pair, True)) for pair in zip(sets, centres)])
+        used = n_core - n_both + self.threshold * (np.diff(offsets) - n_both)
+        return 2 * used + ROUNDING_MARGIN < (1 - self.threshold) * n_core
+
 
 def signatures_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per set, the low 16 bits of its least element under each of ``N_HASHES`` permutations."""

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkloom.llm import queries
+from linkloom.llm import jaccard_join, queries
 from linkloom.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from linkloom.llm.minhash import Similarity, signatures_of
 from tests.compare import assert_same_rows
@@ -49,12 +49,22 @@ def brute_force(rows, threshold=0.8):
         yield rows[row][0], least, n_links[row], len(members)
 
 
-@pytest.mark.parametrize(("threshold", "tile_sets"), [(0.8, 1_024), (0.6, 8)])
-def test_no_link_is_lost_or_counted_twice(make_docs, threshold, tile_sets):
+@pytest.mark.parametrize(
+    ("threshold", "tile_sets", "crowded_sets"), [(0.8, 1_024, 128), (0.6, 8, 128), (0.8, 8, 3)]
+)
+def test_no_link_is_lost_or_doubled(make_docs, monkeypatch, threshold, tile_sets, crowded_sets):
+    monkeypatch.setattr(jaccard_join, "CROWDED_SETS", crowded_sets)
     classes = jaccard_classes(with_clashes(make_docs(ROWS)), Similarity(threshold), tile_sets)
     assert_same_rows(classes, brute_force(ROWS, threshold))
 
 
+def test_variations_of_one_template_are_counted_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_plausible_pairs", None)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(1, 80)} ' || id AS text")
+    classes = jaccard_classes(docs).groupBy("class_id", "n_links", "class_size").count()
+    assert_same_rows(classes, [(0, 19_999, 20_000, 20_000)])
+
+
 def test_one_row_of_each_class_stays(make_docs):
     rows = [(3, prose(1, 99)), (2, prose(1, 100)), (None, prose(1, 98)), (4, None), (5, "")]
     rows += [(6, prose(6, 9)), (6, prose(6, 9)), (6, prose(7, 9)), (None, "alone")]
