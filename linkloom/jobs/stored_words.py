@@ -84,9 +84,13 @@ class StoredCorpus:
         """Store ``files(path, text)`` as version 0, which any change overrides."""
         undated = files.selectExpr("*", "timestamp(NULL) changed_at", "bigint(NULL) change_id")
         self._store(undated, 0)
-        stored = self.files.read(before=1).filter("words IS NOT NULL").select("id", "words")
-        self.postings.publish(word_postings(stored), 0)
-        return stored
+        return self._index_all(0)
+
+    def _index_all(self, version: int) -> DataFrame:
+        """Publish the postings of every file that a version has, and return those files."""
+        files = self.files.read(before=version + 1).filter("words IS NOT NULL")
+        self.postings.publish(word_postings(files), version)
+        return files.select("id", "words")
 
     def apply(self, changes: DataFrame, version: int) -> CorpusChange:
         """Merge in each path's latest change, if it is later than the stored one."""
@@ -95,6 +99,9 @@ class StoredCorpus:
 
     def index(self, version: int) -> CorpusChange:
         """Make the postings follow a committed version of the files, and say what it changed."""
+        earlier = self.files.latest_version(before=version)
+        if earlier is not None and self.postings.latest_version() is None:
+            self._index_all(earlier)
         written = self.files.written_by(version).filter(F.col("version") == version)
         touched = stage(written.select("id").distinct())
         before, after = self.live(touched, version - 1), stage(self.live(touched, version))

@@ -239,3 +239,11 @@ def test_a_batch_of_one_file_reads_only_the_buckets_it_touches(spark, tmp_path,
     for table in ("files", "postings", "edges"):
         buckets = set(tmp_path.glob(f"{table}/*/bucket=*"))
         assert len(buckets) >= 8 and len(buckets & read) == 1
+
+
+def test_a_store_without_postings_gets_them_with_its_next_batch(spark, tmp_path):
+    store = StoredWordGraph(spark, str(tmp_path))
+    store.load(spark.createDataFrame([("words_1.txt", "a")], "path string, text string"))
+    store.corpus.postings.path = str(tmp_path / "none-yet")
+    change = spark.createDataFrame([(1, "words_2.txt", "a", LATE)], schemas.WORD_FILE_CHANGES)
+    assert_same_rows(store.apply(change), [(1, 2, None, ["a"])])
