@@ -23,6 +23,7 @@ from linkloom.plans.scratch import stage_counted
 
 CHUNK_BYTES = 32 << 10
 TASK_BYTES = 16 << 20
+IDS = "ids array<int>"
 MATRICES = "row long, chunk int, n_entries int, weights binary"
 STATES = "row long, chunk int, first_state int, last_state int"
 
@@ -36,20 +37,9 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_bytes: int = CHUNK_BYT
     fallback and no normalisation are. A null or empty text has no ids. Each row is encoded on its
     own, whatever its id, and other columns are ignored.
     """
-    proto = Path(model_file).read_bytes()
-    margin, model = PieceModel(proto).longest, per_worker(docs.sparkSession, PieceModel, proto)
-    spaced = F.replace(F.make_valid_utf8(whole_text()), F.lit(SPACE_MARK), F.lit(" "))
-    data = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), spaced)).cast("binary")
-    columns = ["doc_id", F.xxhash64(whole_text()).alias("digest"), data.alias("data")]
-    is_giant = F.octet_length(whole_text()) > chunk_bytes
-
-    def encode(stretches: pa.Array) -> tuple:
-        ids, offsets = model().encode_closed(utf8(stretches))
-        return (pa.ListArray.from_arrays(offsets.astype(np.int32), ids),)
-
-    short = docs.filter(~is_giant).select(columns)
-    scanned = _scan(docs.filter(is_giant).select(columns), model, chunk_bytes, margin)
-    return annotate(short, encode, "ids array<int>", reads=["data"], drop=["data"]).union(scanned)
+    model, short, scanned = _split_and_scan(docs, model_file, chunk_bytes)
+    encoded = annotate(short, partial(_encode, model), IDS, reads=["data"], drop=["data"])
+    return encoded.union(scanned)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -62,11 +52,19 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def encode_checked(docs: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, n_tokens, round_trip, ids)``, where ``round_trip`` says the ids decode to the text.
+    """``(doc_id, n_tokens, round_trip, ids)``; ``round_trip`` says the ids decode to the text.
 
     They do unless the text holds U+2581, which SentencePiece reads as a space.
     """
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+    model, short, scanned = _split_and_scan(docs, model_file, CHUNK_BYTES)
+
+    # Two chained Python steps would each keep a worker, and a copy of the model, busy per task.
+    def there_and_back(stretches: pa.Array) -> tuple:
+        (ids,) = _encode(model, stretches)
+        return ids, *_decode(model, ids)
+
+    decoded = annotate(short, there_and_back, f"{IDS}, text string", reads=["data"], drop=["data"])
+    return decoded.union(decode_pieces(scanned, model_file)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         (F.xxhash64("text") == F.col("digest")).alias("round_trip"),
@@ -74,6 +72,18 @@ def encode_checked(docs: DataFrame, model_file: str) -> DataFrame:
     )
 
 
+def _split_and_scan(docs: DataFrame, model_file: str, chunk_bytes: int) -> tuple:
+    """The model, the one-chunk texts as the bytes that it sees, and the ids of all other texts."""
+    proto = Path(model_file).read_bytes()
+    margin, model = PieceModel(proto).longest, per_worker(docs.sparkSession, PieceModel, proto)
+    spaced = F.replace(F.make_valid_utf8(whole_text()), F.lit(SPACE_MARK), F.lit(" "))
+    data = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), spaced)).cast("binary")
+    columns = ["doc_id", F.xxhash64(whole_text()).alias("digest"), data.alias("data")]
+    is_giant = F.octet_length(whole_text()) > chunk_bytes
+    scanned = _scan(docs.filter(is_giant).select(columns), model, chunk_bytes, margin)
+    return model, docs.filter(~is_giant).select(columns), scanned
+
+
 def _scan(giants: DataFrame, model: Loader, chunk_bytes: int, margin: int) -> DataFrame:
     """``(doc_id, digest, ids)`` by matrices per chunk, a scan per text and a trace per chunk."""
     chunks, n_chunks = stage_counted(_cut(giants, chunk_bytes, margin))
@@ -100,9 +110,10 @@ def _scan(giants: DataFrame, model: Loader, chunk_bytes: int, margin: int) -> Da
         lattices = _lattices(model, data, left, right)
         return ([lattice.backtrace(*pair) for lattice, pair in zip(lattices, ends)],)
 
-    states = chunks.mapInArrow(reduce_chunks, MATRICES).groupBy("row").applyInArrow(scan_text, STATES)
+    matrices = chunks.mapInArrow(reduce_chunks, MATRICES)
+    states = matrices.groupBy("row").applyInArrow(scan_text, STATES)
     inputs = ["data", "left", "right", "first_state", "last_state"]
-    traced = annotate(chunks.join(states, ["row", "chunk"]), trace, "ids array<int>", inputs, inputs)
+    traced = annotate(chunks.join(states, ["row", "chunk"]), trace, IDS, inputs, drop=inputs)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = traced.groupBy("row", "doc_id", "digest").agg(F.flatten(in_order["ids"]).alias("ids"))
     return joined.drop("row")
@@ -126,6 +137,11 @@ def _lattices(model: Loader, *columns: pa.Array) -> Iterator[Chunk]:
     return (Chunk(model(), *cells) for cells in zip(*(column.to_pylist() for column in columns)))
 
 
+def _encode(model: Loader, stretches: pa.Array) -> tuple:
+    ids, offsets = model().encode_closed(utf8(stretches))
+    return (pa.ListArray.from_arrays(offsets.astype(np.int32), ids),)
+
+
 def _decode(model: Loader, lists: pa.ListArray) -> tuple:
     """Join the pieces' bytes. Control ids and stray bytes, which no text gives, go the slow way."""
     library, surfaces = model().library, model().surfaces
