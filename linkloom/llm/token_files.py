@@ -65,8 +65,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole ``text``, append ``end_id``, and write a new token folder.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each
-    distinct word is then encoded about once per worker, with the same result.
+    ``by_word`` declares that the tokenizer drops white space, never looks across it, and parts a
+    word from the punctuation after it. Each distinct word is then encoded about once per worker,
+    with the same result.
 
     A null text is empty, so it gives ``end_id`` alone. Every row is written, repeats included.
     Null ids come last, and rows with one id are ordered by a hash of their text. Other columns
@@ -131,7 +132,17 @@ def _load_encoder(definition: str, by_word: bool) -> Callable:
     if not by_word:
         return encode_texts
     cache = WordCache(encode_words)
-    return lambda texts: cache.encode(Spans.words(texts))
+    return lambda texts: cache.encode(_detach_punctuation(Spans.words(texts)))
+
+
+def _detach_punctuation(words: Spans) -> Spans:
+    """Make a word's final punctuation mark a word of its own, if an ASCII letter precedes it."""
+    codes, ends = np.frombuffer(words.data, np.uint8), words.ends
+    marked = np.isin(codes[ends - 1], list(b".,;:!?")) & ((codes[ends - 2] | 32) - 97 < 26)
+    places = np.flatnonzero(marked)
+    starts = np.insert(words.starts, places + 1, ends[places] - 1)
+    offsets = words.offsets + offsets_of(marked)[words.offsets]
+    return Spans(words.data, starts, np.insert(ends, places, ends[places] - 1), offsets)
 
 
 def _tokenize(encoder, end_id: int, id_type: np.dtype, schema, batches: Batches) -> Batches:

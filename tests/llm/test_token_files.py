@@ -21,6 +21,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes
 
 TRICKY = "It's <|endoftext|>a<|startoftext|> <|ENDOFTEXT|> x ́y 12,5 ΑΣ b c 'LL we'll.,"
+TRICKY += " . a. isn't. d', é! x?! 7. <|endoftext|>. Z;"
 
 
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=60), st.integers(1, 70))
