@@ -5,8 +5,9 @@ all their members are neighbours, so one link between the families stands for al
 word in a third of all documents, or a file copied a billion times, thus costs a few rows. Only
 uncommon words are paired document by document, and each gives a bounded number of pairs.
 
-In natural language nearly every document is a family of its own, so folding saves little there.
-:mod:`linkloom.operators.prose` is made for such text.
+In natural language nearly every document is a family of its own, so families are folded once more.
+Those with the same commonest word form a *clan*, roughly one per language, in which everyone is a
+neighbour of everyone. Sums over neighbours take the clan as a whole and pair only across clans.
 """
 
 from collections.abc import Sequence
@@ -22,14 +23,15 @@ from linkloom.operators.edges import both_directions, distinct_edges
 from linkloom.operators.graph import ENDS, Graph, triplets
 from linkloom.operators.words import explode_words, word_frequencies
 from linkloom.plans.concurrent import meanwhile
-from linkloom.plans.scratch import stage, stage_counted
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.scratch import discard, stage, stage_counted
 from linkloom.plans.sizing import PAIR_TILE_ROWS
-from linkloom.plans.skew import lookup, pairs_within, sample_fraction, tiled_join
+from linkloom.plans.skew import lookup, pairs_across, pairs_within, sample_fraction, tiled_join
 
 
 @dataclass(frozen=True)
 class Families:
-    """The ``common(word)`` words, and the ``holders(id, family, words)`` of any of them."""
+    """The ``common(word)`` words, and the ``holders(id, family, clan, words)`` of any of them."""
 
     common: DataFrame
     holders: DataFrame
@@ -46,26 +48,28 @@ class Families:
         # A filter on the id reaches the scan, so only the sampled lists are exploded.
         sampled = word_frequencies(postings.filter(uniform(0, "id") < fraction))
         frequent = sampled.filter(F.col("frequency") > limit * fraction)
-        common, n_common = stage_counted(frequent.select("word"))
+        common, n_common = stage_counted(frequent)
         if not n_common:
             return None
         word_set = F.sort_array(F.collect_set("word"))
         family = F.unhex(F.sha2(F.to_json(word_set), 256))
-        by_document = lookup(postings, common, "word", "left_semi").groupBy("id")
-        return cls(common, stage(by_document.agg(family.alias("family"), word_set.alias("words"))))
+        ranked = number_rows(common, [F.desc("frequency"), "word"], "rank").drop("frequency")
+        by_document = lookup(postings, ranked, "word").groupBy("id")
+        holders = by_document.agg(family, F.min("rank"), word_set)
+        return cls(common.select("word"), stage(holders.toDF("id", "family", "clan", "words")))
 
     @property
     def members(self) -> DataFrame:
         """``(id, family)``."""
-        return self.holders.drop("words")
+        return self.holders.select("id", "family")
 
     @cached_property
     def _postings(self) -> DataFrame:
-        return stage(self.holders.select(F.explode("words").alias("word"), "family").distinct())
+        return stage(self.holders.selectExpr("explode(words) AS word", "clan", "family").distinct())
 
     def linked_by(self, **merges: Column) -> DataFrame:
         """:attr:`links` with further aggregates over each link's common ``word``."""
-        sides = (self._postings.toDF("word", f"{end}_family") for end in ENDS)
+        sides = (self._postings.drop("clan").toDF("word", f"{end}_family") for end in ENDS)
         by_link = tiled_join(*sides, "word", same_keys=True).groupBy("src_family", "dst_family")
         named = [merge.alias(name) for name, merge in {"n_common": F.count("*"), **merges}.items()]
         return stage(by_link.agg(*named))
@@ -75,20 +79,39 @@ class Families:
         """``(src_family, dst_family, n_common)``, each family linked to itself too."""
         return self.linked_by()
 
-    def neighbor_sums(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
-        """Per member, the sums of ``values`` over all others in the families linked to its own."""
+    @cached_property
+    def bridges(self) -> DataFrame:
+        """``(src_family, dst_family)``: those :attr:`links` that join two different clans.
+
+        For each of its words, a family visits the clans of commoner words that hold it too. The
+        join is on word and clan, so families of one clan never meet.
+        """
+        hosts = stage(self._postings.select("word", "clan").distinct())
+        visits = tiled_join(self._postings.toDF("word", "home", "src"), hosts, "word")
+        visits = stage(visits.filter("clan < home").drop("home"))
+        met = tiled_join(visits, self._postings.toDF("word", "clan", "dst"), ["word", "clan"])
+        one_way = stage(distinct_edges(met))
+        discard(hosts, visits)
+        return both_directions(one_way).toDF("src_family", "dst_family")
+
+    def neighbor_terms(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
+        """Rows that add up, per member, to the ``values`` of all others with a common word of its.
+
+        One row holds the rest of the member's clan, and one what comes over its family's bridges.
+        """
         columns = values.drop("id", *alike).columns
         sums = [F.sum(column).alias(column) for column in columns]
-        members = self.members.join(values, "id")
+        members = self.holders.drop("words").join(values, "id")
+
+        def shared_out(offers: DataFrame, group: str) -> DataFrame:
+            totals = offers.groupBy(group, *alike).agg(F.struct(*sums).alias("received"))
+            return lookup(members, totals, [group, *alike], like=members if alike else self.holders)
+
         pooled = members.groupBy(F.col("family").alias("src_family"), *alike).agg(*sums)
-        received = (
-            lookup(self.links, pooled, "src_family")
-            .groupBy(F.col("dst_family").alias("family"), *alike)
-            .agg(F.struct(*sums).alias("received"))
-        )
+        sent = lookup(self.bridges, pooled, "src_family").withColumnRenamed("dst_family", "family")
         without_own = [(F.col("received")[name] - F.col(name)).alias(name) for name in columns]
-        like = members if alike else self.members
-        return lookup(members, received, ["family", *alike], like=like).select("id", *without_own)
+        from_clan = shared_out(members, "clan").select("id", *without_own)
+        return from_clan.unionByName(shared_out(sent, "family").select("id", "received.*"))
 
 
 @dataclass(frozen=True)
@@ -143,10 +166,21 @@ class FoldedGraph:
         )
         return both_directions(stage(counted))
 
-    @property
+    @cached_property
     def links(self) -> DataFrame:
-        """The edges ``(src, dst)`` that no link between families stands for."""
-        return self.pairs.filter("n_common = 0").select(*ENDS)
+        """The edges ``(src, dst)`` that no clan and no bridge stands for."""
+        if self.families is None:
+            return self.pairs.select(*ENDS)
+        uncommon = lookup(self.postings, self.families.common, "word", "left_anti")
+        clans = self.families.holders.select("id", "clan")
+        postings = lookup(uncommon, clans, "id", "left", like=self.postings)
+        clan_or_self = F.expr("struct(clan, IF(clan IS NULL, id, NULL))")
+        pairs = stage(distinct_edges(pairs_across(postings, "word", "id", clan_or_self)))
+        placed = triplets(Graph(self.families.members, pairs))
+        apart = lookup(placed, self.families.bridges, ["src_family", "dst_family"], "left_anti")
+        one_way = stage(apart.select(*ENDS))
+        discard(pairs)
+        return both_directions(one_way)
 
     def neighbor_sums(self, values: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
         """Per document, the sum of each column of ``values(id, ...)`` over its neighbours.
@@ -160,7 +194,7 @@ class FoldedGraph:
             edges = edges.filter(F.col(f"src_{name}") == F.col(f"dst_{name}"))
         parts = edges.select("dst", *[f"src_{name}" for name in columns]).toDF("id", *columns)
         if self.families is not None:
-            parts = parts.unionByName(self.families.neighbor_sums(values, alike))
+            parts = parts.unionByName(self.families.neighbor_terms(values, alike))
         return parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in columns])
 
     @cached_property

@@ -36,16 +36,16 @@ def document_ranks(
 
 
 def _folded_ranks(graph: FoldedGraph, rule: Recurrence, iterations: int) -> DataFrame:
-    """Rank travels along the listed links and, pooled, along the links between families."""
+    """Rank travels along the listed links and, pooled, within clans and over bridges."""
     degrees, n_linked = stage_counted(document_degrees(graph))
     ranks = degrees.withColumn("rank", rule.start(F.col("id")))
     new_rank = rule.update(F.col("id"), F.sum("portion")).alias("rank")
-    n_rows = n_linked + graph.links.count() + graph.families.links.count()
+    n_rows = n_linked + graph.links.count() + graph.families.bridges.count()
     with laid_out(graph.links, n_rows=n_rows) as layout:
         for _ in range(iterations):
             portions = ranks.select("id", (F.col("rank") / F.col("out_degree")).alias("portion"))
             direct = layout.send(portions).select(F.col("dst").alias("id"), "portion")
-            received = direct.unionByName(graph.families.neighbor_sums(portions))
+            received = direct.unionByName(graph.families.neighbor_terms(portions))
             earlier, ranks = ranks, stage(degrees.join(received.groupBy("id").agg(new_rank), "id"))
             discard(earlier)
     return ranks.select("id", "rank")

@@ -201,6 +201,28 @@ def pairs_within(rows: DataFrame, key: str, member: str, crowded: bool = True) -
     else:
         tiles = rows.groupBy(key).agg(F.collect_set(member).alias("down")).filter("size(down) > 1")
         partners = later
+    return _listed_pairs(tiles, key, partners)
+
+
+def pairs_across(rows: DataFrame, key: str, member: str, group: Column) -> DataFrame:
+    """:func:`pairs_within` for keys that are not crowded, never visiting two of one ``group``.
+
+    All rows of a member must name the same group.
+    """
+    tiles = (
+        rows.groupBy(key, group)
+        .agg(F.collect_set(member).alias("members"))
+        .groupBy(key)
+        .agg(F.collect_list("members").alias("groups"))
+        .filter("size(groups) > 1")
+        .select("*", F.posexplode("groups").alias("n_before", "down"))
+        .selectExpr(key, "down", "flatten(slice(groups, n_before + 2, size(groups))) AS across")
+    )
+    return _listed_pairs(tiles, key, F.col("across"))
+
+
+def _listed_pairs(tiles: DataFrame, key: str, partners: Column) -> DataFrame:
+    """Pair each member of the list ``down`` with its ``partners``, which may use its ``place``."""
     return (
         tiles.select("*", F.posexplode("down").alias("place", "one"))
         .select(key, "one", F.explode(partners).alias("two"))

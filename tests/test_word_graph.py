@@ -100,6 +100,28 @@ def test_a_word_in_every_document_is_never_paired(spark):
     assert_same_rows(analytics.count_larger_source_edges(graph), [((n // 2) ** 2,)])
 
 
+def test_families_with_one_commonest_word_are_never_paired(spark):
+    # Each document has its own choice of twelve common words, and a rare word with seven others.
+    n, chosen = 4_096, "filter(sequence(0, 11), bit -> getbit(id, bit) = 1)::array<string>"
+    files = spark.range(n).selectExpr("id", f"array('the', 'r' || id div 8) || {chosen} AS words")
+    outsiders = spark.createDataFrame([(-1, ["0"]), (-2, ["r0"]), (-3, ["r0"])], files.schema)
+    graph = FoldedGraph.from_files(files.union(outsiders))
+    assert graph.families.bridges.count() == n and graph.links.count() == 2 * (8 + 8 + 1)
+    degrees = [(id_, n - 1 + id_ % 2 + 2 * (id_ < 8)) for id_ in range(n)]
+    assert_same_rows(analytics.document_degrees(graph), [*degrees, (-1, n // 2), (-2, 9), (-3, 9)])
+
+
+def test_folded_totals_of_running_text(spark, tiny_dir):
+    documents = spark.read.parquet(f"{tiny_dir}/documents.parquet").dropna(subset="text")
+    files = documents.selectExpr("doc_id AS id", "split(text, ' ') AS words")
+    truth = brute.WordGraph(files.collect())
+    with overridden(spark, {PAIR_TILE_ROWS.key: 16}):
+        graph = FoldedGraph.from_files(files)
+        assert_same_rows(analytics.average_neighbor_words(graph), truth.averages())
+        assert_same_rows(analytics.count_larger_source_edges(graph), [(truth.n_larger_source(),)])
+    assert 0 < graph.links.count() + graph.families.bridges.count() < len(truth.edges)
+
+
 def test_clusters_separate_two_vocabularies_joined_by_one_word(make_files):
     files = [(n, [f"{'ab'[n // 6]}{word}" for word in range(8)]) for n in range(12)]
     files += [(0, ["bridge"]), (6, ["bridge"]), (12, ["alone"])]
