@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import uniform
 from linkloom.llm.batches import annotate, arrow_schema, utf8
 from linkloom.llm.documents import document_key, filter_by_key, whole_text
 from linkloom.llm.minhash import HASH_TYPE, N_HASHES, Similarity, signatures_of
@@ -175,7 +176,9 @@ def _cliques(seats: DataFrame, similarity: Similarity) -> DataFrame:
 
     crowded = stage(seats.groupBy("cell").count().filter(F.col("count") > CROWDED_SETS))
     members = lookup(seats.select("cell", "id", "n_copies", "text"), crowded, "cell")
-    witnesses = top_per_group(members, "cell", ["id"], CORE_WITNESSES).groupBy("cell")
+    # Drawn against the cell's size, only a few dozen texts travel, however many tasks hold it.
+    drawn = members.filter(uniform(0, "id") * F.col("count") < 3 * CORE_WITNESSES)
+    witnesses = top_per_group(drawn, "cell", ["id"], CORE_WITNESSES).groupBy("cell")
     cores = stage(witnesses.applyInArrow(find_core, "cell long, core binary"))
     with_cores = lookup(members, cores, "cell", like=seats)
     return (
