@@ -3,7 +3,8 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Base patterns are
 telling by themselves and always reported. A weak match, such as a short password or a user name,
 is reported only if an interval join finds a complementary part close by in the same scope. A
-scope ends at a blank line, at a ``[section]`` header and at a ``---`` line.
+scope ends at a blank line, at a ``[section]`` header and at a ``---`` line. A connection URL,
+``scheme://user:password@host``, holds all three parts side by side.
 """
 
 from functools import reduce
@@ -50,6 +51,7 @@ WEAK_SECRETS = (
         needs=(":", "="),
     ),
     Part("blob", True, r"[A-Za-z0-9+/_-]{20,}={0,2}", check=r"^(?=.*[A-Z])(?=.*[a-z]).*[0-9]"),
+    Part("url_password", True, r"(?<=:)(?<=://[^\s:@/]{0,128}:)[^\s@/]++(?=@)", needs=("://",)),
 )
 # These matter only beside a secret, so they are sought only in texts that have one.
 COMPANIONS = (
@@ -64,9 +66,11 @@ COMPANIONS = (
         "endpoint",
         False,
         rf"(?i:host(?:name)?|server|endpoint){ASSIGNED}[A-Za-z0-9.:/_-]{{3,}}"
-        r"""|[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>?;,]+""",
+        r"""|[A-Za-z][A-Za-z0-9+]{1,15}://(?![^\s@/]++@)[^\s"'<>?;,]+""",
         needs=(":", "="),
     ),
+    Part("url_user", False, r"(?<=://)[^\s:@/]++(?=:[^\s@/]++@)", needs=("://",)),
+    Part("url_host", False, r"""(?<=@)(?<=://[^\s@/]{1,512}@)[^\s"'<>?;,]+""", needs=("://",)),
     Part("scope", False, r"\n[\x20\t]*+(?:\[[^\]\n]*\]|---)?[\x20\t\r]*+(?=\n)", needs=("\n",)),
 )
 PARTS = (*BASE_PARTS, *WEAK_SECRETS, *COMPANIONS)

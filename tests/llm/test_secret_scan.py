@@ -24,6 +24,11 @@ LINKING = {
     f"{ACCESS},{BLOB}": [BLOB],
     f"https://api.invalid/v1 token={BLOB}": ["https://api.invalid/v1"],
     f"see https://files.invalid/{BLOB}": [],
+    "é postgres://ada:h:2@db.invalid:5432/shop?ssl": ["ada", "h:2", "db.invalid:5432/shop"],
+    "redis://:hunter@cache.invalid": ["hunter", "cache.invalid"],
+    f"https://{HEX}@git.invalid/a": ["git.invalid/a"],
+    "ssh://ada@git.invalid:22/a mailto:ada@mail.invalid http://a.invalid:80/b@c": [],
+    "x://" + "a:" * 100_000: [],
     "user=ada\r\n\r\npwd=hunter": [],
     "[one]\nuser=ada\n[two]\npwd=hunter\nlogin: bob": ["pwd=hunter", "login: bob"],
     f"user=ada{' ' * 200}pwd=hunter": ["user=ada", "pwd=hunter"],
