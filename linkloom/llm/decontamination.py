@@ -7,6 +7,9 @@ many of the rarest are joined: one, for full containment. Matches that leave no
 are ruled out by length and position, and the rest are verified word by word. The corpus is split
 into words once; only documents with a candidate are split again.
 
+Benchmarks often open every item with one instruction. Such a window is sought and verified once,
+under a hash of the set of its ``owners``, and item ids are attached only to the finished report.
+
 Words are runs of ASCII digits and letters and of any non-ASCII characters, with A-Z in lower case.
 """
 
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.documents import ascii_lower, document_key, filter_by_key, whole_text
 from linkloom.plans.scratch import stage, stage_measured
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, tiled_join
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
@@ -43,9 +46,12 @@ def contamination_report(
     and other columns are ignored. Items without words are ignored, and an item without an id hits
     words but is not listed.
     """
-    sizes, overlaps = _search(docs, benchmark, window, containment, broadcast_shingles)
+    windows = stage(_item_windows(benchmark, window))
+    sizes, overlaps = _search(docs, windows, containment, broadcast_shingles)
+    overlaps = stage(overlaps.drop("n_words"))
     return (
-        sizes.join(overlaps.drop("n_words"), "document", "left")
+        sizes.join(overlaps, "document", "left")
+        .transform(lookup, stage(_item_lists(overlaps, windows)), "owner_sets", "left")
         .select(
             "document.doc_id",
             F.col("n_words").cast("long"),
@@ -60,18 +66,18 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, containment: float = 1.0
 ) -> DataFrame:
     """The rows, unchanged, in which benchmark windows hit less than a twentieth of the words."""
-    _, overlaps = _search(docs, benchmark, window, containment, BROADCAST_SHINGLES)
+    _, overlaps = _search(docs, _item_windows(benchmark, window), containment, BROADCAST_SHINGLES)
     return filter_by_key(docs, overlaps.filter(_is_contaminated()), keep=False)
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, window: int, containment: float, broadcast_shingles: int
+    docs: DataFrame, windows: DataFrame, containment: float, broadcast_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """``(document, n_words)`` for every row, and the overlaps of the documents that have any."""
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     shingles, measured = stage_measured(
-        _window_shingles(benchmark, window, containment),
+        _window_shingles(_distinct_windows(windows), containment),
         widths=F.collect_set("width"),
         n_rows=F.count(F.lit(1)),
     )
@@ -109,16 +115,28 @@ def _shingle(words: str, position: str) -> Column:
     return F.xxhash64(F.slice(words, F.col(position) + 1, F.col("width")))
 
 
-def _window_shingles(benchmark: DataFrame, window: int, containment: float) -> DataFrame:
-    """One row per ``shingle`` of each window ``wanted`` of each item."""
-    n_shingles = F.col("length") - F.col("width") + 1
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """``(item_id, wanted)``: the words of each distinct window of each item."""
     return (
         benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
         .filter(F.size("words") > 0)
         .withColumn("length", F.least(F.size("words"), F.lit(window)))
         .withColumn("first", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
-        .select("item_id", "length", F.expr("slice(words, first, length) AS wanted"))
+        .select("item_id", F.expr("slice(words, first, length) AS wanted"))
         .distinct()
+    )
+
+
+def _distinct_windows(windows: DataFrame) -> DataFrame:
+    """``(wanted, owners)``; windows that the same items hold have the same ``owners``."""
+    return windows.groupBy("wanted").agg(F.bit_xor(F.xxhash64("item_id")).alias("owners"))
+
+
+def _window_shingles(windows: DataFrame, containment: float) -> DataFrame:
+    """One row per ``shingle`` of each window."""
+    n_shingles = F.col("length") - F.col("width") + 1
+    return (
+        windows.withColumn("length", F.size("wanted"))
         .withColumn("width", F.least("length", F.lit(SHINGLE_WORDS)))
         .withColumn("required", F.ceil(F.round(containment * n_shingles, 9)))
         .withColumn("n_prefix", n_shingles - F.col("required") + 1)
@@ -142,13 +160,13 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The prefix of each window: its ``n_prefix`` shingles that the corpus holds least often."""
-    by_rarity = Window.partitionBy("item_id", "wanted").orderBy("count", "offset")
+    by_rarity = Window.partitionBy("wanted").orderBy("count", "offset")
     return (
         lookup(shingles, frequencies, "shingle", "left")
         .fillna(0, "count")
         .withColumn("rank", F.row_number().over(by_rarity))
         .filter("rank <= n_prefix")
-        .select("shingle", "offset", "item_id", "wanted", "length", "width", "required")
+        .select("shingle", "offset", "owners", "wanted", "length", "width", "required")
     )
 
 
@@ -174,8 +192,20 @@ def _per_document(hits: DataFrame) -> DataFrame:
     return (
         hits.groupBy("document", F.col("n_words").cast("long").alias("n_words"))
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("owners")).alias("owner_sets"),
             F.sort_array(F.collect_set(span)).alias("spans"),
         )
-        .select("document", "n_words", n_covered.alias("n_hit"), "item_ids", "spans")
+        .select("document", "n_words", n_covered.alias("n_hit"), "owner_sets", "spans")
+    )
+
+
+def _item_lists(overlaps: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(owner_sets, item_ids)``, listed once for all documents that overlap the same items."""
+    owned = lookup(windows, _distinct_windows(windows), "wanted")
+    items = stage(owned.select("owners", "item_id").distinct())
+    asked = overlaps.select("owner_sets").distinct().withColumn("owners", F.explode("owner_sets"))
+    return (
+        tiled_join(asked, items, "owners")
+        .groupBy("owner_sets")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

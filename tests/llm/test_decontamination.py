@@ -79,6 +79,15 @@ def test_only_contaminated_rows_are_dropped(make_docs, make_items):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_instruction_shared_by_many_items_lists_them_all(make_docs, make_items, crowded):
+    instruction = prose(70, 16)
+    items = [(n, f"{instruction if n % 3 else ''} {prose(100 + n, 14)}") for n in range(60)]
+    rows = [(n, f"{prose(200 + n, n)} {instruction}") for n in range(20)]
+    rows += [(20 + n, f"{items[n][1]} and {items[2 * n][1]}") for n in range(7)]
+    report = contamination_report(make_docs(rows), make_items(items))
+    assert_same_rows(report.drop("spans"), brute_force(rows, items, 1))
+
+
 def test_empty_tables(make_docs, make_items):
     assert contamination_report(make_docs([]), make_items(ITEMS)).count() == 0
     report = contamination_report(make_docs([(1, "two words")]), make_items([]))
