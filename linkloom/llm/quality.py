@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import annotate, utf8
@@ -63,9 +63,9 @@ REPORTED = (
     "n_repeat_words",
     "n_flagged_words",
 )
-# A word is flagged if enough toxic documents hold it and hardly any others do.
-MOST_FLAGGED_WORDS = 1_000
-FLAG_SUPPORT_ROWS, FLAG_SUPPORT_SHARE, FLAG_PRECISION = 4, 0.02, 0.9
+# A word is flagged if enough toxic documents hold it, hardly any others do, and luck is an
+# unlikely reason for that.
+FLAG_SUPPORT_ROWS, FLAG_PRECISION, FLAG_CHANCE = 4, 0.9, 0.001
 
 
 @dataclass(frozen=True)
@@ -102,8 +102,8 @@ def fit_quality_model(
     labelled = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     stamped = annotate(top_per_group(labelled, "doc_id", ["text"], 1), _stamp, "stamp long")
     distinct = top_per_group(stamped, ["stamp", "good", "toxic"], ["doc_id"], 1)
-    sample, measured = stage_measured(distinct, n_toxic=F.count_if("toxic"))
-    flagged = _telling_words(sample, measured["n_toxic"]) if measured["n_toxic"] else ()
+    sample, measured = stage_measured(distinct, toxic_share=F.avg(F.col("toxic").cast("int")))
+    flagged = _telling_words(sample, measured["toxic_share"]) if measured["toxic_share"] else ()
 
     def describe(texts: pa.Array) -> tuple:
         return (list(feature_matrix(text_statistics(utf8(texts), flagged))),)
@@ -174,8 +174,23 @@ def _stamp(texts: pa.Array) -> tuple:
     return (np.minimum.reduceat(hashes, offsets[:-1]).view(np.int64),)
 
 
-def _telling_words(sample: DataFrame, n_toxic: int) -> tuple[str, ...]:
-    """The words that mark the toxic documents of the sample."""
+def _chance(toxic_share: float) -> Column:
+    """Chernoff's bound on the probability that ``n_toxic`` of ``n_all`` random texts are toxic."""
+    n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.coalesce(count * F.log(F.try_divide(count, n_all * share)), F.lit(0))
+
+    bound = F.exp(-surprise(n_toxic, toxic_share) - surprise(n_all - n_toxic, 1 - toxic_share))
+    return F.when(n_toxic > n_all * toxic_share, bound).otherwise(1)
+
+
+def _telling_words(sample: DataFrame, toxic_share: float) -> tuple[str, ...]:
+    """All words that mark the toxic documents of the sample, which bounds their number.
+
+    Support is a count and not a share, as the insults of a rare language are in only a tiny
+    share of the toxic documents however many are labelled.
+    """
 
     def distinct_words(texts: pa.Array) -> tuple:
         return ([list(set(text.translate(BARE_WORDS).split())) for text in utf8(texts)],)
@@ -185,9 +200,8 @@ def _telling_words(sample: DataFrame, n_toxic: int) -> tuple[str, ...]:
         held.select(F.explode("words").alias("word"), "toxic")
         .groupBy("word")
         .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
-        .filter(F.col("n_toxic") >= max(FLAG_SUPPORT_ROWS, FLAG_SUPPORT_SHARE * n_toxic))
+        .filter(F.col("n_toxic") >= FLAG_SUPPORT_ROWS)
         .filter(F.col("n_toxic") >= FLAG_PRECISION * F.col("n_all"))
-        .orderBy(F.desc("n_toxic"), "word")
-        .limit(MOST_FLAGGED_WORDS)
+        .filter(_chance(toxic_share) <= FLAG_CHANCE)
     )
-    return tuple(row["word"] for row in telling.collect())
+    return tuple(sorted(row["word"] for row in telling.collect()))

@@ -81,6 +81,40 @@ def test_held_out_documents_are_judged_rightly(spark):
     shares = tested.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
     kept = {(quality, toxic): share for quality, toxic, share in shares}
     assert kept[1, 0] >= 0.97 and kept[0, 0] <= 0.1 and kept[1, 1] <= 0.2
+    toxic = tested.filter("quality = 1 AND toxic = 1")
+    recall = dict(toxic.groupBy("lang").agg(F.avg((~F.col("kept")).cast("int"))).collect())
+    assert recall.keys() == {"de", "en", "es", "fr"}
+    assert min(recall.values()) >= 0.75, recall
+
+
+def test_the_insults_of_a_rare_language_are_learned(spark, make_docs):
+    # The texts are made up for the test; "rascal" and "bribón" stand in for insults.
+    endings = ["rascal"] * 960 + ["bribón"] * 12 + ["meadow"] * 960 + ["jardín"] * 12
+    docs = make_docs((n, f"{prose(n, 30)} {word}") for n, word in enumerate(endings))
+    labels = spark.createDataFrame([(n, 1, int(n < 972)) for n in range(len(endings))], LABELS)
+    unseen = list(enumerate(["rascal", "bribón", "meadow", "jardín"] * 10, start=2_000))
+    held_out = make_docs((n, f"{prose(n, 30)} {word}") for n, word in unseen)
+    model = fit_quality_model(docs, labels)
+    expected = [(n, word in ("meadow", "jardín")) for n, word in unseen]
+    assert_same_rows(judge_quality(held_out, model).select("doc_id", "kept"), expected)
+
+
+def test_a_word_that_luck_may_have_put_in_toxic_texts_is_not_flagged(spark, make_docs):
+    # The texts are made up for the test; "rascal" stands in for an insult.
+    endings = ["rascal meadow"] * 4 + ["rascal"] * 16 + [""] * 20
+    docs = make_docs((n, f"{prose(n, 30)} {ending}") for n, ending in enumerate(endings))
+    labels = spark.createDataFrame([(n, 1, int(n < 20)) for n in range(40)], LABELS)
+    assert fit_quality_model(docs, labels).flagged_words == ("rascal",)
+
+
+def test_many_common_insults_do_not_crowd_out_a_rare_one(spark, make_docs):
+    # The texts are made up for the test; the numbered words and "bribón" stand in for insults.
+    common = [f"rascal{n}" for n in range(1_200)]
+    held = [common[n::12] for n in range(12)] * 8 + [["bribón"]] * 4 + [["meadow"]] * 900
+    docs = make_docs((n, " ".join(f"{w} {n}" for w in words)) for n, words in enumerate(held))
+    labels = [(n, 1, int(n < 100)) for n in range(len(held))]
+    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    assert set(model.flagged_words) == {*common, "bribón"}
 
 
 def test_copies_of_one_toxic_text_do_not_flag_its_words(spark, make_docs):
