@@ -2,8 +2,8 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Base patterns are
 telling by themselves and always reported. A weak match, such as a short password or a user name,
-is reported only if an interval join finds a complementary part close by in the same scope. A
-scope ends at a blank line, at a ``[section]`` header and at a ``---`` line. A connection URL,
+is reported only if a complementary part stands in the same scope, however far away. A scope ends
+at a blank line, at a ``[section]`` header and at a ``---`` line. A connection URL,
 ``scheme://user:password@host``, holds all three parts side by side.
 """
 
@@ -77,19 +77,19 @@ PARTS = (*BASE_PARTS, *WEAK_SECRETS, *COMPANIONS)
 SCOPE_BREAK = len(PARTS) - 1
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row; a span is ``(kind, start, end, base)``, in code points.
 
     Matches of one kind are leftmost and do not overlap. A weak match is reported, with ``base``
-    false, unless it lies inside a base match, and only if a separate part at most ``reach`` code
-    points away complements it: a secret needs an identifier or an endpoint, and those need a
-    secret. Spans ascend by start, then by the order of ``PARTS``.
+    false, unless it lies inside a base match, and only if a separate part anywhere in its scope
+    complements it: a secret needs an identifier or an endpoint, and those need a secret. Spans
+    ascend by start, then by the order of ``PARTS``.
 
     A null text has no spans. Each row is scanned by its own text, whatever its id, and other
     columns are ignored. Only the lengths of matches are shuffled, never their text.
     """
     parts = stage(_located(_matches(docs)))
-    reported = parts.filter("base").unionByName(_linked(parts, reach))
+    reported = parts.filter("base").unionByName(_linked(parts))
     kinds = F.lit([part.kind for part in PARTS])
     in_order = F.sort_array(F.collect_list(F.struct("start", "part", "end", "base")))
     spans = F.transform(
@@ -158,30 +158,25 @@ def _located(matches: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement within reach.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complement in their scope and lie inside no base match.
 
-    The interval join is an equi-join on stretches of the text. Matches of a kind do not overlap,
-    so a stretch holds a bounded number of them, however long its scope is.
+    Some complement stands clear of a part exactly if the first to end or the last to start does.
+    So no pairs are formed, however many parts a scope holds.
     """
-    width = max(reach, 64)
-
-    def stretches(margin: int) -> Column:
-        first, last = (F.col("start") - margin) / width, (F.col("end") + margin) / width
-        return F.explode(F.sequence(F.floor(first), F.floor(last))).alias("stretch")
-
-    is_secret = F.lit([part.is_secret for part in PARTS])[F.col("part")].alias("is_secret")
-    other = F.struct("start", "end", "base", is_secret).alias("other")
-    others = parts.select("document", "scope", other, stretches(0))
-    distance = F.expr("greatest(other.start - end, start - other.end)")
-    complements = F.expr("other.is_secret != is_secret") & distance.between(0, reach)
-    encloses = F.expr("other.base AND other.start <= start AND end <= other.end")
+    of_scope = Window.partitionBy("document", "scope")
+    start, end = F.col("start"), F.col("end")
+    is_secret = F.lit([part.is_secret for part in PARTS])[F.col("part")]
+
+    def stands_clear(wanted: Column) -> Column:
+        first_end = F.min(F.when(wanted, end)).over(of_scope)
+        last_start = F.max(F.when(wanted, start)).over(of_scope)
+        return (first_end <= start) | (last_start >= end)
+
+    complemented = F.when(is_secret, stands_clear(~is_secret)).otherwise(stands_clear(is_secret))
+    base_end = F.max(F.when(F.col("base"), end).otherwise(0)).over(of_scope.orderBy("start"))
     return (
-        parts.filter("NOT base")
-        .select("*", is_secret, stretches(reach))
-        .join(others, ["document", "scope", "stretch"])
-        .groupBy(parts.columns)
-        .agg((F.bool_or(complements) & ~F.bool_or(encloses)).alias("linked"))
-        .filter("linked")
+        parts.withColumn("linked", complemented & (base_end < end))
+        .filter("linked AND NOT base")
         .drop("linked")
     )

@@ -32,7 +32,12 @@ LINKING = {
     "user=ada\r\n\r\npwd=hunter": [],
     "[one]\nuser=ada\n[two]\npwd=hunter\nlogin: bob": ["pwd=hunter", "login: bob"],
     f"user=ada{' ' * 200}pwd=hunter": ["user=ada", "pwd=hunter"],
-    f"user=ada{' ' * 201}pwd=hunter": [],
+    f"user=ada{' ' * 201}pwd=hunter": ["user=ada", "pwd=hunter"],
+    "[db]\nhost=db.invalid\n" + "# a note\n" * 40 + "pwd=hunter": ["host=db.invalid", "pwd=hunter"],
+    "[db]\nhost=db.invalid\n" + "# a note\n" * 40 + "[mail]\npwd=hunter": [],
+    f"pwd=hunter{' ' * 300_000}user=ada": ["pwd=hunter", "user=ada"],
+    f"{ACCESS}{' ' * 500}{BLOB}": [BLOB],
+    f"user=ada{' ' * 500}token={BLOB}": ["user=ada"],
     "user=ada pwd=hunter\n" + " " * 300_000 + "end": ["user=ada", "pwd=hunter"],
     "user=ada pwd=hunter " * 2_000: ["user=ada", "pwd=hunter"] * 2_000,
 }
