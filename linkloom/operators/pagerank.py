@@ -9,38 +9,74 @@ of sinks.
   receives nothing keeps its rank.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import DEFAULT_RESET_PROB, damped_rank
+from linkloom.functions.numbers import DEFAULT_RESET_PROB
 from linkloom.operators.edges import distinct_edges, edge_endpoints
 from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.graph import Graph, out_degrees, transition_weights, triplets
+from linkloom.operators.vertex_blocks import VertexBlocks, in_blocks
+from linkloom.operators.vertex_kernels import rank_growth, rank_rows, rank_step
 from linkloom.plans.layout import EdgeLayout, laid_out, repeat
-from linkloom.plans.scratch import checkpoint
+from linkloom.plans.scratch import checkpoint, discard, stage_counted
 
 DEFAULT_ITERATIONS = 20
 # Edge lists use this id for an unknown source. It alone starts at the reset probability.
 UNKNOWN_SOURCE = -1
 
 
+class Levels(NamedTuple):
+    """A vertex's rank at the ``start``, the ``base`` it adds to receipts, and its rank if ``idle``.
+
+    A vertex is idle in an iteration in which nothing arrives. None means unranked.
+    """
+
+    start: float
+    base: float
+    idle: float | None
+
+
 @dataclass(frozen=True)
 class Recurrence:
-    """One ranking rule.
+    """One ranking rule: the next rank is a vertex's base plus ``damping`` times what it received.
 
-    ``start(id)`` is the rank before the first iteration. ``update(id, received)`` is the next
-    rank, where ``received`` is null if nothing arrived. ``weight`` names the edge column in
-    proportion to which a source divides its rank.
+    Vertices have the ``usual`` levels, unless ``exceptions`` has others for their id. ``weight``
+    names the edge column in proportion to which a source divides its rank.
     """
 
-    start: Callable[[Column], Column]
-    update: Callable[[Column, Column], Column]
+    damping: float
+    usual: Levels
+    exceptions: Mapping[int | str, Levels] = field(default_factory=dict)
     weight: str = "weight"
 
+    def _level(self, vertex: Column, name: str) -> Column:
+        level = F.lit(getattr(self.usual, name)).cast("double")
+        for id_, levels in self.exceptions.items():
+            # A string literal compares cleanly with both integer and string ids.
+            level = F.when(vertex == str(id_), getattr(levels, name)).otherwise(level)
+        return level
+
+    def start(self, vertex: Column) -> Column:
+        """The rank before the first iteration."""
+        return self._level(vertex, "start")
+
+    def update(self, vertex: Column, received: Column) -> Column:
+        """The next rank, where ``received`` is null if nothing arrived."""
+        damped = self._level(vertex, "base") + self.damping * received
+        return F.coalesce(damped, self._level(vertex, "idle"))
+
+    def plain(self) -> dict:
+        """The rule in built-in types, which a task can read without this package."""
+        exceptions = {id_: tuple(levels) for id_, levels in self.exceptions.items()}
+        return {**vars(self), "usual": tuple(self.usual), "exceptions": exceptions}
+
 
 def check_reset_prob(reset_prob: float) -> None:
     """Reject a reset probability outside [0, 1]."""
@@ -50,21 +86,14 @@ def check_reset_prob(reset_prob: float) -> None:
 
 def link_recurrence() -> Recurrence:
     """The rule of :func:`pagerank_links`, in which a null rank means unranked."""
-    return Recurrence(lambda _: F.lit(1.0), lambda _, received: damped_rank(received))
+    return Recurrence(1 - DEFAULT_RESET_PROB, Levels(1.0, DEFAULT_RESET_PROB, None))
 
 
 def graph_recurrence(reset_prob: float = DEFAULT_RESET_PROB, weight: str = "weight") -> Recurrence:
     """The rule of :func:`pagerank_graph`."""
     check_reset_prob(reset_prob)
-
-    def start(vertex: Column) -> Column:
-        # A string literal compares cleanly with both integer and string ids.
-        return F.when(vertex == str(UNKNOWN_SOURCE), float(reset_prob)).otherwise(0.0)
-
-    def update(vertex: Column, received: Column) -> Column:
-        return F.coalesce(damped_rank(received, reset_prob), start(vertex))
-
-    return Recurrence(start, update, weight)
+    unknown = {UNKNOWN_SOURCE: Levels(reset_prob, reset_prob, reset_prob)}
+    return Recurrence(1 - reset_prob, Levels(0.0, reset_prob, 0.0), unknown, weight)
 
 
 class RankLoop:
@@ -116,6 +145,41 @@ def rank_loop(edges: DataFrame, recurrences: Mapping[str, Recurrence]) -> Iterat
         yield RankLoop(layout, recurrences)
 
 
+class RankBlocks:
+    """Runs recurrences side by side over blocks of vertices. A state is one step's messages."""
+
+    def __init__(self, graph: VertexBlocks, recurrences: Mapping[str, Recurrence]):
+        self.graph = graph
+        self.rules = {name: rule.plain() for name, rule in recurrences.items()}
+
+    def advance(self, iterations: int, state: DataFrame | None = None) -> DataFrame:
+        """The state so many iterations after ``state``, or after the start."""
+        return self.graph.exchange(partial(rank_step, self.rules), iterations, state)
+
+    def growth(self, first: DataFrame, earlier: DataFrame, last: DataFrame) -> float:
+        """The greatest rise of a rank between two states, relative to its rank in the ``first``."""
+        moments = enumerate((first, earlier, last))
+        states = [state.withColumn("moment", F.lit(moment)) for moment, state in moments]
+        history, compare = reduce(DataFrame.union, states), partial(rank_growth, self.rules)
+        rises = self.graph.read(history, compare, "growth double")
+        return rises.agg(F.max("growth")).first()[0] or 0.0
+
+    def ranks(self, state: DataFrame) -> DataFrame:
+        """Store ``id`` and one rank column per recurrence, for every vertex."""
+        columns = ", ".join(f"`{name}` double" for name in self.rules)
+        return self.graph.vertices(state, partial(rank_rows, self.rules), columns)
+
+
+@contextmanager
+def rank_blocks(edges: DataFrame, recurrences: Mapping[str, Recurrence]) -> Iterator[RankBlocks]:
+    """Open :class:`RankBlocks` over distinct edges that carry the recurrences' weights."""
+    weights = sorted({rule.weight for rule in recurrences.values()})
+    stored, n_edges = stage_counted(edges.select("src", "dst", *weights))
+    with in_blocks(stored, n_edges, weights, grouped=True) as graph:
+        discard(stored)
+        yield RankBlocks(graph, recurrences)
+
+
 def iterate_ranks(
     edges: DataFrame, recurrences: Mapping[str, Recurrence], iterations: int
 ) -> DataFrame:

@@ -11,23 +11,25 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import DEFAULT_RESET_PROB, damped_rank
+from linkloom.functions.numbers import DEFAULT_RESET_PROB
 from linkloom.operators.edges import distinct_edges, edge_endpoints
 from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
+    Levels,
     Recurrence,
     check_reset_prob,
     counted_edges,
     graph_recurrence,
     iterate_ranks,
     link_recurrence,
+    rank_blocks,
     rank_loop,
     unit_edges,
 )
 from linkloom.plans.lanes import for_each_batch, lane_names, lanes_to_rows
 from linkloom.plans.layout import STEPS_PER_CHECKPOINT, laid_out, repeat
-from linkloom.plans.scratch import checkpoint, stage
+from linkloom.plans.scratch import checkpoint, discard, stage
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +49,7 @@ class ConvergedRanks:
 
 def _always_reset(start: float, reset_prob: float) -> Recurrence:
     check_reset_prob(reset_prob)
-    return Recurrence(
-        lambda _: F.lit(start),
-        lambda _, received: damped_rank(F.coalesce(received, F.lit(0.0)), reset_prob),
-    )
+    return Recurrence(1 - reset_prob, Levels(start, reset_prob, reset_prob))
 
 
 def weighted_ranks(
@@ -80,14 +79,9 @@ def reset_sweep(
     return lanes_to_rows(ranks, lanes, "reset_percent", "rank")
 
 
-def _personal_recurrence(landmark: int | str, reset_prob: float) -> Recurrence:
-    def start(vertex: Column) -> Column:
-        return F.when(vertex == landmark, 1.0).otherwise(0.0)
-
-    def update(vertex: Column, received: Column) -> Column:
-        return reset_prob * start(vertex) + (1 - reset_prob) * F.coalesce(received, F.lit(0.0))
-
-    return Recurrence(start, update)
+def _personal_recurrence(landmark: int | str | None, reset_prob: float) -> Recurrence:
+    restart = {} if landmark is None else {landmark: Levels(1.0, reset_prob, reset_prob)}
+    return Recurrence(1 - reset_prob, Levels(0.0, 0.0, 0.0), restart)
 
 
 def personalized_ranks(
@@ -185,19 +179,17 @@ def converged_ranks(
     if reset_prob <= 0:
         raise ValueError("convergence needs a positive reset probability")
     block = STEPS_PER_CHECKPOINT
-    growth = F.max((F.col("rank") - F.col("earlier")) / F.col("first"))
-    with rank_loop(unit_edges(edges), {"rank": _always_reset(reset_prob, reset_prob)}) as loop:
-        first = ranks = checkpoint(loop.advance(block - 1))
+    with rank_blocks(unit_edges(edges), {"rank": _always_reset(reset_prob, reset_prob)}) as loop:
+        first = state = stage(loop.advance(block - 1))
         change = float("inf")
         for iterations in range(2 * block - 1, max_iterations + 1, block):
-            earlier, ranks = ranks, checkpoint(loop.advance(block, ranks))
-            history = ranks.join(earlier.toDF("id", "earlier").hint("shuffle_hash"), "id").join(
-                first.toDF("id", "first").hint("shuffle_hash"), "id"
-            )
-            change = history.agg(growth).first()[0] or 0.0
+            earlier, state = state, stage(loop.advance(block, state))
+            change = loop.growth(first, earlier, state)
+            if earlier is not first:
+                discard(earlier)
             if change <= tolerance / (1 + tolerance):
                 log.info("converged after %d iterations, last change %.3g", iterations, change)
-                ranks = _scaled_to_one(checkpoint(loop.finish(ranks)), "rank")
+                ranks = _scaled_to_one(loop.ranks(state), "rank")
                 return ConvergedRanks(ranks, iterations, change)
     raise NotConvergedError(f"ranks still move by {change:.3g} after {max_iterations} iterations")
 
