@@ -1,85 +1,45 @@
 """Core decomposition. Direction and repeats are ignored.
 
-Every vertex holds an upper bound on its core number, which two kinds of step lower. Taking the
-h-index of the neighbours' bounds (Montresor et al., 2013) comes close within a few steps, but
-sends a message along every tie. What remains are long, thin cascades. Those are followed with
-counters, so that only the few vertices that drop send anything.
+Every vertex holds an upper bound on its core number, and lowers it to the h-index of its
+neighbours' bounds until none changes (Montresor et al., 2013). That comes close within a few steps.
+What remains are long, thin cascades. The blocks of vertices therefore remember the bounds and
+exchange only the drops since then, as compressed arrays that are nearly all zero.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import both_directions, tie_degrees, undirected_ties, with_stay_edges
-from linkloom.operators.graph import Graph, triplets
-from linkloom.plans.layout import laid_out, repeat, until_stable
-from linkloom.plans.scratch import discard, stage, stage_counted, stage_measured
+from linkloom.operators.core_kernels import core_rows, core_step, remember_bounds
+from linkloom.operators.edges import both_directions, undirected_ties
+from linkloom.operators.vertex_blocks import in_blocks
+from linkloom.plans.layout import STEPS_PER_CHECKPOINT
+from linkloom.plans.scratch import discard, stage_counted, stage_measured
 
 H_INDEX_STEPS = 6
+# The bounds are remembered anew once one of them has dropped this far.
 COUNTED_LEVELS = 5
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, degree, core)``: the largest k for which each vertex is in the k-core."""
     ties, n_ties = stage_counted(undirected_ties(edges))
-    degrees = tie_degrees(ties)
     # A k-core has more than k * k / 2 ties. This also bounds a hub's histogram of bounds.
-    bound = F.least("degree", F.lit(math.isqrt(2 * n_ties))).cast("int")
-    bounds, exact = degrees.select("id", bound.alias("core")), False
-    while not exact:
-        bounds, exact = _follow_cascades(ties, _take_h_indexes(ties, n_ties, bounds))
-    return degrees.join(bounds, "id")
-
-
-def _take_h_indexes(ties: DataFrame, n_ties: int, bounds: DataFrame) -> DataFrame:
-    descending = Window.partitionBy("id").orderBy(F.desc("core"))
-    at_least = F.sum("count").over(descending.rowsBetween(Window.unboundedPreceding, 0))
-    h_index = F.max(F.least("core", "at_least")).cast("int").alias("core")
-    with laid_out(both_directions(ties), n_rows=2 * n_ties) as layout:
-
-        def step(state: DataFrame) -> DataFrame:
-            histogram = layout.send(state).groupBy(F.col("dst").alias("id"), "core").count()
-            return histogram.withColumn("at_least", at_least).groupBy("id").agg(h_index)
-
-        return stage(repeat(step, bounds, H_INDEX_STEPS))
-
-
-def _follow_cascades(ties: DataFrame, bounds: DataFrame) -> tuple[DataFrame, bool]:
-    """Lower each bound by up to ``COUNTED_LEVELS``; the result is exact if none falls that far.
-
-    ``slack_j`` is how many neighbours a vertex can still lose at the level j below its bound. It
-    leaves that level when the slack turns negative. ``drops`` counts the levels it has left and
-    ``told`` those its neighbours know of. An arc's ``gap`` is its source's bound less its
-    destination's.
-    """
-    ends = stage(triplets(Graph(bounds, ties)))
-    arcs = both_directions(ends, "original").selectExpr(
-        "src",
-        "dst",
-        "IF(original, src_core - dst_core, dst_core - src_core) AS gap",
-        "IF(original, dst_core, src_core) AS core",
-    )
-    levels = range(COUNTED_LEVELS)
-    initial = [F.expr(f"count_if(gap >= -{j}) - max(core) + {j} AS slack_{j}") for j in levels]
-    merges = [F.expr(f"sum(IF(stay, slack_{j}, -getbit(lost, {j}))) AS slack_{j}") for j in levels]
-    # One bit for each of the destination's levels at which it has just lost the source.
-    lost = F.expr(f"((1 << drops) - (1 << told)) << {COUNTED_LEVELS} >> ({COUNTED_LEVELS} + gap)")
-    drops = F.expr(" + ".join(f"int(slack_{j} < 0)" for j in levels))
-    receiver, told = F.expr("dst AS id"), F.expr("max(IF(stay, drops, 0)) AS told")
-    derived = {"drops": drops, "changed": drops > F.col("told")}
-    near = arcs.filter(F.abs("gap") < COUNTED_LEVELS).drop("core")
-    with laid_out(with_stay_edges(near, bounds)) as layout:
-
-        def step(state: DataFrame) -> DataFrame:
-            news = layout.send(state).filter("stay OR drops > told").withColumn("lost", lost)
-            return news.groupBy(receiver).agg(told, *merges).withColumns(derived)
-
-        start = arcs.groupBy(receiver).agg(F.lit(0).alias("told"), *initial).withColumns(derived)
-        stable = until_stable(step, start, every=10)
-    lowered, measured = stage_measured(
-        bounds.join(stable, "id").selectExpr("id", "core - drops AS core", "drops"),
-        n_open=F.count_if(F.col("drops") == COUNTED_LEVELS),
-    )
-    discard(ends, bounds)
-    return lowered.drop("drops"), not measured["n_open"]
+    highest = math.isqrt(2 * n_ties)
+    with in_blocks(both_directions(ties), 2 * n_ties) as graph:
+        discard(ties)
+        drops, steps = None, H_INDEX_STEPS
+        while True:
+            earlier, lowered = drops, graph.exchange(partial(core_step, highest), steps, drops)
+            drops, measured = stage_measured(lowered, deepest=F.max("change"))
+            if earlier is not None:
+                discard(earlier)
+            if not measured["deepest"]:
+                return graph.vertices(drops, partial(core_rows, highest), "degree long, core int")
+            if measured["deepest"] >= COUNTED_LEVELS:
+                graph.revise(drops, partial(remember_bounds, highest))
+                discard(drops)
+                drops = None
+            steps = STEPS_PER_CHECKPOINT
