@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import truncated_mean
 from linkloom.operators.changes import CLOCK
 from linkloom.operators.edges import both_directions
 from linkloom.operators.folded import FoldedGraph
 from linkloom.operators.graph import ENDS, Graph
-from linkloom.operators.word_analytics import average_neighbor_words
 from linkloom.operators.words import (
     document_sizes,
     file_postings,
@@ -39,6 +39,7 @@ FILES = (
 POSTINGS = "word string, id long"
 VERTICES = "id long, n_words long"
 EDGES = "src long, dst long, shared_words array<string>"
+TOTALS = "id long, n_words long, n_neighbors long, total_words long"
 AVERAGES = "id long, avg_words double"
 
 
@@ -159,25 +160,73 @@ class StoredWordGraph:
 
 
 class StoredNeighborAverages:
-    """Each document's truncated neighbour average, over a stored corpus."""
+    """Each document's truncated neighbour average, over a stored corpus.
+
+    The sums behind the averages are stored too. A batch takes the old text of each touched document
+    out of its neighbours' sums and puts the new text in, so their other words are never read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.corpus = StoredCorpus(spark, folder)
+        self.totals = VersionedTable(spark, child(folder, "totals"), TOTALS, ["id"])
         self.averages = VersionedTable(spark, child(folder, "averages"), AVERAGES, ["id"])
 
     def load(self, files: DataFrame) -> None:
         """Build the first version from ``files(path, text)``, unless there is one."""
-        graph = FoldedGraph.from_files(self.corpus.load(files))
-        self.averages.publish(average_neighbor_words(graph), 0)
+        self._total_all(self.corpus.load(files), 0)
+        self.averages.publish(_averages(self.totals.read(before=1)), 0)
+
+    def _total_all(self, files: DataFrame, version: int) -> None:
+        graph = FoldedGraph.from_files(files)
+        lengths = graph.documents.selectExpr("id", "1 AS n_neighbors", "n_words AS total_words")
+        totals = graph.documents.join(graph.neighbor_sums(lengths), "id", "left")
+        self.totals.publish(totals.fillna(0), version)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        """Recompute the touched documents and all their neighbours, old and new."""
+        """Recompute the touched documents, and correct all their neighbours, old and new."""
         change = self.corpus.apply(changes, version)
-        neighbors = self.corpus.holders(change.before.union(change.after), version).select("id")
-        affected = stage(neighbors.union(change.touched).distinct())
-        # Only the words of affected documents can give them a neighbour.
-        relevant = stage(self.corpus.holders(self.corpus.live(affected, version), version))
-        sizes = document_sizes(self.corpus.live(relevant.select("id").distinct(), version))
-        graph = FoldedGraph.from_postings(sizes, relevant)
-        fresh = stage(affected.join(average_neighbor_words(graph), "id", "left"))
-        self.averages.merge(fresh.dropna(), version, deletes=fresh.filter("avg_words IS NULL"))
+        earlier = self.corpus.files.latest_version(before=version)
+        if earlier is not None and self.totals.next_version() <= earlier:
+            self._total_all(self.corpus.files.read(version).filter("words IS NOT NULL"), earlier)
+        fresh = stage(self._changed_totals(change, version))
+        gone = stage(change.touched.join(change.after, "id", "left_anti"))
+        lonely = fresh.filter("n_neighbors = 0").select("id")
+        with meanwhile(gone.sparkSession, partial(self.totals.merge, fresh, version, deletes=gone)):
+            self.averages.merge(_averages(fresh), version, deletes=gone.union(lonely))
+
+    def _changed_totals(self, change: CorpusChange, version: int) -> DataFrame:
+        """The new totals of the touched documents and of the holders of their old and new words.
+
+        A vertex is a document with a ``sign``: -1 as it was, 1 as it is now, 0 if it is untouched.
+        """
+
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.withColumn("id", F.expr(f"named_struct('document', id, 'sign', {sign})"))
+
+        texts = stage(signed(change.before, -1).union(signed(change.after, 1)))
+        holders = self.corpus.holders(texts, version).join(change.touched, "id", "left_anti")
+        holders = stage(holders)
+        known = stage(self.totals.matching(holders.select("id").distinct(), before=version))
+        graph = FoldedGraph.from_postings(
+            signed(known, 0).unionByName(document_sizes(texts), allowMissingColumns=True),
+            signed(holders, 0).unionByName(file_postings(texts)),
+        )
+        terms = graph.documents.selectExpr(
+            "id",
+            "int(id.sign >= 0) AS n_present",
+            "int(id.sign >= 0) * n_words AS words_present",
+            "id.sign AS n_gained",
+            "id.sign * n_words AS words_gained",
+        )
+        summed = graph.documents.join(graph.neighbor_sums(terms), "id", "left").fillna(0)
+        return summed.filter("id.sign >= 0").selectExpr(
+            "id.document AS id",
+            "n_words",
+            "IF(id.sign = 1, n_present, n_neighbors + n_gained) AS n_neighbors",
+            "IF(id.sign = 1, words_present, total_words + words_gained) AS total_words",
+        )
+
+
+def _averages(totals: DataFrame) -> DataFrame:
+    average = truncated_mean(F.col("total_words"), F.col("n_neighbors"))
+    return totals.filter("n_neighbors > 0").select("id", average.alias("avg_words"))
