@@ -9,8 +9,15 @@ from linkloom.operators.edges import (
     undirected_ties,
     with_stay_edges,
 )
-from linkloom.plans.layout import laid_out, repeat
-from linkloom.plans.scratch import stage
+from linkloom.operators.vertex_blocks import neighborly_homes
+from linkloom.plans.layout import LOOP_SETTINGS
+from linkloom.plans.scratch import discard, stage, stage_counted
+from linkloom.plans.sessions import child_session, to_child
+from linkloom.plans.sizing import partitions_for
+from linkloom.plans.skew import N_SHARDS, HotKeys, lookup
+
+# Rows that lie in the same part already are joined there, whatever their further keys.
+SETTINGS = {**LOOP_SETTINGS, "spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def vertex_embeddings(
@@ -19,24 +26,55 @@ def vertex_embeddings(
     """``(id, embedding)``: unit vectors that are alike for vertices close in the graph.
 
     Every id hashes to a random vector, and a vertex starts with the sum over itself and its
-    neighbours, which takes no shuffle. Each smoothing sums those vectors over the neighbourhood
-    again. A vertex's pull falls with the root of its degree, so that a hub does not drag all
-    vectors together.
+    neighbours. Each smoothing sums those vectors over the neighbourhood again. A vertex's pull
+    falls with the root of its degree, so that a hub does not drag all vectors together.
+
+    Vectors are far wider than ties, so close neighbours are first brought into the same part of
+    the graph, where their vectors are summed before any is shuffled. The ties of a hub lie in the
+    parts of its neighbours.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     noise = [F.expr(f"sum(double(hash({seed}, '{axis}', dst))) AS {axis}") for axis in axes]
     sums = [F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes]
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     unit_vector = F.array(*[F.expr(f"float({axis} / length)") for axis in axes]).alias("embedding")
-    ties = stage(undirected_ties(edges))
-    arcs = with_stay_edges(both_directions(ties), edge_endpoints(ties)).drop("stay")
-    with laid_out(arcs.withColumn("share", F.lit(1)), shares=["share"]) as layout:
-
-        def smooth(vectors: DataFrame) -> DataFrame:
-            sent = layout.send(vectors.withColumn("length", length))
-            pulled = sent.withColumn("pull", F.sqrt("share") / F.col("length"))
-            return pulled.groupBy(F.col("dst").alias("id")).agg(*sums)
-
-        start = layout.edges.groupBy(F.col("src").alias("id")).agg(*noise)
-        vectors = repeat(smooth, start, smoothings)
-        return stage(vectors.withColumn("length", length).select("id", unit_vector))
+    degree = F.count("*").alias("degree")
+    ties, n_ties = stage_counted(undirected_ties(edges))
+    n_parts = partitions_for(edges.sparkSession, 2 * n_ties)
+    arcs = _arcs_in_parts(ties, n_ties, n_parts)
+
+    def sent_along(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+        if "part" not in vectors.columns:
+            copies = rows.select("part", "src").distinct().hint("shuffle_hash").join(vectors, "src")
+            vectors = copies.repartitionById(n_parts, "part")
+        pulling = vectors.withColumn("pull", F.sqrt(1 / F.col("degree")) / length)
+        return rows.join(pulling.hint("shuffle_hash"), ["part", "src"])
+
+    with child_session(edges.sparkSession, {**SETTINGS, "spark.sql.shuffle.partitions": n_parts}):
+        arcs = to_child(arcs).repartitionById(n_parts, "part").persist()
+        try:
+            whole, spread = arcs.filter("NOT from_hub"), arcs.filter("from_hub")
+            vectors = arcs.groupBy("src").agg(degree, *noise)
+            sent = sent_along(whole, whole.groupBy("part", "src").agg(degree, *noise))
+            sent = sent.union(sent_along(spread, spread.groupBy("src").agg(degree, *noise)))
+            for _ in range(smoothings):
+                vectors = sent.groupBy(F.col("dst").alias("src")).agg(degree, *sums)
+                sent = sent_along(arcs, vectors)
+            measured = vectors.withColumn("length", length)
+            return stage(measured.select(F.col("src").alias("id"), unit_vector))
+        finally:
+            arcs.unpersist()
+            discard(ties)
+
+
+def _arcs_in_parts(ties: DataFrame, n_ties: int, n_parts: int) -> DataFrame:
+    """``(src, dst, from_hub, part)`` for both directions of each tie, and a loop at each vertex."""
+    hubs = HotKeys.find(both_directions(ties), "src", n_rows=2 * n_ties)
+    arcs = hubs.counted(with_stay_edges(both_directions(ties), stage(edge_endpoints(ties))))
+    arcs = arcs.withColumn("from_hub", F.col(N_SHARDS) > 1)
+    arcs = arcs.selectExpr("IF(from_hub, dst, src) id", "IF(from_hub, src, dst) other", "from_hub")
+    part = F.expr(f"int(pmod(xxhash64(id), {n_parts}))")
+    if (homes := neighborly_homes(ties, n_ties, n_parts)) is not None:
+        arcs, part = lookup(arcs, homes, "id", "left"), F.coalesce("home", part)
+    ends = "IF(from_hub, other, id) AS src", "IF(from_hub, id, other) AS dst"
+    return arcs.withColumn("part", part).selectExpr(*ends, "from_hub", "part")
