@@ -28,6 +28,7 @@ from linkloom.operators.words import (
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.ordering import latest_per_key
 from linkloom.plans.scratch import stage
+from linkloom.plans.skew import pairs_within
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
 from linkloom.sources.versioned import VersionedTable
@@ -105,9 +106,11 @@ class StoredCorpus:
             self._index_all(earlier)
         written = self.files.written_by(version).filter(F.col("version") == version)
         touched = stage(written.select("id").distinct())
-        before, after = self.live(touched, version - 1), stage(self.live(touched, version))
-        lost = word_postings(before).join(file_postings(after), ["word", "id"], "left_anti")
-        self.postings.merge(word_postings(after), version, deletes=lost)
+        before, after = (stage(self.live(touched, moment)) for moment in (version - 1, version))
+        rewritten = stage(after.join(before.select("id"), "id", "left_semi"))
+        lost = file_postings(before).join(file_postings(rewritten), ["word", "id"], "left_anti")
+        size = self.files.bytes_of(version)
+        self.postings.merge(word_postings(after), version, lost.distinct(), size)
         return CorpusChange(before, after, touched)
 
 
@@ -146,8 +149,11 @@ class StoredWordGraph:
 
     def _relink(self, change: CorpusChange, version: int) -> DataFrame:
         in_order = {"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}
-        partners = stage(self.corpus.holders(change.after, version))
-        pairs = word_pairs(file_postings(change.after), partners).withColumns(in_order)
+        own = file_postings(change.after)
+        holders = self.corpus.holders(change.after, version - 1)
+        untouched = stage(holders.join(change.before.select("id"), "id", "left_anti"))
+        outward = word_pairs(own, untouched).withColumns(in_order)
+        pairs = pairs_within(own, "word", "id").unionByName(outward)
         new = shared_word_edges(pairs).withColumnRenamed("shared_words", "new_words")
         stored = self.edges.matching(change.touched.toDF("src"), before=version)
         old = stored.withColumnRenamed("shared_words", "old_words").withColumns(in_order)
@@ -155,7 +161,8 @@ class StoredWordGraph:
         differences = stage(compared.filter("NOT old_words <=> new_words"))
         edges = both_directions(differences.withColumnRenamed("new_words", "shared_words"))
         linked = F.col("shared_words").isNotNull()
-        self.edges.merge(edges.filter(linked), version, deletes=edges.filter(~linked))
+        size = self.corpus.files.bytes_of(version)
+        self.edges.merge(edges.filter(linked), version, edges.filter(~linked), size)
         return differences
 
 

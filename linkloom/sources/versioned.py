@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,10 @@ COMMIT_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{APPEND}|{MERGE})-[0-9a-f]+{LAY
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 COMMITS_PER_SNAPSHOT = 16
+# Up to this many buckets, each task writes a file into every one, and the rows need no shuffle.
+FILES_PER_TASK = 64
+# Buckets may turn out this many times fuller than planned before a commit is divided anew.
+BUCKET_SLACK = 4
 DELETED, BUCKET = "_deleted", "bucket"
 
 
@@ -47,7 +51,8 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table with one writer. A write takes the next version unless the caller names one.
 
-    Rows are looked up by the columns ``bucket_by``, which default to the keys.
+    Rows are looked up by the columns ``bucket_by``, which default to the keys and must follow
+    from them.
     """
 
     def __init__(
@@ -117,11 +122,13 @@ class VersionedTable:
     def _near(self, rows: DataFrame, before: int | None) -> DataFrame:
         """Stored rows that are right and complete for the ``bucket_by`` values of ``rows``."""
         commits = self._commits(before)
+        return self._combine(commits, self._buckets_of(rows, commits))
+
+    def _buckets_of(self, rows: DataFrame, commits: list[Commit]) -> set[int] | None:
         finest = max((commit.n_buckets for commit in commits), default=1)
         if finest == 1:
-            return self._combine(commits)
-        touched = rows.select(self._bucket(finest)).distinct().collect()
-        return self._combine(commits, {bucket for (bucket,) in touched})
+            return None
+        return {bucket for (bucket,) in rows.select(self._bucket(finest)).distinct().collect()}
 
     def _folders(self, commit: Commit, buckets: set[int] | None) -> list[str]:
         # Bucket counts are powers of two, so a finer bucket lies within one coarser bucket.
@@ -155,7 +162,7 @@ class VersionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in self._types.items()])
 
-    def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
+    def _commit(self, kind: str, rows: DataFrame, version: int | None, expected: int = 0) -> None:
         commits = self._commits()
         next_version = commits[-1].version + 1 if commits else 0
         version = next_version if version is None else version
@@ -176,7 +183,7 @@ class VersionedTable:
                 kind, rows = self._fold(recent, kind, rows)
         if kind == MERGE and not commits:
             kind, rows = SNAPSHOT, rows.filter(f"{DELETED} IS NULL").drop(DELETED)
-        self._write(rows, f"{version:012d}-{kind}-{uuid.uuid4().hex}-from{first}")
+        self._write(rows, f"{version:012d}-{kind}-{uuid.uuid4().hex}-from{first}", expected)
 
     def _worth_folding(self, commits: list[Commit]) -> list[Commit]:
         """The commits from the first one on that is small, or small beside those after it."""
@@ -194,46 +201,76 @@ class VersionedTable:
             rows = rows.withColumn(DELETED, F.lit(None).cast("boolean"))
         return MERGE, self._net_changes([*(self._scan([c], deletes=True) for c in recent), rows])
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        """Write a draft and commit it, or, if it turns out large, a copy in buckets."""
-        draft = OwnFolder(self.spark, child(self.path, f"{name}-in1"))
-        rows.write.option(WRITE_MARKER, "false").parquet(draft.path, mode="append")
-        n_full = size_of(self.spark, draft.path) // BUCKET_BYTES.of(self.spark)
-        if not (n_full and self.bucket_by):
+    def _n_buckets(self, n_bytes: int) -> int:
+        return 1 << (n_bytes // BUCKET_BYTES.of(self.spark)).bit_length() if self.bucket_by else 1
+
+    def _writer(self, rows: DataFrame, n_buckets: int) -> DataFrameWriter:
+        if n_buckets == 1:
+            return rows.write.option("compression", "zstd")
+        rows = rows.withColumn(BUCKET, self._bucket(n_buckets))
+        if n_buckets > FILES_PER_TASK:
+            rows = rows.hint("rebalance", BUCKET)
+        return rows.write.option("compression", "zstd").partitionBy(BUCKET)
+
+    def _write(self, rows: DataFrame, name: str, expected_bytes: int) -> None:
+        """Write a draft and commit it, or, if it is far larger than expected, a finer copy."""
+        n_expected = self._n_buckets(expected_bytes)
+        draft = OwnFolder(self.spark, child(self.path, f"{name}-in{n_expected}"))
+        writer = self._writer(rows, n_expected).option(WRITE_MARKER, "false")
+        writer.parquet(draft.path, mode="append")
+        n_buckets = self._n_buckets(size_of(self.spark, draft.path))
+        if n_buckets <= (1 if n_expected == 1 else BUCKET_SLACK * n_expected):
             draft.touch(SUCCESS_MARKER)
             return
-        n_buckets = 1 << n_full.bit_length()
-        stored = self.spark.read.schema(rows.schema).parquet(draft.path)
-        bucketed = stored.withColumn(BUCKET, self._bucket(n_buckets)).hint("rebalance", BUCKET)
+        stored = self.spark.read.schema(rows.schema).parquet(draft.path, recursiveFileLookup=True)
         folder = child(self.path, f"{name}-in{n_buckets}")
-        bucketed.write.option(WRITE_MARKER, "true").parquet(folder, partitionBy=BUCKET)
+        self._writer(stored, n_buckets).option(WRITE_MARKER, "true").parquet(folder)
         draft.remove()
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(SNAPSHOT, self._conform(rows), version)
+    def bytes_of(self, version: int) -> int:
+        """The size of the commit that a version wrote."""
+        commits = [c for c in self._commits(version + 1) if c.version == version]
+        return sum(size_of(self.spark, commit.path) for commit in commits)
+
+    def publish(self, rows: DataFrame, version: int | None = None, expected_bytes: int = 0) -> None:
+        """Make ``rows`` the whole table. A rough ``expected_bytes`` spares a large one a copy."""
+        self._commit(SNAPSHOT, self._conform(rows), version, expected_bytes)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows whose keys are new."""
         self._commit(APPEND, self._conform(rows), version)
 
     def merge(
-        self, upserts: DataFrame, version: int | None = None, deletes: DataFrame | None = None
+        self,
+        upserts: DataFrame,
+        version: int | None = None,
+        deletes: DataFrame | None = None,
+        expected_bytes: int = 0,
     ) -> None:
         """Insert or replace ``upserts`` and remove ``deletes``. A key may occur once in all."""
         changes = self._conform(upserts).withColumn(DELETED, F.lit(None).cast("boolean"))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias(DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(MERGE, changes, version)
+        self._commit(MERGE, changes, version, expected_bytes)
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose ``bucket_by`` values occur in ``rows``, which holds each once."""
-        stored = self._near(rows, before)
         if self.bucket_by == self.keys:
-            return stored.join(rows, self.keys, "left_semi")
+            return self._near(rows, before).join(rows, self.keys, "left_semi")
+        # Rows are picked first, so only the wanted ones are compared with their later versions.
+        commits = self._commits(before)
+        buckets = self._buckets_of(rows, commits)
+        dated = [
+            self._scan(commits[n : n + 1], buckets, deletes=True).withColumn("_order", F.lit(n))
+            for n in range(max(len(commits), 1))
+        ]
         wanted = rows.select(self.bucket_by)
-        return lookup(stored, wanted, self.bucket_by, "left_semi").select(self.columns)
+        found = lookup(reduce(DataFrame.union, dated), wanted, self.bucket_by, "left_semi")
+        if any(commit.kind == MERGE for commit in commits):
+            last = F.max("_order").over(Window.partitionBy(self.keys))
+            found = found.withColumn("_last", last).filter(f"_order = _last AND {DELETED} IS NULL")
+        return found.select(self.columns)
 
     def add_counts(self, counts: DataFrame, version: int) -> None:
         """Add to the stored totals; every column that is not a key is summed."""
