@@ -91,7 +91,7 @@ class StoredCorpus:
     def _index_all(self, version: int) -> DataFrame:
         """Publish the postings of every file that a version has, and return those files."""
         files = self.files.read(before=version + 1).filter("words IS NOT NULL")
-        self.postings.publish(word_postings(files), version)
+        self.postings.publish(word_postings(files), version, self.files.bytes_of(version))
         return files.select("id", "words")
 
     def apply(self, changes: DataFrame, version: int) -> CorpusChange:
@@ -130,7 +130,7 @@ class StoredWordGraph:
         """Build the first version from ``files(path, text)``, unless there is one."""
         graph = word_graph(self.corpus.load(files))
         with meanwhile(files.sparkSession, lambda: self.vertices.publish(graph.vertices, 0)):
-            self.edges.publish(graph.edges, 0)
+            self.edges.publish(graph.edges, 0, self.corpus.files.bytes_of(0))
 
     def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch and return the changed pairs ``(src < dst, old_words, new_words)``."""
