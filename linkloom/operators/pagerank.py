@@ -183,7 +183,13 @@ def rank_blocks(edges: DataFrame, recurrences: Mapping[str, Recurrence]) -> Iter
 def iterate_ranks(
     edges: DataFrame, recurrences: Mapping[str, Recurrence], iterations: int
 ) -> DataFrame:
-    """``id`` and one rank column per recurrence, for every end of the weighted edges."""
+    """``id`` and one rank column per recurrence, for every end of the weighted edges.
+
+    Several ranks per vertex make so much traffic that arranging the vertices in blocks pays.
+    """
+    if len(recurrences) > 1 and iterations > 0:
+        with rank_blocks(edges, recurrences) as blocks:
+            return blocks.ranks(blocks.advance(iterations))
     with rank_loop(edges, recurrences) as loop:
         if iterations <= 0:
             return loop.start(edge_endpoints(edges))
