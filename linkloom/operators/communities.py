@@ -18,7 +18,7 @@ from linkloom.operators.edges import (
 from linkloom.operators.graph import Graph, relabel_edges, triplets
 from linkloom.plans.layout import laid_out, repeat
 from linkloom.plans.scratch import discard, stage, stage_measured
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import HotKeys, lookup
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +56,20 @@ class Communities:
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph whose vertices are communities: weighted arcs both ways, and summed degrees."""
+    """A graph whose vertices are communities: weighted ties ``src <= dst``, and summed degrees.
 
-    arcs: DataFrame
+    A tie from a community to itself weighs twice the ties inside it.
+    """
+
+    ties: DataFrame
     volumes: DataFrame
     total_volume: int
     modularity: Fraction
 
     @classmethod
-    def of(cls, arcs: DataFrame) -> "_Level":
-        arcs = stage(arcs)
+    def of(cls, ties: DataFrame) -> "_Level":
+        ties = stage(ties)
+        arcs = both_directions(ties, "original").filter("original OR src != dst")
         inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
         exact_volume = F.col("volume").cast("decimal(18)")
         volumes, sums = stage_measured(
@@ -79,7 +83,17 @@ class _Level:
         total, score = sums["total"] or 0, Fraction(0)
         if total:
             score = Fraction(sums["inner"], total) - Fraction(int(sums["squares"]), total**2)
-        return cls(arcs, volumes.drop("inner"), total, score)
+        return cls(ties, volumes.drop("inner"), total, score)
+
+    def contracted(self, members: DataFrame) -> "_Level":
+        """The level whose vertices are the communities of ``members(id, community)``."""
+        ties = self.ties.withColumn("was_outer", F.col("src") != F.col("dst"))
+        merged = relabel_edges(ties, members, "community").selectExpr(
+            "least(src, dst) AS src",
+            "greatest(src, dst) AS dst",
+            "IF(was_outer AND src = dst, 2, 1) * weight AS weight",
+        )
+        return _Level.of(distinct_edges(merged, weight=F.sum("weight")))
 
 
 def modularity_communities(
@@ -91,15 +105,14 @@ def modularity_communities(
     contracted into vertices, and this repeats while a level gains ``min_gain``. Weights are
     integers and chance comes from hashes, so the same input gives the same division.
     """
-    level = _Level.of(both_directions(undirected_ties(edges)).withColumn("weight", F.lit(1)))
+    level = _Level.of(undirected_ties(edges).withColumn("weight", F.lit(1)))
     vertices, moves = level.volumes.select("id"), []
     while level.total_volume:
         moved = _move_vertices(level, max_sweeps, seed + len(moves))
-        contracted = relabel_edges(level.arcs, moved, "community")
-        coarser = _Level.of(distinct_edges(contracted, weight=F.sum("weight")))
+        coarser = level.contracted(moved)
         gain = coarser.modularity - level.modularity
         if gain > 0:
-            discard(level.arcs)
+            discard(level.ties)
             level = coarser
             moves.append(moved)
         if gain <= min_gain:
@@ -114,29 +127,42 @@ def modularity_communities(
 
 
 def _move_vertices(level: _Level, max_sweeps: int, seed: int) -> DataFrame:
-    """``(id, community)`` after sweeps in which a share of the vertices take their best move."""
-    arcs = with_stay_edges(level.arcs.filter(F.col("src") != F.col("dst")), level.volumes)
+    """``(id, community)`` after sweeps in which a share of the vertices take their best move.
+
+    Few of a vertex's offers come from the same task, so they are shuffled once, unmerged, and
+    weighed where they arrive. Only those to a hub are merged before they leave.
+    """
+    arcs = with_stay_edges(both_directions(level.ties.filter("src != dst")), level.volumes)
+    n_arcs = 2 * level.ties.count() + level.volumes.count()
+    hubs = HotKeys.find(arcs, "dst", n_rows=n_arcs)
     volume, at_home = F.col("volume"), F.col("at_home")
     others = F.col("community_volume") - F.when(at_home, volume).otherwise(0)
     gain = F.coalesce("ties", F.lit(0)) - volume / level.total_volume * others
     best = F.max(F.struct(gain.alias("gain"), at_home, "community", volume)).alias("best")
     state = level.volumes.withColumn("community", F.col("id"))
+
+    def choose(offers: DataFrame) -> DataFrame:
+        options = offers.groupBy("dst", "community").agg(
+            F.sum("weight").alias("ties"),
+            F.max(volume).alias("volume"),
+            F.max("community_volume").alias("community_volume"),
+            F.max(F.col("weight").isNull()).alias("at_home"),
+        )
+        return options.groupBy("dst").agg(best).select(F.col("dst").alias("id"), "best.*")
+
     with laid_out(triplets(Graph(level.volumes, arcs), ["dst"])) as layout:
         for sweep in range(max_sweeps):
             totals = state.groupBy("community").agg(F.sum(volume).alias("community_volume"))
             may_move = uniform(seed, F.lit(sweep), "dst") < MOVING_SHARE
-            options = (
+            offers = (
                 layout.send(lookup(state.select("id", "community"), totals, "community"))
                 .filter(F.col("stay") | may_move)
-                .groupBy(F.col("dst").alias("id"), "community")
-                .agg(
-                    F.sum("weight").alias("ties"),
-                    F.max("stay").alias("at_home"),
-                    F.max("dst_volume").alias("volume"),
-                    F.max("community_volume").alias("community_volume"),
-                )
+                .withColumnRenamed("dst_volume", "volume")
+                .select("dst", "volume", "weight", "community", "community_volume")
             )
-            earlier, chosen = state, options.groupBy("id").agg(best).select("id", "best.*")
+            earlier, chosen = state, choose(hubs.part(offers, hot=False).repartition("dst"))
+            if hubs:
+                chosen = chosen.union(choose(hubs.part(offers, hot=True)))
             state, measured = stage_measured(chosen, moved=F.avg((~at_home).cast("int")))
             discard(earlier)
             if sweep and measured["moved"] <= SETTLED_SHARE:
