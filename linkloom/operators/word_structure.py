@@ -1,5 +1,7 @@
 """Central documents, components and clusters of the shared-word graph."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from linkloom.functions.numbers import DEFAULT_RESET_PROB
 from linkloom.operators.communities import modularity_communities
 from linkloom.operators.components import connected_components, name_groups
 from linkloom.operators.folded import FoldedGraph
-from linkloom.operators.graph import Graph
+from linkloom.operators.graph import ENDS, Graph
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
     Recurrence,
@@ -17,7 +19,7 @@ from linkloom.operators.pagerank import (
 from linkloom.operators.word_analytics import document_degrees
 from linkloom.operators.words import file_postings, word_frequencies, word_postings
 from linkloom.plans.layout import laid_out
-from linkloom.plans.scratch import discard, stage, stage_counted
+from linkloom.plans.scratch import checkpoint, discard, stage, stage_counted
 from linkloom.plans.skew import lookup
 
 
@@ -36,17 +38,40 @@ def document_ranks(
 
 
 def _folded_ranks(graph: FoldedGraph, rule: Recurrence, iterations: int) -> DataFrame:
-    """Rank travels along the listed links and, pooled, within clans and over bridges."""
+    """Rank travels along the listed links and, pooled, within clans and over bridges.
+
+    It rises from documents to their families, crosses to clans and other families, and descends to
+    their members. All these routes are laid out once, so an iteration is a single job.
+    """
     degrees, n_linked = stage_counted(document_degrees(graph))
-    ranks = degrees.withColumn("rank", rule.start(F.col("id")))
-    new_rank = rule.update(F.col("id"), F.sum("portion")).alias("rank")
-    n_rows = n_linked + graph.links.count() + graph.families.bridges.count()
-    with laid_out(graph.links, n_rows=n_rows) as layout:
+    members = graph.families.holders.withColumn("clan", F.expr("binary(string(clan))"))
+    to_clans = members.select("family", "clan").distinct()
+    crossings, n_crossings = stage_counted(graph.families.bridges.union(to_clans).toDF(*ENDS))
+    # A clan hands each member its own portion back, which a loop of sign -1 takes away again.
+    loops = members.selectExpr("id AS src", "id AS dst", "-1 AS sign")
+    routes = (
+        graph.links.withColumn("sign", F.lit(1)).union(loops),
+        members.selectExpr("id AS src", "family AS dst"),
+        crossings,
+        members.selectExpr("explode(array(family, clan)) AS src", "id AS dst"),
+    )
+    receiver, total = F.col("dst").alias("id"), F.sum("portion").alias("portion")
+    new_rank = rule.update(F.col("id"), F.col("portion")).alias("rank")
+    n_rows = n_linked + graph.links.count() + n_crossings
+    with ExitStack() as layouts:
+        direct, up, across, down = (
+            layouts.enter_context(laid_out(edges, n_rows=n_rows)) for edges in routes
+        )
+        degrees = checkpoint(degrees.repartition("id"))
+        ranks = degrees.withColumn("rank", rule.start(F.col("id")))
         for _ in range(iterations):
-            portions = ranks.select("id", (F.col("rank") / F.col("out_degree")).alias("portion"))
-            direct = layout.send(portions).select(F.col("dst").alias("id"), "portion")
-            received = direct.unionByName(graph.families.neighbor_terms(portions))
-            earlier, ranks = ranks, stage(degrees.join(received.groupBy("id").agg(new_rank), "id"))
+            pooled = portions = ranks.selectExpr("id", "rank / out_degree AS portion")
+            for route in (up, across):
+                pooled = route.send(pooled).groupBy(receiver).agg(total)
+            sent = direct.send(portions).selectExpr("dst", "sign * portion AS portion")
+            received = sent.union(down.send(pooled).select("dst", "portion"))
+            summed = received.groupBy(receiver).agg(total).join(degrees.hint("shuffle_hash"), "id")
+            earlier, ranks = ranks, stage(summed.select("id", "out_degree", new_rank))
             discard(earlier)
     return ranks.select("id", "rank")
 
