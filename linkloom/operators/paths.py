@@ -11,11 +11,12 @@ from linkloom.functions.numbers import scrambled
 from linkloom.operators.edges import distinct_edges, reversed_edges, simple_edges, with_stay_edges
 from linkloom.operators.graph import Graph, out_degrees, triplets
 from linkloom.plans.lanes import for_each_batch
-from linkloom.plans.layout import laid_out, until_stable
+from linkloom.plans.layout import LOOP_SETTINGS, laid_out, until_stable
 from linkloom.plans.ordering import number_within
-from linkloom.plans.scratch import discard, stage
-from linkloom.plans.sizing import fits_broadcast
-from linkloom.plans.skew import lookup
+from linkloom.plans.scratch import discard, stage, stage_counted
+from linkloom.plans.sessions import child_session, to_child
+from linkloom.plans.sizing import partitions_for
+from linkloom.plans.skew import SHARD, HotKeys
 
 
 def relax_distances(edges: DataFrame, origins: DataFrame, lanes: Sequence[str]) -> DataFrame:
@@ -64,32 +65,47 @@ def random_walks(
 
     A walk ends early only at a sink. Each vertex's edges are numbered, so a step is an equi-join
     on a number drawn from the walk's identity: no neighbour list is ever built, and the same
-    input gives the same walks.
+    input gives the same walks. The edges stay where they are cached, walkers move without their
+    past, and the walks are put together once, at the end.
     """
-    edges = stage(simple_edges(edges))
-    degrees = out_degrees(Graph.from_edges(edges))
+    edges, n_edges = stage_counted(simple_edges(edges))
+    degrees, n_starts = stage_counted(out_degrees(Graph.from_edges(edges)))
     onward = triplets(Graph(degrees, edges), ["dst"])
-    choices = stage(number_within(onward, "src", ["dst"], "choice", like=edges))
-    walkers = degrees.select(
+    numbered = stage(number_within(onward, "src", ["dst"], "choice", like=edges))
+    starts = degrees.select(
         F.col("id").alias("start_id"),
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex))).alias("walk_no"),
-        F.array("id").alias("walk"),
         F.col("id").alias("src"),
         "out_degree",
     )
-    for step in range(steps):
-        draw = F.pmod(scrambled(seed, "start_id", "walk_no", F.lit(step)), "out_degree")
-        taken = lookup(walkers.withColumn("choice", draw), choices, ["src", "choice"], "left")
-        moved = taken.selectExpr(
-            "start_id",
-            "walk_no",
-            "IF(dst IS NULL, walk, array_append(walk, dst)) AS walk",
-            "dst AS src",
-            "dst_out_degree AS out_degree",
-        )
-        if not fits_broadcast(choices):
-            # Walkers pile up on hubs; storing each step lets the next one find and salt them.
-            moved = stage(moved)
-            discard(walkers)
-        walkers = moved
-    return walkers.select("start_id", "walk_no", "walk")
+    spark, visits, walker = edges.sparkSession, [starts], ["start_id", "walk_no"]
+    settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_edges)}
+    with child_session(spark, settings):
+        choices = to_child(numbered).repartition("src", "choice").persist()
+        try:
+            for step in range(steps):
+                draw = F.pmod(scrambled(seed, *walker, F.lit(step)), "out_degree")
+                walkers = to_child(visits[-1]).filter("out_degree > 0").withColumn("choice", draw)
+                taken = _take_choices(walkers.drop("out_degree"), choices)
+                moved = taken.selectExpr(*walker, "dst AS src", "dst_out_degree AS out_degree")
+                visits.append(stage(moved, compression="zstd"))
+        finally:
+            choices.unpersist()
+            discard(edges, numbered)
+    dated = [rows.selectExpr(*walker, "src", f"{step} AS step") for step, rows in enumerate(visits)]
+    walk = F.sort_array(F.collect_list(F.struct("step", "src")))["src"].alias("walk")
+    n_parts = partitions_for(spark, n_starts * walks_per_vertex * len(visits))
+    return reduce(DataFrame.union, dated).repartition(n_parts, *walker).groupBy(walker).agg(walk)
+
+
+def _take_choices(walkers: DataFrame, choices: DataFrame) -> DataFrame:
+    """Join walkers to their edges. Walkers pile up on hubs, whose busy edges are salted."""
+    keys = ["src", "choice"]
+    busy = HotKeys.find(walkers, keys)
+    if not busy:
+        return choices.join(walkers.hint("shuffle_hash"), keys)
+    crowds = busy.split(busy.part(walkers, hot=True))
+    copies = busy.replicate(busy.part(choices, hot=True))
+    salted = crowds.join(copies.hint("shuffle_hash"), [*keys, SHARD]).drop(SHARD)
+    others = choices.join(busy.part(walkers, hot=False).hint("shuffle_hash"), keys)
+    return others.unionByName(salted)
