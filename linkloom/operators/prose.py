@@ -11,10 +11,16 @@ from linkloom.functions.words import word_count
 from linkloom.operators.blocks import PackedCorpus
 from linkloom.operators.words import word_frequencies
 from linkloom.plans.scratch import stage
+from linkloom.plans.sessions import child_session
 from linkloom.plans.skew import lookup, tiled_join
 
 PANEL_DOCUMENTS = 3_000
 FEWEST_SEEN = 500
+# As a row that is sorted or hashed, a word takes some ten times its bytes. The joins on words
+# therefore get their number of tasks from the size of the corpus.
+WORD_BYTES_PER_TASK = 8 << 20
+PARTITIONS = "spark.sql.shuffle.partitions"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def prose_neighbor_totals(documents: DataFrame) -> DataFrame:
@@ -93,7 +99,10 @@ def _estimated_sums(
         .filter(F.col("n_seen") >= fewest_seen)
         .select("id", *[(F.col(name) * scale).alias(name) for name, scale in scales.items()])
     )
-    rest = _sample_own_neighbors(corpus, well_seen.select("id"), fewest_seen, seed + 2)
+    spark = corpus.rows.sparkSession
+    partitions = max(int(spark.conf.get(PARTITIONS)), corpus.n_bytes // WORD_BYTES_PER_TASK + 1)
+    with child_session(spark, {PARTITIONS: partitions, MERGED_BYTES: 2 * WORD_BYTES_PER_TASK}):
+        rest = stage(_sample_own_neighbors(corpus, well_seen.select("id"), fewest_seen, seed + 2))
     return corpus.with_sums(well_seen.unionByName(rest))
 
 
