@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import both_directions, simple_edges, undirected_ties
 from linkloom.operators.graph import Graph, out_degrees
 from linkloom.plans.ordering import number_within, top_per_group
-from linkloom.plans.scratch import stage, stage_counted
-from linkloom.plans.sizing import PAIR_TILE_ROWS
+from linkloom.plans.scratch import stage, stage_counted, stage_measured
+from linkloom.plans.sizing import HOT_KEY_ROWS, PAIR_TILE_ROWS, partitions_for
 from linkloom.plans.skew import lookup, tiled_join
 
 
@@ -17,25 +17,52 @@ def follow_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     Accounts already followed are left out, and ties go to the smaller id. The result is exact,
     although the longest follow list that an account can see is probed instead of walked: an
     account with a million followers and a million follows does not cause a trillion paths.
+
+    Follow lists travel in pages to the accounts that see them, so paths are spelled out only in
+    the task that counts them. Those of an account with too many for one task are shuffled singly.
     """
-    edges = stage(simple_edges(edges))
+    spark, edges = edges.sparkSession, stage(simple_edges(edges))
+    page_size = PAIR_TILE_ROWS.of(spark)
     first_hops, second_hops = edges.toDF("id", "via"), edges.toDF("via", "candidate_id")
-    degrees = out_degrees(Graph.from_edges(edges))
-    long_lists = degrees.toDF("via", "length").filter(
-        F.col("length") > PAIR_TILE_ROWS.of(edges.sparkSession)
-    )
+    degrees = stage(out_degrees(Graph.from_edges(edges)))
+    lengths = degrees.toDF("via", "length")
+    long_lists = stage(lengths.filter(F.col("length") > page_size))
     into_long_lists = lookup(first_hops, long_lists, "via")
     longest = top_per_group(into_long_lists, "id", [F.desc("length"), "via"], 1)
     probed, n_probed = stage_counted(longest.drop("position"))
-    walked = first_hops.join(probed, ["id", "via"], "left_anti") if n_probed else first_hops
-    paths = tiled_join(walked, second_hops, "via").select("id", "candidate_id")
+    walked = stage(first_hops.join(probed, ["id", "via"], "left_anti")) if n_probed else first_hops
+
+    loads, measured = stage_measured(
+        lookup(walked, lengths, "via", "left")
+        .groupBy("id")
+        .agg(F.expr("sum(1 + nvl(length, 0)) AS load")),
+        n_paths=F.sum("load"),
+    )
+    busy = loads.filter(F.col("load") > HOT_KEY_ROWS.of(spark)).select("id")
+    busy, n_busy = stage_counted(busy)
+    page = F.expr(f"pmod(xxhash64(candidate_id), ceil(length / {page_size}))")
+    by_page = lookup(second_hops, long_lists, "via", "left").groupBy("via", page.alias("page"))
+    pages = stage(by_page.agg(F.collect_list("candidate_id").alias("candidates")).drop("page"))
+    listed = edges.selectExpr("src AS id", "array(dst) AS candidates", "true AS followed")
     if n_probed:
-        probed = probed.join(degrees, "id")
-        paths = paths.union(_paths_through_probed(probed, walked, second_hops, k))
+        found = _paths_through_probed(probed.join(degrees, "id"), walked, second_hops, k)
+        listed = listed.union(stage(found).selectExpr("id", "array(candidate_id)", "false"))
+
+    def offers(how: str) -> DataFrame:
+        hops, others = (lookup(rows, busy, "id", how) for rows in (walked, listed))
+        seen = tiled_join(hops, pages, "via")
+        return seen.selectExpr("id", "candidates", "false AS followed").union(others)
+
+    n_parts = partitions_for(spark, measured["n_paths"] or 0)
+    best = _best_candidates(offers("left_anti").repartition(n_parts, "id"), k)
+    return best.union(_best_candidates(offers("left_semi"), k)) if n_busy else best
+
+
+def _best_candidates(offers: DataFrame, k: int) -> DataFrame:
+    """The top k from ``offers(id, candidates, followed)``, each candidate of which is one path."""
     candidates = (
-        paths.filter(F.col("id") != F.col("candidate_id"))
-        .withColumn("followed", F.lit(False))
-        .union(edges.withColumn("followed", F.lit(True)))
+        offers.select("id", F.explode("candidates").alias("candidate_id"), "followed")
+        .filter(F.col("id") != F.col("candidate_id"))
         .groupBy("id", "candidate_id")
         .agg(F.count("*").alias("n_paths"), F.max("followed").alias("followed"))
         .filter(~F.col("followed"))
