@@ -22,3 +22,9 @@ def test_more_blocks_do_not_mean_more_copies(spark, make_files):
     ]
     assert_same_rows(rows, expected)
     assert traffic.shuffled_rows < 20 * len(documents)
+
+
+def test_rows_with_one_id_add_up_their_sums(make_files, crowded):
+    documents = [(n, [f"w{n // 2}"]) for n in range(200)]
+    totals = prose.prose_neighbor_totals(make_files([*documents, (0, ["w7"])]))
+    assert_same_rows(totals.filter("id = 0"), [(0, 1, 3, 0, 1.0)] * 2)
