@@ -68,6 +68,7 @@ class VersionedTable:
         self.schema = schema
         self.keys = list(keys)
         self.bucket_by = list(bucket_by or keys)
+        self._expected_bytes = 0
         self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
 
     @property
@@ -162,7 +163,8 @@ class VersionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in self._types.items()])
 
-    def _commit(self, kind: str, rows: DataFrame, version: int | None, expected: int = 0) -> None:
+    def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
+        expected, self._expected_bytes = self._expected_bytes, 0
         commits = self._commits()
         next_version = commits[-1].version + 1 if commits else 0
         version = next_version if version is None else version
@@ -234,7 +236,8 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, version: int | None = None, expected_bytes: int = 0) -> None:
         """Make ``rows`` the whole table. A rough ``expected_bytes`` spares a large one a copy."""
-        self._commit(SNAPSHOT, self._conform(rows), version, expected_bytes)
+        self._expected_bytes = expected_bytes
+        self._commit(SNAPSHOT, self._conform(rows), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows whose keys are new."""
@@ -252,7 +255,8 @@ class VersionedTable:
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias(DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(MERGE, changes, version, expected_bytes)
+        self._expected_bytes = expected_bytes
+        self._commit(MERGE, changes, version)
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose ``bucket_by`` values occur in ``rows``, which holds each once."""
