@@ -1,9 +1,11 @@
 """Arrays packed into one binary value, for the library's own shuffles and scratch tables."""
 
+import io
 import pickle
 import sys
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -11,15 +13,43 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE_BYTES = 8
+# Integers are kept as the gaps between them if at most this share of the gaps is negative.
+FALLING_SHARE = 0.05
 
 
 def pack(arrays: Any) -> bytes:
     """Serialise and compress NumPy or Arrow arrays, or a container of them."""
-    plain = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+    stream = io.BytesIO()
+    _Packer(stream, pickle.HIGHEST_PROTOCOL).dump(arrays)
+    plain = stream.getbuffer()
     return len(plain).to_bytes(SIZE_BYTES, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def unpack(parcel: bytes) -> Any:
     """The inverse of :func:`pack`."""
     size = int.from_bytes(parcel[:SIZE_BYTES], "little")
-    return pickle.loads(pa.decompress(memoryview(parcel)[SIZE_BYTES:], size, "zstd"))
+    plain = pa.decompress(memoryview(parcel)[SIZE_BYTES:], size, "zstd", asbytes=True)
+    return _Unpacker(io.BytesIO(plain)).load()
+
+
+class _Packer(pickle.Pickler):
+    """Keeps the low and high bytes of integers apart, where they compress far better."""
+
+    def persistent_id(self, value: Any) -> tuple | None:
+        nulls = None
+        if isinstance(value, pa.IntegerArray):
+            value, nulls = value.fill_null(0).to_numpy(), value.is_null()
+        if not isinstance(value, np.ndarray) or value.ndim != 1 or value.dtype.kind not in "iu":
+            return None
+        as_gaps = bool(np.count_nonzero(value[1:] < value[:-1]) <= FALLING_SHARE * len(value))
+        kept = np.concatenate([value[:1], np.diff(value) if as_gaps else value[1:]])
+        return kept.view(np.uint8).reshape(-1, kept.itemsize).T.copy(), kept.dtype, as_gaps, nulls
+
+
+class _Unpacker(pickle.Unpickler):
+    def persistent_load(self, parts: tuple) -> np.ndarray | pa.Array:
+        by_byte, kind, as_gaps, nulls = parts
+        values = np.stack(list(by_byte), axis=1).reshape(-1).view(kind)
+        if as_gaps:
+            values = np.cumsum(values, dtype=kind)
+        return values if nulls is None else pa.array(values, mask=np.asarray(nulls))

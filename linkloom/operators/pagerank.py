@@ -9,7 +9,7 @@ of sinks.
   receives nothing keeps its rank.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -23,7 +23,7 @@ from linkloom.operators.edges import distinct_edges, edge_endpoints
 from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.graph import Graph, out_degrees, transition_weights, triplets
 from linkloom.operators.vertex_blocks import VertexBlocks, in_blocks
-from linkloom.operators.vertex_kernels import rank_growth, rank_rows, rank_step
+from linkloom.operators.vertex_kernels import own_rank_rows, rank_growth, rank_rows, rank_step
 from linkloom.plans.layout import EdgeLayout, laid_out, repeat
 from linkloom.plans.scratch import checkpoint, discard, stage_counted
 
@@ -166,8 +166,16 @@ class RankBlocks:
 
     def ranks(self, state: DataFrame) -> DataFrame:
         """Store ``id`` and one rank column per recurrence, for every vertex."""
+        return self._stored(state, partial(rank_rows, self.rules))
+
+    def own_ranks(self, iterations: int) -> DataFrame:
+        """Store the ranks after so many iterations, each for the ends of its own edges only."""
+        rows = partial(own_rank_rows, self.rules, iterations <= 0)
+        return self._stored(self.advance(max(iterations, 1)), rows)
+
+    def _stored(self, state: DataFrame, rows: Callable) -> DataFrame:
         columns = ", ".join(f"`{name}` double" for name in self.rules)
-        return self.graph.vertices(state, partial(rank_rows, self.rules), columns)
+        return self.graph.vertices(state, rows, columns)
 
 
 @contextmanager
@@ -181,12 +189,21 @@ def rank_blocks(edges: DataFrame, recurrences: Mapping[str, Recurrence]) -> Iter
 
 
 def iterate_ranks(
-    edges: DataFrame, recurrences: Mapping[str, Recurrence], iterations: int
+    edges: DataFrame,
+    recurrences: Mapping[str, Recurrence],
+    iterations: int,
+    own_vertices: bool = False,
 ) -> DataFrame:
     """``id`` and one rank column per recurrence, for every end of the weighted edges.
 
     Several ranks per vertex make so much traffic that arranging the vertices in blocks pays.
+
+    With ``own_vertices``, each recurrence ranks the graph of the edges whose weight is not null,
+    and is null at all other vertices. That needs positive weights, and levels that are not None.
     """
+    if own_vertices:
+        with rank_blocks(edges, recurrences) as blocks:
+            return blocks.own_ranks(iterations)
     if len(recurrences) > 1 and iterations > 0:
         with rank_blocks(edges, recurrences) as blocks:
             return blocks.ranks(blocks.advance(iterations))

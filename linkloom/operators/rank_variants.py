@@ -108,27 +108,18 @@ def snapshot_ranks(
     edges: DataFrame, period: Column, iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:
     """``(period, id, rank)``: multigraph ranks of the edges made in or before each period."""
-    dated = stage(edges.groupBy("src", "dst", period.alias("period")).count().dropna())
+    dated = edges.select("src", "dst", period.alias("period")).dropna()
 
     def rank(lanes: dict) -> DataFrame:
         weights = {
-            f"{lane}_weight": F.sum(F.when(F.col("period") <= F.lit(end), F.col("count")))
+            f"{lane}_weight": F.sum(F.when(F.col("period") <= F.lit(end), 1))
             for lane, end in lanes.items()
         }
         rules = {lane: graph_recurrence(weight=f"{lane}_weight") for lane in lanes}
-        return iterate_ranks(distinct_edges(dated, **weights), rules, iterations)
+        return iterate_ranks(distinct_edges(dated, **weights), rules, iterations, own_vertices=True)
 
-    births = (
-        dated.select(F.explode(F.array("src", "dst")).alias("id"), "period")
-        .groupBy("id")
-        .agg(F.min("period").alias("born"))
-    )
-    return (
-        for_each_batch(dated.select("period").distinct(), rank, "period", "rank")
-        .join(births, "id")
-        .filter(F.col("born") <= F.col("period"))
-        .select("period", "id", "rank")
-    )
+    ranks = for_each_batch(dated.select("period").distinct(), rank, "period", "rank")
+    return ranks.filter(F.col("rank").isNotNull())
 
 
 def iteration_trace(

@@ -9,24 +9,26 @@ every block, which holds the hub's edges into that block and hears all that is s
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import scrambled
 from linkloom.operators import vertex_kernels as kernels
 from linkloom.operators.edges import both_directions
-from linkloom.operators.graph import ENDS, Graph, triplets
+from linkloom.operators.graph import ENDS
 from linkloom.plans.layout import LOOP_SETTINGS, STEPS_PER_CHECKPOINT
 from linkloom.plans.scratch import discard, stage
 from linkloom.plans.sessions import child_session, to_child
 from linkloom.plans.sizing import BLOCK_EDGES, GROUP_ABOVE_EDGES, partitions_for
-from linkloom.plans.skew import HotKeys, lookup
+from linkloom.plans.skew import N_SHARDS, HotKeys
 
 BLOCKS = "block int, parcel binary"
 # A step that runs until nothing moves reports in ``change`` how far its block has moved, or 0.
 MESSAGES = "block int, sender int, change int, parcel binary"
+ORIGINAL = "_is_original"
 GROUPING_VOTES = 6
 # A group of neighbours is kept together only if it fills at most this share of a block.
 GROUP_SHARE = 0.25
@@ -91,27 +93,13 @@ def in_blocks(
     n_blocks = _n_blocks(edges, n_edges)
     id_type = edges.select(F.coalesce(*ENDS)).dtypes[0][1]
     edges = edges.select(*[F.col(end).cast(id_type) for end in ENDS], *weights)
-    homes = neighborly_homes(edges, n_edges, n_blocks) if grouped else None
-    if hot := HotKeys.find(edges, "src", n_rows=n_edges):
-        hubs = hot.part(edges, hot=True).selectExpr("src AS id", f"{kernels.EVERYWHERE} AS home")
-        hubs = stage(hubs.distinct())
-        homes = hubs if homes is None else homes.join(hubs, "id", "left_anti").union(hubs)
-    places = {f"{end}_home": F.pmod(scrambled(0, end), F.lit(n_blocks)).cast("int") for end in ENDS}
-    if homes is not None:
-        edges = triplets(Graph(homes, edges))
-        places = {name: F.coalesce(name, by_hash) for name, by_hash in places.items()}
-    holder = F.expr(
-        f"CASE WHEN src_home != {kernels.EVERYWHERE} THEN src_home"
-        f" WHEN dst_home != {kernels.EVERYWHERE} THEN dst_home"
-        f" ELSE int(pmod(xxhash64(src, dst), {n_blocks})) END"
-    )
-    introductions = stage(
-        edges.withColumns(places)
-        .withColumn("block", holder)
-        .repartitionById(n_blocks, "block")
-        .groupBy("block")
-        .applyInArrow(lambda rows: kernels.introduce(rows, n_blocks, weights), MESSAGES)
-    )
+    hubs = HotKeys.find(edges, "src", n_rows=n_edges)
+    if grouped and n_edges > GROUP_ABOVE_EDGES.of(spark):
+        with _housed(edges, n_edges, n_blocks, weights) as housed:
+            introductions = _introductions(housed, hubs, n_blocks, weights)
+    else:
+        homeless = edges.withColumns({f"{end}_home": F.lit(None) for end in ENDS})
+        introductions = _introductions(homeless, hubs, n_blocks, weights)
     with child_session(spark, {**SETTINGS, "spark.sql.shuffle.partitions": n_blocks}):
         inboxes = to_child(introductions).repartitionById(n_blocks, "block").groupBy("block")
         blocks = inboxes.applyInArrow(lambda got: kernels.assemble(got, n_blocks, weights), BLOCKS)
@@ -123,6 +111,37 @@ def in_blocks(
             discard(introductions)
 
 
+def _introductions(
+    edges: DataFrame, hubs: HotKeys, n_blocks: int, weights: Sequence[str]
+) -> DataFrame:
+    """Deal out the edges and store the blocks' first messages. Ends without a home go by hash."""
+    for end in ENDS:
+        home = F.coalesce(f"{end}_home", _by_hash(end, n_blocks))
+        home = F.when(F.col(N_SHARDS) > 1, kernels.EVERYWHERE).otherwise(home)
+        counted = replace(hubs, fingerprint=F.xxhash64(end)).counted(edges)
+        edges = counted.withColumn(f"{end}_home", home).drop(N_SHARDS)
+    holder = F.expr(
+        f"CASE WHEN src_home != {kernels.EVERYWHERE} THEN src_home"
+        f" WHEN dst_home != {kernels.EVERYWHERE} THEN dst_home"
+        f" ELSE int(pmod(xxhash64(src, dst), {n_blocks})) END"
+    )
+    return stage(
+        _dealt(edges, holder)
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda got: kernels.introduce(got, n_blocks, weights), MESSAGES)
+    )
+
+
+def _dealt(rows: DataFrame, block: Column) -> DataFrame:
+    """The rows in parcels for their blocks, in which they take a fraction of their room."""
+    return rows.withColumn("block", block).mapInArrow(kernels.deal, BLOCKS)
+
+
+def _by_hash(key: str, n_blocks: int) -> Column:
+    return F.pmod(scrambled(0, key), F.lit(n_blocks)).cast("int")
+
+
 def _cached(blocks: DataFrame, n_blocks: int) -> DataFrame:
     placed = to_child(blocks).repartitionById(n_blocks, "block")
     return placed.sortWithinPartitions("block").persist()
@@ -142,9 +161,32 @@ def neighborly_homes(edges: DataFrame, n_edges: int, n_blocks: int) -> DataFrame
     if n_edges <= GROUP_ABOVE_EDGES.of(edges.sparkSession):
         return None
     with in_blocks(both_directions(edges.select(*ENDS)), 2 * n_edges) as graph:
-        votes = graph.exchange(kernels.vote_step, GROUPING_VOTES)
-        groups = graph.vertices(votes, kernels.voted_groups, "label long, degree long")
+        return _voted_homes(graph, n_edges, n_blocks)
+
+
+@contextmanager
+def _housed(
+    edges: DataFrame, n_edges: int, n_blocks: int, weights: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The edges with the :func:`neighborly_homes` of their ends, ``src_home`` and ``dst_home``.
+
+    The blocks that vote hold all edges already, so the homes go to them and no edge is shuffled.
+    """
+    once = {name: F.when(F.col(ORIGINAL), F.col(name)) for name in weights}
+    arcs = both_directions(edges, ORIGINAL).withColumns(once)
+    with in_blocks(arcs, 2 * n_edges, [ORIGINAL, *weights]) as graph:
+        homes = _dealt(_voted_homes(graph, n_edges, n_blocks), _by_hash("id", graph.n_blocks))
+        told = graph.read(homes, kernels.tell_homes, MESSAGES)
+        ends = [f"{end} {graph.id_type}, {end}_home int" for end in ENDS]
+        schema = ", ".join([*ends, *(f"`{name}` double" for name in weights)])
+        yield graph.read(told, partial(kernels.housed_edges, ORIGINAL, weights), schema)
+
+
+def _voted_homes(graph: VertexBlocks, n_edges: int, n_blocks: int) -> DataFrame:
+    votes = graph.exchange(kernels.vote_step, GROUPING_VOTES)
+    groups = graph.vertices(votes, kernels.voted_groups, "label long, degree long")
     loads = groups.groupBy("label").agg(F.sum("degree").alias("load"))
+    # Only a few groups per block can be this large.
     large = stage(loads.filter(F.col("load") > GROUP_SHARE * 2 * n_edges / n_blocks))
-    home = F.pmod(scrambled(0, "label"), F.lit(n_blocks)).cast("int").alias("home")
-    return lookup(groups, large, "label", "left_anti").select("id", home)
+    small = groups.join(F.broadcast(large), "label", "left_anti")
+    return small.select("id", _by_hash("label", n_blocks).alias("home"))

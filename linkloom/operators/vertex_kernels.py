@@ -4,7 +4,7 @@ The distinct destinations of a block's edges are its *slots*. NaN stands for nul
 """
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import SimpleNamespace
 from typing import Any
 
@@ -19,6 +19,9 @@ from linkloom.functions.parcels import pack, unpack
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVERYWHERE = -1
+# A task deals its rows out whenever it holds this much of them.
+DEALT_BYTES = 48 << 20
+LABEL_BITS = 24
 
 
 class Block(SimpleNamespace):
@@ -73,8 +76,36 @@ def opened(inbox: pa.Table) -> dict[int, Any]:
     return {row["sender"]: unpack(row["parcel"]) for row in rows}
 
 
-def introduce(edges: pa.Table, n_blocks: int, weights: Sequence[str]) -> pa.Table:
+def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(block, parcel)``: the rows of each ``block``, packed in the order of the first column."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= DEALT_BYTES:
+            yield _by_block(held)
+            held, n_bytes = [], 0
+    if held:
+        yield _by_block(held)
+
+
+def _by_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    order = pc.sort_indices(rows["block"]).to_numpy()
+    blocks, starts = np.unique(rows["block"].to_numpy()[order], return_index=True)
+    parts = map(rows.drop_columns("block").take, np.split(order, starts[1:]))
+    parcels = [pack(part.sort_by(rows.column_names[0])) for part in parts]
+    return pa.record_batch([blocks, pa.array(parcels, pa.binary())], ["block", "parcel"])
+
+
+def gathered(inbox: pa.Table) -> pa.Table:
+    """The rows that :func:`deal` has packed for one block."""
+    return pa.concat_tables(unpack(parcel.as_py()) for parcel in inbox["parcel"])
+
+
+def introduce(inbox: pa.Table, n_blocks: int, weights: Sequence[str]) -> pa.Table:
     """Number the ends of a block's edges, and tell every block which of its vertices they reach."""
+    number, edges = inbox["block"][0].as_py(), gathered(inbox)
     sources, targets = (pc.unique(edges[end]).sort() for end in ("src", "dst"))
     owners, slots = _places(edges["src"], sources), _places(edges["dst"], targets)
     is_hub, homes = np.zeros(len(sources), bool), np.zeros(len(targets), np.int32)
@@ -89,9 +120,9 @@ def introduce(edges: pa.Table, n_blocks: int, weights: Sequence[str]) -> pa.Tabl
     def weighed(chosen: np.ndarray) -> tuple:
         return sources.filter(chosen), {name: total[chosen] for name, total in totals.items()}
 
-    hubs, order = weighed(is_hub), np.argsort(owners, kind="stable")
-    parcels = {n: {"reached": targets.take(route), "hubs": hubs} for n, route in routes.items()}
-    number = edges["block"][0].as_py()
+    hubs = {"hubs": weighed(is_hub), "reached_hubs": targets.take(to_hubs)}
+    parcels = {n: {"reached": targets.take(route), **hubs} for n, route in routes.items()}
+    order = np.argsort(owners, kind="stable")
     parcels[number] |= {
         "others": weighed(~is_hub),
         "sources": (sources, np.bincount(owners)),
@@ -110,7 +141,7 @@ def assemble(inbox: pa.Table, n_blocks: int, weights: Sequence[str]) -> pa.Table
     number, parcels = inbox["block"][0].as_py(), opened(inbox)
     own, weighed = parcels.get(number), [parcel["hubs"] for parcel in parcels.values()]
     reached = [parcel["reached"] for parcel in parcels.values()]
-    hubs = [ids for ids, _ in weighed]
+    hubs = [ids for ids, _ in weighed] + [parcel["reached_hubs"] for parcel in parcels.values()]
     known = [*reached, *hubs, *(own["sources"][:1] if own else ())]
     ids = pc.unique(pa.chunked_array(known)).sort()
     stops = np.cumsum([len(part) for part in reached])
@@ -168,6 +199,20 @@ def rank_rows(rules: Mapping[str, dict], block: Block, inbox: pa.Table) -> pa.Ta
     return block.rows(**dict(zip(rules, _ranks(rules, block, inbox))))
 
 
+def own_rank_rows(
+    rules: Mapping[str, dict], at_start: bool, block: Block, inbox: pa.Table
+) -> pa.Table:
+    """:func:`rank_rows`, null under a rule by which the vertex neither sends nor receives.
+
+    With ``at_start`` the messages only tell who receives, and the ranks are the starting ones.
+    """
+    parcels, ranks = opened(inbox), _ranks(rules, block, inbox[:0] if at_start else inbox)
+    for lane, rule in enumerate(rules.values()):
+        silent = np.isnan(block.totals[rule["weight"]])
+        ranks[lane][silent & np.isnan(_received(block, parcels, lane))] = np.nan
+    return block.rows(**dict(zip(rules, ranks)))
+
+
 def rank_growth(rules: Mapping[str, dict], block: Block, inbox: pa.Table) -> pa.Table:
     """The greatest rise of a rank from ``moment`` 1 to 2, relative to its rank at moment 0."""
     inboxes = (inbox.filter(pc.equal(inbox["moment"], moment)) for moment in range(3))
@@ -181,15 +226,19 @@ def _ranks(rules: Mapping[str, dict], block: Block, inbox: pa.Table) -> list[np.
     for lane, rule in enumerate(rules.values()):
         start, base, idle = _levels(rule, block.ids)
         if parcels:
-            receivers = np.concatenate([block.inlets[sender] for sender in parcels])
-            arrived = np.concatenate([parcel[lane] for parcel in parcels.values()])
-            received = _sums(receivers, arrived, len(block.ids))
+            received = _received(block, parcels, lane)
             ranks.append(np.where(np.isnan(received), idle, base + rule["damping"] * received))
         else:
             ranks.append(start)
     return ranks
 
 
+def _received(block: Block, parcels: Mapping[int, list], lane: int) -> np.ndarray:
+    receivers = np.concatenate([block.inlets[sender] for sender in parcels])
+    arrived = np.concatenate([parcel[lane] for parcel in parcels.values()])
+    return _sums(receivers, arrived, len(block.ids))
+
+
 def _levels(rule: dict, ids: pa.Array) -> np.ndarray:
     levels = np.repeat(np.array(rule["usual"], float)[:, None], len(ids), axis=1)
     for vertex, own in rule["exceptions"].items():
@@ -224,5 +273,32 @@ def _adopted(block: Block, inbox: pa.Table) -> np.ndarray:
         best = np.zeros(len(block.ids), np.int64)
         np.maximum.at(best, voters, np.where(labels > 0, counts << 32 | labels, 0))
     else:
-        best = np.random.default_rng(block.number).integers(1, 1 << 32, len(block.ids))
+        best = np.random.default_rng(block.number).integers(1, 1 << LABEL_BITS, len(block.ids))
     return np.where(block.is_hub, 0, best).astype(np.uint32)
+
+
+def tell_homes(block: Block, inbox: pa.Table) -> pa.Table:
+    """Pass dealt rows ``(id, home)`` on to the blocks that have edges there. Hubs get no home."""
+    homes, housed = np.zeros(len(block.ids), np.int32), np.zeros(len(block.ids), bool)
+    if inbox.num_rows:
+        rows = gathered(inbox)
+        places = _places(rows["id"], block.ids)
+        homes[places], housed[places] = rows["home"].to_numpy(), True
+    own = pa.table({"id": block.ids, "home": pa.array(homes, mask=~housed | block.is_hub)})
+    parcels = {n: {"reached": own.take(inlet)} for n, inlet in block.inlets.items()}
+    parcels.setdefault(block.number, {})["own"] = own
+    return post(block.number, parcels)
+
+
+def housed_edges(flag: str, weights: Sequence[str], block: Block, inbox: pa.Table) -> pa.Table:
+    """``(src, src_home, dst, dst_home, *weights)`` for the edges whose weight ``flag`` is 1."""
+    parcels = opened(inbox)
+    known, rows = parcels[block.number]["own"], {}
+    for owner, route in block.routes.items():
+        rows[owner] = known.num_rows + np.arange(len(route))
+        known = pa.concat_tables([known, parcels[owner]["reached"]])
+    amounts = {name: np.broadcast_to(w, len(block.slots)) for name, w in block.weights.items()}
+    chosen, columns = amounts[flag] == 1, {}
+    for end, places in (("src", block.sources()), ("dst", block.at_destinations(rows, np.int64))):
+        columns[end], columns[f"{end}_home"] = known.take(places[chosen]).columns
+    return pa.table(columns | {name: amounts[name][chosen].astype(float) for name in weights})

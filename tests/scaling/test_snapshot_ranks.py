@@ -1,8 +1,10 @@
 """Ranks by period shuffle arrays between blocks, not a row per message."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators import rank_variants
+from linkloom.plans.sizing import GROUP_ABOVE_EDGES, overridden
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.traffic import traffic_of
@@ -16,3 +18,23 @@ def test_an_iteration_shuffles_no_row_per_vertex(spark, make_edges):
     expected = [(n, *row) for n, ranks in enumerate(snapshots) for row in ranks.items()]
     assert_same_rows(rows, expected)
     assert traffic.shuffled_rows < 12 * len(edges)
+
+
+def test_grouping_the_vertices_shuffles_no_row_per_edge(spark, make_edges):
+    edges = [(n, n // 10 * 10 + k) for n in range(500) for k in range(10)] + [(-1, 3), (7, 902)]
+    large = {GROUP_ABOVE_EDGES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, large), traffic_of(spark) as traffic:
+        rows = rank_variants.snapshot_ranks(make_edges(edges), F.col("dst") % 3).collect()
+    snapshots = [brute.graph_ranks([e for e in edges if e[1] % 3 <= last]) for last in range(3)]
+    expected = [(n, *row) for n, ranks in enumerate(snapshots) for row in ranks.items()]
+    assert_same_rows(rows, expected)
+    assert traffic.shuffled_rows < 1.5 * len(edges)
+
+
+@pytest.mark.parametrize(("iterations", "receiver"), [(0, 0.0), (1, 0.15)])
+def test_a_snapshot_holds_only_the_ends_of_its_own_edges(spark, iterations, receiver):
+    dated = [(1, 2, 10), (3, 4, 20), (3, 4, 20), (5, 6, None), (None, 7, 30)]
+    edges = spark.createDataFrame(dated, "src long, dst long, day int")
+    rows = rank_variants.snapshot_ranks(edges, F.col("day"), iterations)
+    members = [(10, 1), (10, 2), (20, 1), (20, 2), (20, 3), (20, 4)]
+    assert_same_rows(rows, [(day, n, 0.0 if n % 2 else receiver) for day, n in members])
