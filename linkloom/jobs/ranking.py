@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import DEFAULT_RESET_PROB
 from linkloom.operators.bow_tie import bow_tie
 from linkloom.operators.changes import edge_states, latest_edge_states
-from linkloom.operators.edges import both_directions, distinct_edges
+from linkloom.operators.edges import distinct_edges
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
     counted_edges,
@@ -140,17 +140,9 @@ def rerank_after_changes(edges: DataFrame, changes: DataFrame, folder: str) -> D
         "old": F.when(F.col("was_present"), 1),
         "new": F.when(F.coalesce("is_present", "was_present"), 1),
     }
-    either = stage(either.withColumns(weights).select("src", "dst", *weights))
+    either = either.withColumns(weights).dropna("all", subset=list(weights))
     rules = {f"{name}_rank": graph_recurrence(weight=name) for name in weights}
-    presence = (
-        both_directions(either)
-        .groupBy(F.col("src").alias("id"))
-        .agg(*[F.max(name).alias(name) for name in weights])
-        .dropna("all", subset=list(weights))
-    )
-    where_present = {name: F.col(name) * F.col(rule.weight) for name, rule in rules.items()}
-    ranks = iterate_ranks(either, rules, DEFAULT_ITERATIONS).join(presence, "id")
-    ranks = stage(ranks.withColumns(where_present).select("id", *rules))
+    ranks = iterate_ranks(either, rules, DEFAULT_ITERATIONS, own_vertices=True)
     stored = VersionedTable(edges.sparkSession, child(folder, "ranks"), RANKS, ["id"])
     if stored.latest_version() is None:
         stored.publish(ranks.select("id", F.col("old_rank").alias("rank")).dropna())

@@ -18,3 +18,14 @@ def test_an_iteration_shuffles_no_row_per_vertex(spark, make_edges, tmp_path):
     old, new = brute.graph_ranks(edges), brute.graph_ranks([*edges[1:], (5, 7000)])
     assert_same_rows(rows, [(n, old.get(n), new.get(n)) for n in old | new])
     assert traffic.shuffled_rows < 15 * len(edges)
+
+
+def test_the_edges_of_both_graphs_are_written_once(spark, make_edges, tmp_path):
+    edges, day = [(99, 98), *((n // 70, n % 70) for n in range(4900))], datetime(2026, 1, 1)
+    feed = [(1, 99, 98, "remove"), (2, 500, 501, "remove"), (3, 600, 5, "add")]
+    changes = spark.createDataFrame([(*row, day, day) for row in feed], schemas.EDGE_CHANGES)
+    with traffic_of(spark) as traffic:
+        rows = rerank_after_changes(make_edges(edges), changes, str(tmp_path)).collect()
+    old, new = brute.graph_ranks(edges), brute.graph_ranks([*edges[1:], (600, 5)])
+    assert_same_rows(rows, [(n, old.get(n), new.get(n)) for n in old | new])
+    assert traffic.written_rows < 1.5 * len(edges)
