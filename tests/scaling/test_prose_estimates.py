@@ -14,3 +14,14 @@ def test_word_joins_take_their_tasks_from_the_corpus_size(spark, make_files, mon
         rows = prose.estimate_prose_neighbors(documents).collect()
     assert_same_rows(rows, [(n, 1, 1, 1.0) for n in range(300)])
     assert traffic.most_tasks >= 30
+
+
+def test_the_tasks_that_merge_samples_follow_their_length(spark, make_files, monkeypatch):
+    monkeypatch.setattr(prose, "MEETINGS_PER_TASK", 2000, raising=False)
+    monkeypatch.setattr(prose, "LISTED_HOLDERS", 60, raising=False)
+    documents = make_files([(n, [f"a{n % 2}", f"b{n % 2}"]) for n in range(300)])
+    with traffic_of(spark) as traffic:
+        rows = prose.estimate_prose_neighbors(documents).collect()
+    assert_same_rows(rows, [(n, 2, 149, 2.0) for n in range(300)])
+    assert traffic.most_tasks >= 300 * 2 * 150 / 2000
+    assert traffic.shuffled_rows < 300 * 149 / 2
