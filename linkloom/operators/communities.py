@@ -4,21 +4,17 @@ import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform
 from linkloom.operators.components import name_groups
-from linkloom.operators.edges import (
-    both_directions,
-    distinct_edges,
-    undirected_ties,
-    with_stay_edges,
-)
-from linkloom.operators.graph import Graph, relabel_edges, triplets
+from linkloom.operators.edges import both_directions, distinct_edges, undirected_ties
+from linkloom.operators.graph import relabel_edges
 from linkloom.plans.layout import laid_out, repeat
 from linkloom.plans.scratch import discard, stage, stage_measured
-from linkloom.plans.skew import HotKeys, lookup
+from linkloom.plans.sessions import to_child
+from linkloom.plans.skew import SHARD, HotKeys, lookup
 
 log = logging.getLogger(__name__)
 
@@ -130,41 +126,65 @@ def _move_vertices(level: _Level, max_sweeps: int, seed: int) -> DataFrame:
     """``(id, community)`` after sweeps in which a share of the vertices take their best move.
 
     Few of a vertex's offers come from the same task, so they are shuffled once, unmerged, and
-    weighed where they arrive. Only those to a hub are merged before they leave.
+    weighed where they arrive. Only those to a hub are merged before they leave. The vertex's own
+    state waits there, so no offer has to carry it.
     """
-    arcs = with_stay_edges(both_directions(level.ties.filter("src != dst")), level.volumes)
-    n_arcs = 2 * level.ties.count() + level.volumes.count()
-    hubs = HotKeys.find(arcs, "dst", n_rows=n_arcs)
-    volume, at_home = F.col("volume"), F.col("at_home")
-    others = F.col("community_volume") - F.when(at_home, volume).otherwise(0)
-    gain = F.coalesce("ties", F.lit(0)) - volume / level.total_volume * others
-    best = F.max(F.struct(gain.alias("gain"), at_home, "community", volume)).alias("best")
-    state = level.volumes.withColumn("community", F.col("id"))
-
-    def choose(offers: DataFrame) -> DataFrame:
-        options = offers.groupBy("dst", "community").agg(
-            F.sum("weight").alias("ties"),
-            F.max(volume).alias("volume"),
-            F.max("community_volume").alias("community_volume"),
-            F.max(F.col("weight").isNull()).alias("at_home"),
-        )
-        return options.groupBy("dst").agg(best).select(F.col("dst").alias("id"), "best.*")
-
-    with laid_out(triplets(Graph(level.volumes, arcs), ["dst"])) as layout:
+    arcs = both_directions(level.ties.filter("src != dst"))
+    n_rows = 2 * level.ties.count() + level.volumes.count()
+    hubs = HotKeys.find(arcs, "dst", n_rows=n_rows)
+    state = level.volumes.selectExpr("*", "id AS community", "volume AS community_volume")
+    with laid_out(arcs, n_rows=n_rows) as layout:
         for sweep in range(max_sweeps):
-            totals = state.groupBy("community").agg(F.sum(volume).alias("community_volume"))
-            may_move = uniform(seed, F.lit(sweep), "dst") < MOVING_SHARE
-            offers = (
-                layout.send(lookup(state.select("id", "community"), totals, "community"))
-                .filter(F.col("stay") | may_move)
-                .withColumnRenamed("dst_volume", "volume")
-                .select("dst", "volume", "weight", "community", "community_volume")
-            )
-            earlier, chosen = state, choose(hubs.part(offers, hot=False).repartition("dst"))
-            if hubs:
-                chosen = chosen.union(choose(hubs.part(offers, hot=True)))
-            state, measured = stage_measured(chosen, moved=F.avg((~at_home).cast("int")))
+            earlier = state
+            if sweep:
+                totals = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
+                state = lookup(state.drop("at_home"), totals, "community")
+            placed = to_child(state).repartition("id").persist()
+            try:
+                offers = (
+                    layout.send(placed)
+                    .filter(uniform(seed, F.lit(sweep), "dst") < MOVING_SHARE)
+                    .select("dst", "weight", "community", "community_volume")
+                )
+                chosen = _best_moves(placed, offers, hubs, level.total_volume)
+                state, measured = stage_measured(chosen, moved=F.expr("avg(int(NOT at_home))"))
+            finally:
+                placed.unpersist()
             discard(earlier)
             if sweep and measured["moved"] <= SETTLED_SHARE:
                 break
     return state.select("id", "community")
+
+
+def _best_moves(state: DataFrame, offers: DataFrame, hubs: HotKeys, total_volume: int) -> DataFrame:
+    """``(id, volume, community, at_home)``: each vertex's best offer, unless staying is as good."""
+    volume, at_home = F.col("volume"), F.col("community") == F.col("home")
+    own = state.selectExpr("id dst", "volume", "community home", "community_volume home_volume")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        by_option = rows.groupBy("dst", "community", "community_volume")
+        return by_option.agg(F.sum("weight").alias("ties"))
+
+    def move(community: str, ties: Column, others: Column) -> Column:
+        gain = (ties - volume / total_volume * others).alias("gain")
+        stays = F.lit(community == "home").alias("at_home")
+        return F.struct(gain, stays, F.col(community).alias("community"))
+
+    def choose(vertices: DataFrame, options: DataFrame, keys: list[str]) -> DataFrame:
+        ties_at_home = F.sum(F.when(at_home, F.col("ties")).otherwise(0))
+        stay = move("home", ties_at_home, F.col("home_volume") - volume)
+        leave = F.when(~at_home, move("community", F.col("ties"), F.col("community_volume")))
+        return (
+            vertices.hint("shuffle_hash")
+            .join(options, keys, "left")
+            .groupBy(own.columns)
+            .agg(F.greatest(stay, F.max(leave)).alias("best"))
+            .selectExpr("dst AS id", "volume", "best.community", "best.at_home")
+        )
+
+    options = merged(hubs.part(offers, hot=False).repartition("dst"))
+    chosen = choose(hubs.part(own, hot=False), options, ["dst"])
+    if not hubs:
+        return chosen
+    options = hubs.split(merged(hubs.part(offers, hot=True)), by=F.xxhash64("community"))
+    return chosen.union(choose(hubs.replicate(hubs.part(own, hot=True)), options, ["dst", SHARD]))

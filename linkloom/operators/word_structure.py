@@ -98,13 +98,12 @@ def document_clusters(files: DataFrame) -> DataFrame:
     Modularity is maximised on the graph of documents and their shared words, which has one edge
     per posting. A document that shares no word is a cluster of its own.
     """
-    postings = stage(word_postings(files))
-    shared = word_frequencies(postings).filter(F.col("frequency") > 1).select("word")
     # Hashes put both kinds of vertex in one id space; a collision would only blur two clusters.
     document_node = F.xxhash64(F.lit("document"), "id")
-    edges = lookup(postings, shared, "word", "left_semi").select(
-        document_node.alias("src"), F.xxhash64(F.lit("word"), "word").alias("dst")
-    )
+    word_nodes = F.transform(F.array_compact("words"), lambda word: F.xxhash64(F.lit("word"), word))
+    postings = stage(word_postings(files.withColumn("words", word_nodes)))
+    shared = word_frequencies(postings).filter(F.col("frequency") > 1).select("word")
+    edges = lookup(postings, shared, "word", "left_semi").select(document_node, "word").toDF(*ENDS)
     communities = modularity_communities(edges).members.toDF("node", "community")
     nodes = files.select("id").distinct().withColumn("node", document_node)
     placed = nodes.join(communities, "node", "left").select(

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from linkloom.operators.communities import modularity_communities
+from linkloom.plans.sizing import HOT_KEY_ROWS, overridden
 from tests import brute
+from tests.compare import assert_same_rows
 from tests.traffic import traffic_of
 
 
@@ -17,3 +19,21 @@ def test_offers_and_ties_are_shuffled_once(spark, make_edges):
         members = dict(found.members.collect())
     assert found.modularity == pytest.approx(brute.modularity(edges, members))
     assert traffic.shuffled_rows < 8.5 * len(edges)
+
+
+def test_ties_are_neither_joined_nor_copied_before_the_sweeps(spark, make_edges):
+    edges = [(n, (n + step) % 300) for n in range(300) for step in range(1, 21)]
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, unbroadcast), traffic_of(spark) as traffic:
+        found = modularity_communities(make_edges(edges), min_gain=1, max_sweeps=2)
+        members = dict(found.members.collect())
+    assert found.modularity == pytest.approx(brute.modularity(edges, members))
+    assert traffic.written_rows < 2.5 * len(edges)
+    assert traffic.shuffled_rows < 9.5 * len(edges)
+
+
+def test_hubs_choose_as_other_vertices_do(spark, make_edges):
+    edges = make_edges([*brute.random_edges(5, 80, 200), *((0, n) for n in range(1, 70))])
+    expected = modularity_communities(edges, min_gain=1, max_sweeps=3).members.collect()
+    with overridden(spark, {HOT_KEY_ROWS.key: 6}):
+        assert_same_rows(modularity_communities(edges, min_gain=1, max_sweeps=3).members, expected)
