@@ -1,7 +1,10 @@
 """Both PageRank variants side by side give the ranks of each alone, for less traffic."""
 
+import pytest
+
 from linkloom.operators import rank_variants
 from linkloom.operators.pagerank import pagerank_links
+from linkloom.plans.sizing import BLOCK_EDGES, GROUP_ABOVE_EDGES, HOT_KEY_ROWS, overridden
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.traffic import traffic_of
@@ -17,3 +20,18 @@ def test_an_iteration_shuffles_no_row_per_vertex(spark, make_edges, request):
     expected = [(n, rank, links.get(n)) for n, rank in brute.graph_ranks(edges).items()]
     assert_same_rows(rows, expected)
     assert traffic.shuffled_rows < 12 * len(edges)
+
+
+@pytest.mark.parametrize(("id_type", "as_id"), [("long", int), ("string", str)])
+def test_placing_hubs_and_groups_shuffles_no_row_per_edge(spark, make_edges, id_type, as_id):
+    edges = [(n, n // 6 * 6 + k) for n in range(600) for k in (0, 1, 2, 3, 4, 4)]
+    edges += [edge for n in range(300) for edge in ((-1, n), (2 * n, 9000))]
+    links = dict(pagerank_links(make_edges(edges)).collect())
+    typed = make_edges(edges).selectExpr(*(f"CAST({e} AS {id_type}) {e}" for e in ("src", "dst")))
+    large = {GROUP_ABOVE_EDGES.key: 0, BLOCK_EDGES.key: 1000, HOT_KEY_ROWS.key: 100}
+    large["spark.sql.autoBroadcastJoinThreshold"] = -1
+    with overridden(spark, large), traffic_of(spark) as traffic:
+        rows = rank_variants.compare_variants(typed).collect()
+    expected = [(as_id(n), rank, links.get(n)) for n, rank in brute.graph_ranks(edges).items()]
+    assert_same_rows(rows, expected)
+    assert traffic.shuffled_rows < 2 * len(edges)
