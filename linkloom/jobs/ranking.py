@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import DEFAULT_RESET_PROB
 from linkloom.operators.bow_tie import bow_tie
 from linkloom.operators.changes import edge_states, latest_edge_states
-from linkloom.operators.edges import distinct_edges
+from linkloom.operators.edges import distinct_edges, spread_by_pair
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
     counted_edges,
@@ -134,7 +134,7 @@ def rerank_after_changes(edges: DataFrame, changes: DataFrame, folder: str) -> D
     Both graphs run through one loop. Returns ``(id, old_rank, new_rank)``, null where the id is
     no vertex of that graph.
     """
-    known = distinct_edges(edges).withColumn("was_present", F.lit(True))
+    known = distinct_edges(spread_by_pair(edges)).withColumn("was_present", F.lit(True))
     either = known.join(latest_edge_states(edge_states(changes)), ["src", "dst"], "full")
     weights = {
         "old": F.when(F.col("was_present"), 1),

@@ -1,9 +1,13 @@
 """Operators on a bare edge table ``(src, dst, ...)`` whose ends are not null."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.ordering import number_rows, sorted_pages, sorted_sets
+from linkloom.plans.sizing import MERGE_EDGES, partitions_for
+from linkloom.plans.skew import SHARD, HotKeys
 
 
 def edge_endpoints(edges: DataFrame) -> DataFrame:
@@ -18,6 +22,23 @@ def distinct_edges(edges: DataFrame, **merges: Column) -> DataFrame:
     return edges.groupBy("src", "dst").agg(*[merge.alias(name) for name, merge in merges.items()])
 
 
+def spread_by_pair(edges: DataFrame) -> DataFrame:
+    """The same rows, in tasks small enough for :func:`distinct_edges` to merge them in memory.
+
+    Where few edges repeat, merging ahead of the shuffle saves nothing, and large tasks spill every
+    edge on both sides of it. The edges are counted and sampled first. The copies of a very common
+    pair are shared among tasks, and the merge then needs a shuffle of its own.
+    """
+    spark, pair = edges.sparkSession, ["src", "dst"]
+    n_rows, per_task = edges.count(), MERGE_EDGES.of(spark)
+    if n_rows <= per_task:
+        return edges
+    n_tasks = max(partitions_for(spark, n_rows), math.ceil(n_rows / per_task))
+    if common := HotKeys.find(edges, pair, n_rows=n_rows):
+        return common.split(edges).repartition(n_tasks, *pair, SHARD).drop(SHARD)
+    return edges.repartition(n_tasks, *pair)
+
+
 def simple_edges(edges: DataFrame) -> DataFrame:
     """The distinct ordered pairs of different vertices."""
     return distinct_edges(edges.filter(F.col("src") != F.col("dst")))

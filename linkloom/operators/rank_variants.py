@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import DEFAULT_RESET_PROB
-from linkloom.operators.edges import distinct_edges, edge_endpoints
+from linkloom.operators.edges import distinct_edges, edge_endpoints, spread_by_pair
 from linkloom.operators.encoding import on_compact_ids
 from linkloom.operators.pagerank import (
     DEFAULT_ITERATIONS,
@@ -64,7 +64,8 @@ def weighted_ranks(
 
 def compare_variants(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``(id, graph_rank, link_rank)``; ``link_rank`` is null where that variant drops the id."""
-    weighted = distinct_edges(edges, copies=F.count("*")).withColumn("weight", F.lit(1))
+    counted = distinct_edges(spread_by_pair(edges), copies=F.count("*"))
+    weighted = counted.withColumn("weight", F.lit(1))
     rules = {"graph_rank": graph_recurrence(weight="copies"), "link_rank": link_recurrence()}
     return iterate_ranks(weighted, rules, iterations)
 
@@ -75,7 +76,7 @@ def reset_sweep(
     """``(reset_percent, id, rank)``: multigraph ranks under several reset probabilities."""
     lanes = lane_names(reset_percents)
     rules = {lane: graph_recurrence(percent / 100) for lane, percent in lanes.items()}
-    ranks = iterate_ranks(counted_edges(edges), rules, iterations)
+    ranks = iterate_ranks(counted_edges(spread_by_pair(edges)), rules, iterations)
     return lanes_to_rows(ranks, lanes, "reset_percent", "rank")
 
 
@@ -94,7 +95,7 @@ def personalized_ranks(
     check_reset_prob(reset_prob)
     # A loop of null weight carries nothing, but makes a vertex of a landmark without edges.
     anchors = landmarks.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    weighted = unit_edges(edges).unionByName(anchors, allowMissingColumns=True)
+    weighted = unit_edges(spread_by_pair(edges)).unionByName(anchors, allowMissingColumns=True)
 
     def rank(lanes: dict) -> DataFrame:
         rules = {lane: _personal_recurrence(id_, reset_prob) for lane, id_ in lanes.items()}
@@ -109,6 +110,7 @@ def snapshot_ranks(
 ) -> DataFrame:
     """``(period, id, rank)``: multigraph ranks of the edges made in or before each period."""
     dated = edges.select("src", "dst", period.alias("period")).dropna()
+    spread = spread_by_pair(dated)
 
     def rank(lanes: dict) -> DataFrame:
         weights = {
@@ -116,7 +118,8 @@ def snapshot_ranks(
             for lane, end in lanes.items()
         }
         rules = {lane: graph_recurrence(weight=f"{lane}_weight") for lane in lanes}
-        return iterate_ranks(distinct_edges(dated, **weights), rules, iterations, own_vertices=True)
+        weighted = distinct_edges(spread, **weights)
+        return iterate_ranks(weighted, rules, iterations, own_vertices=True)
 
     ranks = for_each_batch(dated.select("period").distinct(), rank, "period", "rank")
     return ranks.filter(F.col("rank").isNotNull())
@@ -169,8 +172,8 @@ def converged_ranks(
     """
     if reset_prob <= 0:
         raise ValueError("convergence needs a positive reset probability")
-    block = STEPS_PER_CHECKPOINT
-    with rank_blocks(unit_edges(edges), {"rank": _always_reset(reset_prob, reset_prob)}) as loop:
+    block, links = STEPS_PER_CHECKPOINT, unit_edges(spread_by_pair(edges))
+    with rank_blocks(links, {"rank": _always_reset(reset_prob, reset_prob)}) as loop:
         first = state = stage(loop.advance(block - 1))
         change = float("inf")
         for iterations in range(2 * block - 1, max_iterations + 1, block):

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ class VertexBlocks:
         """Replace each block by the one that ``kernel`` makes of it and its messages."""
         revised = stage(self.read(messages, kernel, BLOCKS))
         self.blocks.unpersist()
-        self.blocks = _cached(revised, self.n_blocks)
+        self.blocks = _cached(to_child(revised).repartitionById(self.n_blocks, "block"))
 
     def vertices(self, messages: DataFrame, kernel: Callable, columns: str) -> DataFrame:
         """Store the rows ``(id, *columns)`` that ``kernel`` makes of the last messages."""
@@ -81,13 +82,20 @@ class VertexBlocks:
 
 @contextmanager
 def in_blocks(
-    edges: DataFrame, n_edges: int, weights: Sequence[str] = (), grouped: bool = False
+    edges: DataFrame,
+    n_edges: int,
+    weights: Sequence[str] = (),
+    grouped: bool = False,
+    edges_stay: bool = False,
 ) -> Iterator[VertexBlocks]:
     """Arrange stored edges for the length of a block; results must be staged inside it.
 
     If ``grouped``, the close neighbours of a large graph are first brought into the same block.
     That costs some passes over the edges and saves traffic in every step. Any placement gives the
     same results.
+
+    Lost blocks are rebuilt from a stored copy, so the caller may discard the edges. With
+    ``edges_stay`` the caller keeps them until the end, and no copy is written.
     """
     spark = edges.sparkSession
     n_blocks = _n_blocks(edges, n_edges)
@@ -96,14 +104,15 @@ def in_blocks(
     hubs = HotKeys.find(edges, "src", n_rows=n_edges)
     if grouped and n_edges > GROUP_ABOVE_EDGES.of(spark):
         with _housed(edges, n_edges, n_blocks, weights) as housed:
-            introductions = _introductions(housed, hubs, n_blocks, weights)
+            introductions = stage(_introductions(housed, hubs, n_blocks, weights))
     else:
         homeless = edges.withColumns({f"{end}_home": F.lit(None) for end in ENDS})
         introductions = _introductions(homeless, hubs, n_blocks, weights)
+        if not edges_stay:
+            introductions = stage(introductions)
     with child_session(spark, {**SETTINGS, "spark.sql.shuffle.partitions": n_blocks}):
-        inboxes = to_child(introductions).repartitionById(n_blocks, "block").groupBy("block")
-        blocks = inboxes.applyInArrow(lambda got: kernels.assemble(got, n_blocks, weights), BLOCKS)
-        graph = VertexBlocks(_cached(blocks, n_blocks), n_blocks, id_type)
+        blocks = _assembled(introductions, n_blocks, weights)
+        graph = VertexBlocks(_cached(blocks), n_blocks, id_type)
         try:
             yield graph
         finally:
@@ -114,7 +123,7 @@ def in_blocks(
 def _introductions(
     edges: DataFrame, hubs: HotKeys, n_blocks: int, weights: Sequence[str]
 ) -> DataFrame:
-    """Deal out the edges and store the blocks' first messages. Ends without a home go by hash."""
+    """Deal out the edges and make the blocks' first messages. Ends without a home go by hash."""
     for end in ENDS:
         home = F.coalesce(f"{end}_home", _by_hash(end, n_blocks))
         home = F.when(F.col(N_SHARDS) > 1, kernels.EVERYWHERE).otherwise(home)
@@ -125,7 +134,7 @@ def _introductions(
         f" WHEN dst_home != {kernels.EVERYWHERE} THEN dst_home"
         f" ELSE int(pmod(xxhash64(src, dst), {n_blocks})) END"
     )
-    return stage(
+    return (
         _dealt(edges, holder)
         .repartitionById(n_blocks, "block")
         .groupBy("block")
@@ -133,6 +142,18 @@ def _introductions(
     )
 
 
+def _assembled(introductions: DataFrame, n_blocks: int, weights: Sequence[str]) -> DataFrame:
+    """The blocks, each in its own partition. An aggregate keeps that, so they never move again."""
+
+    @F.arrow_udf("binary")
+    def assemble(block: pa.Array, sender: pa.Array, parcel: pa.Array) -> bytes:
+        inbox = pa.table({"block": block, "sender": sender, "parcel": parcel})
+        return kernels.assemble(inbox, n_blocks, weights)["parcel"][0].as_py()
+
+    inboxes = to_child(introductions).repartitionById(n_blocks, "block").groupBy("block")
+    return inboxes.agg(assemble("block", "sender", "parcel").alias("parcel"))
+
+
 def _dealt(rows: DataFrame, block: Column) -> DataFrame:
     """The rows in parcels for their blocks, in which they take a fraction of their room."""
     return rows.withColumn("block", block).mapInArrow(kernels.deal, BLOCKS)
@@ -142,8 +163,7 @@ def _by_hash(key: str, n_blocks: int) -> Column:
     return F.pmod(scrambled(0, key), F.lit(n_blocks)).cast("int")
 
 
-def _cached(blocks: DataFrame, n_blocks: int) -> DataFrame:
-    placed = to_child(blocks).repartitionById(n_blocks, "block")
+def _cached(placed: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("block").persist()
 
 
@@ -160,7 +180,7 @@ def neighborly_homes(edges: DataFrame, n_edges: int, n_blocks: int) -> DataFrame
     """
     if n_edges <= GROUP_ABOVE_EDGES.of(edges.sparkSession):
         return None
-    with in_blocks(both_directions(edges.select(*ENDS)), 2 * n_edges) as graph:
+    with in_blocks(both_directions(edges.select(*ENDS)), 2 * n_edges, edges_stay=True) as graph:
         return _voted_homes(graph, n_edges, n_blocks)
 
 
@@ -174,7 +194,7 @@ def _housed(
     """
     once = {name: F.when(F.col(ORIGINAL), F.col(name)) for name in weights}
     arcs = both_directions(edges, ORIGINAL).withColumns(once)
-    with in_blocks(arcs, 2 * n_edges, [ORIGINAL, *weights]) as graph:
+    with in_blocks(arcs, 2 * n_edges, [ORIGINAL, *weights], edges_stay=True) as graph:
         homes = _dealt(_voted_homes(graph, n_edges, n_blocks), _by_hash("id", graph.n_blocks))
         told = graph.read(homes, kernels.tell_homes, MESSAGES)
         ends = [f"{end} {graph.id_type}, {end}_home int" for end in ENDS]

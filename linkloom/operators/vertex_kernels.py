@@ -21,7 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVERYWHERE = -1
 # A task deals its rows out whenever it holds this much of them.
 DEALT_BYTES = 48 << 20
-LABEL_BITS = 24
+# Groups that draw the same label merely share a block, so labels can be short.
+FEWEST_LABELS = 1 << 16
+LABELS_PER_BLOCK = 512
 
 
 class Block(SimpleNamespace):
@@ -273,7 +275,8 @@ def _adopted(block: Block, inbox: pa.Table) -> np.ndarray:
         best = np.zeros(len(block.ids), np.int64)
         np.maximum.at(best, voters, np.where(labels > 0, counts << 32 | labels, 0))
     else:
-        best = np.random.default_rng(block.number).integers(1, 1 << LABEL_BITS, len(block.ids))
+        n_labels = max(FEWEST_LABELS, LABELS_PER_BLOCK * block.n_blocks)
+        best = np.random.default_rng(block.number).integers(1, n_labels, len(block.ids))
     return np.where(block.is_hub, 0, best).astype(np.uint32)
 
 

@@ -30,6 +30,7 @@ class Threshold:
 
 HOT_KEY_ROWS = Threshold("spark.linkloom.hotKeyRows", 100_000)
 EDGES_PER_TASK = Threshold("spark.linkloom.edgesPerTask", 5_000_000)
+MERGE_EDGES = Threshold("spark.linkloom.mergeEdgesPerTask", 500_000)
 BLOCK_EDGES = Threshold("spark.linkloom.blockEdges", 4_000_000)
 GROUP_ABOVE_EDGES = Threshold("spark.linkloom.groupVerticesAboveEdges", 1_000_000)
 ENCODE_IDS_BYTES = Threshold("spark.linkloom.encodeIdsAboveBytes", 16 << 20)

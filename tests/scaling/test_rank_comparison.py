@@ -1,10 +1,18 @@
 """Both PageRank variants side by side give the ranks of each alone, for less traffic."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators import rank_variants
+from linkloom.operators.edges import spread_by_pair
 from linkloom.operators.pagerank import pagerank_links
-from linkloom.plans.sizing import BLOCK_EDGES, GROUP_ABOVE_EDGES, HOT_KEY_ROWS, overridden
+from linkloom.plans.sizing import (
+    BLOCK_EDGES,
+    GROUP_ABOVE_EDGES,
+    HOT_KEY_ROWS,
+    MERGE_EDGES,
+    overridden,
+)
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.traffic import traffic_of
@@ -35,3 +43,35 @@ def test_placing_hubs_and_groups_shuffles_no_row_per_edge(spark, make_edges, id_
     expected = [(as_id(n), rank, links.get(n)) for n, rank in brute.graph_ranks(edges).items()]
     assert_same_rows(rows, expected)
     assert traffic.shuffled_rows < 2 * len(edges)
+
+
+def test_more_edges_than_a_task_can_hold_are_merged_without_spilling(spark, make_edges):
+    edges = [(n % 100, n // 100) for n in range(9000) if n % 7] + [(3, 4), (3, 4), (-1, 5)]
+    links = dict(pagerank_links(make_edges(edges), 3).collect())
+    # Aggregates act as if their memory were full after 1,500 rows.
+    tight = {"spark.sql.TungstenAggregate.testFallbackStartsAt": "1, 1500", MERGE_EDGES.key: 1000}
+    with overridden(spark, tight), traffic_of(spark) as traffic:
+        rows = rank_variants.compare_variants(make_edges(edges), 3).collect()
+    ranks = brute.graph_ranks(edges, iterations=3)
+    assert_same_rows(rows, [(n, rank, links.get(n)) for n, rank in ranks.items()])
+    assert traffic.spilled_bytes == 0
+
+
+def test_grouping_the_vertices_moves_few_bytes_per_edge(spark):
+    ends = "pmod(hash(id), 10000L) AS src", "pmod(hash(id, 1), 10000L) AS dst"
+    edges = spark.range(0, 80_000, 1, 2).selectExpr(*ends)
+    with overridden(spark, {GROUP_ABOVE_EDGES.key: 0}), traffic_of(spark) as traffic:
+        assert rank_variants.compare_variants(edges, 1).count() == 10_000
+    assert traffic.shuffled_bytes + traffic.written_bytes < 45 * 80_000
+
+
+def test_the_copies_of_a_common_edge_are_shared_among_tasks_and_all_count(spark, make_edges):
+    edges = [(1, 2)] * 3000 + brute.random_edges(4, 40, 300)
+    links = dict(pagerank_links(make_edges(edges), 3).collect())
+    table = make_edges(edges).repartition(12)
+    with overridden(spark, {MERGE_EDGES.key: 300, HOT_KEY_ROWS.key: 200}):
+        sizes = spread_by_pair(table).groupBy(F.spark_partition_id()).count().collect()
+        rows = rank_variants.compare_variants(table, 3).collect()
+    assert max(size for _, size in sizes) < len(edges) / 2
+    ranks = brute.graph_ranks(edges, iterations=3)
+    assert_same_rows(rows, [(n, rank, links.get(n)) for n, rank in ranks.items()])

@@ -16,7 +16,9 @@ class Traffic:
     most_tasks: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    spilled_bytes: int = 0
     written_rows: int = 0
+    written_bytes: int = 0
 
 
 @contextmanager
@@ -39,4 +41,6 @@ def traffic_of(spark: SparkSession) -> Iterator[Traffic]:
             traffic.most_tasks = max(traffic.most_tasks, stage.numCompleteTasks())
             traffic.shuffled_rows += stage.shuffleWriteRecords()
             traffic.shuffled_bytes += stage.shuffleWriteBytes()
+            traffic.spilled_bytes += stage.diskBytesSpilled()
             traffic.written_rows += stage.outputRecords()
+            traffic.written_bytes += stage.outputBytes()
