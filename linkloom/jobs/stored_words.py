stream_word_graph: read each stored table once per lookup

Symptom: growing the graph from 100,000 files read 15.6 million rows.
Evidence: every batch scanned the stored postings twice and the new edges twice, looked its own files up again and searched for deletions where there were none; the result read each later commit twice and shuffled all edges.
Fix: a batch that changes no stored row is appended, a lookup joins all commits at once, large merges are resolved in one pass, and the first batch skips lookups in empty tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1969 -> 1448 s, shuffle 6.01 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.12 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 487 -> 235 MB; at 6 GB of input CPU 9510 -> 6377 s, shuffle 36.19 -> 27.84 GB, spill 10.35 -> 9.96 GB, read 47.73 -> 36.18 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1859 -> 1445 s, shuffle 6.01 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 487 -> 235 MB.

@@ -27,7 +27,7 @@ from linkloom.operators.words import (
 )
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.ordering import latest_per_key
-from linkloom.plans.scratch import stage
+from linkloom.plans.scratch import stage, stage_counted, stage_measured
 from linkloom.plans.skew import pairs_within
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
@@ -46,11 +46,16 @@ AVERAGES = "id long, avg_words double"
 
 @dataclass(frozen=True)
 class CorpusChange:
-    """The ids that a batch ``touched``, and their live files ``before`` and ``after`` it."""
+    """The ids that a batch ``touched``, and their live files ``before`` and ``after`` it.
+
+    ``gone`` holds the ids that lost their last file, and is None if files were only added.
+    """
 
     before: DataFrame
     after: DataFrame
     touched: DataFrame
+    n_files_before: int = 0
+    gone: DataFrame | None = None
 
 
 class StoredCorpus:
@@ -73,14 +78,17 @@ class StoredCorpus:
             self.files.merge(self.files.newer(named, CLOCK, before=version), version)
 
     def live(self, ids: DataFrame, version: int) -> DataFrame:
-        """``(id, words)`` of the files that some documents had once a version was committed."""
-        files = self.files.matching(ids, before=version + 1)
-        return files.filter("words IS NOT NULL").select("id", "words")
+        """The files that some documents had once a version was committed."""
+        return _undeleted(self.files.matching(ids, before=version + 1))
 
-    def holders(self, files: DataFrame, version: int) -> DataFrame:
-        """The postings, once a version was committed, of the words that occur in ``files``."""
-        words = stage(file_postings(files).select("word").distinct())
-        return self.postings.matching(words, before=version + 1)
+    def holders(self, files: DataFrame, version: int, crowded: bool = True) -> DataFrame:
+        """The postings, once a version was committed, of the words that occur in ``files``.
+
+        Words that may be ``crowded`` can be few enough to broadcast even if the files are large,
+        so they are staged to learn their size.
+        """
+        words = file_postings(files).select("word").distinct()
+        return self.postings.matching(stage(words) if crowded else words, version + 1, crowded)
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store ``files(path, text)`` as version 0, which any change overrides."""
@@ -102,16 +110,32 @@ class StoredCorpus:
     def index(self, version: int) -> CorpusChange:
         """Make the postings follow a committed version of the files, and say what it changed."""
         earlier = self.files.latest_version(before=version)
-        if earlier is not None and self.postings.latest_version() is None:
+        if earlier is None:
+            files = self._index_all(version)
+            return CorpusChange(files.limit(0), files, files.select("id").distinct())
+        if self.postings.latest_version() is None:
             self._index_all(earlier)
         written = self.files.written_by(version).filter(F.col("version") == version)
         touched = stage(written.select("id").distinct())
-        before, after = (stage(self.live(touched, moment)) for moment in (version - 1, version))
+        before, n_before = stage_counted(self.live(touched, version - 1))
+        after = _undeleted(written)
+        if n_before:
+            after = after.unionByName(before.join(written, "path", "left_anti"))
+        is_kept = F.col("version") < version
+        after, counts = stage_measured(after.drop("path"), n_kept=F.count_if(is_kept))
+        before, after = (files.select("id", "words") for files in (before, after))
+        postings, size = word_postings(after), self.files.bytes_of(version)
+        if counts["n_kept"] == n_before:
+            # No file was replaced or deleted, so every stored posting still holds.
+            if n_before:
+                postings = postings.join(file_postings(before), ["id", "word"], "left_anti")
+            self.postings.append(postings, version, size)
+            return CorpusChange(before, after, touched, n_before)
         rewritten = stage(after.join(before.select("id"), "id", "left_semi"))
         lost = file_postings(before).join(file_postings(rewritten), ["word", "id"], "left_anti")
-        size = self.files.bytes_of(version)
-        self.postings.merge(word_postings(after), version, lost.distinct(), size)
-        return CorpusChange(before, after, touched)
+        self.postings.merge(postings, version, lost.distinct(), size)
+        gone = before.select("id").distinct().join(rewritten, "id", "left_anti")
+        return CorpusChange(before, after, touched, n_before, gone)
 
 
 class StoredWordGraph:
@@ -142,27 +166,39 @@ class StoredWordGraph:
         return self._follow(self.corpus.apply(changes, version), version)
 
     def _follow(self, change: CorpusChange, version: int) -> DataFrame:
-        gone = change.touched.join(change.after, "id", "left_anti")
-        resize = partial(self.vertices.merge, document_sizes(change.after), version, deletes=gone)
-        with meanwhile(gone.sparkSession, resize):
+        resize = partial(self.vertices.merge, document_sizes(change.after), version, change.gone)
+        with meanwhile(change.after.sparkSession, resize):
             return self._relink(change, version)
 
     def _relink(self, change: CorpusChange, version: int) -> DataFrame:
         in_order = {"src": F.least(*ENDS), "dst": F.greatest(*ENDS)}
-        own = file_postings(change.after)
-        holders = self.corpus.holders(change.after, version - 1)
-        untouched = stage(holders.join(change.before.select("id"), "id", "left_anti"))
-        outward = word_pairs(own, untouched).withColumns(in_order)
-        pairs = pairs_within(own, "word", "id").unionByName(outward)
+        own, known = file_postings(change.after), change.before.select("id")
+        pairs = pairs_within(own, "word", "id")
+        if self.corpus.postings.latest_version(before=version) is not None:
+            # A word in k documents has k² stored edges, beside which its k postings crowd no task.
+            holders = self.corpus.holders(change.after, version - 1, crowded=False)
+            untouched = stage(holders.join(known, "id", "left_anti"))
+            pairs = pairs.unionByName(word_pairs(own, untouched).withColumns(in_order))
         new = shared_word_edges(pairs).withColumnRenamed("shared_words", "new_words")
-        stored = self.edges.matching(change.touched.toDF("src"), before=version)
-        old = stored.withColumnRenamed("shared_words", "old_words").withColumns(in_order)
-        compared = old.distinct().join(new, list(ENDS), "full")
-        differences = stage(compared.filter("NOT old_words <=> new_words"))
+        if change.n_files_before:
+            stored = self.edges.matching(stage(known.distinct()).toDF("src"), before=version)
+            old = stored.withColumnRenamed("shared_words", "old_words").withColumns(in_order)
+            compared = old.distinct().join(new, list(ENDS), "full")
+        else:
+            compared = new.selectExpr(*ENDS, "CAST(NULL AS array<string>) old_words", "new_words")
+        differences, counts = stage_measured(
+            compared.filter("NOT old_words <=> new_words"),
+            n_outdated=F.count("old_words"),
+            n_unlinked=F.count_if(F.col("new_words").isNull()),
+        )
         edges = both_directions(differences.withColumnRenamed("new_words", "shared_words"))
         linked = F.col("shared_words").isNotNull()
         size = self.corpus.files.bytes_of(version)
-        self.edges.merge(edges.filter(linked), version, edges.filter(~linked), size)
+        if counts["n_outdated"]:
+            unlinked = edges.filter(~linked) if counts["n_unlinked"] else None
+            self.edges.merge(edges.filter(linked), version, unlinked, size)
+        else:
+            self.edges.append(edges, version, size)
         return differences
 
 
@@ -234,6 +270,10 @@ class StoredNeighborAverages:
         )
 
 
+def _undeleted(files: DataFrame) -> DataFrame:
+    return files.filter("words IS NOT NULL").select("path", "id", "words", "version")
+
+
 def _averages(totals: DataFrame) -> DataFrame:
     average = truncated_mean(F.col("total_words"), F.col("n_neighbors"))
     return totals.filter("n_neighbors > 0").select("id", average.alias("avg_words"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.plans.ordering import latest_per_key
-from linkloom.plans.sizing import BUCKET_BYTES
+from linkloom.plans.sizing import BUCKET_BYTES, fits_broadcast
 from linkloom.plans.skew import lookup
 from linkloom.sources.folders import OwnFolder, child, exists, names_in, size_of
 
@@ -114,7 +114,20 @@ class VersionedTable:
         merges_from = next((i for i, c in enumerate(commits) if c.kind == MERGE), len(commits))
         rows = self._scan(commits[:merges_from], buckets)
         changes = [self._scan([commit], buckets, deletes=True) for commit in commits[merges_from:]]
-        return self._apply(rows, self._net_changes(changes)) if changes else rows
+        if not changes:
+            return rows
+        if fits_broadcast(reduce(DataFrame.union, changes).select(self.keys)):
+            return self._apply(rows, self._net_changes(changes))
+        # A join would shuffle the earlier rows as well, and would read the changes twice.
+        earlier = rows.withColumn(DELETED, F.lit(None).cast("boolean"))
+        return self._surviving(_dated([earlier, *changes]))
+
+    def _surviving(self, dated: DataFrame) -> DataFrame:
+        """The rows that no later part replaces or deletes. Null keys in the first part stay."""
+        last = F.max("_order").over(Window.partitionBy(self.keys))
+        keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        current = f"(_order = _last OR (_order = 0 AND ({keyless}))) AND {DELETED} IS NULL"
+        return dated.withColumn("_last", last).filter(current).select(self.columns)
 
     def _bucket(self, n_buckets: int) -> Column:
         typed = [F.col(name).cast(self._types[name]) for name in self.bucket_by]
@@ -153,8 +166,7 @@ class VersionedTable:
         """Per key, the last of several batches of changes, which come oldest first."""
         if len(changes) == 1:
             return changes[0]
-        dated = [part.withColumn("_order", F.lit(order)) for order, part in enumerate(changes)]
-        return latest_per_key(reduce(DataFrame.union, dated), self.keys, ["_order"]).drop("_order")
+        return latest_per_key(_dated(changes), self.keys, ["_order"]).drop("_order")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes, self.keys, "left_anti")
@@ -239,8 +251,9 @@ class VersionedTable:
         self._expected_bytes = expected_bytes
         self._commit(SNAPSHOT, self._conform(rows), version)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, expected_bytes: int = 0) -> None:
         """Add rows whose keys are new."""
+        self._expected_bytes = expected_bytes
         self._commit(APPEND, self._conform(rows), version)
 
     def merge(
@@ -258,22 +271,27 @@ class VersionedTable:
         self._expected_bytes = expected_bytes
         self._commit(MERGE, changes, version)
 
-    def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose ``bucket_by`` values occur in ``rows``, which holds each once."""
+    def matching(
+        self, rows: DataFrame, before: int | None = None, crowded: bool = True
+    ) -> DataFrame:
+        """The stored rows whose ``bucket_by`` values occur in ``rows``, which holds each once.
+
+        A caller that knows no value to be ``crowded`` can say so, which saves a scan for hot keys.
+        """
         if self.bucket_by == self.keys:
             return self._near(rows, before).join(rows, self.keys, "left_semi")
         # Rows are picked first, so only the wanted ones are compared with their later versions.
         commits = self._commits(before)
         buckets = self._buckets_of(rows, commits)
-        dated = [
-            self._scan(commits[n : n + 1], buckets, deletes=True).withColumn("_order", F.lit(n))
+        parts = [
+            self._scan(commits[n : n + 1], buckets, deletes=True)
             for n in range(max(len(commits), 1))
         ]
-        wanted = rows.select(self.bucket_by)
-        found = lookup(reduce(DataFrame.union, dated), wanted, self.bucket_by, "left_semi")
+        # Spark would repeat a semi join for every commit. An inner join runs once over them all.
+        join = lookup if crowded else DataFrame.join
+        found = join(_dated(parts), rows.select(self.bucket_by), self.bucket_by, "inner")
         if any(commit.kind == MERGE for commit in commits):
-            last = F.max("_order").over(Window.partitionBy(self.keys))
-            found = found.withColumn("_last", last).filter(f"_order = _last AND {DELETED} IS NULL")
+            return self._surviving(found)
         return found.select(self.columns)
 
     def add_counts(self, counts: DataFrame, version: int) -> None:
@@ -287,3 +305,9 @@ class VersionedTable:
         stored = self._near(rows, before).select(*self.keys, F.struct(*clock).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.struct(*clock) > F.col("_stored"))
         return rows.join(stored, self.keys, "left").filter(is_newer).drop("_stored")
+
+
+def _dated(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, which come oldest first, with their part's ``_order``."""
+    numbered = [part.withColumn("_order", F.lit(order)) for order, part in enumerate(parts)]
+    return reduce(DataFrame.union, numbered)

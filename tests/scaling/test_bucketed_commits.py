@@ -30,3 +30,22 @@ def test_a_lookup_compares_only_the_wanted_rows_with_later_versions(spark, tmp_p
     with traffic_of(spark) as traffic:
         assert_same_rows(table.matching(spark.range(2).toDF("src")), [(0, 1), (1, 3)])
     assert traffic.shuffled_rows < N_ROWS / 10
+
+
+def test_changes_too_large_to_broadcast_are_read_once(spark, tmp_path, crowded):
+    table, rows = table_and_rows(spark, tmp_path)
+    table.publish(rows)
+    table.merge(rows.filter("dst > 1"), deletes=rows.filter("dst <= 1"))
+    table.merge(rows.filter("dst IN (1, 3)"), deletes=rows.filter("dst NOT IN (1, 3)"))
+    with traffic_of(spark) as traffic:
+        assert_same_rows(table.read(), [(0, 1), (1, 3)])
+    assert traffic.read_rows == 3 * N_ROWS
+
+
+def test_null_and_repeated_keys_outlast_merges_of_any_size(spark, tmp_path, any_skew):
+    table = VersionedTable(spark, str(tmp_path), "id long, n long", ["id"])
+    first = [(None, 0), (1, 0), (1, 0), (2, 0), (2, 1)]
+    table.publish(spark.createDataFrame(first, table.schema))
+    for n in (2, 3):
+        table.merge(spark.createDataFrame([(None, n), (2, n)], table.schema))
+    assert_same_rows(table.read(), [(None, 0), (None, 3), (1, 0), (1, 0), (2, 3)])

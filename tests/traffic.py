@@ -14,6 +14,7 @@ class Traffic:
 
     jobs: int = 0
     most_tasks: int = 0
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     spilled_bytes: int = 0
@@ -39,6 +40,7 @@ def traffic_of(spark: SparkSession) -> Iterator[Traffic]:
         if tracker.getStageInfo(number):
             stage = store.lastStageAttempt(number)
             traffic.most_tasks = max(traffic.most_tasks, stage.numCompleteTasks())
+            traffic.read_rows += stage.inputRecords()
             traffic.shuffled_rows += stage.shuffleWriteRecords()
             traffic.shuffled_bytes += stage.shuffleWriteBytes()
             traffic.spilled_bytes += stage.diskBytesSpilled()
