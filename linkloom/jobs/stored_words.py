@@ -6,7 +6,7 @@ postings by word and edges by source. Every table takes one version per batch an
 the state before that version, so a batch that was cut short can simply be applied again.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from linkloom.operators.words import (
 from linkloom.plans.concurrent import meanwhile
 from linkloom.plans.ordering import latest_per_key
 from linkloom.plans.scratch import stage, stage_counted, stage_measured
+from linkloom.plans.sizing import HOT_KEY_ROWS
 from linkloom.plans.skew import pairs_within
 from linkloom.sources.folders import child
 from linkloom.sources.intake import QUARANTINE
@@ -46,14 +47,13 @@ AVERAGES = "id long, avg_words double"
 
 @dataclass(frozen=True)
 class CorpusChange:
-    """The ids that a batch ``touched``, and their live files ``before`` and ``after`` it.
+    """The live files, ``before`` and ``after`` a batch, of the documents that it touched.
 
     ``gone`` holds the ids that lost their last file, and is None if files were only added.
     """
 
     before: DataFrame
     after: DataFrame
-    touched: DataFrame
     n_files_before: int = 0
     gone: DataFrame | None = None
 
@@ -81,14 +81,9 @@ class StoredCorpus:
         """The files that some documents had once a version was committed."""
         return _undeleted(self.files.matching(ids, before=version + 1))
 
-    def holders(self, files: DataFrame, version: int, crowded: bool = True) -> DataFrame:
-        """The postings, once a version was committed, of the words that occur in ``files``.
-
-        Words that may be ``crowded`` can be few enough to broadcast even if the files are large,
-        so they are staged to learn their size.
-        """
-        words = file_postings(files).select("word").distinct()
-        return self.postings.matching(stage(words) if crowded else words, version + 1, crowded)
+    def holders(self, words: DataFrame, version: int, crowded: bool = True) -> DataFrame:
+        """The postings of some distinct ``words`` once a version was committed."""
+        return self.postings.matching(words, version + 1, crowded)
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store ``files(path, text)`` as version 0, which any change overrides."""
@@ -112,7 +107,7 @@ class StoredCorpus:
         earlier = self.files.latest_version(before=version)
         if earlier is None:
             files = self._index_all(version)
-            return CorpusChange(files.limit(0), files, files.select("id").distinct())
+            return CorpusChange(files.limit(0), files)
         if self.postings.latest_version() is None:
             self._index_all(earlier)
         written = self.files.written_by(version).filter(F.col("version") == version)
@@ -130,12 +125,12 @@ class StoredCorpus:
             if n_before:
                 postings = postings.join(file_postings(before), ["id", "word"], "left_anti")
             self.postings.append(postings, version, size)
-            return CorpusChange(before, after, touched, n_before)
+            return CorpusChange(before, after, n_before)
         rewritten = stage(after.join(before.select("id"), "id", "left_semi"))
         lost = file_postings(before).join(file_postings(rewritten), ["word", "id"], "left_anti")
         self.postings.merge(postings, version, lost.distinct(), size)
         gone = before.select("id").distinct().join(rewritten, "id", "left_anti")
-        return CorpusChange(before, after, touched, n_before, gone)
+        return CorpusChange(before, after, n_before, gone)
 
 
 class StoredWordGraph:
@@ -176,7 +171,7 @@ class StoredWordGraph:
         pairs = pairs_within(own, "word", "id")
         if self.corpus.postings.latest_version(before=version) is not None:
             # A word in k documents has k² stored edges, beside which its k postings crowd no task.
-            holders = self.corpus.holders(change.after, version - 1, crowded=False)
+            holders = self.corpus.holders(_vocabulary(change.after), version - 1, crowded=False)
             untouched = stage(holders.join(known, "id", "left_anti"))
             pairs = pairs.unionByName(word_pairs(own, untouched).withColumns(in_order))
         new = shared_word_edges(pairs).withColumnRenamed("shared_words", "new_words")
@@ -232,28 +227,38 @@ class StoredNeighborAverages:
         if earlier is not None and self.totals.next_version() <= earlier:
             self._total_all(self.corpus.files.read(version).filter("words IS NOT NULL"), earlier)
         fresh = stage(self._changed_totals(change, version))
-        gone = stage(change.touched.join(change.after, "id", "left_anti"))
         lonely = fresh.filter("n_neighbors = 0").select("id")
+        gone = lonely.limit(0) if change.gone is None else stage(change.gone)
         with meanwhile(gone.sparkSession, partial(self.totals.merge, fresh, version, deletes=gone)):
             self.averages.merge(_averages(fresh), version, deletes=gone.union(lonely))
 
+    def _may_have_hot_words(self, before: int) -> bool:
+        """Whether any document had as many neighbours as the holders of a hot word have."""
+        limit = HOT_KEY_ROWS.of(self.totals.spark)
+        return self.totals.history(before).filter(F.col("n_neighbors") >= limit).count() > 0
+
     def _changed_totals(self, change: CorpusChange, version: int) -> DataFrame:
         """The new totals of the touched documents and of the holders of their old and new words.
 
         A vertex is a document with a ``sign``: -1 as it was, 1 as it is now, 0 if it is untouched.
+        Only two kinds of pair change a total: an untouched document with an old or a new text, and
+        two new texts.
         """
 
         def signed(rows: DataFrame, sign: int) -> DataFrame:
             return rows.withColumn("id", F.expr(f"named_struct('document', id, 'sign', {sign})"))
 
         texts = stage(signed(change.before, -1).union(signed(change.after, 1)))
-        holders = self.corpus.holders(texts, version).join(change.touched, "id", "left_anti")
-        holders = stage(holders)
-        known = stage(self.totals.matching(holders.select("id").distinct(), before=version))
+        # Even large texts may have few enough words to broadcast, which staging them reveals.
+        words = stage(_vocabulary(texts))
+        holders = self.corpus.holders(words, version - 1, self._may_have_hot_words(version))
+        holders = stage(holders.join(change.before.select("id"), "id", "left_anti"))
+        known = self.totals.matching(holders.select("id").distinct(), before=version)
         graph = FoldedGraph.from_postings(
             signed(known, 0).unionByName(document_sizes(texts), allowMissingColumns=True),
             signed(holders, 0).unionByName(file_postings(texts)),
         )
+        graph = replace(graph, needed="src.sign + dst.sign IN (-1, 1, 2)")
         terms = graph.documents.selectExpr(
             "id",
             "int(id.sign >= 0) AS n_present",
@@ -270,6 +275,10 @@ class StoredNeighborAverages:
         )
 
 
+def _vocabulary(files: DataFrame) -> DataFrame:
+    return file_postings(files).select("word").distinct()
+
+
 def _undeleted(files: DataFrame) -> DataFrame:
     return files.filter("words IS NOT NULL").select("path", "id", "words", "version")
 

@@ -118,12 +118,15 @@ class Families:
 class FoldedGraph:
     """The graph that ``postings(id, word)``, which may repeat, span on ``documents(id, n_words)``.
 
-    Its parts are worked out and stored when a question first needs them.
+    Its parts are worked out and stored when a question first needs them. A caller to whose
+    question some pairs add nothing can describe the others as ``needed``, a symmetric condition on
+    ``src`` and ``dst``; only those are listed.
     """
 
     documents: DataFrame
     postings: DataFrame
     families: Families | None
+    needed: str = "true"
 
     @classmethod
     def from_postings(cls, documents: DataFrame, postings: DataFrame) -> "FoldedGraph":
@@ -155,10 +158,11 @@ class FoldedGraph:
         ``n_shared`` counts all the pair's shared words and ``n_common`` the common ones.
         """
         if self.families is None:
-            pairs = stage(_pair_holders(self.postings))
+            pairs = stage(_pair_holders(self.postings).filter(self.needed))
             return both_directions(pairs.withColumn("n_common", F.lit(0)))
         uncommon = lookup(self.postings, self.families.common, "word", "left_anti")
-        placed = triplets(Graph(self.families.members, stage(_pair_holders(uncommon))))
+        pairs = stage(_pair_holders(uncommon).filter(self.needed))
+        placed = triplets(Graph(self.families.members, pairs))
         counted = (
             lookup(placed, self.families.links, ["src_family", "dst_family"], "left")
             .fillna(0, "n_common")
@@ -175,7 +179,8 @@ class FoldedGraph:
         clans = self.families.holders.select("id", "clan")
         postings = lookup(uncommon, clans, "id", "left", like=self.postings)
         clan_or_self = F.expr("struct(clan, IF(clan IS NULL, id, NULL))")
-        pairs = stage(distinct_edges(pairs_across(postings, "word", "id", clan_or_self)))
+        across = pairs_across(postings, "word", "id", clan_or_self)
+        pairs = stage(distinct_edges(across.filter(self.needed)))
         placed = triplets(Graph(self.families.members, pairs))
         apart = lookup(placed, self.families.bridges, ["src_family", "dst_family"], "left_anti")
         one_way = stage(apart.select(*ENDS))

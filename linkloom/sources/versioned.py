@@ -110,6 +110,10 @@ class VersionedTable:
         """The rows that one commit wrote: its changes, and any earlier ones folded into it."""
         return self._scan([c for c in self._commits(version + 1) if c.version == version])
 
+    def history(self, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` among outdated ones, as a plain scan that a filter can prune."""
+        return self._scan(self._commits(before))
+
     def _combine(self, commits: list[Commit], buckets: set[int] | None = None) -> DataFrame:
         merges_from = next((i for i, c in enumerate(commits) if c.kind == MERGE), len(commits))
         rows = self._scan(commits[:merges_from], buckets)

@@ -1,8 +1,11 @@
 """Stored averages are corrected, not recomputed. All files are made up for the tests."""
 
+import re
 from datetime import datetime
 
 from linkloom.jobs.stored_words import StoredNeighborAverages
+from linkloom.plans.sizing import overridden
+from linkloom.plans.skew import SHARD
 from linkloom.sources import schemas
 from tests import brute
 from tests.compare import assert_same_rows
@@ -42,3 +45,37 @@ def test_a_store_without_totals_gets_them_with_its_next_batch(spark, tmp_path, r
     changed = {1: "e\na", 2: None, 3: "b\nf", 8: None, 11: "f\nf\nb"}
     store.apply(changes(spark, changed), 1)
     assert_same_rows(store.averages.read(), averages(texts | changed))
+
+
+def test_a_batch_reads_the_postings_once_and_pairs_no_untouched_documents(spark, tmp_path):
+    texts = {n: "\n".join(["all", *(f"w{n}-{k}" for k in range(99))]) for n in range(200)}
+    store, n_postings = loaded(spark, tmp_path, texts), 200 * 100
+    no_broadcasts = overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcasts, traffic_of(spark) as traffic:
+        store.apply(changes(spark, {999: "all"}), 1)
+    assert_same_rows(store.averages.read(), averages({**texts, 999: "all"}))
+    assert traffic.read_rows < 1.5 * n_postings
+    assert traffic.written_rows < 10 * len(texts)
+
+
+def test_the_postings_of_a_hot_word_are_split(spark, tmp_path, request):
+    texts = {n: "all" + "\nmore" * (n % 3) for n in range(30)}
+    store = loaded(spark, tmp_path, texts)
+    request.getfixturevalue("crowded")
+    executed_plans = request.getfixturevalue("executed_plans")
+    store.apply(changes(spark, {99: "all"}), 1)
+    assert re.search(rf"Left keys \[2\]: \[word#\d+, {SHARD}#", executed_plans())
+    assert_same_rows(store.averages.read(), averages({**texts, 99: "all"}))
+
+
+def test_odd_and_repeated_changes_to_an_empty_store(spark, tmp_path):
+    batches = [
+        ({"1": "a\nb", "2": "a", "3": "", "4": "\n", "5": None, "x": "a"}, [(1, 1.0), (2, 2.0)]),
+        ({"01": "\na", None: "a"}, [(1, 1.0), (2, 4.0), (3, 4.0)]),
+        ({"01": None, "2": None, "4": "b\nb\nb", "6": None}, [(1, 3.0), (4, 2.0)]),
+    ]
+    store = StoredNeighborAverages(spark, str(tmp_path))
+    for version, (texts, expected) in enumerate(batches, 1):
+        rows = [(version, n and f"words_{n}.txt", text, None) for n, text in texts.items()]
+        store.apply(spark.createDataFrame(rows * 2, schemas.WORD_FILE_CHANGES).coalesce(1), version)
+        assert_same_rows(store.averages.read(), expected)
