follow_recommendations: work from the paged follow lists, not the edges

Symptom: suggestions for 3 million follows read 61 million rows.
Evidence: every step that picks accounts, such as the followers of a long list or a busy account, scanned the whole edge table again, and several shuffled all of it to find a few rows.
Fix: the follow lists are paged first and all later steps start from those pages; probing long lists reads only the pages that its accounts can see.
Effect: at 1 GB of input CPU 1531 -> 1372 s, shuffle 5.98 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 2.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7492 -> 6873 s, shuffle 41.23 -> 27.41 GB, spill 4.59 -> 2.61 GB, read 33.73 -> 16.47 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1365 -> 1140 s, shuffle 4.60 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -20,37 +20,42 @@ def follow_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
 
     Follow lists travel in pages to the accounts that see them, so paths are spelled out only in
     the task that counts them. Those of an account with too many for one task are shuffled singly.
+    Accounts are picked by their pages too, so the edges are read only to count and to page them.
     """
     spark, edges = edges.sparkSession, stage(simple_edges(edges))
     page_size = PAIR_TILE_ROWS.of(spark)
-    first_hops, second_hops = edges.toDF("id", "via"), edges.toDF("via", "candidate_id")
     degrees = stage(out_degrees(Graph.from_edges(edges)))
     lengths = degrees.toDF("via", "length")
     long_lists = stage(lengths.filter(F.col("length") > page_size))
-    into_long_lists = lookup(first_hops, long_lists, "via")
+    page = F.expr(f"pmod(xxhash64(candidate_id), ceil(length / {page_size}))").alias("page")
+    entries = lookup(edges.toDF("via", "candidate_id"), long_lists, "via", "left")
+    pages = entries.groupBy("via", page).agg(F.collect_list("candidate_id").alias("candidates"))
+    pages = stage(pages.drop("page"))
+    follows = pages.toDF("id", "vias")
+
+    into_long_lists = lookup(_first_hops(follows), long_lists, "via")
     longest = top_per_group(into_long_lists, "id", [F.desc("length"), "via"], 1)
     probed, n_probed = stage_counted(longest.drop("position"))
-    walked = stage(first_hops.join(probed, ["id", "via"], "left_anti")) if n_probed else first_hops
+    walked, listed = follows, follows.selectExpr("id", "vias AS candidates", "true AS followed")
+    if n_probed:
+        marked = follows.join(probed.selectExpr("id", "via AS probed_via"), "id", "left")
+        unprobed = F.expr("IF(probed_via IS NULL, vias, array_remove(vias, probed_via))")
+        walked = stage(marked.withColumn("vias", unprobed))
+        found = _paths_through_probed(stage(probed.join(degrees, "id")), walked, pages, k)
+        listed = listed.union(stage(found).selectExpr("id", "array(candidate_id)", "false"))
 
     loads, measured = stage_measured(
-        lookup(walked, lengths, "via", "left")
+        lookup(_first_hops(walked.select("id", "vias")), lengths, "via", "left")
         .groupBy("id")
         .agg(F.expr("sum(1 + nvl(length, 0)) AS load")),
         n_paths=F.sum("load"),
     )
     busy = loads.filter(F.col("load") > HOT_KEY_ROWS.of(spark)).select("id")
     busy, n_busy = stage_counted(busy)
-    page = F.expr(f"pmod(xxhash64(candidate_id), ceil(length / {page_size}))")
-    by_page = lookup(second_hops, long_lists, "via", "left").groupBy("via", page.alias("page"))
-    pages = stage(by_page.agg(F.collect_list("candidate_id").alias("candidates")).drop("page"))
-    listed = edges.selectExpr("src AS id", "array(dst) AS candidates", "true AS followed")
-    if n_probed:
-        found = _paths_through_probed(probed.join(degrees, "id"), walked, second_hops, k)
-        listed = listed.union(stage(found).selectExpr("id", "array(candidate_id)", "false"))
 
     def offers(how: str) -> DataFrame:
-        hops, others = (lookup(rows, busy, "id", how) for rows in (walked, listed))
-        seen = tiled_join(hops, pages, "via")
+        own, others = (lookup(rows, busy, "id", how) for rows in (walked, listed))
+        seen = tiled_join(_first_hops(own.select("id", "vias")), pages, "via")
         return seen.selectExpr("id", "candidates", "false AS followed").union(others)
 
     n_parts = partitions_for(spark, measured["n_paths"] or 0)
@@ -58,6 +63,11 @@ def follow_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     return best.union(_best_candidates(offers("left_semi"), k)) if n_busy else best
 
 
+def _first_hops(follows: DataFrame) -> DataFrame:
+    """One row, with its ``via``, for each entry of a page ``vias``."""
+    return follows.withColumn("via", F.explode("vias")).drop("vias")
+
+
 def _best_candidates(offers: DataFrame, k: int) -> DataFrame:
     """The top k from ``offers(id, candidates, followed)``, each candidate of which is one path."""
     candidates = (
@@ -72,21 +82,24 @@ def _best_candidates(offers: DataFrame, k: int) -> DataFrame:
 
 
 def _paths_through_probed(
-    probed: DataFrame, walked: DataFrame, second_hops: DataFrame, k: int
+    probed: DataFrame, walked: DataFrame, pages: DataFrame, k: int
 ) -> DataFrame:
     """The paths through each account's probed list that can affect its top k.
 
     Those are the paths to candidates reached some other way too, and to the list's smallest ids.
     Any other entry has a single path and loses the tie to at least k of the smallest.
     """
+    other_hops = _first_hops(stage(walked.filter("probed_via IS NOT NULL")))
+    followed = other_hops.select("via").union(probed.select("via")).distinct()
+    seen = stage(pages.join(followed, "via", "left_semi"))
+    second_hops = seen.select("via", F.explode("candidates").alias("candidate_id"))
     lists = lookup(second_hops, probed.select("via").distinct(), "via", "left_semi")
     entries = stage(number_within(lists, "via", ["candidate_id"], "index"))
     head = F.sequence(F.lit(0), F.least(F.col("out_degree") + k, F.col("length") - 1))
     smallest = lookup(
         probed.select("id", "via", F.explode(head).alias("index")), entries, ["via", "index"]
     )
-    other_hops = lookup(walked, probed.select("id", F.col("via").alias("probed_via")), "id")
-    reached = tiled_join(stage(other_hops), second_hops, "via")
+    reached = tiled_join(other_hops, second_hops, "via")
     reached = stage(reached.selectExpr("id", "probed_via AS via", "candidate_id").distinct())
     also_listed = lookup(reached, entries, ["via", "candidate_id"], "left_semi")
     columns = ["id", "candidate_id"]

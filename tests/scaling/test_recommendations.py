@@ -3,6 +3,7 @@
 import random
 
 from linkloom.operators.neighborhoods import follow_recommendations
+from linkloom.plans.sizing import HOT_KEY_ROWS, PAIR_TILE_ROWS, overridden
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.traffic import traffic_of
@@ -15,3 +16,25 @@ def test_paths_are_not_shuffled_one_by_one(spark, make_edges):
         rows = follow_recommendations(make_edges(edges)).collect()
     assert_same_rows(rows, brute.recommendations(edges))
     assert traffic.shuffled_rows < 8 * len(edges)
+
+
+def test_a_long_list_and_a_busy_account_cause_no_further_scans_of_the_edges(spark, make_edges):
+    rng = random.Random(1)
+    edges = [(a, b) for a in range(600) for b in rng.sample(range(600), 20)]
+    edges += [(0, 600), *((600, b) for b in range(300))]
+    limits = {PAIR_TILE_ROWS.key: 64, HOT_KEY_ROWS.key: 2000}
+    with overridden(spark, limits), traffic_of(spark) as traffic:
+        rows = follow_recommendations(make_edges(edges)).collect()
+    assert_same_rows(rows, brute.recommendations(edges))
+    assert traffic.read_rows < 4 * len(edges)
+
+
+def test_null_ends_repeats_and_loops_add_no_paths(make_edges, any_skew):
+    edges = [(1, 2), (3, 2), (3, 4), (4, 9), (4, 3), *((2, n) for n in range(3, 12))]
+    odd = [(None, 2), (2, None), (None, None), (2, 2), (1, 1)]
+    found = follow_recommendations(make_edges(2 * edges + odd))
+    assert_same_rows(found, brute.recommendations(edges))
+
+
+def test_no_edges_give_no_suggestions(make_edges):
+    assert follow_recommendations(make_edges([])).collect() == []
